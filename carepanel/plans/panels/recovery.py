@@ -1,0 +1,136 @@
+"""How an area's completed pathways against baseline depend on its capacity."""
+
+import logging
+import math
+import uuid
+from datetime import UTC, datetime
+from functools import cache
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame, SparkSession
+
+from carepanel.operators.relational import with_columns
+from carepanel.plans.capacity.workforce import WORKFORCE_MEASURES
+from carepanel.plans.panels.quarterly import PANEL_KEY, RATES, aligned_area_panel
+from carepanel.sources.stored import StoredTable
+from carepanel.workspace import concurrently, materialise, new_folder
+
+log = logging.getLogger(__name__)
+
+FEATURES = (*RATES, *WORKFORCE_MEASURES)
+OUTCOME = "completed_all_vs_baseline"
+
+# The workforce measures move together; a light ridge penalty keeps their coefficients stable.
+RIDGE_PENALTY = 0.001
+
+
+def examples_from(panel: DataFrame) -> DataFrame:
+    """The panel rows with a full key and an ``actual`` outcome. The last year is held out for testing."""
+    rows = materialise(panel.dropna(subset=[*PANEL_KEY, OUTCOME]).selectExpr(*PANEL_KEY, *FEATURES, f"{OUTCOME} AS actual"))
+    last_year = rows.selectExpr("coalesce(max(year), 0)").first()[0]
+    return with_columns(rows, split=f"if(year = {last_year}, 'test', 'train')")
+
+
+def _gap_filler(rows: DataFrame) -> SQLTransformer:
+    """A stage that replaces a missing feature by its mean in ``rows``, or by 0 if it has none there."""
+    means = rows.selectExpr(*(f"coalesce(avg({name}), 0)" for name in FEATURES)).first()
+    filled = ", ".join(f"coalesce({name}, {mean!r}D) AS {name}" for name, mean in zip(FEATURES, means))
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(FEATURES)}), {filled} FROM __THIS__")
+
+
+def fit_recovery_model(training: DataFrame) -> PipelineModel:
+    """A ridge regression of ``actual`` on the features, which adds ``predicted`` to any panel rows."""
+    stages = [
+        _gap_filler(training),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LinearRegression(labelCol="actual", predictionCol="predicted", regParam=RIDGE_PENALTY, solver="normal"),
+    ]
+    return Pipeline(stages=stages).fit(training)
+
+
+def held_out_errors(predictions: DataFrame) -> DataFrame:
+    """The mean absolute error on the test rows, beside that of always predicting the training mean."""
+    training_mean = predictions.where("split = 'train'").selectExpr("avg(actual)").scalar()
+    tested = predictions.where("split = 'test'").withColumn("training_mean", training_mean)
+    return tested.selectExpr(
+        "count(*) AS test_rows",
+        "avg(abs(actual - predicted)) AS model_error",
+        "avg(abs(actual - training_mean)) AS training_mean_error",
+    )
+
+
+def _explained_shares(correlations: np.ndarray) -> list[float]:
+    """Each feature's gain in R², averaged over all orders in which features can enter a regression.
+
+    The outcome is the last row and column. The shares add up to the R² of the full model, and
+    correlated features split what they explain together (Lindeman, Merenda and Gold, 1980).
+    """
+    features = range(len(correlations) - 1)
+
+    @cache
+    def explained(chosen: frozenset[int]) -> float:
+        members = sorted(chosen)
+        with_outcome = correlations[members, -1]
+        return float(with_outcome @ np.linalg.pinv(correlations[np.ix_(members, members)], 1e-10) @ with_outcome)
+
+    def share(feature: int) -> float:
+        others = [other for other in features if other != feature]
+        return sum(
+            (explained(frozenset((*before, feature))) - explained(frozenset(before))) / math.comb(len(others), size)
+            for size in features
+            for before in combinations(others, size)
+        ) / len(features)
+
+    return [share(feature) for feature in features]
+
+
+def rank_features(examples: DataFrame) -> DataFrame:
+    """The features by the share of the outcome's variance that they explain in a linear model.
+
+    Spark reduces the rows to one small correlation matrix, from which every sub-model follows.
+    """
+    schema = "rank int, measure string, explained_share double, correlation double"
+    if examples.limit(2).count() < 2:
+        return examples.sparkSession.createDataFrame([], schema)
+    assembler = VectorAssembler(inputCols=[*FEATURES, "actual"], outputCol="values")
+    vectors = assembler.transform(_gap_filler(examples).transform(examples))
+    correlations = np.nan_to_num(Correlation.corr(vectors, "values").first()[0].toArray())
+    ranked = sorted(zip(FEATURES, _explained_shares(correlations), correlations[-1].tolist()), key=lambda row: -row[1])
+    return examples.sparkSession.createDataFrame([(rank, *row) for rank, row in enumerate(ranked, 1)], schema)
+
+
+def predict_recovery(panel: DataFrame, out_dir: str) -> DataFrame:
+    """Fit on all years but the last, save the model and its test error, and predict every row."""
+    spark = panel.sparkSession
+    examples = examples_from(panel)
+    training = examples.where("split = 'train'")
+    if training.isEmpty():
+        return examples.selectExpr(*PANEL_KEY, "split", "actual", "double(NULL) AS predicted")
+    model = fit_recovery_model(training)
+    predictions = model.transform(examples).select(*PANEL_KEY, "split", "actual", "predicted")
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    errors = with_columns(held_out_errors(predictions), model=f"'{name}'")
+    _, stored_errors = concurrently(
+        spark,
+        lambda: model.save(f"{out_dir}/models/{name}"),
+        lambda: StoredTable(spark, f"{out_dir}/model_errors").replace(errors).first(),
+    )
+    log.info("Saved under %s/models: %s", out_dir, stored_errors.asDict())
+    return predictions
+
+
+def completed_pathways_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bridge_dir: str | None = None
+) -> DataFrame:
+    """Predict completed pathways against baseline from beds, absence, covid load and workforce."""
+    return predict_recovery(aligned_area_panel(spark, data_dir, bridge_dir), out_dir or new_folder(spark, "model"))
+
+
+def capacity_measure_importance(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
+    """The capacity measures ranked by how much of the variation in completed pathways they explain."""
+    return rank_features(examples_from(aligned_area_panel(spark, data_dir, bridge_dir)))
