@@ -15,6 +15,8 @@ from carepanel.sources.stored import StoredTable
 
 Job = Callable[..., DataFrame]
 
+_LOCATIONS = ("out_dir", "bridge_dir", "landing_dir")
+
 
 def available_jobs() -> dict[str, Job]:
     """Every job by name: the public functions whose first parameters are ``spark`` and ``data_dir``."""
@@ -39,6 +41,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--data-dir", required=True, help="location of the raw tables")
     parser.add_argument("--out-dir", help="location for stored tables; without it the first rows are shown")
     parser.add_argument("--bridge-dir", help="output location of an earlier org_area_bridge run, to reuse its bridge")
+    parser.add_argument("--landing-dir", help="folder tree of downloaded files, for import_landing_folder")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     return parser
 
@@ -50,13 +53,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     job = jobs[options.job]
     accepted = inspect.signature(job).parameters
-    if options.bridge_dir and "bridge_dir" not in accepted:
-        parser.error(f"{options.job} doesn't use the bridge")
+    locations = {name: getattr(options, name) for name in _LOCATIONS if getattr(options, name)}
+    if "out_dir" not in accepted:
+        locations.pop("out_dir", None)
+    try:
+        inspect.signature(job).bind(None, options.data_dir, **locations)
+    except TypeError as error:
+        parser.error(f"{options.job}: {error}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("carepanel").setLevel(logging.INFO)
 
     spark = build_session(options.master)
-    locations = {name: getattr(options, name) for name in ("out_dir", "bridge_dir") if name in accepted}
     result = job(spark, options.data_dir, **locations)
     if options.out_dir:
         location = f"{options.out_dir}/results/{options.job}"

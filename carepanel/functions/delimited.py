@@ -5,17 +5,26 @@ if the file has no such column.
 """
 
 from carepanel.functions.sql import literal
-from carepanel.functions.text import replace_matches
+from carepanel.functions.text import matches, replace_matches
 
 _COMMA_AND_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 
 
+def written_fields(record: str) -> str:
+    """The fields of a record as they are written, split at the commas outside double quotes."""
+    around_quotes = f"regexp_extract_all(concat(',', {record}), {literal(_COMMA_AND_FIELD)}, 1)"
+    return f"""if(contains({record}, '"'), {around_quotes}, split({record}, ','))"""
+
+
+def unquoted(field: str) -> str:
+    """A written field's text: no enclosing quotes, and one quote for each doubled one inside."""
+    inside = f"""substring({field}, 2, length({field}) - if(endswith({field}, '"'), 2, 1))"""
+    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+
+
 def split_fields(record: str) -> str:
-    """The fields of a record, honouring double quotes. Nothing is trimmed or converted."""
-    raw_fields = f"regexp_extract_all(concat(',', {record}), {literal(_COMMA_AND_FIELD)}, 1)"
-    inside = replace_matches("field", r'^"|"\z')
-    unquoted = f"""if(startswith(field, '"'), replace({inside}, '""', '"'), field)"""
-    return f"""if(contains({record}, '"'), transform({raw_fields}, field -> {unquoted}), split({record}, ','))"""
+    """The texts of a record's fields. Nothing is trimmed or converted."""
+    return f"transform({written_fields(record)}, field -> {unquoted('field')})"
 
 
 def without_byte_order_mark(line: str) -> str:
@@ -23,9 +32,16 @@ def without_byte_order_mark(line: str) -> str:
     return replace_matches(line, r"^\x{FEFF}")
 
 
-def field_at(fields: str, position: str) -> str:
-    """The field at a position from 1, null if it is empty or missing."""
-    return f"nullif(get({fields}, {position} - 1), '')"
+def plain_name(heading: str) -> str:
+    """A heading in lower case, with an underscore for each run of other than letters and digits."""
+    return f"btrim({replace_matches(f'lower({heading})', '[^a-z0-9]+', '_')}, '_')"
+
+
+def joined_fields(fields: str) -> str:
+    """The record that holds these fields, double-quoted where needed."""
+    needs_quotes = matches("field", r'[",\r\n]')
+    written = f"""if({needs_quotes}, '"' || replace(field, '"', '""') || '"', field)"""
+    return f"array_join(transform({fields}, field -> {written}), ',')"
 
 
 def column_named(*names: str) -> str:

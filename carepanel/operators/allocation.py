@@ -21,20 +21,19 @@ def split_to_areas(
     keys: Sequence[str],
     measures: Sequence[str] = RATIO_MEASURES,
     *,
-    divisor: str = "divisor",
     total: Callable[[str], str] = lenient_sum,
     unmatched: str = "null_area",
 ) -> DataFrame:
     """Divide each organisation's measures among its areas, and sum them per ``keys`` and area.
 
-    ``bridge`` has one row per ``org_code`` and ``area``; ``divisor`` is an expression over it. An
+    ``bridge`` has one row per ``org_code`` and ``area``, with the ``divisor`` of that share. An
     organisation without an area goes whole to the null area, so totals are kept. With ``unmatched``
     it can stay under its own code (``keep_org``), or be left out if the bridge lacks it (``drop``).
     """
     if unmatched not in UNMATCHED:
         raise ValueError(f"unmatched must be one of {UNMATCHED}, not {unmatched!r}.")
     per_org = summarise(facts, [*keys, "org"], **{name: total(name) for name in measures})
-    links = bridge.selectExpr("org_code AS org", "area", f"{divisor} AS divisor")
+    links = bridge.selectExpr("org_code AS org", "area", "divisor")
     linked = join_on(per_org, links, ["org"], "inner" if unmatched == "drop" else "left")
     moved = with_columns(linked, org="coalesce(area, org)" if unmatched == "keep_org" else "area")
     return summarise(moved, [*keys, "org"], **{name: total(f"{name} / coalesce(divisor, 1)") for name in measures})
@@ -65,12 +64,7 @@ def population_shares(units: DataFrame) -> DataFrame:
     All shares of an old area and year are null if one of its units has no population. Since
     apportionment is linear, facts can join these few rows instead of every unit.
     """
-    overlaps = summarise(
-        units.where("year IS NOT NULL AND old_area IS NOT NULL"),
-        ["year", "old_area", "area"],
-        units="count(*)",
-        population=strict_sum("population"),
-    )
+    overlaps = summarise(units, ["year", "old_area", "area"], units="count(*)", population=strict_sum("population"))
     # The window holds one row per area, however many units the old area has.
     old_area = "OVER (PARTITION BY year, old_area)"
     whole = f"if(bool_or(isnull(population)) {old_area}, NULL, sum(population) {old_area})"

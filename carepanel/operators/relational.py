@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carepanel.functions.sql import identifier, struct_of
 
 ROWS_PER_BLOCK = 1024
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def with_columns(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -27,6 +28,13 @@ def summarise(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {identifier(name)}") for name, sql in measures.items()))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by key over all tasks, for work that costs far more than their size suggests."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Columns that a table lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
@@ -77,7 +85,17 @@ def join_in_blocks(rows: DataFrame, groups: DataFrame, keys: Sequence[str], posi
         return f"greatest({number}, 0) div {ROWS_PER_BLOCK}"
 
     copies = groups.selectExpr("* EXCEPT (last_row)", f"explode(sequence(0, {block_of('last_row')})) AS block")
-    return with_columns(rows, block=block_of(position)).join(copies, [*keys, "block"])
+    return with_columns(rows, block=block_of(position)).join(copies.hint("shuffle_hash"), [*keys, "block"])
+
+
+def narrowed_to(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``rows``, without those of other files where that can be had without a shuffle.
+
+    This only saves work ahead of a proper join. The ids are counted first: up to
+    ``MAX_BROADCAST_IDS`` are sent to every task, and beyond that all rows are passed on.
+    """
+    ids = files.select("file_id")
+    return rows.join(F.broadcast(ids), "file_id", "left_semi") if ids.count() <= MAX_BROADCAST_IDS else rows
 
 
 def side_by_side(base: DataFrame, others: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:

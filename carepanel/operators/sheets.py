@@ -99,16 +99,17 @@ def cells_in_columns(cells: DataFrame, sheets: DataFrame, columns: DataFrame) ->
     return described.selectExpr("* EXCEPT (place)", "place.* EXCEPT (first_row)")
 
 
-def unpivot_table(cells: DataFrame, sheets: DataFrame, columns: DataFrame, value: str) -> DataFrame:
+def unpivot_table(cells: DataFrame, sheets: DataFrame, columns: DataFrame, value: str = "content") -> DataFrame:
     """A wide table in long form: one row per keyed sheet row and listed column.
 
     ``sheets`` names each sheet's ``key_col``, whose content is the row's ``key``. Unlike
-    ``cells_in_columns`` this also gives a row, with a null ``value``, where the cell is absent.
+    ``cells_in_columns`` this also gives a row where the cell is absent, with null in the cell
+    column ``value``.
     """
-    entry = f"struct(col_no, struct(content, {value} AS value))"
+    entry = f"struct(col_no, {struct_of(dict.fromkeys(['content', value]))})"
     rows = summarise(cells, [*SHEET, "row_no"], cells=f"map_from_entries(collect_list({entry}))")
     keyed = with_columns(on_sheets(rows, _with_layout(sheets, columns)), key="cells[key_col].content")
     grid = keyed.where("key IS NOT NULL").selectExpr("* EXCEPT (layout)", "explode(layout) AS (col_no, place)")
     return grid.where("row_no >= place.first_row").selectExpr(
-        "* EXCEPT (cells, place)", "place.* EXCEPT (first_row)", "cells[col_no].value AS value"
+        "* EXCEPT (cells, place)", "place.* EXCEPT (first_row)", f"cells[col_no].{value} AS {value}"
     )

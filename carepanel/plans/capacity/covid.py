@@ -30,8 +30,8 @@ def tidy_covid_beds(files: DataFrame, cells: DataFrame) -> DataFrame:
         unpivot_table(cells, sheets.join(workbooks, "file_id"), quarters, value="num"),
         ["file_id", "key", "heading"],
         listed=f"bool_or(sheet = '{OCCUPIED_SHEET}')",
-        occupied_beds=f"sum(value) FILTER (WHERE sheet = '{OCCUPIED_SHEET}')",
-        covid_beds=f"sum(value) FILTER (WHERE sheet = '{COVID_SHEET}')",
+        occupied_beds=f"sum(num) FILTER (WHERE sheet = '{OCCUPIED_SHEET}')",
+        covid_beds=f"sum(num) FILTER (WHERE sheet = '{COVID_SHEET}')",
     )
     return paired.where("listed").selectExpr(
         "file_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.functions.measures import plain_sum, ratio, row_sum
 from carepanel.functions.periods import MONTH_NAMES, financial_quarter, month_from_name
-from carepanel.functions.sql import literal
+from carepanel.functions.sql import literal, one_of
 from carepanel.functions.text import any_word, contains_any, decimal_number, first_match, matches
 from carepanel.operators.allocation import split_to_areas
 from carepanel.operators.relational import join_on, summarise, with_columns
@@ -12,14 +12,14 @@ from carepanel.operators.sheets import SHEET, first_sheet, list_sheets, unpivot_
 from carepanel.plans.capacity.patients import patients_by_area, tidy_patients
 from carepanel.plans.organisations.bridge import load_bridge
 from carepanel.sources.tables import RawTables
-from carepanel.workspace import materialise
+from carepanel.workspace import concurrently, materialise
 
 FOLDER = "workforce"
 SHEET_RULE = "sheet_no = 4"
 
 # The rows in which the publisher puts the headings and a caption like "April 2018 monthly data".
 TITLE_ROWS = (2, 51)
-CAPTION = rf"(?i)({any_word(MONTH_NAMES)})\s+([0-9]{{4}})\s+monthly\s+data"
+CAPTION = rf"(?i)({any_word(MONTH_NAMES)})\s+([0-9]{{4}})\s+monthly data"
 CODE_HEADING = "Organisation code"
 
 # The published staff groups behind each figure that the panel needs.
@@ -46,50 +46,52 @@ _STATUS = """CASE
     WHEN sheet IS NULL THEN 'no_sheet'
     WHEN total_col IS NULL THEN 'no_total'
     WHEN total_col = 1 THEN 'total_first'
-    WHEN month IS NULL THEN 'no_date'
+    WHEN month_start IS NULL THEN 'no_date'
     ELSE 'ok' END"""
 
 
-def _located_tables(files: DataFrame, cells: DataFrame) -> DataFrame:
+def locate_tables(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Every workbook with where its ``Total`` heading stands, its month and its ``status``."""
-    in_title = f"row_no BETWEEN {TITLE_ROWS[0]} AND {TITLE_ROWS[1]}"
-    totals = f"FILTER (WHERE {in_title} AND {contains_any('content', ['total'], ignore_case=True)})"
-    captions = f"FILTER (WHERE {in_title} AND {matches('content', CAPTION)})"
-    month = month_from_name(first_match("content", CAPTION, 1), ignore_case=True)
-    captioned = f"make_date(int({first_match('content', CAPTION, 2)}), {month}, 1)"
+    # One cheap test rules out nearly all cells before the closer ones run.
+    may_matter = f"row_no BETWEEN {TITLE_ROWS[0]} AND {TITLE_ROWS[1]} AND (contains(content, 't') OR contains(content, 'T'))"
+    totals = f"FILTER (WHERE {contains_any('words', ['total'], ignore_case=True)})"
+    captions = f"FILTER (WHERE {matches('words', CAPTION)})"
+    month = month_from_name(first_match("words", CAPTION, 1), ignore_case=True)
+    captioned = f"make_date(int({first_match('words', CAPTION, 2)}), {month}, 1)"
     sheets = list_sheets(
-        cells.where(SHEET_RULE),
+        with_columns(cells.where(SHEET_RULE), words=f"if({may_matter}, content, NULL)"),
         total_col=f"min(col_no) {totals}",
         header_row=f"min_by(row_no, shiftleft(bigint(col_no), 32) + row_no) {totals}",
         month_start=f"min_by({captioned}, shiftleft(bigint(row_no), 32) + col_no) {captions}",
     )
     workbooks = files.where(f"folder = '{FOLDER}'").select("file_id").join(first_sheet(sheets), "file_id", "left")
-    return with_columns(with_columns(workbooks, year="year(month_start)", month="month(month_start)"), status=_STATUS)
+    return with_columns(workbooks, year="year(month_start)", month="month(month_start)", status=_STATUS)
 
 
-def validate_workbooks(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every workforce workbook with its heading position and month, or why it can't be read."""
-    return _located_tables(files, cells).select("file_id", "status", "total_col", "header_row", "year", "month")
+def tidy_workforce(tables: DataFrame, cells: DataFrame, groups: str = "true") -> DataFrame:
+    """One row per organisation row and staff column of the readable ``locate_tables`` rows.
 
-
-def tidy_workforce(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per organisation row and staff column of the readable workbooks."""
-    tables = materialise(_located_tables(files, cells).where("status = 'ok'"))
+    ``groups`` is a condition that selects staff columns.
+    """
+    tables = tables.where("status = 'ok'")
     cells = cells.where(f"{SHEET_RULE} AND content IS NOT NULL")
     heading_rows = tables.selectExpr(*SHEET, "header_row AS row_no", "total_col")
     headings = cells.where(f"row_no <= {TITLE_ROWS[1]}").join(heading_rows, [*SHEET, "row_no"])
-    columns = headings.where("col_no >= total_col").selectExpr(
-        *SHEET, "col_no", "row_no + 1 AS first_row", "content AS staff_group"
+    columns = with_columns(headings, staff_group="content").where(f"col_no >= total_col AND ({groups})")
+    long = unpivot_table(
+        cells,
+        tables.selectExpr(*SHEET, "last_row", "total_col - 1 AS key_col", "year", "month"),
+        columns.selectExpr(*SHEET, "col_no", "row_no + 1 AS first_row", "staff_group"),
     )
-    sheets = tables.selectExpr(*SHEET, "last_row", "total_col - 1 AS key_col", "year", "month")
-    long = unpivot_table(cells, sheets, columns, value=decimal_number("content"))
     return long.where(f"key != {literal(CODE_HEADING)}").selectExpr(
-        "file_id", "row_no", "col_no", "year", "month", "key AS org", "staff_group", "value AS fte"
+        "file_id", "row_no", "col_no", "year", "month", "key AS org", "staff_group", f"{decimal_number('content')} AS fte"
     )
 
 
-def panel_staff(tidy: DataFrame) -> DataFrame:
+def panel_staff(tables: DataFrame, cells: DataFrame) -> DataFrame:
     """The panel's staff groups as columns, per organisation and month; null for an unlisted group."""
+    # The first staff column is always read, so a workbook without any of the groups still has rows.
+    tidy = tidy_workforce(tables, cells, f"col_no = total_col OR {one_of('staff_group', _GROUP_COLUMNS)}")
     totals = {
         column: f"sum(coalesce(fte, 0)) FILTER (WHERE staff_group = {literal(group)})"
         for group, column in _GROUP_COLUMNS.items()
@@ -120,13 +122,14 @@ def staffing_by_area(staff: DataFrame, bridge: DataFrame, populations: DataFrame
 def workforce_sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each workforce workbook has its headings and month, and which can't be read."""
     raw = RawTables(spark, data_dir)
-    return validate_workbooks(raw["landed_files"], raw["sheet_cells"])
+    tables = locate_tables(raw["landed_files"], raw["sheet_cells"])
+    return tables.select("file_id", "status", "total_col", "header_row", "year", "month")
 
 
 def workforce_monthly_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-time equivalents per organisation, month and staff group."""
     raw = RawTables(spark, data_dir)
-    return tidy_workforce(raw["landed_files"], raw["sheet_cells"])
+    return tidy_workforce(materialise(locate_tables(raw["landed_files"], raw["sheet_cells"])), raw["sheet_cells"])
 
 
 def workforce_by_area_monthly(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
@@ -139,7 +142,9 @@ def workforce_by_area_monthly(spark: SparkSession, data_dir: str, bridge_dir: st
 def workforce_per_population(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """Staff per 1,000 registered patients and the staff mix, per area and quarter."""
     raw = RawTables(spark, data_dir)
-    bridge = materialise(load_bridge(raw, bridge_dir))
-    populations = patients_by_area(tidy_patients(raw["landed_files"], raw["csv_lines"]), bridge)
-    staff = panel_staff(tidy_workforce(raw["landed_files"], raw["sheet_cells"]))
-    return staffing_by_area(staff, bridge, populations)
+    files, cells = raw["landed_files"], raw["sheet_cells"]
+    bridge, tables = concurrently(
+        spark, lambda: materialise(load_bridge(raw, bridge_dir)), lambda: materialise(locate_tables(files, cells))
+    )
+    populations = patients_by_area(tidy_patients(files, raw["csv_lines"]), bridge)
+    return staffing_by_area(panel_staff(tables, cells), bridge, populations)

@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.functions.measures import lenient_sum, ratio
 from carepanel.operators.allocation import split_to_areas
 from carepanel.operators.relational import join_on, summarise
-from carepanel.plans.organisations.bridge import load_bridge
+from carepanel.plans.organisations.bridge import load_bridge, org_area_link_weights
 from carepanel.sources.tables import RawTables
 
 IS_PROVIDER = "org_type = 'provider'"
 
 
-def facts_by_area(facts: DataFrame, bridge: DataFrame, divisor: str = "divisor") -> DataFrame:
+def facts_by_area(facts: DataFrame, bridge: DataFrame) -> DataFrame:
     """Ratio facts of any metric and frequency, split over the bridge and summed per area."""
     period = ["frequency", "year", "month", "quarter"]
-    areas = split_to_areas(facts, bridge, [*period, "metric"], divisor=divisor)
+    areas = split_to_areas(facts, bridge, [*period, "metric"])
     return areas.selectExpr(*period, "org", "metric", "numerator", "denominator", f"{ratio()} AS value")
 
 
@@ -40,6 +40,12 @@ def split_facts_to_areas(spark: SparkSession, data_dir: str, bridge_dir: str | N
     return facts_by_area(raw["ratio_facts"].where(IS_PROVIDER), load_bridge(raw, bridge_dir))
 
 
+def split_facts_by_link_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers' facts split among their areas by how many relationships lead to each."""
+    weighted = org_area_link_weights(spark, data_dir).selectExpr("org_code", "area", "1 / share AS divisor")
+    return facts_by_area(RawTables(spark, data_dir)["ratio_facts"].where(IS_PROVIDER), weighted)
+
+
 def allocation_audit(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """How much an equal split leaves unplaced, and how much an undivided roll-up counts twice."""
     raw = RawTables(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.functions.sql import mapped
 from carepanel.operators.headings import pivot_roles
+from carepanel.operators.relational import narrowed_to
 from carepanel.operators.sheets import cells_in_columns, columns_headed_in, list_sheets
 from carepanel.sources.tables import RawTables
 from carepanel.sources.web import read_feature_properties, read_html_table
@@ -36,7 +37,7 @@ def commissioner_codes(responses: DataFrame) -> DataFrame:
 def area_codes(files: DataFrame, cells: DataFrame, responses: DataFrame) -> DataFrame:
     """Pairs of an area's statistical code, in either edition, and its health code."""
     workbooks = files.where(f"folder = '{FOLDER}'").select("file_id")
-    cells = cells.where(SHEET_RULE)
+    cells = narrowed_to(cells.where(SHEET_RULE), workbooks)
     role = mapped("heading", dict(zip(AREAS_2022, PAIR)))
     columns = columns_headed_in(cells, 1).selectExpr("* EXCEPT (heading)", f"{role} AS role").where("role IS NOT NULL")
     placed = cells_in_columns(cells, list_sheets(cells).join(workbooks, "file_id"), columns)
@@ -54,3 +55,8 @@ def area_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistical code to health code, merged from the 2022 workbook and the 2023 GeoJSON."""
     raw = RawTables(spark, data_dir)
     return area_codes(raw["landed_files"], raw["sheet_cells"], raw["web_responses"])
+
+
+def commissioner_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A commissioner's statistical code to its area's health code, from the GeoJSON lookup."""
+    return commissioner_codes(RawTables(spark, data_dir)["web_responses"])

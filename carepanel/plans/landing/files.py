@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.sources.archives import describe_members
+from carepanel.sources.archives import describe_members, files_to_lines
 from carepanel.sources.delimited import lines_to_cells
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
@@ -32,7 +32,12 @@ def workbook_to_cells(spark: SparkSession, data_dir: str, out_dir: str | None =
 def archive_csv_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, record count and size of every CSV member of the landed ZIP archives."""
     archives = RawTables(spark, data_dir)["landed_files"].where("endswith(file_name, 'zip') AND body IS NOT NULL")
-    return describe_members(archives, r"csv\Z")
+    return describe_members(archives)
+
+
+def csv_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the landed CSV files and archives that still hold their bytes, as numbered lines."""
+    return files_to_lines(RawTables(spark, data_dir)["landed_files"])
 
 
 def csv_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from carepanel.plans.geography.codes import target_areas
 from carepanel.plans.organisations.directory import read_directory
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
-from carepanel.workspace import materialise, new_folder
+from carepanel.workspace import new_folder
 
 BRIDGE_TABLE = "org_area_bridge"
 
@@ -111,7 +111,8 @@ def weigh_links(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame)
 
 
 def _ingredients(raw: RawTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    directory = materialise(read_directory(raw["org_records"]))
+    # All uses of the directory read the same shuffle, so each record is parsed once.
+    directory = read_directory(raw["org_records"])
     by_postcode = locate_by_postcode(directory, raw["postcodes"], raw["unit_areas"])
     return directory, target_areas(raw["web_responses"]), by_postcode
 

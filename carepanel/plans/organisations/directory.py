@@ -21,7 +21,8 @@ def _target_codes(links: str, condition: str) -> str:
 
 def read_directory(records: DataFrame) -> DataFrame:
     """One row per organisation, from its latest record even if that is broken."""
-    parsed = computed_once(records, org=f"{parsed_json('body', RECORD_SCHEMA)}.Organisation").selectExpr(
+    coded = records.where("org_code IS NOT NULL")
+    parsed = computed_once(coded, org=f"{parsed_json('body', RECORD_SCHEMA)}.Organisation").selectExpr(
         "org_code",
         "fetched_at",
         "record_id",

@@ -1,41 +1,22 @@
-"""The capacity panel: beds, absence, covid load, workforce and completed pathways per area and quarter.
+"""The capacity panel: beds, absence, covid load, workforce and completed pathways per area and quarter."""
 
-Each source is reduced to one row per area and quarter by a Spark job of its own. The jobs run side
-by side, and only their small results meet.
-"""
-
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.functions.measures import lenient_sum, ratio
 from carepanel.functions.periods import financial_quarter, financial_year
 from carepanel.operators.relational import side_by_side, stack, summarise, with_columns
-from carepanel.plans.capacity.absence import acute_absence_by_area, tidy_absence
-from carepanel.plans.capacity.beds import acute_beds, beds_by_area, select_bed_files
-from carepanel.plans.capacity.covid import covid_beds_by_area, tidy_covid_beds
-from carepanel.plans.capacity.patients import SNAPSHOT_QUARTER, patients_by_area, tidy_patients
-from carepanel.plans.capacity.workforce import panel_staff, staffing_by_area, tidy_workforce, validate_workbooks
-from carepanel.plans.organisations.bridge import load_bridge, store_bridge
-from carepanel.plans.waits.pathways import completed_by_area, completed_pathways
-from carepanel.plans.waits.referrals import referral_waits_by_area, tidy_referrals
+from carepanel.plans.organisations.bridge import store_bridge
+from carepanel.plans.panels.inputs import ABSENCE, ALL_SOURCES, BEDS, REFERRALS, WORKFORCE, PanelInputs, start_bridge
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
-from carepanel.workspace import concurrently, materialise, new_folder
+from carepanel.workspace import concurrently, in_background, new_folder
 
 PANEL_TABLE = "quarterly_area_panel"
 PANEL_KEY = ("year", "quarter", "org")
 
-BEDS = "bed_occupancy_quarterly"
-ABSENCE = "sickness_absence_quarterly"
-COVID = "covid_occupancy_quarterly"
-REFERRALS = "referral_waits_quarterly"
-WORKFORCE = "workforce_per_population"
-PATHWAYS = "completed_pathways_vs_baseline"
-
-ALL_SOURCES = (BEDS, ABSENCE, COVID, REFERRALS, WORKFORCE, PATHWAYS)
-PANEL_SOURCES = (BEDS, ABSENCE, COVID, WORKFORCE, PATHWAYS)
+PANEL_SOURCES = tuple(name for name in ALL_SOURCES if name != REFERRALS)
 DATED_BY_CALENDAR_YEAR = (ABSENCE, REFERRALS, WORKFORCE)
 
 RATES = {
@@ -47,46 +28,22 @@ RATES = {
 FLOWS = ("completed_admitted", "completed_non_admitted", "completed_all")
 
 
-def area_sources(
-    raw: RawTables, bridge: DataFrame, names: Sequence[str], snapshot_quarter: str = SNAPSHOT_QUARTER
-) -> dict[str, DataFrame]:
-    """The named sources, each computed to one row per area and quarter."""
-    files, cells = raw["landed_files"], raw["sheet_cells"]
-    plans = {
-        BEDS: lambda: beds_by_area(acute_beds(files, cells), bridge),
-        ABSENCE: lambda: acute_absence_by_area(tidy_absence(raw["absence_history"], raw["absence_monthly"]), bridge),
-        COVID: lambda: covid_beds_by_area(tidy_covid_beds(files, cells), bridge),
-        REFERRALS: lambda: referral_waits_by_area(tidy_referrals(files, cells), bridge),
-        WORKFORCE: lambda: staffing_by_area(
-            panel_staff(tidy_workforce(files, cells)),
-            bridge,
-            patients_by_area(tidy_patients(files, raw["csv_lines"]), bridge, snapshot_quarter),
-        ),
-        PATHWAYS: lambda: completed_by_area(completed_pathways(raw["pathway_bands"]), bridge),
-    }
-
-    def compute(name: str) -> DataFrame:
-        return materialise(plans[name]())
-
-    return dict(zip(names, concurrently(raw.spark, *(partial(compute, name) for name in names))))
-
-
 def _join_to_beds(sources: Mapping[str, DataFrame]) -> DataFrame:
     return side_by_side(sources[BEDS], (rows for name, rows in sources.items() if name != BEDS), PANEL_KEY)
 
 
-def build_panel(raw: RawTables, bridge: DataFrame) -> DataFrame:
+def build_panel(inputs: PanelInputs) -> DataFrame:
     """One row per area and quarter with bed data, each source dated as it is published.
 
     Quarter 4 therefore pairs the January to March that ends the financial year (beds, pathways)
     with that of the calendar year (absence, workforce). ``build_aligned_panel`` doesn't.
     """
-    return _join_to_beds(area_sources(raw, bridge, PANEL_SOURCES))
+    return _join_to_beds(inputs.by_area(PANEL_SOURCES))
 
 
-def build_aligned_panel(raw: RawTables, bridge: DataFrame) -> DataFrame:
+def build_aligned_panel(inputs: PanelInputs) -> DataFrame:
     """The panel with every source on the same financial year and quarter, and with referral waits."""
-    sources = area_sources(raw, bridge, ALL_SOURCES, snapshot_quarter=financial_quarter())
+    sources = inputs.by_area(ALL_SOURCES, snapshot_quarter=financial_quarter())
     for name in DATED_BY_CALENDAR_YEAR:
         sources[name] = with_columns(sources[name], year=financial_year("year", "quarter = 4"))
     return _join_to_beds(sources)
@@ -116,18 +73,6 @@ def source_coverage(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def files_set_aside(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """The bed and workforce workbooks that the panel doesn't use, each with the ``reason``."""
-    unused = stack(
-        [
-            select_bed_files(files, cells).where("status != 'used'"),
-            validate_workbooks(files, cells).where("status != 'ok'"),
-        ]
-    )
-    landings = files.select("file_id", "publisher", "folder", "file_name")
-    return landings.join(unused.selectExpr("file_id", "status AS reason"), "file_id")
-
-
 def quarterly_area_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bridge_dir: str | None = None
 ) -> DataFrame:
@@ -137,22 +82,20 @@ def quarterly_area_panel(
     """
     raw = RawTables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "panel")
-
-    def store_panel() -> DataFrame:
-        bridge = load_bridge(raw, bridge_dir) if bridge_dir else store_bridge(raw, out_dir)
-        return StoredTable(spark, f"{out_dir}/{PANEL_TABLE}", PANEL_KEY).replace(build_panel(raw, bridge))
-
-    def store_set_aside() -> None:
-        set_aside = files_set_aside(raw["landed_files"], raw["sheet_cells"])
-        StoredTable(spark, f"{out_dir}/files_set_aside").replace(set_aside)
-
-    return concurrently(spark, store_panel, store_set_aside)[0]
+    bridge = start_bridge(raw, bridge_dir) if bridge_dir else in_background(spark, lambda: store_bridge(raw, out_dir))
+    inputs = PanelInputs(raw, bridge)
+    panel, _ = concurrently(
+        spark,
+        lambda: StoredTable(spark, f"{out_dir}/{PANEL_TABLE}", PANEL_KEY).replace(build_panel(inputs)),
+        lambda: StoredTable(spark, f"{out_dir}/files_set_aside").replace(inputs.files_set_aside()),
+    )
+    return panel
 
 
 def aligned_area_panel(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """The quarterly panel with all sources on the same financial quarters, and with referral waits."""
     raw = RawTables(spark, data_dir)
-    return build_aligned_panel(raw, materialise(load_bridge(raw, bridge_dir)))
+    return build_aligned_panel(PanelInputs(raw, start_bridge(raw, bridge_dir)))
 
 
 def annual_area_panel(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
@@ -163,4 +106,4 @@ def annual_area_panel(spark: SparkSession, data_dir: str, bridge_dir: str | None
 def panel_coverage(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """Which areas of each source reach the panel, are missing, or are lost for lack of bed data."""
     raw = RawTables(spark, data_dir)
-    return source_coverage(area_sources(raw, materialise(load_bridge(raw, bridge_dir)), ALL_SOURCES))
+    return source_coverage(PanelInputs(raw, start_bridge(raw, bridge_dir)).by_area(ALL_SOURCES))

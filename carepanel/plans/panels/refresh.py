@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.functions.measures import differs, row_sum
 from carepanel.functions.sql import struct_of
 from carepanel.operators.relational import stack, summarise, with_columns
-from carepanel.plans.organisations.bridge import load_bridge
+from carepanel.plans.panels.inputs import PanelInputs, start_bridge
 from carepanel.plans.panels.quarterly import PANEL_KEY, PANEL_TABLE, build_panel
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
@@ -58,11 +58,11 @@ def panel_refresh(
     """
     raw = RawTables(spark, data_dir)
     table = StoredTable(spark, f"{out_dir or new_folder(spark, 'panel')}/{PANEL_TABLE}", PANEL_KEY)
-    bridge = materialise(load_bridge(raw, bridge_dir))
+    bridge = start_bridge(raw, bridge_dir)
 
     def store_first_panel() -> None:
         if not table.exists():
-            table.replace(build_panel(RawTables(spark, data_dir, before=cutoff), bridge))
+            table.replace(build_panel(PanelInputs(RawTables(spark, data_dir, before=cutoff), bridge)))
 
-    _, new = concurrently(spark, store_first_panel, lambda: build_panel(raw, bridge))
+    _, new = concurrently(spark, store_first_panel, lambda: build_panel(PanelInputs(raw, bridge)))
     return refresh_table(table, new)

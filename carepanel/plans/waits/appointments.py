@@ -7,7 +7,7 @@ from carepanel.functions.measures import ratio, strict_sum
 from carepanel.functions.periods import month_from_abbreviation
 from carepanel.functions.text import whole_number
 from carepanel.operators.recode import to_current_areas
-from carepanel.operators.relational import earliest, join_on, summarise, with_columns
+from carepanel.operators.relational import earliest, join_on, spread, summarise, with_columns
 from carepanel.plans.geography.recoding import planning_area_lookups
 from carepanel.sources.archives import read_members
 from carepanel.sources.delimited import MEMBER
@@ -87,7 +87,8 @@ def appointment_waits_ingest(spark: SparkSession, data_dir: str, out_dir: str |
         options=_EXACT_CSV,
     )
     archives = RawTables(spark, data_dir)["landed_files"].where("folder = 'appointments'")
-    table.append(summarise_months(archives, table.read() if table.exists() else None))
+    summaries = summarise_months(archives, table.read() if table.exists() else None)
+    table.append(spread(summaries, *table.partition_by))
     return table.read()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carepanel.functions.text import last_segment
+from carepanel.operators.relational import spread
 
 
 def map_files(
@@ -20,7 +21,6 @@ def map_files(
     Decoding costs far more than moving the packed bytes, so files are first dealt out evenly.
     Output is streamed in Arrow batches: a task never holds what a whole file unpacks to.
     """
-    spark = files.sparkSession
     output = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
 
@@ -29,8 +29,7 @@ def map_files(
         for chunk in batched(rows, rows_per_batch):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, "file_id").mapInArrow(unpack_partition, output)
+    return spread(files, "file_id").mapInArrow(unpack_partition, output)
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.functions.delimited import field_at, split_fields, without_byte_order_mark
+from carepanel.functions.delimited import plain_name, split_fields, unquoted, without_byte_order_mark, written_fields
 from carepanel.functions.sql import literal
 from carepanel.functions.text import matches
 from carepanel.operators.relational import computed_once, join_in_blocks, join_on, summarise, with_columns
@@ -29,14 +29,16 @@ def locate_columns(headers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return headers.selectExpr("* EXCEPT (header)", f"struct({positions}) AS position")
 
 
-def take_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Replace ``fields`` by the value at each ``position``."""
-    values = (f"{field_at('fields', f'position.{name}')} AS {name}" for name in columns)
+def take_columns(records: DataFrame, columns: Mapping[str, str], as_written: bool = False) -> DataFrame:
+    """Replace ``fields`` by the value at each ``position``. Fields ``as_written`` lose their quotes."""
+    fields = {name: f"get(fields, position.{name} - 1)" for name in columns}
+    values = (f"nullif({unquoted(field) if as_written else field}, '') AS {name}" for name, field in fields.items())
     return records.selectExpr("* EXCEPT (fields)", *values)
 
 
 def _split_and_take(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return take_columns(computed_once(lines, fields=split_fields("line_text")), columns).drop("line_text")
+    split = computed_once(lines, fields=written_fields("line_text"))
+    return take_columns(split, columns, as_written=True).drop("line_text")
 
 
 def list_members(lines: DataFrame) -> DataFrame:
@@ -57,19 +59,29 @@ def lines_to_cells(lines: DataFrame) -> DataFrame:
     record = f"if(line_no = 1, {without_byte_order_mark('line_text')}, line_text)"
     records = lines.selectExpr(*MEMBER, "line_no AS row_no", f"{record} AS record")
     fields = join_in_blocks(records, list_members(lines), MEMBER, "row_no").selectExpr(
-        *MEMBER, "row_no", "header", f"posexplode({split_fields('record')}) AS (position, content)"
-    )
-    return fields.where("content != ''").selectExpr(
-        *MEMBER, "row_no", "position + 1 AS col_no", f"{field_at('header', 'position + 1')} AS column_name", "content"
+        *MEMBER, "row_no", "header", f"posexplode({written_fields('record')}) AS (position, field)"
     )
+    return fields.selectExpr(
+        *MEMBER,
+        "row_no",
+        "position + 1 AS col_no",
+        "nullif(get(header, position), '') AS column_name",
+        f"{unquoted('field')} AS content",
+    ).where("content != ''")
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], keys: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Mapping[str, str],
+    keys: Mapping[str, str] | None = None,
+    plain_names: bool = False,
 ) -> DataFrame:
     """The records of all CSV files below a folder, on any file system, each with its ``path``.
 
     ``keys`` are further columns, worked out from ``path`` once per file; header rules may use them.
+    With ``plain_names`` the rules see ``Org Code``, ``Org.Code`` and ``ORG_CODE`` all as ``org_code``.
+
     Large files are split over tasks at line ends. Only a file with a line break inside quotes has
     to be read by one task. Empty lines and repetitions of the header are skipped.
     """
@@ -92,7 +104,9 @@ def read_csv_folder(
     files, counts = materialise_counting(with_columns(profiles, **(keys or {})), multiline="multiline")
 
     def headed_by(rows: DataFrame, header_text: str) -> DataFrame:
-        return locate_columns(computed_once(rows, header_text=header_text, header=split_fields(header_text)), columns)
+        names = split_fields(header_text)
+        header = f"transform({names}, name -> {plain_name('name')})" if plain_names else names
+        return locate_columns(computed_once(rows, header_text=header_text, header=header), columns)
 
     records = join_on(lines, headed_by(files.where("NOT multiline"), "first_line"), ["uri"], "inner")
     if counts["multiline"]:

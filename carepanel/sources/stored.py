@@ -131,9 +131,7 @@ class StoredTable:
         self.schema = self.schema or rows.schema
         # Folders are named after copies of the columns, so every file is complete in itself.
         folders = {f"by_{name}": rows[name] for name in self.partition_by}
-        if folders:
-            rows = rows.withColumns(folders).hint("rebalance", *folders)
-        self._marked_writer(rows).save(
+        self._marked_writer(rows.withColumns(folders)).save(
             self._new_folder(kind, number), self.file_format, partitionBy=list(folders), **self.options
         )
 

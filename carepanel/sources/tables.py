@@ -5,6 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepanel.workspace import hadoop_path
+
 WEEKLY_BANDS = tuple(f"gt_{week:02d}_to_{week + 1:02d}_weeks" for week in range(104))
 
 SCHEMAS = {
@@ -60,9 +62,16 @@ class RawTables:
         self.before = before
         self._opened: dict[str, DataFrame] = {}
 
+    def location(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    def has(self, name: str) -> bool:
+        file_system, path = hadoop_path(self.spark, self.location(name))
+        return file_system.exists(path)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+            table = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
             if self.before and name in ARRIVAL_TIMES:
                 table = table.where(f"{ARRIVAL_TIMES[name]} < TIMESTAMP '{self.before.isoformat()}'")
             self._opened[name] = table

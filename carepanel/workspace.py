@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,8 +59,16 @@ def materialise_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame,
     return table, {name: seen.get.get(name, 0) for name in conditions}
 
 
+def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:
+    """Start submitting a step's Spark jobs from another thread, in the caller's job group and pool."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(inheritable_thread_target(spark)(step))
+    pool.shutdown(wait=False)
+    return running
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    """Run independent steps side by side, so that none leaves the cluster idle, and return their results."""
+    running = [in_background(spark, step) for step in steps]
+    wait(running)
+    return [step.result() for step in running]

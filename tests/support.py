@@ -1,14 +1,17 @@
 """Building raw tables for tests, and comparing results."""
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.sources.tables import SCHEMAS
 
@@ -27,9 +30,9 @@ def arrow_schema(table: str) -> pa.Schema:
     return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(","))])
 
 
-def day(number: int) -> datetime:
-    """A moment that is later for a higher number."""
-    return datetime(2022, 1, 1, tzinfo=UTC) + timedelta(days=number)
+def landed(file_id: int, folder: str, file_name: str, body: bytes | None = None) -> tuple:
+    """A row of ``landed_files``. Files with a higher id land later."""
+    return file_id, "north", folder, file_name, None, datetime(2022, 1, 1, tzinfo=UTC) + timedelta(seconds=file_id), body
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
@@ -61,6 +64,40 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+    """Make the enclosed job stop just before, or after, the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if afterwards:
+            original(*arguments, **options)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, stopping)
+        yield
+
+
 def _close(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, int | float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
@@ -92,4 +129,6 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def assert_matches_sql(result: DataFrame, sql: str, connection: duckdb.DuckDBPyConnection) -> None:
     expected = connection.execute(sql)
     assert result.columns == [column[0] for column in expected.description]
-    assert_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "Comparing with no rows would prove little."
+    assert_rows(result, rows)
