@@ -24,7 +24,8 @@ def available_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                leading = list(inspect.signature(function).parameters)[:2]
+                if leading == ["spark", "data_dir"] and not name.startswith("_"):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

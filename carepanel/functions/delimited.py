@@ -32,11 +32,6 @@ def without_byte_order_mark(line: str) -> str:
     return replace_matches(line, r"^\x{FEFF}")
 
 
-def plain_name(heading: str) -> str:
-    """A heading in lower case, with an underscore for each run of other than letters and digits."""
-    return f"btrim({replace_matches(f'lower({heading})', '[^a-z0-9]+', '_')}, '_')"
-
-
 def joined_fields(fields: str) -> str:
     """The record that holds these fields, double-quoted where needed."""
     needs_quotes = matches("field", r'[",\r\n]')

@@ -7,8 +7,8 @@ no pass lists all pairs of a connected group.
 
 from pyspark.sql import DataFrame
 
-from carepanel.operators.relational import join_on, summarise, with_columns
-from carepanel.workspace import materialise, materialise_counting
+from carepanel.operators.relational import join_on, stack, summarise, with_columns
+from carepanel.workspace import materialise
 
 
 def _shortest(routes: DataFrame, nearest_only: bool) -> DataFrame:
@@ -28,9 +28,8 @@ def _shortest(routes: DataFrame, nearest_only: bool) -> DataFrame:
     if nearest_only:
         nearest = with_columns(shortest, nearest=f"min(if(finished, hops, NULL)) {of_source}")
         shortest = nearest.where("nearest IS NULL OR if(finished, hops, hops + 1) <= nearest")
-    return shortest.selectExpr(
-        "source", "target", "hops", "finished", "improved", f"NOT finished AND count_if(NOT finished) {of_source} > 1 AS forks"
-    )
+    forks = f"NOT finished AND count_if(NOT finished) {of_source} > 1"
+    return shortest.selectExpr("source", "target", "hops", "finished", "improved", f"{forks} AS forks")
 
 
 def _extended(routes: DataFrame) -> DataFrame:
@@ -43,9 +42,8 @@ def _extended(routes: DataFrame) -> DataFrame:
     onward = routes.where("NOT forks").selectExpr("source AS via", "target", "hops AS further", "finished")
     travelling = routes.where("NOT finished").selectExpr("source", "target AS via", "hops")
     continued = join_on(travelling, onward.unionByName(waits.distinct()), ["via"], "inner").where("source != target")
-    return continued.selectExpr("source", "target", "hops + further AS hops", "finished", "false AS known").unionByName(
-        routes.where("finished").selectExpr("source", "target", "hops", "finished", "true AS known")
-    )
+    longer = continued.selectExpr("source", "target", "hops + further AS hops", "finished", "false AS known")
+    return stack([longer, routes.where("finished").selectExpr("source", "target", "hops", "finished", "true AS known")])
 
 
 def routes_to_goals(links: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -55,14 +53,11 @@ def routes_to_goals(links: DataFrame, nearest_only: bool = False) -> DataFrame:
     leave a goal. With ``nearest_only`` a source keeps just the goals at its smallest distance.
     Cycles do no harm: the search ends when a pass finds or shortens no route to a goal.
     """
-    candidates = links.where("source != target").selectExpr("source", "target", "1L AS hops", "finished", "false AS known")
-    while True:
-        routes, counts = materialise_counting(
-            _shortest(candidates, nearest_only), progress="finished AND improved", travelling="NOT finished"
-        )
-        if not (counts["progress"] and counts["travelling"]):
-            return routes.where("finished").selectExpr("source", "target", "int(hops) AS hops")
-        candidates = _extended(routes)
+    direct = with_columns(links.where("source != target"), hops="1L", known="false")
+    routes = materialise(_shortest(direct, nearest_only))
+    while routes.selectExpr("bool_or(finished AND improved) AND bool_or(NOT finished)").first()[0]:
+        routes = materialise(_shortest(_extended(routes), nearest_only))
+    return routes.where("finished").selectExpr("source", "target", "int(hops) AS hops")
 
 
 def _star_pass(edges: DataFrame) -> DataFrame:
@@ -85,8 +80,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), with minima taken by aggregates so that hubs aren't gathered.
     """
     ordered = links.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    edges = materialise(ordered.where("high != low").distinct())
-    while True:
-        edges, counts = materialise_counting(_star_pass(edges), moved="moved")
-        if not counts["moved"]:
-            return edges.selectExpr("high AS node", "low AS component")
+    edges = materialise(_star_pass(materialise(ordered.where("high != low").distinct())))
+    while not edges.where("moved").isEmpty():
+        edges = materialise(_star_pass(edges))
+    return edges.selectExpr("high AS node", "low AS component")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from carepanel.functions.sql import identifier, literal, one_of
 from carepanel.operators.relational import summarise, with_columns
-from carepanel.operators.sheets import SHEET, SHEET_ROW, cells_in_columns, list_sheets
+from carepanel.operators.sheets import SHEET, SHEET_ROW, cells_in_columns, list_sheets, on_sheets
 
 DIRECTIONS = ("left", "up", "up-left")
 
@@ -106,24 +106,29 @@ def strip_headings(
     sheets: DataFrame | None = None,
     *,
     mask: str = "true",
+    start: str | None = None,
     describe: Mapping[str, str] | None = None,
     keep: str = "true",
 ) -> DataFrame:
     """The data cells of every sheet, with one column per layer; null where a cell has no heading.
 
     Only cells that have content and meet ``mask`` take part. ``sheets``, from ``list_sheets``,
-    restricts the sheets and adds its columns to their cells. ``describe`` replaces the column
-    headings by expressions over them, and ``keep`` selects data columns by those. Both are
-    evaluated once per sheet column, not once per cell.
+    restricts the sheets and adds its columns to their cells. For tables that start at a varying
+    row, ``start`` names the column of ``sheets`` that tells where.
+
+    ``describe`` replaces the column headings by expressions over them, and ``keep`` selects data
+    columns by those. Both are evaluated once per sheet column, not once per cell.
     """
-    present = cells.where(f"content IS NOT NULL AND ({mask})")
-    columns = find_columns(present, layers)
+    sheets = list_sheets(cells) if sheets is None else sheets
+    table = present = cells.where(f"content IS NOT NULL AND ({mask})")
+    if start:
+        sheets = sheets.where(f"{start} IS NOT NULL")
+        table = on_sheets(present, sheets).where(f"row_no >= {start}")
+    columns = find_columns(table, layers)
     if describe is not None:
         fields = (f"{sql} AS {identifier(name)}" for name, sql in describe.items())
         columns = columns.selectExpr(*SHEET, "col_no", "label", "first_row", *fields)
-    placed = cells_in_columns(
-        present, list_sheets(cells) if sheets is None else sheets, columns.where(f"label IS NOT NULL OR ({keep})")
-    )
+    placed = cells_in_columns(present, sheets, columns.where(f"label IS NOT NULL OR ({keep})"))
     across_row = f"OVER (PARTITION BY {', '.join(SHEET_ROW)})"
     labels = {
         layer.name: f"max(if(label = {literal(layer.name)}, {layer.value}, NULL)) {across_row}"

@@ -8,6 +8,7 @@ gathered, and the file format keeps that to 16,384 cells.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carepanel.functions.sql import literal, one_of, struct_of
 from carepanel.operators.relational import earliest, join_in_blocks, summarise, with_columns
@@ -21,6 +22,11 @@ def list_sheets(cells: DataFrame, /, **findings: str) -> DataFrame:
     return summarise(cells, SHEET, sheet_no="min(sheet_no)", last_row="max(row_no)", **findings)
 
 
+def first_row_with(anchor: str) -> str:
+    """A finding for ``list_sheets``: the first row in which a cell meets ``anchor``."""
+    return f"min(row_no) FILTER (WHERE {anchor})"
+
+
 def first_sheet(sheets: DataFrame, rank: str = "sheet_no") -> DataFrame:
     """Each workbook's first sheet of a list, by position or by another ranking."""
     return earliest(sheets, ["file_id"], [rank, "sheet"])
@@ -31,12 +37,6 @@ def on_sheets(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     return join_in_blocks(cells, sheets.drop("sheet_no"), SHEET, "row_no")
 
 
-def from_anchor(cells: DataFrame, anchor: str) -> DataFrame:
-    """Each sheet's cells from the first row in which one meets ``anchor``; none without such a row."""
-    starts = list_sheets(cells, anchor_row=f"min(row_no) FILTER (WHERE {anchor})")
-    return on_sheets(cells, starts).where("row_no >= anchor_row").drop("anchor_row")
-
-
 def value_beside(cells: DataFrame, label: str, column: int, keys: Sequence[str] = tuple(SHEET)) -> DataFrame:
     """Per sheet, how many ``labels`` stand in a column and the ``value`` right of the topmost."""
     is_label = f"col_no = {column} AND content = {literal(label)}"
@@ -82,6 +82,14 @@ def columns_headed_in(cells: DataFrame, row_no: int) -> DataFrame:
     return headings.selectExpr(*SHEET, "col_no", "row_no + 1 AS first_row", "content AS heading")
 
 
+def at_positions_of(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """The cells at a position where any sheet has a listed column: less to shuffle if those are few.
+
+    However many sheets there are, the positions that are broadcast number 16,384 at most.
+    """
+    return cells.join(F.broadcast(columns.select("col_no").distinct()), "col_no", "left_semi")
+
+
 def _with_layout(sheets: DataFrame, columns: DataFrame) -> DataFrame:
     """The sheets with a ``layout``, which maps a column's position to what is known about it."""
     description = struct_of(name for name in columns.columns if name not in (*SHEET, "col_no"))

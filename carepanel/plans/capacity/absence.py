@@ -54,7 +54,8 @@ def tidy_absence(history: DataFrame, monthly: DataFrame) -> DataFrame:
 def provider_absence_by_area(absence: DataFrame, bridge: DataFrame) -> DataFrame:
     """Monthly absence per area and organisation type, counting only organisations that provide care."""
     providers = bridge.where(one_of("primary_role", PROVIDER_ROLES))
-    return with_columns(split_to_areas(absence, providers, ["year", "month", "metric"], unmatched="drop"), value=ratio())
+    areas = split_to_areas(absence, providers, ["year", "month", "metric"], unmatched="drop")
+    return with_columns(areas, value=ratio())
 
 
 def acute_absence_by_area(absence: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from carepanel.functions.text import contains_none, squished
 from carepanel.operators.allocation import apportion, population_shares
 from carepanel.operators.headings import left, strip_headings, up, up_left
 from carepanel.operators.relational import latest, summarise, with_columns
-from carepanel.operators.sheets import from_anchor
+from carepanel.operators.sheets import first_row_with
 from carepanel.plans.geography.weights import council_units
 from carepanel.sources.tables import LANDING_ORDER, RawTables
 from carepanel.workspace import materialise
@@ -31,12 +31,13 @@ METRIC = "Gross Total Expenditure (£000s) per individual with long term support
 
 
 def _keyed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every workbook with its cleaned ``title``, and the ``last_row`` of its table if it has one."""
+    """Every workbook with its cleaned ``title``, and the rows of its table sheet if it has one."""
     is_title = f"sheet = 'Title' AND col_no = 1 AND startswith(content, {literal(TITLE_START)})"
     found = summarise(
         cells.where(f"{SHEET_RULE} OR ({is_title})"),
         ["file_id"],
         last_row=f"max(row_no) FILTER (WHERE {SHEET_RULE})",
+        table_row=first_row_with(one_of("content", FIRST_HEADINGS)),
         title=f"min_by(content, row_no) FILTER (WHERE NOT {SHEET_RULE})",
     )
     cleaned = with_columns(found, title=f"replace({squished('title')}, ':')")
@@ -64,9 +65,10 @@ def tidy_social_care(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Spend over people supported per council, each summed over the age bands."""
     used = _used_files(_keyed_files(files, cells))
     labelled = strip_headings(
-        from_anchor(cells.where(SHEET_RULE), one_of("content", FIRST_HEADINGS)),
+        cells.where(SHEET_RULE),
         LAYERS,
-        used.selectExpr("file_id", f"'{TABLE_SHEET}' AS sheet", "last_row", "year"),
+        used.selectExpr("file_id", f"'{TABLE_SHEET}' AS sheet", "table_row", "last_row", "year"),
+        start="table_row",
         describe={"role": mapped("measure", ROLES)},
     )
     councils = with_columns(labelled, org="coalesce(nullif(code, ''), region)").where(

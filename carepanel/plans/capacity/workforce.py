@@ -10,7 +10,7 @@ from carepanel.operators.allocation import split_to_areas
 from carepanel.operators.relational import join_on, summarise, with_columns
 from carepanel.operators.sheets import SHEET, first_sheet, list_sheets, unpivot_table
 from carepanel.plans.capacity.patients import patients_by_area, tidy_patients
-from carepanel.plans.organisations.bridge import load_bridge
+from carepanel.plans.organisations.bridge import load_bridge, shared_bridge
 from carepanel.sources.tables import RawTables
 from carepanel.workspace import concurrently, materialise
 
@@ -52,8 +52,9 @@ _STATUS = """CASE
 
 def locate_tables(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Every workbook with where its ``Total`` heading stands, its month and its ``status``."""
-    # One cheap test rules out nearly all cells before the closer ones run.
-    may_matter = f"row_no BETWEEN {TITLE_ROWS[0]} AND {TITLE_ROWS[1]} AND (contains(content, 't') OR contains(content, 'T'))"
+    in_title = f"row_no BETWEEN {TITLE_ROWS[0]} AND {TITLE_ROWS[1]}"
+    # Both searched texts have a "t", so numbers are ruled out before any pattern is tried.
+    may_matter = f"{in_title} AND (contains(content, 't') OR contains(content, 'T'))"
     totals = f"FILTER (WHERE {contains_any('words', ['total'], ignore_case=True)})"
     captions = f"FILTER (WHERE {matches('words', CAPTION)})"
     month = month_from_name(first_match("words", CAPTION, 1), ignore_case=True)
@@ -83,9 +84,8 @@ def tidy_workforce(tables: DataFrame, cells: DataFrame, groups: str = "true") ->
         tables.selectExpr(*SHEET, "last_row", "total_col - 1 AS key_col", "year", "month"),
         columns.selectExpr(*SHEET, "col_no", "row_no + 1 AS first_row", "staff_group"),
     )
-    return long.where(f"key != {literal(CODE_HEADING)}").selectExpr(
-        "file_id", "row_no", "col_no", "year", "month", "key AS org", "staff_group", f"{decimal_number('content')} AS fte"
-    )
+    staff = with_columns(long.where(f"key != {literal(CODE_HEADING)}"), org="key", fte=decimal_number("content"))
+    return staff.select("file_id", "row_no", "col_no", "year", "month", "org", "staff_group", "fte")
 
 
 def panel_staff(tables: DataFrame, cells: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def workforce_per_population(spark: SparkSession, data_dir: str, bridge_dir: str
     raw = RawTables(spark, data_dir)
     files, cells = raw["landed_files"], raw["sheet_cells"]
     bridge, tables = concurrently(
-        spark, lambda: materialise(load_bridge(raw, bridge_dir)), lambda: materialise(locate_tables(files, cells))
+        spark, lambda: shared_bridge(raw, bridge_dir), lambda: materialise(locate_tables(files, cells))
     )
     populations = patients_by_area(tidy_patients(files, raw["csv_lines"]), bridge)
     return staffing_by_area(panel_staff(tables, cells), bridge, populations)

@@ -11,6 +11,7 @@ WITH cells AS (
     GROUP BY file_id, row_no
     UNION
     SELECT feature ->> '$.properties.ICB23CD', feature ->> '$.properties.ICB23CDH'
-    FROM (SELECT unnest(json_extract(document, '$.features[*]')) AS feature FROM latest_responses WHERE kind = 'icb_codes')
+    FROM (SELECT unnest(json_extract(document, '$.features[*]')) AS feature
+          FROM latest_responses WHERE kind = 'icb_codes')
 )
 SELECT * FROM pairs WHERE stat_code IS NOT NULL AND health_code IS NOT NULL

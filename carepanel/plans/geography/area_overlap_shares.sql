@@ -1,6 +1,7 @@
 -- uses: stp_weighted_bridge
 WITH units AS (
-    SELECT *, CASE WHEN count(population) OVER former = count(*) OVER former THEN sum(population) OVER former END AS whole
+    SELECT *, CASE WHEN count(population) OVER former = count(*) OVER former
+                   THEN sum(population) OVER former END AS whole
     FROM stp_weighted_bridge
     WHERE year IS NOT NULL AND old_area IS NOT NULL
     WINDOW former AS (PARTITION BY year, old_area)

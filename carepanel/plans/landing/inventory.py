@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.functions.sql import mapped, one_of
 from carepanel.operators.headings import left, strip_headings, up, up_left
 from carepanel.operators.relational import narrowed_to
-from carepanel.operators.sheets import SHEET, list_sheets, on_sheets
+from carepanel.operators.sheets import SHEET, list_sheets
 from carepanel.plans.capacity import beds, covid, social_care, workforce
 from carepanel.plans.geography import codes, populations
 from carepanel.plans.waits import cancer, discharge, emergency, referrals
@@ -55,10 +55,7 @@ def label_cross_tables(files: DataFrame, cells: DataFrame) -> DataFrame:
         "file_id", f"{mapped('folder', CROSS_TABLE_ROWS)} AS table_row"
     )
     cells = narrowed_to(cells, starts)
-    sheets = list_sheets(cells).join(starts, "file_id")
-    labelled = strip_headings(
-        on_sheets(cells, sheets), CROSS_TABLE_LAYERS, sheets.drop("table_row"), mask="row_no >= table_row"
-    )
+    labelled = strip_headings(cells, CROSS_TABLE_LAYERS, list_sheets(cells).join(starts, "file_id"), start="table_row")
     return labelled.select(*SHEET, "row_no", "col_no", *(layer.name for layer in CROSS_TABLE_LAYERS), "content")
 
 

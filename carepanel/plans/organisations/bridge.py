@@ -11,7 +11,7 @@ from carepanel.plans.geography.codes import target_areas
 from carepanel.plans.organisations.directory import read_directory
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
-from carepanel.workspace import new_folder
+from carepanel.workspace import materialise, new_folder
 
 BRIDGE_TABLE = "org_area_bridge"
 
@@ -124,6 +124,11 @@ def load_bridge(raw: RawTables, bridge_dir: str | None = None) -> DataFrame:
     return build_bridge(*_ingredients(raw))
 
 
+def shared_bridge(raw: RawTables, bridge_dir: str | None = None) -> DataFrame:
+    """The bridge as a table, for a job that uses it more than once."""
+    return load_bridge(raw, bridge_dir) if bridge_dir else materialise(load_bridge(raw))
+
+
 def store_bridge(raw: RawTables, out_dir: str) -> DataFrame:
     """Work out the bridge, store it under ``out_dir`` and return it as stored."""
     return StoredTable(raw.spark, f"{out_dir}/{BRIDGE_TABLE}").replace(load_bridge(raw))

@@ -16,7 +16,7 @@ from carepanel.plans.capacity.beds import acute_beds, beds_by_area, select_bed_f
 from carepanel.plans.capacity.covid import covid_beds_by_area, tidy_covid_beds
 from carepanel.plans.capacity.patients import SNAPSHOT_QUARTER, patients_by_area, tidy_patients
 from carepanel.plans.capacity.workforce import locate_tables, panel_staff, staffing_by_area
-from carepanel.plans.organisations.bridge import load_bridge
+from carepanel.plans.organisations.bridge import shared_bridge
 from carepanel.plans.waits.pathways import completed_by_area, completed_pathways
 from carepanel.plans.waits.referrals import referral_waits_by_area, tidy_referrals
 from carepanel.sources.tables import RawTables
@@ -33,7 +33,7 @@ ALL_SOURCES = (BEDS, ABSENCE, COVID, REFERRALS, WORKFORCE, PATHWAYS)
 
 def start_bridge(raw: RawTables, bridge_dir: str | None = None) -> Future[DataFrame]:
     """Start computing, or reading, the bridge that all sources share."""
-    return in_background(raw.spark, lambda: load_bridge(raw, bridge_dir) if bridge_dir else materialise(load_bridge(raw)))
+    return in_background(raw.spark, lambda: shared_bridge(raw, bridge_dir))
 
 
 class PanelInputs:
@@ -50,7 +50,9 @@ class PanelInputs:
         raw, files, cells, bridge = self.raw, self.files, self.cells, self.bridge.result
         plans = {
             BEDS: lambda: beds_by_area(acute_beds(files, cells), bridge()),
-            ABSENCE: lambda: acute_absence_by_area(tidy_absence(raw["absence_history"], raw["absence_monthly"]), bridge()),
+            ABSENCE: lambda: acute_absence_by_area(
+                tidy_absence(raw["absence_history"], raw["absence_monthly"]), bridge()
+            ),
             COVID: lambda: covid_beds_by_area(tidy_covid_beds(files, cells), bridge()),
             REFERRALS: lambda: referral_waits_by_area(tidy_referrals(files, cells), bridge()),
             WORKFORCE: lambda: self._staffing(snapshot_quarter),

@@ -1,7 +1,7 @@
 """Groups of areas with a similar age structure, within which panel measures compare fairly."""
 
 from functools import partial
-from itertools import batched, count
+from itertools import batched
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +18,7 @@ GROUPS = 3
 
 # K-means can settle on a poor grouping, so it is started from several seeds at once.
 STARTS = 8
+MAX_STARTS = 64
 
 
 def age_profiles(shares: DataFrame) -> DataFrame:
@@ -36,10 +37,11 @@ def _tightest_clustering(points: DataFrame, groups: int) -> KMeansModel:
         sizes = model.summary.clusterSizes
         return (model.summary.trainingCost, model) if len(sizes) == groups and all(sizes) else None
 
-    for seeds in batched(count(), STARTS):
+    for seeds in batched(range(MAX_STARTS), STARTS):
         fits = list(filter(None, concurrently(points.sparkSession, *(partial(fit, seed) for seed in seeds))))
         if fits:
             return min(fits, key=lambda fitted: fitted[0])[1]
+    raise ValueError(f"The profiles are too alike to form {groups} groups.")
 
 
 def group_peers(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:

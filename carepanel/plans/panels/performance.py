@@ -42,11 +42,11 @@ def performance_area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialise(emergency.tidy_emergency_waits(files, cells).where(is_total).select(*_MONTHLY_FACT))
 
     attendances, lookups = concurrently(spark, all_attendances, lambda: planning_area_lookups(raw))
-    cancer_waits = tidy_cancer_waits(files, cells)
+    cancer_waits = to_current_areas(tidy_cancer_waits(files, cells), "ccg", commissioner_codes(raw["web_responses"]))
     return quarterly_rates(
         {
             "emergency_over_4h_rate": to_current_areas(attendances, "stp", *lookups),
-            "cancer_within_standard_rate": to_current_areas(cancer_waits, "ccg", commissioner_codes(raw["web_responses"])),
+            "cancer_within_standard_rate": cancer_waits,
             "discharge_delay_rate": monthly_discharge_delays(files, cells),
         }
     )

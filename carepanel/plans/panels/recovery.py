@@ -31,7 +31,8 @@ RIDGE_PENALTY = 0.001
 
 def examples_from(panel: DataFrame) -> DataFrame:
     """The panel rows with a full key and an ``actual`` outcome. The last year is held out for testing."""
-    rows = materialise(panel.dropna(subset=[*PANEL_KEY, OUTCOME]).selectExpr(*PANEL_KEY, *FEATURES, f"{OUTCOME} AS actual"))
+    known = panel.dropna(subset=[*PANEL_KEY, OUTCOME])
+    rows = materialise(known.selectExpr(*PANEL_KEY, *FEATURES, f"{OUTCOME} AS actual"))
     last_year = rows.selectExpr("coalesce(max(year), 0)").first()[0]
     return with_columns(rows, split=f"if(year = {last_year}, 'test', 'train')")
 

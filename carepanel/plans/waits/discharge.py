@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.functions.measures import ratio, strict_sum
 from carepanel.functions.sql import literal, mapped
 from carepanel.operators.headings import left, pivot_roles, strip_headings, up, up_left
-from carepanel.operators.relational import stack, summarise, with_columns
+from carepanel.operators.relational import narrowed_to, stack, summarise, with_columns
 from carepanel.operators.rollup import daily_to_monthly
-from carepanel.operators.sheets import from_anchor, list_sheets
+from carepanel.operators.sheets import first_row_with, list_sheets
 from carepanel.plans.landing.files import INBOX
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
@@ -33,9 +33,10 @@ def tidy_discharge_delays(workbooks: DataFrame, cells: DataFrame) -> DataFrame:
     """Patients remaining over patients fit to leave, per area row and day of the given workbooks."""
     cells = cells.where(SHEET_RULE)
     labelled = strip_headings(
-        from_anchor(cells, FIRST_DATE),
+        cells,
         LAYERS,
-        list_sheets(cells).join(workbooks.select("file_id"), "file_id"),
+        list_sheets(cells, table_row=first_row_with(FIRST_DATE)).join(workbooks.select("file_id"), "file_id"),
+        start="table_row",
         describe={"date": "date", "role": mapped("measure", ROLES)},
         keep="role IS NOT NULL",
     )
@@ -78,7 +79,7 @@ class DischargeStore:
     def take_in(self, workbooks: DataFrame, cells: DataFrame) -> None:
         """Add the days of those ``workbooks`` that are new."""
         new = self.unseen(workbooks.select("file_id"))
-        days = tidy_discharge_delays(new, cells).selectExpr(
+        days = tidy_discharge_delays(new, narrowed_to(cells, new)).selectExpr(
             "year(date) AS year",
             "month(date) AS month",
             "org",

@@ -9,11 +9,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.functions.delimited import plain_name, split_fields, unquoted, without_byte_order_mark, written_fields
+from carepanel.functions.delimited import split_fields, unquoted, without_byte_order_mark, written_fields
 from carepanel.functions.sql import literal
 from carepanel.functions.text import matches
 from carepanel.operators.relational import computed_once, join_in_blocks, join_on, summarise, with_columns
-from carepanel.workspace import materialise_counting
+from carepanel.workspace import materialise
 
 MEMBER = ["file_id", "member_name"]
 
@@ -71,17 +71,11 @@ def lines_to_cells(lines: DataFrame) -> DataFrame:
 
 
 def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    columns: Mapping[str, str],
-    keys: Mapping[str, str] | None = None,
-    plain_names: bool = False,
+    spark: SparkSession, folder: str, columns: Mapping[str, str], keys: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The records of all CSV files below a folder, on any file system, each with its ``path``.
 
     ``keys`` are further columns, worked out from ``path`` once per file; header rules may use them.
-    With ``plain_names`` the rules see ``Org Code``, ``Org.Code`` and ``ORG_CODE`` all as ``org_code``.
-
     Large files are split over tasks at line ends. Only a file with a line break inside quotes has
     to be read by one task. Empty lines and repetitions of the header are skipped.
     """
@@ -101,15 +95,13 @@ def read_csv_folder(
         first_line="min_by(line_text, struct(split_start, read_order))",
         multiline=f"bool_or({matches('line_text', _ENDS_INSIDE_QUOTES)})",
     )
-    files, counts = materialise_counting(with_columns(profiles, **(keys or {})), multiline="multiline")
+    files = materialise(with_columns(profiles, **(keys or {})))
 
     def headed_by(rows: DataFrame, header_text: str) -> DataFrame:
-        names = split_fields(header_text)
-        header = f"transform({names}, name -> {plain_name('name')})" if plain_names else names
-        return locate_columns(computed_once(rows, header_text=header_text, header=header), columns)
+        return locate_columns(computed_once(rows, header_text=header_text, header=split_fields(header_text)), columns)
 
     records = join_on(lines, headed_by(files.where("NOT multiline"), "first_line"), ["uri"], "inner")
-    if counts["multiline"]:
+    if not files.where("multiline").isEmpty():
         texts = read_text(whole=True).join(files.where("multiline"), "uri")
         split = computed_once(texts, records=f"regexp_extract_all(line_text, {literal(_RECORD)}, 0)")
         records = records.unionByName(

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.functions.measures import ratio
 from carepanel.operators.relational import summarise
 from carepanel.plans.capacity.absence import provider_absence_by_area, tidy_monthly_return
-from carepanel.plans.organisations.bridge import load_bridge
+from carepanel.plans.organisations.bridge import shared_bridge
 from carepanel.sources.tables import RawTables
 from carepanel.streaming.runner import catch_up, stream_table
-from carepanel.workspace import materialise
 
 KEY = ("year", "month", "org", "metric")
 SCHEMA = "year int, month int, org string, metric string, numerator double, denominator double, value double"
@@ -32,7 +31,7 @@ def stream_absence_by_area(
     """
     raw = RawTables(spark, data_dir)
     table = stream_table(spark, out_dir, "absence_by_area", KEY, SCHEMA)
-    bridge = materialise(load_bridge(raw, bridge_dir))
+    bridge = shared_bridge(raw, bridge_dir)
 
     def add_returns(returns: DataFrame, number: int) -> None:
         table.accumulate(provider_absence_by_area(returns, bridge), _add_up, number)

@@ -6,4 +6,5 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT totals.*, totals.completed / nullif(base.completed, 0) AS vs_baseline
-FROM totals LEFT JOIN (FROM totals WHERE year = 2018 AND quarter = 1) AS base ON base.org IS NOT DISTINCT FROM totals.org
+FROM totals
+LEFT JOIN (FROM totals WHERE year = 2018 AND quarter = 1) AS base ON base.org IS NOT DISTINCT FROM totals.org

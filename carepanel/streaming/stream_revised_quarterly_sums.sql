@@ -2,7 +2,8 @@
 WITH current_facts AS (
     SELECT * EXCLUDE (quarter) FROM ratio_facts
     WHERE frequency = 'monthly'
-    QUALIFY row_number() OVER (PARTITION BY org_type, org, metric, year, month ORDER BY published_at DESC, fact_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY org_type, org, metric, year, month
+                               ORDER BY published_at DESC, fact_id DESC) = 1
 )
 SELECT *, numerator / nullif(denominator, 0) AS value
 FROM (

@@ -32,7 +32,8 @@ def arrow_schema(table: str) -> pa.Schema:
 
 def landed(file_id: int, folder: str, file_name: str, body: bytes | None = None) -> tuple:
     """A row of ``landed_files``. Files with a higher id land later."""
-    return file_id, "north", folder, file_name, None, datetime(2022, 1, 1, tzinfo=UTC) + timedelta(seconds=file_id), body
+    landed_at = datetime(2022, 1, 1, tzinfo=UTC) + timedelta(seconds=file_id)
+    return file_id, "north", folder, file_name, None, landed_at, body
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:

@@ -62,7 +62,8 @@ def test_summaries_equal_a_count_by_hand(spark, small_dir, tmp_path):
         for record in (dict(zip(rows[0], row)) for row in rows[1:]):
             if record.get("APPT_STATUS", record.get("APPOINTMENT_STATUS", "Attended")) == "Attended":
                 area = next(record[key] for key in ("STP_ONS_CODE", "ICB_ONS_CODE", "STP_CODE") if key in record)
-                counts[area or None, record["TIME_BETWEEN_BOOK_AND_APPT"] or None].append(record["COUNT_OF_APPOINTMENTS"])
+                band = record["TIME_BETWEEN_BOOK_AND_APPT"]
+                counts[area or None, band or None].append(record["COUNT_OF_APPOINTMENTS"])
                 saved.add((file["publisher"], match.group()))
         for key, texts in counts.items():
             total = sum(map(int, texts)) if all(texts) else None
@@ -80,7 +81,7 @@ def test_summaries_equal_a_count_by_hand(spark, small_dir, tmp_path):
 def test_saved_months_are_never_replaced(spark, tmp_path):
     awkward = ' "late",\r\n\\ '
     first = {
-        "x_Apr_22.csv": "﻿" + HEADER + 'E1,Attended," ""late"",\r\n\\ ",2\r\n\r\nE1,Attended,,1.5\n,Attended\n',
+        "x_Apr_22.csv": "\ufeff" + HEADER + 'E1,Attended," ""late"",\r\n\\ ",2\r\n\r\nE1,Attended,,1.5\n,Attended\n',
         "x_May_22.csv": HEADER + "E1,Missed,Same day,7\n",
     }
     data_dir = write_tables(tmp_path, landed_files=[landed(5, "appointments", "a.zip", zipped(first))])
@@ -103,5 +104,9 @@ def test_a_corrupt_member_makes_its_whole_archive_unreadable(spark, tmp_path):
     files = [landed(file_id, "appointments", "a.zip", body) for file_id, body in enumerate(bodies)]
     assert_rows(
         archive_csv_members(spark, write_tables(tmp_path, landed_files=files)),
-        [(0, "empty.csv", "ok", [], 0, 0), (0, "long.csv", "ok", ["a"], 1, 200_002), (1, None, "unreadable", *[None] * 3)],
+        [
+            (0, "empty.csv", "ok", [], 0, 0),
+            (0, "long.csv", "ok", ["a"], 1, 200_002),
+            (1, None, "unreadable", None, None, None),
+        ],
     )

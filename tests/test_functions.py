@@ -22,7 +22,7 @@ CASES = {
         text.decimal_number("x"),
         {"1.5": 1.5, "\t-2e3 ": -2000, ".5": 0.5, "NaN": None, "Infinity": None, "1d": None, "1,000": None, "-": None},
     ),
-    "trimmed": (text.trimmed("x"), {"  a  b\r\n": "a  b", " ": ""}),
+    "trimmed": (text.trimmed("x"), {"\u00a0 a  b\r\n": "a  b", " ": ""}),
     "squished": (text.squished("x"), {" a\r\n\tb ": "a b"}),
     "first match": (text.first_match("x", "[0-9]+"), {"a12b3": "12", "ab": None}),
     "contains none": (text.contains_none("x", ["a.c", "%20"]), {"abc": True, "xa.c": False, "%20": False, None: True}),
@@ -35,17 +35,19 @@ CASES = {
     "first year": (periods.first_year("x"), {"LSOA11_STP201920.csv": 2019, "mid-20": None}),
     "date or month": (
         periods.date_or_month_start("x"),
-        {"May 2018": date(2018, 5, 1), "2020-02-29": date(2020, 2, 29), "2021-02-29": None, "2018": None, "May 18": None},
+        {"May 2018": date(2018, 5, 1), "2020-02-29": date(2020, 2, 29)}
+        | dict.fromkeys(["2021-02-29", "2018", "May 18"]),
     ),
     "financial year": (periods.financial_year_start("x"), {"2018-19": 2018, "2018/19": -999, None: -999}),
-    "plain name": (delimited.plain_name("x"), {"SA Rate (%)": "sa_rate", "Org.Code": "org_code"}),
     "entities": (
         markup.unescaped("x"),
-        {"&amp;lt; &#233;&#x1F600;&eacute;&apos;&#150;": "&lt; é😀é'–", "a&b=1&nope;&": "a&b=1&nope;&", "": "", None: None},
+        {"&amp;lt; &#233;&#x1F600;&eacute;&apos;&#150;": "&lt; é😀é'–"}
+        | {unchanged: unchanged for unchanged in ["a&b=1&nope;&", "&#99999999;", "", None]},
     ),
     "json": (
         documents.parsed_json("x", "a array<int>") + ".a",
-        {'{"a": [1, null]}': [1, None], '{"a": [1], "b": ': None, '{"a": [1]} x': None, "{'a': [1]}": None, '{"A": [1]}': None},
+        {'{"a": [1, null]}': [1, None]}
+        | dict.fromkeys(['{"a": [1], "b": ', '{"a": [1]} x', "{'a': [1]}", '{"A": [1]}']),
     ),
 }
 
@@ -63,7 +65,12 @@ def test_financial_quarters_start_in_april(spark):
 
 @pytest.mark.parametrize(
     ("values", "lenient", "plain", "strict", "mean"),
-    [([1.0, 3.0], 4, 4, 4, 2), ([1.0, None], 1, 1, None, None), ([None], 0, None, None, None), ([], 0, None, None, None)],
+    [
+        ([1.0, 3.0], 4, 4, 4, 2),
+        ([1.0, None], 1, 1, None, None),
+        ([None], 0, None, None, None),
+        ([], 0, None, None, None),
+    ],
 )
 def test_each_aggregate_has_its_rule_for_missing_numbers(spark, values, lenient, plain, strict, mean):
     rows = spark.createDataFrame([(value,) for value in values], "x double")
@@ -115,7 +122,8 @@ class LinkCollector(HTMLParser):
 def test_links_are_those_that_an_html_parser_finds(spark):
     # Fragments of made-up pages, combined at random.
     fragments = [
-        *('<a href="/x?a=1&amp;b=2">', "<A HREF='it&#x27;s \"b\"'>", "<a href=/plain/ target=_blank>", "<a>", "<a href>"),
+        *('<a href="/x?a=1&amp;b=2">', "<A HREF='it&#x27;s \"b\"'>", "<a href=/plain/ target=_blank>"),
+        *("<a>", "<a href>"),
         *('<a data-href="no"\n  href = "a>b">', '<a title=" href=no" hreflang="en">', '<a href="" href="second">'),
         *("</a>", "</A >", '<!-- <a href="hidden"> > </a> -->', "<abbr>", "<b class='x'>", "</b>", "<br/>"),
         *('<img alt="<a href=no>">', '</a><script>"<a href=no>"</script>', " one\n", "1 < 2 ", "&lt;i&gt; &pound;"),

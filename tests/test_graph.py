@@ -31,14 +31,14 @@ def tangles():
 @pytest.fixture
 def pass_sizes(monkeypatch):
     """The number of rows that each pass writes."""
-    sizes, materialise_counting = [], graph.materialise_counting
+    sizes, materialise = [], graph.materialise
 
-    def recorded(rows, **conditions):
-        table, counts = materialise_counting(rows, written="true", **conditions)
-        sizes.append(counts["written"])
-        return table, counts
+    def recorded(rows):
+        table = materialise(rows)
+        sizes.append(table.count())
+        return table
 
-    monkeypatch.setattr(graph, "materialise_counting", recorded)
+    monkeypatch.setattr(graph, "materialise", recorded)
     return sizes
 
 
@@ -57,7 +57,8 @@ def test_routes_equal_a_breadth_first_search(spark, tangles, nearest_only):
     expected = []
     for source in list(onward):
         reached = {node: hops for node, hops in distances(source, onward).items() if node in goals}
-        expected += [(source, *route) for route in reached.items() if not nearest_only or route[1] == min(reached.values())]
+        nearest = min(reached.values(), default=None)
+        expected += [(source, goal, hops) for goal, hops in reached.items() if hops == nearest or not nearest_only]
     assert_rows(routes(spark, links, goals, nearest_only=nearest_only), expected)
 
 

@@ -3,8 +3,9 @@ import pytest
 from carepanel.functions.delimited import column_named
 from carepanel.plans.geography.codes import area_code_lookup
 from carepanel.plans.geography.weights import read_lookup_folder
-from carepanel.plans.landing.imports import import_landing_folder, read_published_csv
+from carepanel.plans.landing.imports import import_landing_folder
 from carepanel.sources.delimited import read_csv_folder
+from carepanel.sources.published import read_published_csv
 from carepanel.sources.tables import RawTables
 from tests.packing import workbook, zipped
 from tests.support import assert_rows, deliver, session_settings
@@ -19,7 +20,7 @@ def write_files(root, files):
 
 def test_lookups_are_read_by_their_own_headers_with_keys_from_their_paths(spark, tmp_path):
     files = {
-        "north 1999+%/unit_stp/LSOA11_STP2019.csv": '﻿STP19NM,STP19CDH,STP19CD,LSOA11CD\r\n"A, ""B""",H,007,E1\r\n',
+        "north 1999+%/unit_stp/U11_2019.csv": '﻿STP19NM,STP19CDH,STP19CD,LSOA11CD\r\n"A, ""B""",H,007,E1\r\n',
         "south/unit_utla/councils.csv": 'LSOA11CD,STP19CD,UTLA20NM\nE2,no,"two\nlines"\n\nE3\nE3\nW1,no,x\n',
         "publisher=a%3Ab/folder=unit_stp/file_name=x%3A2021.csv/part-0.txt": "LSOA11CD,STP21CD\nE4,\n",
         "south/other/2020.csv": "LSOA11CD\nE5\n",
@@ -47,16 +48,19 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_header(spark, tmp_path):
 
 def test_published_headings_are_matched_whatever_their_punctuation(spark, tmp_path):
     files = {
-        "a.csv": "Date,Org Code,FTE Days Sick,SA Rate (%)\n2018-APR,007,1.5,NA\n",
+        "a.csv": "\ufeffDate,Org Code,FTE Days Available,FTE Days Sick,SA Rate (%)\n2018-APR,007,*,1.5,NA\n",
         "b.csv": "SA.Rate....,Unknown,ORG_CODE\n4.2,x, R1\n",
     }
-    history = read_published_csv(spark, write_files(tmp_path, files), "absence_history")
+    root = write_files(tmp_path, files)
+    history = read_published_csv(spark, "absence_history", f"{root}/a.csv", f"{root}/b.csv")
     assert_rows(
         history.drop("loaded_at"),
         [("2018-APR", None, "007", None, 1.5, None, None), (None, None, " R1", None, None, None, 4.2)],
     )
     with pytest.raises(ValueError, match="table"):
-        read_published_csv(spark, str(tmp_path), "sheet_cells")
+        read_published_csv(spark, "sheet_cells", root)
+    with pytest.raises(Exception, match="CSV header"):
+        read_published_csv(spark, "absence_history", root).collect()
 
 
 def test_downloaded_files_become_raw_tables_that_jobs_can_read(spark, tmp_path):

@@ -81,7 +81,8 @@ def test_peer_groups_are_nearly_the_tightest_of_all_groupings(spark, small_dir):
     assert sorted(row.org for row in rows) == sorted(profiles)
     assert len(groups) == 3 and all(name == min(members) for name, members in groups.items())
     for row in rows:
-        assert row.distance == pytest.approx(min(np.linalg.norm(profiles[row.org] - centre) for centre in centres.values()))
+        nearest = min(np.linalg.norm(profiles[row.org] - centre) for centre in centres.values())
+        assert row.distance == pytest.approx(nearest)
 
     points = np.array(list(profiles.values()))
     tightest = min(

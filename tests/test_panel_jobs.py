@@ -15,7 +15,8 @@ def test_the_panel_is_stored_with_the_files_that_it_sets_aside(spark, small_dir,
     assert_matches_sql(StoredTable(spark, f"{tmp_path}/{PANEL_TABLE}").read(), statement(PANEL_TABLE), connection)
     expected = f"""
         SELECT file_id, landed_files.publisher, landed_files.folder, file_name, status AS reason
-        FROM (FROM ({statement("bed_file_selection")}) UNION ALL BY NAME FROM ({statement("workforce_sheet_validation")}))
+        FROM (FROM ({statement("bed_file_selection")})
+              UNION ALL BY NAME FROM ({statement("workforce_sheet_validation")}))
         JOIN landed_files USING (file_id)
         WHERE status NOT IN ('used', 'ok')"""
     assert_matches_sql(StoredTable(spark, f"{tmp_path}/files_set_aside").read(), expected, connection)
@@ -32,7 +33,8 @@ def test_a_refresh_that_was_stopped_ends_with_the_new_panel(spark, tiny_dir, tmp
 
 def test_each_kind_of_change_reaches_the_stored_panel(spark, tmp_path):
     def panel(*rows):
-        return spark.createDataFrame([(2020, 1, *row) for row in rows], "year int, quarter int, org string, a double, b double")
+        schema = "year int, quarter int, org string, a double, b double"
+        return spark.createDataFrame([(2020, 1, *row) for row in rows], schema)
 
     table = StoredTable(spark, str(tmp_path), PANEL_KEY)
     table.replace(panel(("gone", 1.0, 1.0), ("same", 1.0, None), (None, 1.0, None)))

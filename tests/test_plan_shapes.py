@@ -32,11 +32,17 @@ def executed_plan(rows):
 
 def test_one_huge_sheet_is_spread_over_the_tasks(spark):
     cells = spark.range(400_000).selectExpr(
-        "1L AS file_id", "'Data' AS sheet", "1 AS sheet_no", "int(id div 4) AS row_no", "int(id % 4) AS col_no", "'x' AS content"
+        "1L AS file_id",
+        "'Data' AS sheet",
+        "1 AS sheet_no",
+        "int(id div 4) AS row_no",
+        "int(id % 4) AS col_no",
+        "'x' AS content",
     )
     with session_settings(spark, AS_IF_LARGE):
         labelled = strip_headings(cells, [up_left("year"), left("org"), up("measure")])
-        tasks = summarise(labelled.selectExpr("spark_partition_id() AS task", "org"), ["task"], cells="count(org)").collect()
+        placed = labelled.selectExpr("spark_partition_id() AS task", "org")
+        tasks = summarise(placed, ["task"], cells="count(org)").collect()
     assert sum(task.cells for task in tasks) == 3 * 99_998
     assert max(task.cells for task in tasks) < 0.1 * 3 * 99_998
 

@@ -5,8 +5,8 @@ import pytest
 from carepanel.operators.headings import DIRECTIONS, Layer, left, pivot_roles, strip_headings, up, up_left
 from carepanel.operators.sheets import (
     columns_headed_in,
+    first_row_with,
     first_sheet,
-    from_anchor,
     list_sheets,
     read_range,
     unpivot_table,
@@ -94,7 +94,9 @@ def test_an_unknown_direction_is_rejected():
 def test_anchors_labels_and_first_sheets(spark):
     labelled = grid([["note"], ["Period:", "May"], ["Code", "x"], ["Period:", "June"]], sheet_no=2)
     cells = spark.createDataFrame(labelled + grid([["Period:"]], sheet="Notes"), CELLS)
-    assert_rows(from_anchor(cells, "content = 'Code'").select("content"), [("Code",), ("x",), ("Period:",), ("June",)])
+    sheets = list_sheets(cells, table_row=first_row_with("content = 'Code'"))
+    anchored = strip_headings(cells, [up("heading")], sheets, start="table_row")
+    assert_rows(anchored.select("heading", "content"), [("Code", "Period:"), ("x", "June")])
     assert_rows(value_beside(cells, "Period:", 1), [(1, "Data", 2, "May"), (1, "Notes", 1, None)])
     assert_rows(first_sheet(list_sheets(cells)), [(1, "Notes", 1, 1)])
 

@@ -23,7 +23,8 @@ def test_a_merge_inserts_replaces_and_deletes_without_touching_stored_files(spar
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
-    failing = spark.range(4, numPartitions=4).selectExpr("'x' AS key", "int(if(id = 3, raise_error('stop'), id)) AS figure")
+    figure = "int(if(id = 3, raise_error('stop'), id)) AS figure"
+    failing = spark.range(4, numPartitions=4).selectExpr("'x' AS key", figure)
     for write in (table.replace, table.merge):
         with pytest.raises(Exception, match="stop"):
             write(failing)
@@ -33,7 +34,8 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
 
 def test_files_of_a_run_that_was_killed_are_ignored(spark, table):
     unmarked = spark.createDataFrame([("half", 0)], SCHEMA).write
-    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.location}/00000001-full-0")
+    unmarked = unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{table.location}/00000001-full-0")
     assert table.read().count() == 3
 
 
@@ -61,8 +63,8 @@ def test_a_missing_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    table, counts = workspace.materialise_counting(spark.range(10), large="id > 6")
-    assert counts == {"large": 3}
+    table = workspace.materialise(spark.range(10))
+    assert table.count() == 10
     assert all(workspace.shared_root(spark).removeprefix("file:") in file for file in table.inputFiles())
 
 
