@@ -50,12 +50,13 @@ def copy_to_areas(
     """Give each organisation's measures whole to each of its areas, and sum per ``keys`` and area.
 
     Organisations that serve several areas count in each, so grand totals grow. Those without an
-    area go to the null area.
+    area go to the null area. If the bridge counts ``links``, an area gets one copy per link.
     """
-    totals = {name: total(name) for name in measures}
-    per_org = summarise(facts, [*keys, "org"], **totals)
-    linked = join_on(per_org, bridge.selectExpr("org_code AS org", "area"), ["org"])
-    return summarise(with_columns(linked, org="area"), [*keys, "org"], **totals)
+    per_org = summarise(facts, [*keys, "org"], **{name: total(name) for name in measures})
+    copies = "links" if "links" in bridge.columns else "1"
+    linked = join_on(per_org, bridge.selectExpr("org_code AS org", "area", f"{copies} AS copies"), ["org"])
+    moved = with_columns(linked, org="area")
+    return summarise(moved, [*keys, "org"], **{name: total(f"{name} * coalesce(copies, 1)") for name in measures})
 
 
 def population_shares(units: DataFrame) -> DataFrame:

@@ -6,51 +6,26 @@ bridge places each through its successors and their active parents and, failing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.operators.relational import earliest, join_on, stack, summarise, with_columns
+from carepanel.operators.relational import join_on, stack, summarise, with_columns
 from carepanel.plans.geography.codes import target_areas
 from carepanel.plans.organisations.directory import read_directory
+from carepanel.plans.organisations.postcodes import locate_by_postcode
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
 from carepanel.workspace import materialise, new_folder
 
 BRIDGE_TABLE = "org_area_bridge"
 
-_COMPARED = "upper(replace(postcode, ' '))"
 
+def _holders(directory: DataFrame) -> DataFrame:
+    """Whose parents place each organisation: its successors' or, without any, its own (``via``)."""
+    return directory.selectExpr("org_code", "explode(if(size(successors) > 0, successors, array(org_code))) AS via")
 
-def _completions(postcodes: DataFrame) -> DataFrame:
-    """For every ``prefix`` of a live postcode, the smallest postcode that starts with it.
 
-    Where a postcode equals the prefix it is that smallest one, so this serves exact matches too.
-    """
-    live = postcodes.selectExpr(f"{_COMPARED} AS compared", "postcode AS matched_postcode", "lsoa_code AS unit")
-    lengths = live.where("compared != ''").selectExpr("*", "explode(sequence(1, length(compared))) AS size")
-    prefixes = lengths.selectExpr("left(compared, size) AS prefix", "* EXCEPT (size)")
-    return earliest(prefixes, ["prefix"], ["compared", "matched_postcode"])
-
-
-def locate_by_postcode(directory: DataFrame, postcodes: DataFrame, unit_areas: DataFrame) -> DataFrame:
-    """Each organisation's unit and area. A retired postcode is matched without its last character."""
-    attempts = directory.selectExpr("org_code", f"{_COMPARED} AS own").selectExpr(
-        "org_code", "stack(2, 'exact', own, 'prefix', left(own, length(own) - 1)) AS (match_type, prefix)"
-    )
-    found = "if(match_type = 'exact', compared = prefix, compared IS NOT NULL)"
-    best = summarise(
-        join_on(attempts, _completions(postcodes), ["prefix"]),
-        ["org_code"],
-        best=f"min_by(struct(match_type, matched_postcode, unit), match_type != 'exact') FILTER (WHERE {found})",
-    ).selectExpr("org_code", "coalesce(best.match_type, 'none') AS match_type", "best.matched_postcode", "best.unit")
-    return join_on(best, unit_areas.selectExpr("lsoa11cd AS unit", "icb22cdh AS area"), ["unit"])
-
-
-def parent_paths(directory: DataFrame, areas: DataFrame) -> DataFrame:
-    """Every path from an organisation, through a successor if it has any, to an active ``parent``.
-
-    ``area`` is the parent if that is an area. A path that finds no parent stays, with nulls.
-    """
-    holders = directory.selectExpr("org_code", "explode(if(size(successors) > 0, successors, array(org_code))) AS via")
+def _parents(directory: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each active ``parent`` of an organisation (``via``). ``area`` is the parent if that is an area."""
     parents = directory.selectExpr("org_code AS via", "explode(active_parents) AS parent")
-    return join_on(holders, join_on(parents, areas.selectExpr("area AS parent", "area"), ["parent"]), ["via"])
+    return join_on(parents, areas.selectExpr("area AS parent", "area"), ["parent"])
 
 
 def build_bridge(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame) -> DataFrame:
@@ -59,11 +34,12 @@ def build_bridge(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame)
     ``divisor`` is the organisation's number of rows, and ``primary_role`` its role. The areas of
     one organisation are gathered, which are no more than the geography has.
     """
+    by_parent = join_on(_holders(directory), _parents(directory, areas).where("area IS NOT NULL"), ["via"], "inner")
     evidence = stack(
         [
             areas.selectExpr("area AS org_code", "true AS is_area"),
             directory.select("org_code", "primary_role"),
-            parent_paths(directory, areas).where("area IS NOT NULL").selectExpr("org_code", "area AS parent_area"),
+            by_parent.selectExpr("org_code", "area AS parent_area"),
             by_postcode.selectExpr("org_code", "area AS postcode_area"),
         ]
     )
@@ -88,15 +64,28 @@ def build_bridge(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame)
     )
 
 
+def _count_links(directory: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per organisation and area, the ``paths`` through a successor and the distinct parents (``links``).
+
+    Only an organisation with several successors can reach a parent twice. The others take over
+    their holder's counts, so a holder's parents aren't listed once for each of its predecessors.
+    """
+    parents = _parents(directory, areas)
+    per_holder = summarise(parents, ["via", "area"], links="count(*)", paths="count(*)")
+    unsplit = join_on(_holders(directory.where("size(successors) <= 1")), per_holder, ["via"])
+    paths = join_on(_holders(directory.where("size(successors) > 1")), parents, ["via"])
+    links = summarise(paths, ["org_code", "parent", "area"], paths="count(*)")
+    return stack([unsplit, summarise(links, ["org_code", "area"], links="count(*)", paths="sum(paths)")])
+
+
 def weigh_links(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame) -> DataFrame:
     """A bridge in which an area's ``share`` is that of the organisation's links leading to it.
 
     Links that reach no area are dropped if exactly one path does, and otherwise count for the
     area of the organisation's postcode.
     """
-    links = summarise(parent_paths(directory, areas), ["org_code", "parent", "area"], paths="count(*)")
-    recorded = summarise(links, ["org_code", "area"], links="count(*)", paths="sum(paths)")
-    with_areas = recorded.join(areas.selectExpr("area AS org_code", "area AS itself"), "org_code", "full").selectExpr(
+    themselves = areas.selectExpr("area AS org_code", "area AS itself")
+    with_areas = _count_links(directory, areas).join(themselves, "org_code", "full").selectExpr(
         "org_code", "coalesce(itself, area) AS area", "coalesce(links, 1) AS links", "coalesce(paths, 1) AS paths"
     )
     of_org = "OVER (PARTITION BY org_code)"
@@ -124,6 +113,13 @@ def load_bridge(raw: RawTables, bridge_dir: str | None = None) -> DataFrame:
     return build_bridge(*_ingredients(raw))
 
 
+def link_weighted_bridge(raw: RawTables) -> DataFrame:
+    """A stand-in for the bridge under which every link counts, not every distinct area."""
+    directory, areas, by_postcode = _ingredients(raw)
+    weighted = weigh_links(directory, areas, by_postcode).selectExpr("* EXCEPT (share)", "1 / share AS divisor")
+    return weighted.join(directory.select("org_code", "primary_role"), "org_code", "left")
+
+
 def shared_bridge(raw: RawTables, bridge_dir: str | None = None) -> DataFrame:
     """The bridge as a table, for a job that uses it more than once."""
     return load_bridge(raw, bridge_dir) if bridge_dir else materialise(load_bridge(raw))
@@ -134,12 +130,6 @@ def store_bridge(raw: RawTables, out_dir: str) -> DataFrame:
     return StoredTable(raw.spark, f"{out_dir}/{BRIDGE_TABLE}").replace(load_bridge(raw))
 
 
-def org_area_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area of each organisation's postcode, with how the postcode was matched."""
-    raw = RawTables(spark, data_dir)
-    return locate_by_postcode(read_directory(raw["org_records"]), raw["postcodes"], raw["unit_areas"])
-
-
 def org_area_bridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Map every organisation to its areas, and store the bridge for the other jobs."""
     return store_bridge(RawTables(spark, data_dir), out_dir or new_folder(spark, "bridge")).drop("primary_role")

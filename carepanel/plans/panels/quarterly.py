@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.functions.measures import lenient_sum, ratio
 from carepanel.functions.periods import financial_quarter, financial_year
 from carepanel.operators.relational import side_by_side, stack, summarise, with_columns
-from carepanel.plans.organisations.bridge import store_bridge
+from carepanel.plans.organisations.bridge import link_weighted_bridge, store_bridge
 from carepanel.plans.panels.inputs import ABSENCE, ALL_SOURCES, BEDS, REFERRALS, WORKFORCE, PanelInputs, start_bridge
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
-from carepanel.workspace import concurrently, in_background, new_folder
+from carepanel.workspace import concurrently, in_background, materialise, new_folder
 
 PANEL_TABLE = "quarterly_area_panel"
 PANEL_KEY = ("year", "quarter", "org")
@@ -92,6 +92,12 @@ def quarterly_area_panel(
     return panel
 
 
+def link_weighted_area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly panel with organisations shared out by their links, to compare with the equal split."""
+    raw = RawTables(spark, data_dir)
+    return build_panel(PanelInputs(raw, in_background(spark, lambda: materialise(link_weighted_bridge(raw)))))
+
+
 def aligned_area_panel(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """The quarterly panel with all sources on the same financial quarters, and with referral waits."""
     raw = RawTables(spark, data_dir)

@@ -37,18 +37,26 @@ def examples_from(panel: DataFrame) -> DataFrame:
     return with_columns(rows, split=f"if(year = {last_year}, 'test', 'train')")
 
 
-def _gap_filler(rows: DataFrame) -> SQLTransformer:
-    """A stage that replaces a missing feature by its mean in ``rows``, or by 0 if it has none there."""
-    means = rows.selectExpr(*(f"coalesce(avg({name}), 0)" for name in FEATURES)).first()
-    filled = ", ".join(f"coalesce({name}, {mean!r}D) AS {name}" for name, mean in zip(FEATURES, means))
-    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(FEATURES)}), {filled} FROM __THIS__")
+def _feature_cleaner(rows: DataFrame) -> SQLTransformer:
+    """A stage that keeps features within the usual range of ``rows``, and fills and flags missing ones.
+
+    One faulty return can put an area's rate far out of range, and a gap is informative in itself:
+    there are no covid figures from before the pandemic.
+    """
+    usual = rows.selectExpr(*(f"percentile_approx({name}, array(0.01, 0.5, 0.99))" for name in FEATURES)).first()
+    columns = []
+    for name, quantiles in zip(FEATURES, usual):
+        low, median, high = (f"{value!r}D" for value in quantiles or (0.0, 0.0, 0.0))
+        columns.append(f"least(greatest(coalesce({name}, {median}), {low}), {high}) AS {name}")
+        columns.append(f"double({name} IS NULL) AS {name}_missing")
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(FEATURES)}), {', '.join(columns)} FROM __THIS__")
 
 
 def fit_recovery_model(training: DataFrame) -> PipelineModel:
     """A ridge regression of ``actual`` on the features, which adds ``predicted`` to any panel rows."""
     stages = [
-        _gap_filler(training),
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        _feature_cleaner(training),
+        VectorAssembler(inputCols=[*FEATURES, *(f"{name}_missing" for name in FEATURES)], outputCol="features"),
         LinearRegression(labelCol="actual", predictionCol="predicted", regParam=RIDGE_PENALTY, solver="normal"),
     ]
     return Pipeline(stages=stages).fit(training)
@@ -99,7 +107,7 @@ def rank_features(examples: DataFrame) -> DataFrame:
     if examples.limit(2).count() < 2:
         return examples.sparkSession.createDataFrame([], schema)
     assembler = VectorAssembler(inputCols=[*FEATURES, "actual"], outputCol="values")
-    vectors = assembler.transform(_gap_filler(examples).transform(examples))
+    vectors = assembler.transform(_feature_cleaner(examples).transform(examples))
     correlations = np.nan_to_num(Correlation.corr(vectors, "values").first()[0].toArray())
     ranked = sorted(zip(FEATURES, _explained_shares(correlations), correlations[-1].tolist()), key=lambda row: -row[1])
     return examples.sparkSession.createDataFrame([(rank, *row) for rank, row in enumerate(ranked, 1)], schema)

@@ -1,5 +1,6 @@
 """A Spark session with settings that suit the jobs. The jobs also run in any other session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,10 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# One machine has few, small files to share among its cores, and lists folders faster than a job can.
+# One machine needs few partitions, and lists its folders faster than a Spark job can.
 LOCAL_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 

@@ -71,6 +71,8 @@ class StoredTable:
         change_sets = [version.folder for version in versions if version.kind == "changes"]
         if not change_sets:
             return rows
+        if not self.key:
+            raise ValueError(f"Changes have been merged into {self.location}, so reading it needs its key.")
         schema = StructType([*rows.schema]).add("_deleted", "boolean").add("_version", "long")
         changes = latest(self.spark.read.schema(schema).parquet(*change_sets), self.key, ["_version"])
         return self._apply(rows, changes)

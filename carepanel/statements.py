@@ -2,13 +2,16 @@
 
 Each statement lies beside its job as ``<name>.sql``. It reads the raw tables, and may read other
 statements as if they were tables by listing them in a line ``-- uses: name, name``. ``{{name}}``
-puts a whole statement in place, where it sees the tables that the surrounding one defines.
+puts a whole statement in place, where it sees the tables that the surrounding one defines;
+with ``{{name given other}}`` such a table takes the place of the statement ``other``.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+_NESTED = re.compile(r"\{\{(?P<name>\w+)(?: given (?P<given>\w+))?\}\}")
+
 
 @cache
 def statement_files() -> dict[str, Path]:
@@ -16,17 +19,17 @@ def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 
 
-def statement(name: str) -> str:
+def statement(name: str, given: str | None = None) -> str:
     """One self-contained query over the raw tables, with the statements that it uses as CTEs."""
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        if part not in parts:
+        if part not in parts and part != given:
             text = statement_files()[part].read_text(encoding="utf-8")
             for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
                 for used in uses.split(","):
                     include(used.strip())
-            parts[part] = re.sub(r"\{\{(\w+)\}\}", lambda nested: statement(nested.group(1)), text)
+            parts[part] = _NESTED.sub(lambda nested: statement(nested["name"], nested["given"] or given), text)
 
     include(name)
     named = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())

@@ -20,6 +20,8 @@ def test_a_merge_inserts_replaces_and_deletes_without_touching_stored_files(spar
     table.merge(spark.createDataFrame([("b", -1), ("c", 4), (None, None)], SCHEMA), deleted="figure < 0")
     assert_rows(StoredTable(spark, table.location, ["key"]).read(), [("a", 1), ("c", 4), (None, None)])
     assert before.items() < files_below(tmp_path).items()
+    with pytest.raises(ValueError, match="key"):
+        StoredTable(spark, table.location).read()
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
