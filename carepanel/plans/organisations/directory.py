@@ -21,10 +21,9 @@ def _target_codes(links: str, condition: str) -> str:
 
 def read_directory(records: DataFrame) -> DataFrame:
     """One row per organisation, from its latest record even if that is broken."""
-    coded = records.where("org_code IS NOT NULL")
-    parsed = computed_once(coded, org=f"{parsed_json('body', RECORD_SCHEMA)}.Organisation").selectExpr(
+    current = latest(records, ["org_code"], ["fetched_at", "record_id"])
+    return computed_once(current, org=f"{parsed_json('body', RECORD_SCHEMA)}.Organisation").selectExpr(
         "org_code",
-        "fetched_at",
         "record_id",
         "org IS NOT NULL AS readable",
         "get(filter(org.Roles.Role, role -> role.primaryRole), 0).id AS primary_role",
@@ -32,7 +31,6 @@ def read_directory(records: DataFrame) -> DataFrame:
         _target_codes("org.Succs.Succ", "link.Type = 'Successor'") + " AS successors",
         _target_codes("org.Rels.Rel", "link.Status = 'Active'") + " AS active_parents",
     )
-    return latest(parsed, ["org_code"], ["fetched_at", "record_id"]).drop("fetched_at")
 
 
 def succession_links(directory: DataFrame) -> DataFrame:

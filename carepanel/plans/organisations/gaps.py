@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.operators.relational import stack, summarise
 from carepanel.plans.organisations.directory import read_directory, succession_links
 from carepanel.sources.tables import RawTables
+from carepanel.workspace import materialise
 
 
 def missing_records(mentions: DataFrame, directory: DataFrame) -> DataFrame:
@@ -38,4 +39,4 @@ def pending_org_records(spark: SparkSession, data_dir: str) -> DataFrame:
             raw["ratio_facts"].where("org_type = 'provider'").selectExpr("org AS org_code"),
         ]
     )
-    return missing_records(mentions, read_directory(raw["org_records"]))
+    return missing_records(mentions, materialise(read_directory(raw["org_records"])))

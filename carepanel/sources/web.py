@@ -1,7 +1,6 @@
 """Links, tables and JSON in fetched responses.
 
-What is wanted from a body is taken out before the latest fetch of each url is picked, so whole
-bodies never pass through a shuffle.
+Only the latest fetch of a url counts, and it is picked before any body is parsed.
 """
 
 from collections.abc import Sequence
@@ -26,8 +25,8 @@ def read_links(responses: DataFrame, pages: str) -> DataFrame:
 
     ``target`` is ``href``, completed with the page's scheme and host if it starts at the root.
     """
-    fetched = _latest_fetch(responses, "publisher", "kind", f"if({pages}, {anchors('body')}, NULL) AS links")
-    links = fetched.selectExpr("url", "publisher", "kind", "posexplode(links) AS (position, link)")
+    fetched = _latest_fetch(responses, "publisher", "kind", f"if({pages}, body, NULL) AS body")
+    links = fetched.selectExpr("url", "publisher", "kind", f"posexplode({anchors('body')}) AS (position, link)")
     origin = first_match("url", "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*")
     return computed_once(links, href=attribute("link", "href")).selectExpr(
         "url AS page_url",
@@ -42,8 +41,8 @@ def read_links(responses: DataFrame, pages: str) -> DataFrame:
 
 def read_html_table(responses: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
     """The first table body of each url of a kind, with its leading cells as text under ``names``."""
-    fetched = _latest_fetch(responses.where(f"kind = {literal(kind)}"), f"{first_table_rows('body')} AS rows")
-    rows = fetched.selectExpr("url", "posexplode(rows) AS (position, markup)")
+    fetched = _latest_fetch(responses.where(f"kind = {literal(kind)}"), "body")
+    rows = fetched.selectExpr("url", f"posexplode({first_table_rows('body')}) AS (position, markup)")
     texts = f"transform({row_cells('markup')}, cell -> {trimmed(inner_text('cell'))})"
     columns = (f"nullif(get(texts, {index}), '') AS {name}" for index, name in enumerate(names))
     return computed_once(rows, texts=texts).selectExpr("url", "position + 1 AS row_no", *columns)
@@ -56,8 +55,8 @@ def read_json_list(responses: DataFrame, kind: str, name: str, fields: str) -> D
     be out of date.
     """
     document = parsed_json("body", f"{name} array<struct<{fields}>>")
-    fetched = _latest_fetch(responses.where(f"kind = {literal(kind)}"), f"{document}.{name} AS elements")
-    return fetched.selectExpr("inline(elements)")
+    fetched = _latest_fetch(responses.where(f"kind = {literal(kind)}"), "body")
+    return fetched.selectExpr(f"inline({document}.{name})")
 
 
 def read_feature_properties(responses: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:

@@ -7,10 +7,10 @@ import pytest
 from carepanel.operators.headings import left, strip_headings, up, up_left
 from carepanel.operators.relational import join_on, summarise
 from carepanel.plans.capacity.beds import bed_occupancy_quarterly
-from carepanel.plans.organisations.bridge import load_bridge
+from carepanel.plans.geography.populations import census_unit_populations
+from carepanel.plans.organisations.directory import org_directory
 from carepanel.plans.waits.pathways import completed_pathways_vs_baseline
 from carepanel.plans.waits.referrals import referral_waits_quarterly
-from carepanel.sources.tables import RawTables
 from tests.support import session_settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes are a hot key.
@@ -68,5 +68,7 @@ def test_completed_pathways_do_not_read_the_weekly_columns(spark, tiny_dir):
     assert "_weeks" not in executed_plan(completed_pathways_vs_baseline(spark, tiny_dir))
 
 
-def test_the_bridge_parses_each_record_once(spark, tiny_dir):
-    assert executed_plan(load_bridge(RawTables(spark, tiny_dir))).count("org_records.parquet") == 1
+@pytest.mark.parametrize("job", [org_directory, census_unit_populations], ids=lambda job: job.__name__)
+def test_only_the_latest_fetch_is_parsed_and_only_once(spark, tiny_dir, job):
+    plan = executed_plan(job(spark, tiny_dir))
+    assert plan.count("from_json") == 1 and plan.index("from_json") < plan.index("max_by")
