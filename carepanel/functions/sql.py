@@ -22,6 +22,11 @@ def struct_of(names: Iterable[str]) -> str:
     return f"struct({', '.join(map(identifier, names))})"
 
 
+def stable_id(*expressions: str) -> str:
+    """A non-negative bigint id that depends only on the given values, so a repeated task assigns the same."""
+    return f"shiftrightunsigned(xxhash64({', '.join(expressions)}), 1)"
+
+
 def one_of(expression: str, values: Iterable[Value]) -> str:
     """Whether the expression equals any of the values."""
     listed = ", ".join(map(literal, values))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carepanel.functions.sql import identifier, struct_of
 
-ROWS_PER_BLOCK = 1024
+ROWS_PER_BLOCK = 256
 MAX_BROADCAST_IDS = 2_000_000
 
 

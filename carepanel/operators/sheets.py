@@ -82,12 +82,12 @@ def columns_headed_in(cells: DataFrame, row_no: int) -> DataFrame:
     return headings.selectExpr(*SHEET, "col_no", "row_no + 1 AS first_row", "content AS heading")
 
 
-def at_positions_of(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """The cells at a position where any sheet has a listed column: less to shuffle if those are few.
+def at_positions_of(cells: DataFrame, wanted: DataFrame, axis: str) -> DataFrame:
+    """The cells whose ``row_no`` or ``col_no`` is wanted on any sheet: less to shuffle if few are.
 
-    However many sheets there are, the positions that are broadcast number 16,384 at most.
+    However many sheets there are, no more positions are broadcast than one sheet can have.
     """
-    return cells.join(F.broadcast(columns.select("col_no").distinct()), "col_no", "left_semi")
+    return cells.join(F.broadcast(wanted.select(axis).distinct()), axis, "left_semi")
 
 
 def _with_layout(sheets: DataFrame, columns: DataFrame) -> DataFrame:

@@ -49,8 +49,12 @@ def select_bed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
     return marked.selectExpr("file_id", "publisher", "folder", "period", f"{status} AS status")
 
 
-def _bed_counts(files: DataFrame, cells: DataFrame, categories: str) -> DataFrame:
-    used = _current_files(_keyed_files(files, cells)).where(_IS_READABLE)
+def used_bed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Only the workbooks that ``select_bed_files`` marks as used."""
+    return _current_files(_keyed_files(files, cells)).where(_IS_READABLE)
+
+
+def _bed_counts(used: DataFrame, cells: DataFrame, categories: str) -> DataFrame:
     table = cells.where(SHEET_RULE)
     sheets = first_sheet(list_sheets(table)).join(
         used.selectExpr("file_id", f"{mapped('folder', BED_TYPES)} AS bed_type"), "file_id"
@@ -65,9 +69,9 @@ def _bed_counts(files: DataFrame, cells: DataFrame, categories: str) -> DataFram
     )
 
 
-def tidy_beds(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Occupied over available beds for each trust row and bed category of the workbooks in use."""
-    return _bed_counts(files, cells, "category IS NOT NULL").selectExpr(
+def tidy_beds(used: DataFrame, cells: DataFrame) -> DataFrame:
+    """Occupied over available beds for each trust row and bed category of the ``used`` workbooks."""
+    return _bed_counts(used, cells, "category IS NOT NULL").selectExpr(
         "file_id",
         "row_no",
         "year",
@@ -82,9 +86,9 @@ def tidy_beds(files: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def acute_beds(files: DataFrame, cells: DataFrame) -> DataFrame:
+def acute_beds(used: DataFrame, cells: DataFrame) -> DataFrame:
     """Each trust row's general and acute beds under the columns of its bed type, null under the other's."""
-    counts = _bed_counts(files, cells, f"category = {literal(PANEL_CATEGORY)}")
+    counts = _bed_counts(used, cells, f"category = {literal(PANEL_CATEGORY)}")
     measures = (
         f"if(bed_type = '{bed_type}', coalesce({source}, 0), NULL) AS {bed_type}_bed_{measure}"
         for bed_type in BED_TYPES.values()
@@ -113,10 +117,11 @@ def bed_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def bed_availability_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy bed facts per trust, quarter and bed category."""
     raw = RawTables(spark, data_dir)
-    return tidy_beds(raw["landed_files"], raw["sheet_cells"])
+    return tidy_beds(used_bed_files(raw["landed_files"], raw["sheet_cells"]), raw["sheet_cells"])
 
 
 def bed_occupancy_quarterly(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """Overnight and day occupancy of general and acute beds per area and quarter."""
     raw = RawTables(spark, data_dir)
-    return beds_by_area(acute_beds(raw["landed_files"], raw["sheet_cells"]), load_bridge(raw, bridge_dir))
+    used = used_bed_files(raw["landed_files"], raw["sheet_cells"])
+    return beds_by_area(acute_beds(used, raw["sheet_cells"]), load_bridge(raw, bridge_dir))

@@ -8,11 +8,12 @@ from carepanel.functions.sql import literal, one_of
 from carepanel.functions.text import any_word, contains_any, decimal_number, first_match, matches
 from carepanel.operators.allocation import split_to_areas
 from carepanel.operators.relational import join_on, summarise, with_columns
-from carepanel.operators.sheets import SHEET, first_sheet, list_sheets, unpivot_table
+from carepanel.operators.sheets import SHEET, at_positions_of, first_sheet, list_sheets, unpivot_table
 from carepanel.plans.capacity.patients import patients_by_area, tidy_patients
 from carepanel.plans.organisations.bridge import load_bridge, shared_bridge
+from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
-from carepanel.workspace import concurrently, materialise
+from carepanel.workspace import concurrently, materialise, new_folder
 
 FOLDER = "workforce"
 SHEET_RULE = "sheet_no = 4"
@@ -77,7 +78,8 @@ def tidy_workforce(tables: DataFrame, cells: DataFrame, groups: str = "true") ->
     tables = tables.where("status = 'ok'")
     cells = cells.where(f"{SHEET_RULE} AND content IS NOT NULL")
     heading_rows = tables.selectExpr(*SHEET, "header_row AS row_no", "total_col")
-    headings = cells.where(f"row_no <= {TITLE_ROWS[1]}").join(heading_rows, [*SHEET, "row_no"])
+    titles = at_positions_of(cells.where(f"row_no <= {TITLE_ROWS[1]}"), heading_rows, "row_no")
+    headings = titles.join(heading_rows, [*SHEET, "row_no"])
     columns = with_columns(headings, staff_group="content").where(f"col_no >= total_col AND ({groups})")
     long = unpivot_table(
         cells,
@@ -139,12 +141,18 @@ def workforce_by_area_monthly(spark: SparkSession, data_dir: str, bridge_dir: st
     return areas.select("year", "month", "org", "staff_group", "fte")
 
 
-def workforce_per_population(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
-    """Staff per 1,000 registered patients and the staff mix, per area and quarter."""
+def workforce_per_population(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bridge_dir: str | None = None
+) -> DataFrame:
+    """Staff per 1,000 registered patients and the staff mix, per area and quarter.
+
+    The stored table ``workforce_workbooks`` tells which workbooks were set aside, and why.
+    """
     raw = RawTables(spark, data_dir)
     files, cells = raw["landed_files"], raw["sheet_cells"]
+    workbooks = StoredTable(spark, f"{out_dir or new_folder(spark, 'workforce')}/workforce_workbooks")
     bridge, tables = concurrently(
-        spark, lambda: shared_bridge(raw, bridge_dir), lambda: materialise(locate_tables(files, cells))
+        spark, lambda: shared_bridge(raw, bridge_dir), lambda: workbooks.replace(locate_tables(files, cells))
     )
     populations = patients_by_area(tidy_patients(files, raw["csv_lines"]), bridge)
     return staffing_by_area(panel_staff(tables, cells), bridge, populations)

@@ -37,42 +37,59 @@ def start_bridge(raw: RawTables, bridge_dir: str | None = None) -> Future[DataFr
 
 
 class PanelInputs:
-    """The panel's sources over one set of raw tables and one bridge."""
+    """The panel's sources over one set of raw tables and one bridge.
+
+    The workbooks are vetted straight away, while the bridge may still be under way.
+    """
 
     def __init__(self, raw: RawTables, bridge: Future[DataFrame]) -> None:
         self.raw = raw
         self.files, self.cells = raw["landed_files"], raw["sheet_cells"]
         self.bridge = bridge
-        self.workforce_tables = in_background(raw.spark, lambda: materialise(locate_tables(self.files, self.cells)))
+        self.bed_files = in_background(raw.spark, lambda: materialise(select_bed_files(self.files, self.cells)))
+        self.workforce_files = in_background(raw.spark, lambda: materialise(locate_tables(self.files, self.cells)))
 
     def by_area(self, names: Sequence[str], snapshot_quarter: str = SNAPSHOT_QUARTER) -> dict[str, DataFrame]:
         """The named sources, each with one row per area and quarter."""
-        raw, files, cells, bridge = self.raw, self.files, self.cells, self.bridge.result
         plans = {
-            BEDS: lambda: beds_by_area(acute_beds(files, cells), bridge()),
-            ABSENCE: lambda: acute_absence_by_area(
-                tidy_absence(raw["absence_history"], raw["absence_monthly"]), bridge()
-            ),
-            COVID: lambda: covid_beds_by_area(tidy_covid_beds(files, cells), bridge()),
-            REFERRALS: lambda: referral_waits_by_area(tidy_referrals(files, cells), bridge()),
-            WORKFORCE: lambda: self._staffing(snapshot_quarter),
-            PATHWAYS: lambda: completed_by_area(completed_pathways(raw["pathway_bands"]), bridge()),
+            BEDS: self._beds,
+            ABSENCE: self._absence,
+            COVID: self._covid,
+            REFERRALS: self._referrals,
+            WORKFORCE: partial(self._workforce, snapshot_quarter),
+            PATHWAYS: self._pathways,
         }
 
         def compute(name: str) -> DataFrame:
             return materialise(plans[name]())
 
-        return dict(zip(names, concurrently(raw.spark, *(partial(compute, name) for name in names))))
+        return dict(zip(names, concurrently(self.raw.spark, *(partial(compute, name) for name in names))))
 
     def files_set_aside(self) -> DataFrame:
         """The bed and workforce workbooks that the panel doesn't use, each with the ``reason``."""
-        beds = select_bed_files(self.files, self.cells).where("status != 'used'")
-        workforce = self.workforce_tables.result().where("status != 'ok'")
-        unused = stack(files.selectExpr("file_id", "status AS reason") for files in (beds, workforce))
+        vetted = stack(files.result().select("file_id", "status") for files in (self.bed_files, self.workforce_files))
+        unused = vetted.where("status NOT IN ('used', 'ok')").withColumnRenamed("status", "reason")
         return self.files.select("file_id", "publisher", "folder", "file_name").join(unused, "file_id")
 
-    def _staffing(self, snapshot_quarter: str) -> DataFrame:
+    def _beds(self) -> DataFrame:
+        used = self.bed_files.result().where("status = 'used'")
+        return beds_by_area(acute_beds(used, self.cells), self.bridge.result())
+
+    def _absence(self) -> DataFrame:
+        absence = tidy_absence(self.raw["absence_history"], self.raw["absence_monthly"])
+        return acute_absence_by_area(absence, self.bridge.result())
+
+    def _covid(self) -> DataFrame:
+        return covid_beds_by_area(tidy_covid_beds(self.files, self.cells), self.bridge.result())
+
+    def _referrals(self) -> DataFrame:
+        return referral_waits_by_area(tidy_referrals(self.files, self.cells), self.bridge.result())
+
+    def _workforce(self, snapshot_quarter: str) -> DataFrame:
         patients = tidy_patients(self.files, self.raw["csv_lines"])
-        staff = panel_staff(self.workforce_tables.result(), self.cells)
+        staff = panel_staff(self.workforce_files.result(), self.cells)
         bridge = self.bridge.result()
         return staffing_by_area(staff, bridge, patients_by_area(patients, bridge, snapshot_quarter))
+
+    def _pathways(self) -> DataFrame:
+        return completed_by_area(completed_pathways(self.raw["pathway_bands"]), self.bridge.result())

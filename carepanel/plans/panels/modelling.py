@@ -52,7 +52,7 @@ def _feature_cleaner(rows: DataFrame) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(FEATURES)}), {', '.join(columns)} FROM __THIS__")
 
 
-def fit_recovery_model(training: DataFrame) -> PipelineModel:
+def fit_pathway_model(training: DataFrame) -> PipelineModel:
     """A ridge regression of ``actual`` on the features, which adds ``predicted`` to any panel rows."""
     stages = [
         _feature_cleaner(training),
@@ -113,14 +113,14 @@ def rank_features(examples: DataFrame) -> DataFrame:
     return examples.sparkSession.createDataFrame([(rank, *row) for rank, row in enumerate(ranked, 1)], schema)
 
 
-def predict_recovery(panel: DataFrame, out_dir: str) -> DataFrame:
+def predict_pathways(panel: DataFrame, out_dir: str) -> DataFrame:
     """Fit on all years but the last, save the model and its test error, and predict every row."""
     spark = panel.sparkSession
     examples = examples_from(panel)
     training = examples.where("split = 'train'")
     if training.isEmpty():
         return examples.selectExpr(*PANEL_KEY, "split", "actual", "double(NULL) AS predicted")
-    model = fit_recovery_model(training)
+    model = fit_pathway_model(training)
     predictions = model.transform(examples).select(*PANEL_KEY, "split", "actual", "predicted")
     name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     errors = with_columns(held_out_errors(predictions), model=f"'{name}'")
@@ -137,7 +137,7 @@ def completed_pathways_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bridge_dir: str | None = None
 ) -> DataFrame:
     """Predict completed pathways against baseline from beds, absence, covid load and workforce."""
-    return predict_recovery(aligned_area_panel(spark, data_dir, bridge_dir), out_dir or new_folder(spark, "model"))
+    return predict_pathways(aligned_area_panel(spark, data_dir, bridge_dir), out_dir or new_folder(spark, "model"))
 
 
 def capacity_measure_importance(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.functions.measures import differs, row_sum
-from carepanel.functions.sql import struct_of
+from carepanel.functions.measures import differs
 from carepanel.operators.relational import stack, summarise, with_columns
 from carepanel.plans.panels.inputs import PanelInputs, start_bridge
 from carepanel.plans.panels.quarterly import PANEL_KEY, PANEL_TABLE, build_panel
@@ -22,20 +21,20 @@ def compare_panels(old: DataFrame, new: DataFrame) -> DataFrame:
     Differences that only come from the order of floating-point sums don't count.
     """
     measures = [name for name in new.columns if name not in PANEL_KEY]
-    sides = stack(
-        panel.selectExpr(*PANEL_KEY, f"{struct_of(measures)} AS {side}") for side, panel in (("old", old), ("new", new))
-    )
-    differing = row_sum([f"int({differs(f'old.{name}', f'new.{name}')})" for name in measures])
+    figures = f"array({', '.join(measures)})"
+    sides = stack([old.selectExpr(*PANEL_KEY, f"{figures} AS old"), new.selectExpr(*PANEL_KEY, f"{figures} AS new")])
+    differences = f"zip_with(old, new, (was, now) -> {differs('was', 'now')})"
     paired = with_columns(
         summarise(sides, PANEL_KEY, old="first(old, true)", new="first(new, true)"),
-        changed_measures=f"if(old IS NULL OR new IS NULL, NULL, {differing})",
+        changed_measures=f"array_size(array_remove({differences}, false))",
     )
     change = """CASE
         WHEN old IS NULL THEN 'inserted'
         WHEN new IS NULL THEN 'deleted'
         WHEN changed_measures > 0 THEN 'updated'
         ELSE 'unchanged' END"""
-    return paired.selectExpr(*PANEL_KEY, f"{change} AS change", "changed_measures", "new.*")
+    new_measures = (f"new[{index}] AS {name}" for index, name in enumerate(measures))
+    return paired.selectExpr(*PANEL_KEY, f"{change} AS change", "changed_measures", *new_measures)
 
 
 def refresh_table(table: StoredTable, new: DataFrame) -> DataFrame:

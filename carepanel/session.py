@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The panel compiles several hundred classes, many of them alike; these let it reuse them.
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     # The pathway extract has over 100 columns, beyond which Spark stops reading in batches.
     "spark.sql.codegen.maxFields": "200",

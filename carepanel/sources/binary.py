@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carepanel.functions.sql import stable_id
 from carepanel.functions.text import last_segment
 from carepanel.operators.relational import spread
 
@@ -36,7 +37,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files at ``<root>/<publisher>/<folder>/<file_name>`` as rows of ``landed_files``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/*/*/*")
     return files.selectExpr(
-        "shiftrightunsigned(xxhash64(substring_index(path, '/', -3), modificationTime), 1) AS file_id",
+        stable_id("substring_index(path, '/', -3)", "modificationTime") + " AS file_id",
         "split_part(path, '/', -3) AS publisher",
         "split_part(path, '/', -2) AS folder",
         f"{last_segment('path')} AS file_name",

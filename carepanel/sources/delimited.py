@@ -31,9 +31,9 @@ def locate_columns(headers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def take_columns(records: DataFrame, columns: Mapping[str, str], as_written: bool = False) -> DataFrame:
     """Replace ``fields`` by the value at each ``position``. Fields ``as_written`` lose their quotes."""
-    fields = {name: f"get(fields, position.{name} - 1)" for name in columns}
-    values = (f"nullif({unquoted(field) if as_written else field}, '') AS {name}" for name, field in fields.items())
-    return records.selectExpr("* EXCEPT (fields)", *values)
+    # Picking the fields first keeps the generated code small enough for the JVM to compile.
+    picked = computed_once(records, **{name: f"get(fields, position.{name} - 1)" for name in columns}).drop("fields")
+    return with_columns(picked, **{name: f"nullif({unquoted(name) if as_written else name}, '')" for name in columns})
 
 
 def _split_and_take(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -116,6 +116,7 @@ class StoredTable:
         ``combine`` reduces rows of the table's schema to one per key.
         """
         if self.exists():
+            partial = materialise(partial)
             touched = join_on(self.read(), partial.select(*self.key), self.key, "left_semi")
             partial = combine(stack([touched, partial]))
         self.merge(partial, number)

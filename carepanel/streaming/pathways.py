@@ -8,6 +8,7 @@ from carepanel.operators.relational import join_on, stack, summarise
 from carepanel.plans.waits.pathways import BASELINE_QUARTER, BASELINE_YEAR, IS_COMPLETED, by_financial_quarter
 from carepanel.sources.tables import RawTables
 from carepanel.streaming.runner import catch_up, stream_table
+from carepanel.workspace import materialise
 
 KEY = ("year", "quarter", "org")
 SCHEMA = "year int, quarter int, org string, completed double, vs_baseline double"
@@ -32,7 +33,8 @@ def stream_pathway_baseline(
     def add_pathways(batch: DataFrame, number: int) -> None:
         series = _add_up(batch)
         if table.exists():
-            series = _add_up(stack([series, join_on(table.read(), series.select("org"), ["org"], "left_semi")]))
+            arrived = materialise(series)
+            series = _add_up(stack([arrived, join_on(table.read(), arrived.select("org"), ["org"], "left_semi")]))
         table.merge(index_to_baseline(series, {"vs_baseline": "completed"}, BASELINE_YEAR, BASELINE_QUARTER), number)
 
     return catch_up(completed, table, add_pathways)

@@ -7,15 +7,15 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from carepanel.plans.geography.populations import age_band_shares
-from carepanel.plans.panels.peers import age_profiles, area_peer_groups, group_peers
-from carepanel.plans.panels.recovery import (
+from carepanel.plans.panels.modelling import (
     FEATURES,
     OUTCOME,
     completed_pathways_model,
     examples_from,
-    predict_recovery,
+    predict_pathways,
     rank_features,
 )
+from carepanel.plans.panels.peers import age_profiles, area_peer_groups, group_peers
 from carepanel.sources.stored import StoredTable
 from tests.support import assert_rows
 
@@ -47,17 +47,17 @@ def test_the_model_beats_the_training_mean_on_the_held_out_year(spark, large_dir
 
 def test_held_out_outcomes_do_not_reach_the_saved_model(spark, tmp_path):
     panel = made_up_panel(spark, [2020, 2021], 40)
-    shifted = predict_recovery(made_up_panel(spark, [2020, 2021], 40, last_year_shift=5.0), f"{tmp_path}/shifted")
-    predict_recovery(panel, f"{tmp_path}/plain")
+    shifted = predict_pathways(made_up_panel(spark, [2020, 2021], 40, last_year_shift=5.0), f"{tmp_path}/shifted")
+    predict_pathways(panel, f"{tmp_path}/plain")
     (saved,) = (tmp_path / "plain" / "models").iterdir()
     predicted = PipelineModel.load(str(saved)).transform(panel).select("year", "org", "predicted")
     assert_rows(predicted, shifted.select("year", "org", "predicted").collect())
 
 
 def test_one_training_row_is_enough_and_none_gives_no_prediction(spark, tmp_path):
-    rows = predict_recovery(made_up_panel(spark, [2020, 2021], 1), str(tmp_path)).collect()
+    rows = predict_pathways(made_up_panel(spark, [2020, 2021], 1), str(tmp_path)).collect()
     assert len(rows) == 2 and all(math.isfinite(row.predicted) for row in rows)
-    untrained = predict_recovery(made_up_panel(spark, [2020], 1), str(tmp_path))
+    untrained = predict_pathways(made_up_panel(spark, [2020], 1), str(tmp_path))
     assert_rows(untrained.select("split", "predicted"), [("test", None)])
 
 
@@ -67,8 +67,12 @@ def test_importance_finds_the_planted_causes_and_adds_up_to_the_fit(spark):
     assert [row.measure for row in ranked[:2]] == [FEATURES[2], FEATURES[0]]
     assert ranked[0].correlation < 0 < ranked[1].correlation
 
+    def cleaned(values):
+        low, median, high = np.quantile(values.dropna(), [0.01, 0.5, 0.99], method="inverted_cdf")
+        return values.fillna(median).clip(low, high)
+
     table = examples.toPandas()
-    features = table[list(FEATURES)].fillna(table[list(FEATURES)].mean()).fillna(0).assign(intercept=1.0).to_numpy()
+    features = table[list(FEATURES)].dropna(axis="columns", how="all").apply(cleaned).assign(intercept=1.0).to_numpy()
     residuals = table["actual"] - features @ np.linalg.lstsq(features, table["actual"])[0]
     assert sum(row.explained_share for row in ranked) == pytest.approx(1 - residuals.var() / table["actual"].var())
 

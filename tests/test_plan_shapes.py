@@ -7,6 +7,7 @@ import pytest
 from carepanel.operators.headings import left, strip_headings, up, up_left
 from carepanel.operators.relational import join_on, summarise
 from carepanel.plans.capacity.beds import bed_occupancy_quarterly
+from carepanel.plans.capacity.workforce import workforce_per_population
 from carepanel.plans.geography.populations import census_unit_populations
 from carepanel.plans.organisations.directory import org_directory
 from carepanel.plans.waits.pathways import completed_pathways_vs_baseline
@@ -64,6 +65,13 @@ def test_sheet_jobs_stay_in_the_jvm_and_filter_at_the_scan(spark, tiny_dir, job)
     assert "body:binary" not in plan
 
 
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys):
+    staffing = workforce_per_population(spark, tiny_dir)
+    staffing.collect()
+    staffing.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_completed_pathways_do_not_read_the_weekly_columns(spark, tiny_dir):
     assert "_weeks" not in executed_plan(completed_pathways_vs_baseline(spark, tiny_dir))
 

@@ -1,9 +1,12 @@
+import io
+import zipfile
 from collections import defaultdict
 from datetime import date
 
 from carepanel.plans.landing.files import workbook_to_cells
-from carepanel.plans.waits.discharge import discharge_inbox_refresh
+from carepanel.plans.waits.discharge import discharge_inbox_refresh, tidy_discharge_delays
 from carepanel.sources.stored import StoredTable
+from carepanel.sources.tables import RawTables
 from carepanel.statements import statement
 from tests.packing import workbook, workbook_of, zipped
 from tests.support import assert_rows, connect, deliver, landed, read_rows, stopped_at, write_tables
@@ -23,6 +26,23 @@ def test_every_sample_workbook_survives_packing_and_decoding(spark, tiny_dir, tm
     assert_rows(decoded, [cell.values() for found in cells.values() for cell in found])
 
 
+def test_the_sample_inbox_has_the_layout_and_months_that_its_names_promise(spark, small_dir):
+    files = RawTables(spark, small_dir)["landed_files"]
+    cells = workbook_to_cells(spark, small_dir)
+    days = tidy_discharge_delays(files, cells).join(files, "file_id").select("file_id", "file_name", "date").collect()
+    assert days and all(f"{day.date:%b%y}" in day.file_name for day in days)
+
+    def stored_cells(body):
+        archive = zipfile.ZipFile(io.BytesIO(body))
+        parts = {name: archive.read(name) for name in archive.namelist()}
+        return sum(stored_cells(part) if name.endswith("xlsx") else part.count(b"<c ") for name, part in parts.items())
+
+    inbox = [file for file in read_rows(small_dir, "landed_files") if file["folder"] == "inbox"]
+    readable = {file["file_id"]: file["body"] for file in inbox if zipfile.is_zipfile(io.BytesIO(file["body"]))}
+    assert {day.file_id for day in days} == readable.keys()
+    assert_rows(cells.groupBy("file_id").count(), [(file_id, stored_cells(body)) for file_id, body in readable.items()])
+
+
 def test_each_kind_of_stored_value_gets_its_type(spark, tmp_path):
     row = """<row r="3"><c r="AA3" t="s"><v>0</v></c><c t="inlineStr"><is><r><t>in</t></r><r><t>line </t></r></is></c>
         <c t="str"><f>A1</f><v></v></c><c s="3"><f>1+1</f><v>2.50</v></c><c s="2"><v>45017.75</v></c>
