@@ -3,6 +3,9 @@
 Both operators work in passes that each end in a scratch table, so lineage stays short and a lost
 executor costs one pass at most. Chains take a number of passes logarithmic in their length, and
 no pass lists all pairs of a connected group.
+
+A route leads from a source to a target in some number of hops. It is finished if the target is a
+goal and open otherwise; known if the pass before had it, and improved if it is new or shorter.
 """
 
 from pyspark.sql import DataFrame

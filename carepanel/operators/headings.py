@@ -21,6 +21,8 @@ from carepanel.operators.sheets import SHEET, SHEET_ROW, cells_in_columns, list_
 
 DIRECTIONS = ("left", "up", "up-left")
 
+_WORKING_COLUMNS = ("block", "depth", "first_row", "label", "layer")
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -60,7 +62,11 @@ def up_left(name: str, value: str = "content") -> Layer:
 
 
 def _top_cells_by_layer(cells: DataFrame, layers: Sequence[Layer]) -> DataFrame:
-    """The top cells of every column with the ``layer`` they belong to, null for data cells."""
+    """The top cells of every column with the ``layer`` they belong to, null for data cells.
+
+    Spark applies the depth limit inside each task before it shuffles, so the windows here hold a
+    few rows' worth of cells however tall the sheet is.
+    """
     depth = sum(layer.is_row for layer in layers) + 1
     top = with_columns(
         cells,
@@ -119,6 +125,9 @@ def strip_headings(
     ``describe`` replaces the column headings by expressions over them, and ``keep`` selects data
     columns by those. Both are evaluated once per sheet column, not once per cell.
     """
+    names = [layer.name for layer in layers]
+    if len(set(names) - {*cells.columns, *_WORKING_COLUMNS}) < len(names):
+        raise ValueError(f"Layer names must differ from each other, the cells' columns and {_WORKING_COLUMNS}.")
     sheets = list_sheets(cells) if sheets is None else sheets
     table = present = cells.where(f"content IS NOT NULL AND ({mask})")
     if start:

@@ -60,6 +60,7 @@ def locate_tables(files: DataFrame, cells: DataFrame) -> DataFrame:
     captions = f"FILTER (WHERE {matches('words', CAPTION)})"
     month = month_from_name(first_match("words", CAPTION, 1), ignore_case=True)
     captioned = f"make_date(int({first_match('words', CAPTION, 2)}), {month}, 1)"
+    # Positions are ordered as one number, not as a struct, which would make Spark sort the cells.
     sheets = list_sheets(
         with_columns(cells.where(SHEET_RULE), words=f"if({may_matter}, content, NULL)"),
         total_col=f"min(col_no) {totals}",

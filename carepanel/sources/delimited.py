@@ -17,6 +17,7 @@ from carepanel.workspace import materialise
 
 MEMBER = ["file_id", "member_name"]
 
+# For files with line breaks inside quotes: a line that shows one, and a whole record of such a file.
 _QUOTED = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _FIELD = rf'(?:{_QUOTED}"?)?[^,\r\n]*+'

@@ -79,7 +79,8 @@ class RawTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that appear in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would skip a new file that is dated a week before the newest one seen.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern also matches a table that is one file.

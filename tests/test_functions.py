@@ -58,6 +58,11 @@ def test_text_function(spark, name):
     assert dict(zip(expected, evaluate(spark, expression, expected))) == expected
 
 
+def test_entities_for_impossible_characters_do_not_stop_a_job(spark):
+    texts = ["&#0;end", "&#xD800;end", "&#xFFFE;end", "&#xFEFF;end", "&#x;end", "&#x110000;end"]
+    assert all(decoded.endswith("end") for decoded in evaluate(spark, markup.unescaped("x"), texts))
+
+
 def test_financial_quarters_start_in_april(spark):
     quarters = evaluate(spark, periods.financial_quarter("x"), [*range(14), None], "int")
     assert quarters == [None, 4, 4, 4, 1, 1, 1, 2, 2, 2, 3, 3, 3, None, None]

@@ -1,5 +1,13 @@
 from carepanel.operators import relational
-from carepanel.operators.relational import earliest, join_in_blocks, join_on, latest, narrowed_to, side_by_side
+from carepanel.operators.relational import (
+    ROWS_PER_BLOCK,
+    earliest,
+    join_in_blocks,
+    join_on,
+    latest,
+    narrowed_to,
+    side_by_side,
+)
 from tests.support import assert_rows
 
 
@@ -23,7 +31,7 @@ def test_null_matches_null_but_not_empty_text(spark):
 
 
 def test_a_join_in_blocks_equals_a_plain_join(spark):
-    positions = [-5, 0, 1, 1023, 1024, 1025, 70_000]
+    positions = [-5, 0, 1, ROWS_PER_BLOCK - 1, ROWS_PER_BLOCK, 70_000]
     rows = spark.createDataFrame([(file, at) for file in (1, 2) for at in positions], "file_id int, row_no int")
     groups = spark.createDataFrame([(1, 70_000, "kept"), (3, 1, "no rows")], "file_id int, last_row int, note string")
     joined = join_in_blocks(rows, groups, ["file_id"], "row_no").drop("block")

@@ -91,6 +91,12 @@ def test_an_unknown_direction_is_rejected():
         Layer("down", "total")
 
 
+@pytest.mark.parametrize("name", ["org", "content", "label"])
+def test_a_layer_name_that_is_taken_is_rejected(spark, name):
+    with pytest.raises(ValueError, match="Layer names"):
+        strip_headings(spark.createDataFrame([], CELLS), [left("org"), up(name)])
+
+
 def test_anchors_labels_and_first_sheets(spark):
     labelled = grid([["note"], ["Period:", "May"], ["Code", "x"], ["Period:", "June"]], sheet_no=2)
     cells = spark.createDataFrame(labelled + grid([["Period:"]], sheet="Notes"), CELLS)

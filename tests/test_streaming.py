@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their input is ordered, cut and interrupted."""
 
+import os
 import random
+from datetime import UTC, datetime
 
 import pytest
 
@@ -63,5 +65,7 @@ def test_a_late_baseline_row_changes_all_indices_of_its_provider(spark, tmp_path
     data_dir = write_tables(tmp_path, pathway_bands=[row("Jan21", 30.0)])
     assert_rows(stream_pathway_baseline(spark, data_dir, f"{tmp_path}/out"), [(2020, 4, None, 30, None)])
     deliver(tmp_path, "pathway_bands", [row("May18", 20.0)])
+    years_ago = datetime(2018, 6, 1, tzinfo=UTC).timestamp()
+    os.utime(tmp_path / "pathway_bands.parquet" / "part-1.parquet", (years_ago, years_ago))
     expected = [(2020, 4, None, 30, 1.5), (2018, 1, None, 20, 1)]
     assert_rows(stream_pathway_baseline(spark, data_dir, f"{tmp_path}/out"), expected)
