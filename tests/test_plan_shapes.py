@@ -1,4 +1,4 @@
-"""What keeps the jobs fast on large, skewed input."""
+"""What keeps the jobs fast and safe on large, skewed input and on executors that come and go."""
 
 import re
 
@@ -9,10 +9,11 @@ from carepanel.operators.relational import join_on, summarise
 from carepanel.plans.capacity.beds import bed_occupancy_quarterly
 from carepanel.plans.capacity.workforce import workforce_per_population
 from carepanel.plans.geography.populations import census_unit_populations
+from carepanel.plans.geography.zones import stable_unit_zones
 from carepanel.plans.organisations.directory import org_directory
 from carepanel.plans.waits.pathways import completed_pathways_vs_baseline
 from carepanel.plans.waits.referrals import referral_waits_quarterly
-from tests.support import session_settings
+from tests.support import assert_rows, session_settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes are a hot key.
 AS_IF_LARGE = {
@@ -80,3 +81,13 @@ def test_completed_pathways_do_not_read_the_weekly_columns(spark, tiny_dir):
 def test_only_the_latest_fetch_is_parsed_and_only_once(spark, tiny_dir, job):
     plan = executed_plan(job(spark, tiny_dir))
     assert plan.count("from_json") == 1 and plan.index("from_json") < plan.index("max_by")
+
+
+@pytest.mark.parametrize("job", [bed_occupancy_quarterly, stable_unit_zones], ids=lambda job: job.__name__)
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, tiny_dir, job):
+    result = job(spark, tiny_dir)
+    before = result.collect()
+    assert not re.search("InMemoryTableScan|ExistingRDD", executed_plan(result))
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result, before)
