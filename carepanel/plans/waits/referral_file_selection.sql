@@ -15,17 +15,18 @@ WITH covers AS (
     FROM named
     LEFT JOIN calendar_months ON if(stamp = '', regexp_full_match(period, name || ' \d{4}'), stamp[:3] = abbreviation)
 ), compared AS (
-    SELECT *, list(kind) OVER (PARTITION BY publisher, year, month) AS kinds,
+    SELECT *, bool_or(kind = 'Adjusted') OVER (PARTITION BY publisher, year, month) AS has_adjusted,
+           bool_or(kind = 'Admitted') OVER (PARTITION BY publisher, year, month) AS has_admitted,
            row_number() OVER (PARTITION BY publisher, year, month, kind ORDER BY landed_at DESC, file_id DESC) AS age
     FROM keyed
 )
 SELECT file_id, publisher, year, month, kind,
        CASE WHEN month IS NULL OR kind IS NULL THEN 'unkeyed'
             WHEN age > 1 THEN 'replaced'
-            WHEN kind = 'Admitted' AND list_contains(kinds, 'Adjusted') THEN 'superseded'
+            WHEN kind = 'Admitted' AND has_adjusted THEN 'superseded'
             ELSE 'used' END AS status,
        CASE WHEN status != 'used' THEN NULL
             WHEN kind = 'NonAdmitted' THEN 'not admitted'
-            WHEN list_contains(kinds, 'Admitted') THEN 'admitted'
+            WHEN has_admitted THEN 'admitted'
             ELSE 'admitted - adjusted' END AS admission_type
 FROM compared
