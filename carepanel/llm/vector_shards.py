@@ -74,7 +74,7 @@ def overlapping_shards(vectors: DataFrame, threshold: float, shard_size: int, ov
     A shard that can't be split stays larger than ``shard_size``.
     """
     radius = math.sqrt(max(2 - 2 * threshold, 0))
-    n_centres = f"least({MOST_CENTRES}, greatest({4 * overlap**2}, ceil(n_members * {2 * overlap / shard_size})))"
+    n_centres = f"least({MOST_CENTRES}, greatest({4 * overlap**2}, {2 * overlap} * n_members div {shard_size}))"
     pending, finished = vectors.selectExpr("bigint(size(vector)) AS shard", "vec_id", "vector"), []
     while True:
         sizes = materialise(summarise(pending, ["shard"], n_members="count(*)"))
