@@ -4,22 +4,27 @@ A configuration is a multiset of lengths that fits one sequence. The linear prog
 fewest sequences, in fractions of configurations, that cover the histogram (Gilmore and Gomory,
 1961). It is solved by multiplicative weights (Plotkin, Shmoys and Tardos, 1995): a knapsack finds
 the most valuable configuration, a little of it is used, and the lengths in it lose value.
-Neighbouring lengths share a constraint. Rounding then puts real lengths in their places, and
-closes each sequence with the pieces that fit its remaining room best.
+Neighbouring lengths share a constraint. Rounding then goes through the configurations from the
+longest pieces down, puts real lengths in their places, and closes each sequence with the pieces
+that fit its remaining room best.
 
 The work depends on the capacity, not on the number of pieces.
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 LENGTH_CLASSES = 128
 
-_STEP = 0.05
-_LEARNING_RATE = 2.0
+# Prices are first found in bold steps and then refined; only the last phase makes the solution.
+_PHASES = ((0.3, 2), (0.1, 2), (0.03, 8))
+_MOST_GIVEN_UP = 4
+_PRICE_TOLERANCE = 0.02
 
 
 class Pattern(NamedTuple):
@@ -49,74 +54,99 @@ def best_configuration(sizes: np.ndarray, values: np.ndarray, capacity: int) ->
     return chosen
 
 
-def fractional_cover(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
-    """Fractional numbers of sequences, by configuration (a count per size), that cover all demands."""
-    covered, used = np.zeros(len(sizes)), Counter()
-    while (wanting := covered < 1 - 1e-9).any():
-        chosen = best_configuration(sizes, wanting * sizes * np.exp(-_LEARNING_RATE * covered), capacity)
-        gain = chosen / demands
-        amount = (np.minimum(_STEP, 1 - covered)[chosen > 0] / gain[chosen > 0]).min()
-        covered += amount * gain
-        used[tuple(chosen.tolist())] += amount
-    return used
+def fractional_cover(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[dict[tuple, float], np.ndarray]:
+    """Fractional numbers of sequences that about meet the demands, and each size's final price per token.
+
+    A configuration is given by its items, largest first.
+    """
+    log_weights = np.zeros(len(sizes))
+    for rate, steps_per_size in _PHASES:
+        used, volume = Counter(), 0.0
+        for _ in range(steps_per_size * max(len(sizes), 32)):
+            chosen = best_configuration(sizes, sizes * np.exp(log_weights - log_weights.max()), capacity)
+            amount = 1 / (chosen / demands).max()
+            log_weights -= rate * amount * chosen / demands
+            used[tuple(np.repeat(np.arange(len(sizes)), chosen)[::-1].tolist())] += amount
+            volume += amount * (chosen @ sizes)
+    cover = {configuration: amount * (demands @ sizes) / volume for configuration, amount in used.items()}
+    return cover, np.exp(log_weights - log_weights.max())
 
 
 class _Stock:
-    """The pieces that have no place yet."""
+    """The pieces that have no place yet, counted by length."""
 
     def __init__(self, histogram: Mapping[int, int], capacity: int) -> None:
         self.left = np.zeros(capacity + 1, np.int64)
         self.left[list(histogram)] = list(histogram.values())
-        self.capacity = capacity
 
     def _closing(self, room: int) -> int:
-        """The next piece for the room: the longer of two that fill it exactly, else the longest that fits, else 0."""
+        """A piece that fills the room, else the longer of two that do, else the longest that fits, else 0."""
         there = self.left[: room + 1] > 0
         paired = there & there[::-1]
         paired[room // 2] &= room % 2 or self.left[room // 2] > 1
         choices = np.flatnonzero(paired if paired.any() and not there[room] else there)
         return int(choices[-1]) if len(choices) else 0
 
-    def fill(self, wishes: list[range], most: int) -> Pattern:
-        """Up to ``most`` equal sequences with a piece from each range of lengths, as far as there are any."""
-        copies, room = Counter(), self.capacity
-        for wish in wishes:
-            there = np.flatnonzero(self.left[wish.start : min(wish.stop, room + 1)])
-            if len(there):
-                length = wish.start + int(there[-1])
-                self.left[length] -= 1
-                copies[length] += 1
-                room -= length
-        while length := self._closing(room):
+    def _trial(self, first: int, wishes: list[slice]) -> tuple[int, Counter[int]]:
+        """The room left, and the contents, of a sequence with ``first`` and the commonest length of each wish."""
+        copies, room, length, wanted = Counter(), len(self.left) - 1, first, iter(wishes)
+        while length:
             self.left[length] -= 1
             copies[length] += 1
             room -= length
-        further = min([most - 1, *(int(self.left[length]) // count for length, count in copies.items())])
-        for length, count in copies.items():
-            self.left[length] -= further * count
-        return Pattern(copies, further + 1)
+            offers = ((wish.start, self.left[: room + 1][wish]) for wish in wanted)
+            length = next((start + int(counts.argmax()) for start, counts in offers if counts.any()), 0)
+            length = length or self._closing(room)
+        self.left[list(copies)] += list(copies.values())
+        return room, copies
+
+    def fill(self, wishes: list[slice], most: int, prices: np.ndarray) -> Pattern:
+        """Up to ``most`` equal sequences with a piece from each range of lengths, the first being its longest.
+
+        Real lengths differ a little from those planned with, so the last wishes give way if that fills
+        the sequence better without lowering its worth at the program's ``prices``.
+        """
+
+        def worth(contents: Counter[int]) -> float:
+            return sum(prices[length] * count for length, count in contents.items())
+
+        first = wishes[0].start + int(np.flatnonzero(self.left[wishes[0]])[-1])
+        room, copies = self._trial(first, wishes[1:])
+        for given_up in range(1, min(len(wishes), _MOST_GIVEN_UP + 1)):
+            if not room:
+                break
+            other_room, other = self._trial(first, wishes[1:-given_up])
+            if other_room < room and worth(other) >= (1 - _PRICE_TOLERANCE) * worth(copies):
+                room, copies = other_room, other
+        repeats = min(most, *(int(self.left[length]) // count for length, count in copies.items()))
+        self.left[list(copies)] -= repeats * np.array(list(copies.values()))
+        return Pattern(copies, repeats)
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly the pieces of ``histogram``, which counts them by length."""
-    lengths = np.array(sorted(histogram), np.int64)
-    counts = np.array([histogram[length] for length in lengths.tolist()], np.int64)
+    if not histogram:
+        return []
+    stock, patterns = _Stock(histogram, capacity), []
+    lengths = np.flatnonzero(stock.left)
     classes = lengths if len(lengths) <= LENGTH_CLASSES else lengths * LENGTH_CLASSES // capacity
     firsts = np.unique(classes, return_index=True)[1]
-    demands = np.add.reduceat(counts, firsts)
-    sizes = np.rint(np.add.reduceat(counts * lengths, firsts) / demands).astype(np.int64)
-    spans = [range(low, high + 1) for low, high in zip(lengths[firsts], np.maximum.reduceat(lengths, firsts))]
-
-    stock, patterns, owed = _Stock(histogram, capacity), [], 0.0
-    cover = fractional_cover(sizes, demands, capacity)
-    for configuration in sorted(cover, key=lambda chosen: chosen[::-1], reverse=True):
-        wishes = [span for span, count in zip(spans, configuration) for _ in range(count)][::-1]
-        owed += cover[configuration]
-        while owed > 1e-6 and stock.left[wishes[0].start : wishes[0].stop].any():
-            patterns.append(stock.fill(wishes[:-1] or wishes, int(np.ceil(owed - 1e-6))))
-            owed -= patterns[-1].repeats
-        owed = min(owed, 0.0)
-    while stock.left.any():
-        longest = int(np.flatnonzero(stock.left)[-1])
-        patterns.append(stock.fill([range(longest, longest + 1)], int(stock.left[longest])))
+    demands = np.add.reduceat(stock.left[lengths], firsts)
+    sizes = np.rint(np.add.reduceat(stock.left[lengths] * lengths, firsts) / demands).astype(np.int64)
+    spans = [slice(low, high) for low, high in pairwise([*lengths[firsts].tolist(), capacity + 1])]
+
+    cover, token_prices = fractional_cover(sizes, demands, capacity)
+    prices = np.interp(np.arange(capacity + 1), sizes, token_prices) * np.arange(capacity + 1)
+    for leader in reversed(range(len(sizes))):
+        # What is left of a class is shared among the configurations that it leads, in the cover's proportions.
+        led = {items: amount for items, amount in cover.items() if items[0] == leader} or {(leader,): 1.0}
+        for items in sorted(led, reverse=True):
+            owed = math.ceil(stock.left[spans[leader]].sum() * (led[items] / sum(led.values())))
+            while owed > 0 and stock.left[spans[leader]].any():
+                wishes = [spans[item] for item in items]
+                patterns.append(stock.fill(wishes, math.ceil(owed / items.count(leader)), prices))
+                owed -= patterns[-1].repeats * items.count(leader)
+            del led[items]
+        while remaining := int(stock.left[spans[leader]].sum()):
+            patterns.append(stock.fill([spans[leader]], remaining, prices))
     return patterns
