@@ -18,9 +18,10 @@ from carepanel.llm.arrays import binaries, bytes_of, small_batches
 from carepanel.llm.corpus import id_and_text
 from carepanel.llm.exchange import settle, tally
 from carepanel.llm.ngram_features import SLOTS, indicators, unit_values
-from carepanel.operators.relational import MAX_BROADCAST_IDS
 from carepanel.workspace import materialise
 
+MAX_BROADCAST_LABELS = 2_000_000
+
 _BATCH_BYTES = 1 << 20
 _MOST_EPOCHS = 50
 _TOLERANCE = 0.05
@@ -85,7 +86,7 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
     known = materialise(known.distinct())
-    labelled = id_and_text(docs).join(F.broadcast(known) if known.count() <= MAX_BROADCAST_IDS else known, "doc_id")
+    labelled = id_and_text(docs).join(F.broadcast(known) if known.count() <= MAX_BROADCAST_LABELS else known, "doc_id")
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
