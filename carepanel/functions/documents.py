@@ -12,3 +12,11 @@ def parsed_json(text: str, schema: str) -> str:
     """
     is_whole = f"json_array_length(concat('[', {text}, ', 0]')) = 2"
     return f"from_json(if({is_whole}, {text}, NULL), {literal(schema)}, {_STANDARD_JSON})"
+
+
+def parsed_elements(elements: str, schema: str) -> str:
+    """A list that was read as ``array<string>``, with each element read by the schema.
+
+    Read in one go, a single element of another shape would void the whole list; this way it only voids itself.
+    """
+    return f"transform({elements}, element -> from_json(element, {literal(schema)}, {_STANDARD_JSON}))"

@@ -9,35 +9,59 @@ import html.entities
 import json
 
 from carepanel.functions.sql import literal
-from carepanel.functions.text import matches, replace_matches
+from carepanel.functions.text import first_match, replace_matches
 
 _ATTRIBUTE_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|{_ATTRIBUTE_VALUE})*+"
 _TAG = rf"</?[a-z]{_ATTRIBUTES}>?"
 _HIDDEN = r"<!(?=--).*?(?:-->|\z)|<script[\s>].*?(?=</script|\z)|<style[\s>].*?(?=</style|\z)"
+_WITHOUT_ELEMENTS = rf"{_HIDDEN}|<textarea[\s>].*?(?=</textarea|\z)|<title[\s>].*?(?=</title|\z)"
+_TABLE_PARTS = "table|tbody|thead|tfoot|tr|td|th"
 
-# The names of HTML 4 and XML, and the numbers that browsers read as Windows-1252.
-_CHARACTER_NAMES = ["apos", *html.entities.name2codepoint, *(f"#{number}" for number in range(128, 160))]
-_CHARACTERS = json.dumps({f"&{name};": html.unescape(f"&{name};") for name in _CHARACTER_NAMES})
+_REFERENCE_OR_TEXT = "&#[0-9]++;?|&#[xX][0-9A-Fa-f]++;?|&[A-Za-z0-9]++[;=]?|&|[^&]++"
+_NAMED = {f"&{name}": characters for name, characters in html.entities.html5.items()}
+_NEED_NO_SEMICOLON = "|".join(sorted((name for name in _NAMED if not name.endswith(";")), key=len, reverse=True))
+# Numbers that don't stand for their own code point: controls, the Windows-1252 range and non-characters.
+_REMAPPED = {
+    number: html.unescape(f"&#{number};")
+    for number in (*range(0xA0), *range(0xFDD0, 0xFDF0))
+    if html.unescape(f"&#{number};") != chr(number)
+}
 
 
 def _elements(markup: str, name: str, ended_by: str) -> str:
     """The source of each element, from its start tag up to the next tag named ``ended_by``."""
-    content = rf"(?:[^<]++|{_HIDDEN}|(?!</?(?:{ended_by})[\s/>])(?:{_TAG}|<))*+"
-    pattern = rf"(?is){_HIDDEN}|(<{name}(?=[\s/>]){_ATTRIBUTES}>{content})|{_TAG}"
+    content = rf"(?:[^<]++|{_WITHOUT_ELEMENTS}|(?!</?(?:{ended_by})[\s/>])(?:{_TAG}|<))*+"
+    pattern = rf"(?is){_WITHOUT_ELEMENTS}|(<{name}(?=[\s/>]){_ATTRIBUTES}>{content})|{_TAG}"
     return f"array_remove(regexp_extract_all({markup}, {literal(pattern)}, 1), '')"
 
 
-def unescaped(text: str) -> str:
-    """The text with entities such as ``&amp;``, ``&#233;`` and ``&#x27;`` as their characters."""
-    pieces = f"regexp_extract_all({text}, '&#?[A-Za-z0-9]++;|&|[^&]++', 0)"
-    code_point = f"""CASE
-        WHEN {matches("piece", "^&#[0-9]{1,6};")} THEN hex(int(btrim(piece, '&#;')))
-        WHEN {matches("piece", "^&#[xX][0-9A-Fa-f]{1,5};")} THEN btrim(piece, '&#xX;') END"""
-    numbered = f"decode(unhex(lpad({code_point}, 8, '0')), 'UTF-32')"
-    named = f"from_json({literal(_CHARACTERS)}, 'map<string, string>')[piece]"
-    character = f"if(startswith(piece, '&'), coalesce({named}, {numbered}, piece), piece)"
-    return f"array_join(transform({pieces}, piece -> {character}), '')"
+def _looked_up(key: str, table: dict) -> str:
+    return f"from_json({literal(json.dumps(table, ensure_ascii=False))}, 'map<string, string>')[{key}]"
+
+
+def _numbered_character(reference: str) -> str:
+    digits = f"'0' || ltrim('0', btrim({reference}, '&#xX;'))"
+    number = f"if(length({digits}) > 8, NULL, conv({digits}, if(contains(lower({reference}), 'x'), 16, 10), 10))"
+    character = f"""CASE
+        WHEN point IS NULL OR point > {0x10FFFF} OR point BETWEEN {0xD800} AND {0xDFFF} THEN '�'
+        WHEN point % {0x10000} >= {0xFFFE} THEN ''
+        ELSE coalesce({_looked_up("string(point)", _REMAPPED)}, decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32')) END"""
+    return f"transform(array(int({number})), point -> {character})[0]"
+
+
+def unescaped(text: str, in_attribute: bool = False) -> str:
+    """The text with character references such as ``&amp;``, ``&#233;`` and ``&eacute`` decoded as HTML5 does.
+
+    In an attribute a name without a semicolon stays if a letter, digit or ``=`` follows, as in ``?a=1&copy=2``.
+    """
+    name = "piece" if in_attribute else f"regexp_extract(piece, '^(?:{_NEED_NO_SEMICOLON})', 0)"
+    readings = f"transform(array(piece, {name}), name -> {_looked_up('name', _NAMED)} || substr(piece, len(name) + 1))"
+    character = f"""CASE
+        WHEN NOT startswith(piece, '&') THEN piece
+        WHEN startswith(piece, '&#') THEN {_numbered_character("piece")}
+        ELSE array_compact({readings} || array(piece))[0] END"""
+    return f"array_join(transform(regexp_extract_all({text}, '{_REFERENCE_OR_TEXT}', 0), piece -> {character}), '')"
 
 
 def anchors(page: str) -> str:
@@ -45,15 +69,14 @@ def anchors(page: str) -> str:
     return _elements(page, "a", ended_by="a")
 
 
-def first_table_rows(page: str) -> str:
-    """The ``tr`` elements in the first ``tbody`` of a page."""
-    bodies = _elements(page, "tbody", ended_by="tbody|thead|tfoot|table")
-    return _elements(f"get({bodies}, 0)", "tr", ended_by="tr")
+def table_pieces(page: str) -> str:
+    """Each start or end tag that gives a table its structure, with all that follows up to the next such tag."""
+    return _elements(page, f"/?(?:{_TABLE_PARTS})", ended_by=_TABLE_PARTS)
 
 
-def row_cells(row: str) -> str:
-    """The ``td`` and ``th`` elements of a table row."""
-    return _elements(row, "t[dh]", ended_by="t[dh]")
+def tag_name(markup: str) -> str:
+    """The name of the tag that the markup starts with, in lower case and with the slash of an end tag."""
+    return f"lower({first_match(markup, '^<(/?[A-Za-z]+)', 1)})"
 
 
 def attribute(element: str, name: str) -> str:
@@ -61,7 +84,7 @@ def attribute(element: str, name: str) -> str:
     other = rf"[\s/]*+(?!{name}[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+{_ATTRIBUTE_VALUE})?"
     value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
     pattern = rf"(?i)^<[^\s/>]++(?:{other})*+[\s/]*+{name}(?:\s*+=\s*+{value})?"
-    return unescaped(f"get(regexp_extract_all({element}, {literal(pattern)}, 1), 0)")
+    return unescaped(f"get(regexp_extract_all({element}, {literal(pattern)}, 1), 0)", in_attribute=True)
 
 
 def inner_text(element: str) -> str:

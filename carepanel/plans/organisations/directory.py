@@ -2,34 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.functions.documents import parsed_json
+from carepanel.functions.documents import parsed_elements, parsed_json
 from carepanel.operators.relational import computed_once, latest
 from carepanel.sources.tables import RawTables
 
 _TARGET = "Target struct<OrgId struct<extension string>>"
-RECORD_SCHEMA = f"""Organisation struct<
+RECORD_SCHEMA = """Organisation struct<
     GeoLoc struct<Location struct<PostCode string>>,
-    Roles struct<Role array<struct<id string, primaryRole boolean>>>,
-    Rels struct<Rel array<struct<Status string, {_TARGET}>>>,
-    Succs struct<Succ array<struct<Type string, {_TARGET}>>>>"""
+    Roles struct<Role array<string>>,
+    Rels struct<Rel array<string>>,
+    Succs struct<Succ array<string>>>"""
 
 
-def _target_codes(links: str, condition: str) -> str:
-    codes = f"filter({links}, link -> {condition}).Target.OrgId.extension"
+def _target_codes(links: str, field: str, value: str) -> str:
+    parsed = parsed_elements(links, f"{field} string, {_TARGET}")
+    codes = f"filter({parsed}, link -> link.{field} = '{value}').Target.OrgId.extension"
     return f"coalesce(sort_array(array_distinct(array_compact({codes}))), array())"
 
 
 def read_directory(records: DataFrame) -> DataFrame:
     """One row per organisation, from its latest record even if that is broken."""
     current = latest(records, ["org_code"], ["fetched_at", "record_id"])
+    roles = parsed_elements("org.Roles.Role", "id string, primaryRole boolean")
     return computed_once(current, org=f"{parsed_json('body', RECORD_SCHEMA)}.Organisation").selectExpr(
         "org_code",
         "record_id",
         "org IS NOT NULL AS readable",
-        "get(filter(org.Roles.Role, role -> role.primaryRole), 0).id AS primary_role",
+        f"get(filter({roles}, role -> role.primaryRole), 0).id AS primary_role",
         "org.GeoLoc.Location.PostCode AS postcode",
-        _target_codes("org.Succs.Succ", "link.Type = 'Successor'") + " AS successors",
-        _target_codes("org.Rels.Rel", "link.Status = 'Active'") + " AS active_parents",
+        _target_codes("org.Succs.Succ", "Type", "Successor") + " AS successors",
+        _target_codes("org.Rels.Rel", "Status", "Active") + " AS active_parents",
     )
 
 

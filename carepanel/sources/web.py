@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from carepanel.functions.documents import parsed_json
-from carepanel.functions.markup import anchors, attribute, first_table_rows, inner_text, row_cells
+from carepanel.functions.documents import parsed_elements, parsed_json
+from carepanel.functions.markup import anchors, attribute, inner_text, table_pieces, tag_name
 from carepanel.functions.sql import literal
 from carepanel.functions.text import first_match, trimmed
-from carepanel.operators.relational import computed_once, latest
+from carepanel.operators.relational import computed_once, latest, summarise, with_columns
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
@@ -39,13 +39,33 @@ def read_links(responses: DataFrame, pages: str) -> DataFrame:
     )
 
 
+def _first_table_body(pages: DataFrame) -> DataFrame:
+    """The pieces of each page's first table body that lie in a row, with ``row_no`` and ``cell_no``.
+
+    A table inside a cell is part of that cell, so only tags at the body's own depth give it structure.
+    """
+    so_far = "OVER (PARTITION BY url ORDER BY position)"
+    pieces = pages.selectExpr("url", f"posexplode({table_pieces('body')}) AS (position, markup)")
+    pieces = with_columns(pieces, tag=tag_name("markup"))
+    pieces = with_columns(pieces, depth=f"sum(int(tag = 'table') - int(tag = '/table')) {so_far} + int(tag = '/table')")
+    pieces = with_columns(pieces, own=f"if(depth = first(if(tag = 'tbody', depth, NULL), true) {so_far}, tag, NULL)")
+    pieces = with_columns(
+        pieces,
+        section=f"count_if(own NOT IN ('tr', '/tr', 'td', '/td', 'th', '/th')) {so_far}",
+        row_no=f"int(count_if(own = 'tr') {so_far})",
+        cell_no=f"if(last(own, true) {so_far} IN ('td', 'th'), count_if(own IN ('td', 'th')) {so_far}, NULL)",
+    )
+    return pieces.where("section = 1 AND row_no > 0")
+
+
 def read_html_table(responses: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
     """The first table body of each url of a kind, with its leading cells as text under ``names``."""
-    fetched = _latest_fetch(responses.where(f"kind = {literal(kind)}"), "body")
-    rows = fetched.selectExpr("url", f"posexplode({first_table_rows('body')}) AS (position, markup)")
-    texts = f"transform({row_cells('markup')}, cell -> {trimmed(inner_text('cell'))})"
-    columns = (f"nullif(get(texts, {index}), '') AS {name}" for index, name in enumerate(names))
-    return computed_once(rows, texts=texts).selectExpr("url", "position + 1 AS row_no", *columns)
+    pieces = _first_table_body(_latest_fetch(responses.where(f"kind = {literal(kind)}"), "body"))
+    joined = "array_join(sort_array(collect_list(struct(position, markup))).markup, '')"
+    cells = summarise(pieces, ["url", "row_no", "cell_no"], markup=joined)
+    ordered = "sort_array(collect_list(struct(cell_no, text)) FILTER (WHERE cell_no IS NOT NULL)).text"
+    rows = summarise(with_columns(cells, text=trimmed(inner_text("markup"))), ["url", "row_no"], texts=ordered)
+    return rows.selectExpr("url", "row_no", *(f"nullif(get(texts, {at}), '') AS {name}" for at, name in enumerate(names)))
 
 
 def read_json_list(responses: DataFrame, kind: str, name: str, fields: str) -> DataFrame:
@@ -54,9 +74,9 @@ def read_json_list(responses: DataFrame, kind: str, name: str, fields: str) -> D
     ``fields`` is the elements' schema. A broken latest response gives nothing: an older one would
     be out of date.
     """
-    document = parsed_json("body", f"{name} array<struct<{fields}>>")
+    document = parsed_json("body", f"{name} array<string>")
     fetched = _latest_fetch(responses.where(f"kind = {literal(kind)}"), "body")
-    return fetched.selectExpr(f"inline({document}.{name})")
+    return fetched.selectExpr(f"inline({parsed_elements(f'{document}.{name}', fields)})")
 
 
 def read_feature_properties(responses: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:

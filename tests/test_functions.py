@@ -1,4 +1,6 @@
 import csv
+import html
+import html.entities
 import io
 import random
 from datetime import date
@@ -42,7 +44,7 @@ CASES = {
     "entities": (
         markup.unescaped("x"),
         {"&amp;lt; &#233;&#x1F600;&eacute;&apos;&#150;": "&lt; é😀é'–"}
-        | {unchanged: unchanged for unchanged in ["a&b=1&nope;&", "&#99999999;", "", None]},
+        | {unchanged: unchanged for unchanged in ["a&b=1&nope;&", "", None]},
     ),
     "json": (
         documents.parsed_json("x", "a array<int>") + ".a",
@@ -141,8 +143,18 @@ def test_links_are_those_that_an_html_parser_finds(spark):
     assert evaluate(spark, links, ['<a href="a">cut sho', '<a href="cut', "<!-- <a>"]) == [[["a", "cut sho"]], [], []]
 
 
-def test_table_cells_need_no_end_tags(spark):
-    page = "<thead><tr><th>no</thead><TBODY id=a><tr><TH>1<td><b>2</b><tr><tr><td>3</td></tr></tbody><tbody><tr><td>no"
-    cells = f"transform({markup.row_cells('line')}, cell -> {markup.inner_text('cell')})"
-    table = f"transform({markup.first_table_rows('x')}, line -> {cells})"
-    assert evaluate(spark, table, [page, "<table><tr><td>1"]) == [[["1", "2"], [], ["3"]], None]
+def test_text_areas_hold_no_links(spark):
+    assert evaluate(spark, f"size({markup.anchors('x')})", ["<textarea><a href=no></textarea><a href=yes>"]) == [1]
+
+
+def test_every_character_reference_is_decoded_as_python_decodes_it(spark):
+    numbers = [*range(300), 0xD800, 0xFDD0, 0xFFFD, 0xFFFE, 0x1F600, 0x10FFFF, 0x110000, 10**30]
+    texts = [f"a&{name}{rest}" for name in html.entities.html5 for rest in ("", "z;", "=")]
+    texts += [form.format(number) for number in numbers for form in ("&#{};", "&#{:012}x", "&#X{:020x};", "&#x{:X} ")]
+    texts += ["&", "&#", "&#x;", "&;", "&unknown;", "&amp;amp;", "&notit;"]
+    assert evaluate(spark, markup.unescaped("x"), texts) == list(map(html.unescape, texts))
+
+
+def test_a_query_string_keeps_what_only_looks_like_a_reference(spark):
+    href = markup.attribute("x", "href")
+    assert evaluate(spark, href, ['<a href="f&period;csv?a=1&copy=2&notes&eacute">']) == ["f.csv?a=1&copy=2&notesé"]
