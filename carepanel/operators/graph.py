@@ -5,20 +5,24 @@ executor costs one pass at most. Chains take a number of passes logarithmic in t
 no pass lists all pairs of a connected group.
 
 A route leads from a source to a target in some number of hops. It is finished if the target is a
-goal and open otherwise; known if the pass before had it, and improved if it is new or shorter.
+goal and open otherwise; known if the pass before had it, and improved if it is new or shorter. A
+source without open routes is settled: its routes are put aside, and later passes only read them.
 """
 
 from pyspark.sql import DataFrame
 
 from carepanel.operators.relational import join_on, stack, summarise, with_columns
-from carepanel.workspace import materialise
+from carepanel.workspace import RollingTable, materialise
+
+# A source with more open routes than this is wide. No source gets more than its square, or than it has links.
+NARROW_FORK = 8
 
 
 def _shortest(routes: DataFrame, nearest_only: bool) -> DataFrame:
-    """The shortest route per source and target, and whether its source ``forks`` into open ones.
+    """The shortest route per source and target. Open ones have their source's number of them as ``width``.
 
-    A source has no more open routes than links, so only those are brought together. Finished
-    routes stay spread by target unless they have to compete for being nearest.
+    Only open routes, whose number is bounded, are brought together. Finished routes stay spread
+    by target unless they have to compete for being nearest.
     """
     lane = "string(NULL)" if nearest_only else "if(finished, target, NULL)"
     shortest = summarise(
@@ -31,22 +35,25 @@ def _shortest(routes: DataFrame, nearest_only: bool) -> DataFrame:
     if nearest_only:
         nearest = with_columns(shortest, nearest=f"min(if(finished, hops, NULL)) {of_source}")
         shortest = nearest.where("nearest IS NULL OR if(finished, hops, hops + 1) <= nearest")
-    forks = f"NOT finished AND count_if(NOT finished) {of_source} > 1"
-    return shortest.selectExpr("source", "target", "hops", "finished", "improved", f"{forks} AS forks")
+    width = f"if(finished, 0, count_if(NOT finished) {of_source})"
+    return shortest.selectExpr("source", "target", "hops", "finished", "improved", f"{width} AS width")
 
 
-def _extended(routes: DataFrame) -> DataFrame:
+def _continued(routes: DataFrame, settled: list[DataFrame]) -> DataFrame:
     """Every open route continued along the routes of its target.
 
-    It takes over the target's finished routes. It also jumps along the target's open route if
-    there is only one, and waits at a target with several, so open routes never multiply.
+    It takes over the target's finished routes. It also jumps along the target's open routes if there
+    is only one, or if neither its source nor the target is wide. Otherwise it waits at the target.
     """
-    waits = routes.where("forks").selectExpr("source AS via", "source AS target", "0L AS further", "finished")
-    onward = routes.where("NOT forks").selectExpr("source AS via", "target", "hops AS further", "finished")
-    travelling = routes.where("NOT finished").selectExpr("source", "target AS via", "hops")
-    continued = join_on(travelling, onward.unionByName(waits.distinct()), ["via"], "inner").where("source != target")
-    longer = continued.selectExpr("source", "target", "hops + further AS hops", "finished", "false AS known")
-    return stack([longer, routes.where("finished").selectExpr("source", "target", "hops", "finished", "true AS known")])
+    jumps = f"width <= if(is_wide, 1, {NARROW_FORK})"
+    offers = with_columns(stack([routes, *settled]), is_wide="explode(array(false, true))")
+    onward = offers.where(jumps).selectExpr("source AS via", "is_wide", "target", "hops AS further", "finished")
+    waits = offers.where(f"NOT {jumps}").selectExpr("source AS via", "is_wide", "source", "0L", "finished").distinct()
+    travelling = routes.where("NOT finished").selectExpr(
+        "source", "target AS via", "hops", f"width > {NARROW_FORK} AS is_wide"
+    )
+    continued = join_on(travelling, onward.union(waits), ["via", "is_wide"], "inner").where("source != target")
+    return continued.selectExpr("source", "target", "hops + further AS hops", "finished", "false AS known")
 
 
 def routes_to_goals(links: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -57,10 +64,15 @@ def routes_to_goals(links: DataFrame, nearest_only: bool = False) -> DataFrame:
     Cycles do no harm: the search ends when a pass finds or shortens no route to a goal.
     """
     direct = with_columns(links.where("source != target"), hops="1L", known="false")
-    routes = materialise(_shortest(direct, nearest_only))
+    unsettled, settled = RollingTable(), []
+    routes = unsettled.replace(_shortest(direct, nearest_only))
     while routes.selectExpr("bool_or(finished AND improved) AND bool_or(NOT finished)").first()[0]:
-        routes = materialise(_shortest(_extended(routes), nearest_only))
-    return routes.where("finished").selectExpr("source", "target", "int(hops) AS hops")
+        finished, travellers = routes.where("finished"), routes.where("NOT finished").select("source").distinct()
+        carried = with_columns(join_on(finished, travellers, ["source"], "left_semi"), known="true")
+        following = stack([_continued(routes, settled), carried])
+        settled.append(materialise(join_on(finished, travellers, ["source"], "left_anti")))
+        routes = unsettled.replace(_shortest(following, nearest_only))
+    return stack([routes.where("finished"), *settled]).selectExpr("source", "target", "int(hops) AS hops")
 
 
 def _star_pass(edges: DataFrame) -> DataFrame:
@@ -83,7 +95,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), with minima taken by aggregates so that hubs aren't gathered.
     """
     ordered = links.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    edges = materialise(_star_pass(materialise(ordered.where("high != low").distinct())))
+    passes = RollingTable()
+    edges = passes.replace(_star_pass(passes.replace(ordered.where("high != low").distinct())))
     while not edges.where("moved").isEmpty():
-        edges = materialise(_star_pass(edges))
+        edges = passes.replace(_star_pass(edges))
     return edges.selectExpr("high AS node", "low AS component")

@@ -1,9 +1,11 @@
 """Shared scratch space for intermediate tables, and concurrent submission of independent steps."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,16 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def glob_escaped(location: str) -> str:
+    """A pattern that matches just this location. Spark takes every path for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
+
+
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='carepanel-')}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share: ``spark.checkpoint.dir``.
 
@@ -27,8 +39,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carepanel-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -36,18 +47,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/carepanel-{label}-{uuid.uuid4().hex}"
 
 
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that lasts as long as the application.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage and tells later
     joins its true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_scratch(rows)[0]
+
+
+class RollingTable:
+    """The state of an iteration: a scratch table whose every new version frees the one before."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialise``. The table that the last call returned can't be read afterwards."""
+        outdated = self._folder
+        table, self._folder = _write_scratch(rows)
+        if outdated:
+            file_system, path = hadoop_path(rows.sparkSession, outdated)
+            file_system.delete(path, True)
+        return table
 
 
 def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from carepanel.operators import graph
+from carepanel import workspace
 from carepanel.operators.graph import connected_components, routes_to_goals
 from tests.support import assert_rows
 
@@ -31,14 +31,14 @@ def tangles():
 @pytest.fixture
 def pass_sizes(monkeypatch):
     """The number of rows that each pass writes."""
-    sizes, materialise = [], graph.materialise
+    sizes, replace = [], workspace.RollingTable.replace
 
-    def recorded(rows):
-        table = materialise(rows)
+    def recorded(state, rows):
+        table = replace(state, rows)
         sizes.append(table.count())
         return table
 
-    monkeypatch.setattr(graph, "materialise", recorded)
+    monkeypatch.setattr(workspace.RollingTable, "replace", recorded)
     return sizes
 
 
@@ -86,3 +86,11 @@ def test_a_hub_does_not_pair_its_predecessors_with_its_successors(spark, pass_si
     links = [link for n in range(200) for link in [(f"in{n}", "hub"), ("hub", f"out{n}"), (f"out{n}", "goal")]]
     assert routes(spark, links, {"goal"}).count() == 401
     assert max(pass_sizes) <= len(links) + 401
+
+
+def test_a_deep_ladder_is_climbed_in_jumps_without_rewriting_settled_routes(spark, pass_sizes):
+    ladder = [(f"{level}{one}", f"{level - 1}{other}") for level in range(1, 41) for one in "ab" for other in "ab"]
+    shallow = [(f"site{number}", "0a") for number in range(5000)]
+    expected = [(f"{level}{one}", f"0{other}", level) for level in range(1, 41) for one in "ab" for other in "ab"]
+    assert_rows(routes(spark, ladder + shallow, {"0a", "0b"}), expected + [(*link, 1) for link in shallow])
+    assert len(pass_sizes) <= 8 and max(pass_sizes[1:]) <= 2 * len(ladder)
