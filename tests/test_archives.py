@@ -4,8 +4,13 @@ import re
 import zipfile
 from collections import defaultdict
 
+import pytest
+
 from carepanel.plans.landing.files import archive_csv_members, csv_files_to_lines
 from carepanel.plans.waits.appointments import appointment_wait_shares, appointment_waits_ingest
+from carepanel.sources.archives import unpack_members
+from carepanel.sources.tables import RawTables
+from carepanel.sources.workbooks import decode_workbooks
 from carepanel.statements import statement
 from tests.packing import zipped
 from tests.support import (
@@ -110,3 +115,24 @@ def test_a_corrupt_member_makes_its_whole_archive_unreadable(spark, tmp_path):
             (1, None, "unreadable", None, None, None),
         ],
     )
+
+
+def test_a_corrupt_member_of_any_compression_costs_only_its_own_archive(spark, tmp_path):
+    # Made-up archives, deliberately corrupted inside the packed data of their only member.
+    member = {"Apr_22.csv": HEADER + "".join(f"E1,Attended,Same day,{count}\n" for count in range(100))}
+    methods = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+    bodies = [body[:55] + b"\xff" * 30 + body[85:] for body in (zipped(member, method) for method in methods)]
+    files = [landed(number, "appointments", "a.zip", body) for number, body in enumerate([*bodies, zipped(member)])]
+    data_dir = write_tables(tmp_path, landed_files=files)
+
+    statuses = archive_csv_members(spark, data_dir).select("file_id", "status")
+    assert_rows(statuses, [*((number, "unreadable") for number in range(4)), (4, "ok")])
+    assert_rows(appointment_waits_ingest(spark, data_dir), [("north", "Apr_22.csv", "E1", "Same day", 4950, 4)])
+    assert_rows(csv_files_to_lines(spark, data_dir).groupBy("file_id").count(), [(4, 101)])
+    assert decode_workbooks(RawTables(spark, data_dir)["landed_files"]).unreadable.count() == 5
+
+
+def test_an_archive_whose_months_are_saved_is_not_unpacked(monkeypatch):
+    file = {"file_id": 1, "body": zipped({"Apr_22.csv": HEADER, "notes.txt": "x"}), "skip": ["Apr_22.csv"]}
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *_: pytest.fail("A member was opened."))
+    assert list(unpack_members(file, r"\w+\.csv")) == []
