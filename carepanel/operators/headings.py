@@ -16,8 +16,9 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from carepanel.functions.sql import identifier, literal, one_of
-from carepanel.operators.relational import summarise, with_columns
-from carepanel.operators.sheets import SHEET, SHEET_ROW, cells_in_columns, list_sheets, on_sheets
+from carepanel.operators.relational import block_of, narrowed_to, summarise, with_columns
+from carepanel.operators.sheets import SHEET, SHEET_ROW, at_positions_of, cells_in_columns, list_sheets, on_sheets
+from carepanel.workspace import materialise
 
 DIRECTIONS = ("left", "up", "up-left")
 
@@ -61,18 +62,34 @@ def up_left(name: str, value: str = "content") -> Layer:
     return Layer("up-left", name, value)
 
 
+def _depth(layers: Sequence[Layer]) -> int:
+    return sum(layer.is_row for layer in layers) + 1
+
+
+def outline_of(cells: DataFrame, layers: Sequence[Layer], mask: str = "true", also: str = "false") -> DataFrame:
+    """The few cells that say which sheets there are and how they are laid out, found in one pass and kept.
+
+    They are the top cells of each column in each block of rows, with and without content under
+    ``mask``, and all that meet ``also``. Listing and choosing sheets works on them as on all cells.
+    """
+    kind = f"content IS NOT NULL AND ({mask}), if({also}, row_no, NULL)"
+    group = f"file_id, sheet, sheet_no, col_no, {block_of('row_no')}, {kind}"
+    ranked = with_columns(cells, depth=f"row_number() OVER (PARTITION BY {group} ORDER BY row_no)")
+    values = dict.fromkeys(["content", *(layer.value for layer in layers)])
+    return materialise(ranked.where(f"depth <= {_depth(layers)}").select(*SHEET, "sheet_no", "row_no", "col_no", *values))
+
+
 def _top_cells_by_layer(cells: DataFrame, layers: Sequence[Layer]) -> DataFrame:
     """The top cells of every column with the ``layer`` they belong to, null for data cells.
 
     Spark applies the depth limit inside each task before it shuffles, so the windows here hold a
     few rows' worth of cells however tall the sheet is.
     """
-    depth = sum(layer.is_row for layer in layers) + 1
     top = with_columns(
         cells,
         depth="row_number() OVER (PARTITION BY file_id, sheet, col_no ORDER BY row_no)",
         layer="string(NULL)",
-    ).where(f"depth <= {depth}")
+    ).where(f"depth <= {_depth(layers)}")
     for is_row, run in groupby(layers, key=lambda layer: layer.is_row):
         names = ", ".join(f"if({layer.only_if}, {literal(layer.name)}, NULL)" for layer in run)
         order = f"isnotnull(layer), {'row_no' if is_row else 'col_no'}"
@@ -115,6 +132,7 @@ def strip_headings(
     start: str | None = None,
     describe: Mapping[str, str] | None = None,
     keep: str = "true",
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """The data cells of every sheet, with one column per layer; null where a cell has no heading.
 
@@ -124,6 +142,9 @@ def strip_headings(
 
     ``describe`` replaces the column headings by expressions over them, and ``keep`` selects data
     columns by those. Both are evaluated once per sheet column, not once per cell.
+
+    Given the ``outline_of`` cells whose tables have no varying start, they are scanned just once, and
+    those of other files and columns are dropped before any shuffle.
     """
     names = [layer.name for layer in layers]
     if len(set(names) - {*cells.columns, *_WORKING_COLUMNS}) < len(names):
@@ -133,11 +154,17 @@ def strip_headings(
     if start:
         sheets = sheets.where(f"{start} IS NOT NULL")
         table = on_sheets(present, sheets).where(f"row_no >= {start}")
+    elif outline is not None:
+        table = outline.where(f"content IS NOT NULL AND ({mask})").join(sheets, SHEET, "left_semi")
     columns = find_columns(table, layers)
     if describe is not None:
         fields = (f"{sql} AS {identifier(name)}" for name, sql in describe.items())
         columns = columns.selectExpr(*SHEET, "col_no", "label", "first_row", *fields)
-    placed = cells_in_columns(present, sheets, columns.where(f"label IS NOT NULL OR ({keep})"))
+    columns = columns.where(f"label IS NOT NULL OR ({keep})")
+    if outline is not None:
+        columns = materialise(columns)
+        present = at_positions_of(narrowed_to(present, columns), columns, "col_no")
+    placed = cells_in_columns(present, sheets, columns)
     across_row = f"OVER (PARTITION BY {', '.join(SHEET_ROW)})"
     labels = {
         layer.name: f"max(if(label = {literal(layer.name)}, {layer.value}, NULL)) {across_row}"

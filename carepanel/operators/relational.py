@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carepanel.functions.sql import identifier, struct_of
 
 ROWS_PER_BLOCK = 256
-MAX_BROADCAST_IDS = 2_000_000
+FILTER_WORDS = 1 << 21
 
 
 def with_columns(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -71,31 +71,35 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def block_of(position: str) -> str:
+    """The number of the run of consecutive positions that a row lies in."""
+    return f"greatest({position}, 0) div {ROWS_PER_BLOCK}"
+
+
 def join_in_blocks(rows: DataFrame, groups: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Give the numbered rows of each sheet or file the one row that ``groups`` has for it.
 
     One file may hold much of a table, so the join key is salted with ``block``, a run of
     consecutive positions. A group is copied once per block up to its ``last_row``: short files
     cost nothing extra, and long ones spread over as many tasks as they need. Windows and
-    aggregates that include ``keys`` and ``block`` reuse this shuffle. Rows without a group are
-    dropped.
+    aggregates that include ``keys`` and ``block`` reuse this shuffle, also ones before it if ``rows``
+    already has its ``block``. Rows without a group are dropped.
     """
-
-    def block_of(number: str) -> str:
-        return f"greatest({number}, 0) div {ROWS_PER_BLOCK}"
-
     copies = groups.selectExpr("* EXCEPT (last_row)", f"explode(sequence(0, {block_of('last_row')})) AS block")
-    return with_columns(rows, block=block_of(position)).join(copies.hint("shuffle_hash"), [*keys, "block"])
+    blocked = rows if "block" in rows.columns else with_columns(rows, block=block_of(position))
+    return blocked.join(copies, [*keys, "block"])
 
 
 def narrowed_to(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """``rows``, without those of other files where that can be had without a shuffle.
+    """``rows`` without nearly all those of other files, to save work ahead of a proper join.
 
-    This only saves work ahead of a proper join. The ids are counted first: up to
-    ``MAX_BROADCAST_IDS`` are sent to every task, and beyond that all rows are passed on.
+    The ids are sent to every task as a Bloom filter, so nothing is shuffled. However many files
+    there are, it has at most ``FILTER_WORDS`` 64-bit words; at 10 million it lets 1 other file in 70 pass.
     """
-    ids = files.select("file_id")
-    return rows.join(F.broadcast(ids), "file_id", "left_semi") if ids.count() <= MAX_BROADCAST_IDS else rows
+    word = f"xxhash64(file_id) & {FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(file_id), {shift}) & 63))" for shift in (40, 46, 52))
+    words = summarise(files.selectExpr(f"{word} AS _word", f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
+    return rows.join(F.broadcast(words), F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
 def side_by_side(base: DataFrame, others: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepanel.functions.sql import literal, one_of, struct_of
-from carepanel.operators.relational import earliest, join_in_blocks, summarise, with_columns
+from carepanel.operators.relational import block_of, earliest, join_in_blocks, summarise, with_columns
 
 SHEET = ["file_id", "sheet"]
 SHEET_ROW = [*SHEET, "block", "row_no"]
@@ -115,7 +115,8 @@ def unpivot_table(cells: DataFrame, sheets: DataFrame, columns: DataFrame, value
     column ``value``.
     """
     entry = f"struct(col_no, {struct_of(dict.fromkeys(['content', value]))})"
-    rows = summarise(cells, [*SHEET, "row_no"], cells=f"map_from_entries(collect_list({entry}))")
+    blocks = with_columns(cells, block=block_of("row_no")).repartition(*SHEET, "block")
+    rows = summarise(blocks, SHEET_ROW, cells=f"map_from_entries(collect_list({entry}))")
     keyed = with_columns(on_sheets(rows, _with_layout(sheets, columns)), key="cells[key_col].content")
     grid = keyed.where("key IS NOT NULL").selectExpr("* EXCEPT (layout)", "explode(layout) AS (col_no, place)")
     return grid.where("row_no >= place.first_row").selectExpr(

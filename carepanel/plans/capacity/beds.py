@@ -10,9 +10,10 @@ from carepanel.operators.allocation import split_to_areas
 from carepanel.operators.headings import left, pivot_roles, strip_headings, up, up_left
 from carepanel.operators.relational import latest
 from carepanel.operators.sheets import first_sheet, list_sheets
-from carepanel.plans.landing.covers import cover_periods
-from carepanel.plans.organisations.bridge import load_bridge
+from carepanel.plans.landing.covers import cover_periods, outline_with_covers
+from carepanel.plans.organisations.bridge import shared_bridge
 from carepanel.sources.tables import LANDING_ORDER, RawTables
+from carepanel.workspace import concurrently, materialise
 
 BED_TYPES = {"beds_overnight": "overnight", "beds_day": "day"}
 SHEET_RULE = "endswith(sheet, 'Trust by Sector')"
@@ -27,6 +28,11 @@ PANEL_CATEGORY = "General & Acute"
 _IS_READABLE = "endswith(file_name, 'xlsx')"
 
 
+def bed_outline(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """The covers of the bed workbooks and the outline of their tables."""
+    return outline_with_covers(files.where(one_of("folder", BED_TYPES)), cells, SHEET_RULE, LAYERS, TABLE_CELLS)
+
+
 def _keyed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
     periods = cover_periods(cells).where("labels = 1").selectExpr("file_id", "replace(value, '/') AS period")
     return files.where(one_of("folder", BED_TYPES)).drop("url", "body").join(periods, "file_id", "left")
@@ -49,18 +55,22 @@ def select_bed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
     return marked.selectExpr("file_id", "publisher", "folder", "period", f"{status} AS status")
 
 
-def used_bed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Only the workbooks that ``select_bed_files`` marks as used."""
-    return _current_files(_keyed_files(files, cells)).where(_IS_READABLE)
+def unused_bed_files(files: DataFrame, outline: DataFrame) -> DataFrame:
+    """The bed workbooks that give no facts, with the ``reason``: their status, or that they lack the table's sheet."""
+    with_sheet = outline.where(SHEET_RULE).selectExpr("file_id", "true AS has_sheet").distinct()
+    selected = select_bed_files(files, outline).join(with_sheet, "file_id", "left")
+    unused = selected.where("status != 'used' OR has_sheet IS NULL")
+    return unused.selectExpr("file_id", "if(status = 'used', 'no_sheet', status) AS reason")
 
 
-def _bed_counts(used: DataFrame, cells: DataFrame, categories: str) -> DataFrame:
-    table = cells.where(SHEET_RULE)
-    sheets = first_sheet(list_sheets(table)).join(
-        used.selectExpr("file_id", f"{mapped('folder', BED_TYPES)} AS bed_type"), "file_id"
-    )
+def _bed_counts(files: DataFrame, cells: DataFrame, outline: DataFrame, categories: str) -> DataFrame:
+    used = _current_files(_keyed_files(files, outline)).where(_IS_READABLE)
+    bed_types = used.selectExpr("file_id", f"{mapped('folder', BED_TYPES)} AS bed_type")
+    sheets = materialise(first_sheet(list_sheets(outline.where(SHEET_RULE))).join(bed_types, "file_id"))
     describe = {"category": "category", "role": f"coalesce({mapped('availability', ROLES)}, 'value')"}
-    labelled = strip_headings(table, LAYERS, sheets, mask=TABLE_CELLS, describe=describe, keep=categories)
+    labelled = strip_headings(
+        cells.where(SHEET_RULE), LAYERS, sheets, mask=TABLE_CELLS, describe=describe, keep=categories, outline=outline
+    )
     counts = pivot_roles(labelled, ["bed_type", *ROW_LABELS, "category"], ("numerator", "denominator", "value"))
     return counts.selectExpr(
         "*",
@@ -69,9 +79,9 @@ def _bed_counts(used: DataFrame, cells: DataFrame, categories: str) -> DataFrame
     )
 
 
-def tidy_beds(used: DataFrame, cells: DataFrame) -> DataFrame:
-    """Occupied over available beds for each trust row and bed category of the ``used`` workbooks."""
-    return _bed_counts(used, cells, "category IS NOT NULL").selectExpr(
+def tidy_beds(files: DataFrame, cells: DataFrame, outline: DataFrame) -> DataFrame:
+    """Occupied over available beds for each trust row and bed category of the workbooks in use."""
+    return _bed_counts(files, cells, outline, "category IS NOT NULL").selectExpr(
         "file_id",
         "row_no",
         "year",
@@ -86,9 +96,9 @@ def tidy_beds(used: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def acute_beds(used: DataFrame, cells: DataFrame) -> DataFrame:
+def acute_beds(files: DataFrame, cells: DataFrame, outline: DataFrame) -> DataFrame:
     """Each trust row's general and acute beds under the columns of its bed type, null under the other's."""
-    counts = _bed_counts(used, cells, f"category = {literal(PANEL_CATEGORY)}")
+    counts = _bed_counts(files, cells, outline, f"category = {literal(PANEL_CATEGORY)}")
     measures = (
         f"if(bed_type = '{bed_type}', coalesce({source}, 0), NULL) AS {bed_type}_bed_{measure}"
         for bed_type in BED_TYPES.values()
@@ -117,11 +127,13 @@ def bed_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def bed_availability_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy bed facts per trust, quarter and bed category."""
     raw = RawTables(spark, data_dir)
-    return tidy_beds(used_bed_files(raw["landed_files"], raw["sheet_cells"]), raw["sheet_cells"])
+    tables = raw["landed_files"], raw["sheet_cells"]
+    return tidy_beds(*tables, bed_outline(*tables))
 
 
 def bed_occupancy_quarterly(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """Overnight and day occupancy of general and acute beds per area and quarter."""
     raw = RawTables(spark, data_dir)
-    used = used_bed_files(raw["landed_files"], raw["sheet_cells"])
-    return beds_by_area(acute_beds(used, raw["sheet_cells"]), load_bridge(raw, bridge_dir))
+    tables = raw["landed_files"], raw["sheet_cells"]
+    steps = lambda: acute_beds(*tables, bed_outline(*tables)), lambda: shared_bridge(raw, bridge_dir)
+    return beds_by_area(*concurrently(spark, *steps))

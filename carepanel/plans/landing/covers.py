@@ -1,7 +1,11 @@
 """The block of labels and values with which statistical workbooks open."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from carepanel.operators.headings import Layer, outline_of
+from carepanel.operators.relational import narrowed_to
 from carepanel.operators.sheets import read_range, value_beside
 from carepanel.sources.tables import RawTables
 
@@ -11,11 +15,21 @@ LABEL_COLUMN = 2
 PERIOD_LABEL = "Period:"
 MISSING_MARKS = ("N/A", "-", "")
 
+COVER_CELLS = f"""sheet_no = 1 AND row_no BETWEEN {COVER_ROWS[0]} AND {COVER_ROWS[1]}
+    AND col_no IN ({LABEL_COLUMN}, {LABEL_COLUMN + 1})"""
+
+
+def outline_with_covers(
+    workbooks: DataFrame, cells: DataFrame, sheet_rule: str, layers: Sequence[Layer], mask: str
+) -> DataFrame:
+    """The covers of the workbooks and the outline of their tables: all that choosing files and columns needs."""
+    relevant = narrowed_to(cells.where(f"({COVER_CELLS}) OR ({sheet_rule})"), workbooks)
+    return outline_of(relevant, layers, mask, also=COVER_CELLS)
+
 
 def cover_periods(cells: DataFrame) -> DataFrame:
     """Per workbook, the number of period ``labels`` on its cover and the ``value`` of the topmost."""
-    cover = cells.where(f"sheet_no = 1 AND row_no BETWEEN {COVER_ROWS[0]} AND {COVER_ROWS[1]}")
-    return value_beside(cover, PERIOD_LABEL, LABEL_COLUMN, keys=["file_id"])
+    return value_beside(cells.where(COVER_CELLS), PERIOD_LABEL, LABEL_COLUMN, keys=["file_id"])
 
 
 def sheet_range_read(spark: SparkSession, data_dir: str) -> DataFrame:

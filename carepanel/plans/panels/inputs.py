@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from carepanel.operators.relational import stack
 from carepanel.plans.capacity.absence import acute_absence_by_area, tidy_absence
-from carepanel.plans.capacity.beds import acute_beds, beds_by_area, select_bed_files
+from carepanel.plans.capacity.beds import acute_beds, bed_outline, beds_by_area, unused_bed_files
 from carepanel.plans.capacity.covid import covid_beds_by_area, tidy_covid_beds
 from carepanel.plans.capacity.patients import SNAPSHOT_QUARTER, patients_by_area, tidy_patients
 from carepanel.plans.capacity.workforce import locate_tables, panel_staff, staffing_by_area
@@ -36,6 +36,13 @@ def start_bridge(raw: RawTables, bridge_dir: str | None = None) -> Future[DataFr
     return in_background(raw.spark, lambda: shared_bridge(raw, bridge_dir))
 
 
+def set_aside(files: DataFrame, beds: DataFrame, workforce: DataFrame) -> DataFrame:
+    """The workbooks that give no facts, with the ``reason``, from a ``bed_outline`` and the rows of ``locate_tables``."""
+    unreadable = workforce.where("status != 'ok'").selectExpr("file_id", "status AS reason")
+    unused = stack([unused_bed_files(files, beds), unreadable])
+    return files.select("file_id", "publisher", "folder", "file_name").join(unused, "file_id")
+
+
 class PanelInputs:
     """The panel's sources over one set of raw tables and one bridge.
 
@@ -46,7 +53,7 @@ class PanelInputs:
         self.raw = raw
         self.files, self.cells = raw["landed_files"], raw["sheet_cells"]
         self.bridge = bridge
-        self.bed_files = in_background(raw.spark, lambda: materialise(select_bed_files(self.files, self.cells)))
+        self.bed_outline = in_background(raw.spark, lambda: bed_outline(self.files, self.cells))
         self.workforce_files = in_background(raw.spark, lambda: materialise(locate_tables(self.files, self.cells)))
 
     def by_area(self, names: Sequence[str], snapshot_quarter: str = SNAPSHOT_QUARTER) -> dict[str, DataFrame]:
@@ -67,13 +74,10 @@ class PanelInputs:
 
     def files_set_aside(self) -> DataFrame:
         """The bed and workforce workbooks that the panel doesn't use, each with the ``reason``."""
-        vetted = stack(files.result().select("file_id", "status") for files in (self.bed_files, self.workforce_files))
-        unused = vetted.where("status NOT IN ('used', 'ok')").withColumnRenamed("status", "reason")
-        return self.files.select("file_id", "publisher", "folder", "file_name").join(unused, "file_id")
+        return set_aside(self.files, self.bed_outline.result(), self.workforce_files.result())
 
     def _beds(self) -> DataFrame:
-        used = self.bed_files.result().where("status = 'used'")
-        return beds_by_area(acute_beds(used, self.cells), self.bridge.result())
+        return beds_by_area(acute_beds(self.files, self.cells, self.bed_outline.result()), self.bridge.result())
 
     def _absence(self) -> DataFrame:
         absence = tidy_absence(self.raw["absence_history"], self.raw["absence_monthly"])

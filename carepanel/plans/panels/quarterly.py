@@ -7,13 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.functions.measures import lenient_sum, ratio
 from carepanel.functions.periods import financial_quarter, financial_year
 from carepanel.operators.relational import side_by_side, stack, summarise, with_columns
+from carepanel.plans.capacity.beds import bed_outline
+from carepanel.plans.capacity.workforce import locate_tables
 from carepanel.plans.organisations.bridge import link_weighted_bridge, store_bridge
-from carepanel.plans.panels.inputs import ABSENCE, ALL_SOURCES, BEDS, REFERRALS, WORKFORCE, PanelInputs, start_bridge
+from carepanel.plans.panels.inputs import (
+    ABSENCE,
+    ALL_SOURCES,
+    BEDS,
+    REFERRALS,
+    WORKFORCE,
+    PanelInputs,
+    set_aside,
+    start_bridge,
+)
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
 from carepanel.workspace import concurrently, in_background, materialise, new_folder
 
 PANEL_TABLE = "quarterly_area_panel"
+SET_ASIDE_TABLE = "files_set_aside"
 PANEL_KEY = ("year", "quarter", "org")
 
 PANEL_SOURCES = tuple(name for name in ALL_SOURCES if name != REFERRALS)
@@ -87,11 +99,19 @@ def quarterly_area_panel(
     panel, _ = concurrently(
         spark,
         lambda: StoredTable(spark, f"{out_dir}/{PANEL_TABLE}", PANEL_KEY).replace(build_panel(inputs)),
-        lambda: StoredTable(spark, f"{out_dir}/files_set_aside").replace(inputs.files_set_aside()),
+        lambda: StoredTable(spark, f"{out_dir}/{SET_ASIDE_TABLE}").replace(inputs.files_set_aside()),
     )
     return panel
 
 
+def panel_files_set_aside(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the bed and workforce workbooks that the panel leaves out, with reasons, without building the panel."""
+    raw = RawTables(spark, data_dir)
+    files, cells = raw["landed_files"], raw["sheet_cells"]
+    table = StoredTable(spark, f"{out_dir or new_folder(spark, 'panel')}/{SET_ASIDE_TABLE}")
+    return table.replace(set_aside(files, bed_outline(files, cells), locate_tables(files, cells)))
+
+
 def link_weighted_area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly panel with organisations shared out by their links, to compare with the equal split."""
     raw = RawTables(spark, data_dir)

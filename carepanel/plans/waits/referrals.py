@@ -14,9 +14,10 @@ from carepanel.operators.allocation import RATIO_MEASURES, copy_to_areas
 from carepanel.operators.headings import left, strip_headings, up
 from carepanel.operators.relational import summarise, with_columns
 from carepanel.operators.sheets import first_sheet, list_sheets
-from carepanel.plans.landing.covers import cover_periods
-from carepanel.plans.organisations.bridge import load_bridge
+from carepanel.plans.landing.covers import cover_periods, outline_with_covers
+from carepanel.plans.organisations.bridge import shared_bridge
 from carepanel.sources.tables import RawTables
+from carepanel.workspace import concurrently, materialise
 
 FOLDER = "referrals"
 
@@ -100,13 +101,16 @@ def select_referral_files(files: DataFrame, cells: DataFrame) -> DataFrame:
     return marked.selectExpr("file_id", "publisher", "year", "month", "kind", f"{status} AS status", "admission_type")
 
 
-def read_referral_workbooks(used: DataFrame, cells: DataFrame) -> DataFrame:
+def referral_outline(workbooks: DataFrame, cells: DataFrame) -> DataFrame:
+    """The covers of the workbooks and the outline of their tables."""
+    return outline_with_covers(workbooks, cells, SHEET_RULE, LAYERS, TABLE_CELLS)
+
+
+def read_referral_workbooks(used: DataFrame, cells: DataFrame, outline: DataFrame) -> DataFrame:
     """Late over all completed pathways per organisation, for rows of ``files_by_admission_type``."""
-    cells = cells.where(SHEET_RULE)
-    sheets = first_sheet(list_sheets(cells), SHEET_RANK).join(used, "file_id")
-    labelled = strip_headings(
-        cells, LAYERS, sheets, mask=TABLE_CELLS, describe={"role": mapped("measure", ROLES)}, keep="role IS NOT NULL"
-    )
+    sheets = materialise(first_sheet(list_sheets(outline.where(SHEET_RULE)), SHEET_RANK).join(used, "file_id"))
+    wanted = {"describe": {"role": mapped("measure", ROLES)}, "keep": "role IS NOT NULL"}
+    labelled = strip_headings(cells.where(SHEET_RULE), LAYERS, sheets, mask=TABLE_CELLS, outline=outline, **wanted)
     # The workbooks write zero as a dash.
     pathways = "coalesce(" + decimal_number("replace(content, '-', '0')") + ", 0)"
     totals = summarise(
@@ -126,8 +130,9 @@ def read_referral_workbooks(used: DataFrame, cells: DataFrame) -> DataFrame:
 
 def tidy_referrals(files: DataFrame, cells: DataFrame) -> DataFrame:
     """The monthly facts of all workbooks in use."""
-    months = latest_of_each_kind(key_referral_files(files, cover_periods(cells)))
-    return read_referral_workbooks(files_by_admission_type(months), cells)
+    outline = referral_outline(files.where(f"folder = '{FOLDER}'"), cells)
+    months = latest_of_each_kind(key_referral_files(files, cover_periods(outline)))
+    return read_referral_workbooks(files_by_admission_type(months), cells, outline)
 
 
 def referral_waits_by_area(tidy: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -156,5 +161,5 @@ def referral_waits_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_waits_quarterly(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """The share of admitted and of other completed pathways over 18 weeks, per area and quarter."""
-    bridge = load_bridge(RawTables(spark, data_dir), bridge_dir)
-    return referral_waits_by_area(referral_waits_tidy(spark, data_dir), bridge)
+    steps = lambda: referral_waits_tidy(spark, data_dir), lambda: shared_bridge(RawTables(spark, data_dir), bridge_dir)
+    return referral_waits_by_area(*concurrently(spark, *steps))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.functions.measures import ratio
-from carepanel.operators.relational import narrowed_to, summarise, with_columns
+from carepanel.operators.relational import summarise, with_columns
 from carepanel.plans.landing.covers import cover_periods
 from carepanel.plans.waits.referrals import (
     HAS_COMMISSIONER,
@@ -11,6 +11,7 @@ from carepanel.plans.waits.referrals import (
     key_referral_files,
     latest_of_each_kind,
     read_referral_workbooks,
+    referral_outline,
 )
 from carepanel.sources.tables import RawTables
 from carepanel.streaming.runner import catch_up, stream_table
@@ -24,7 +25,7 @@ SCHEMA = """publisher string, year int, month int, admission_type string, file_i
 def workbook_totals(used: DataFrame, cells: DataFrame) -> DataFrame:
     """Each row of ``files_by_admission_type`` with its workbook's totals over all commissioners."""
     totals = summarise(
-        read_referral_workbooks(used, narrowed_to(cells, used)).where(HAS_COMMISSIONER),
+        read_referral_workbooks(used, cells, referral_outline(used, cells)).where(HAS_COMMISSIONER),
         ["file_id"],
         orgs="count(*)",
         numerator="sum(numerator)",

@@ -13,12 +13,7 @@ def test_the_panel_is_stored_with_the_files_that_it_sets_aside(spark, small_dir,
     quarterly_area_panel(spark, small_dir, str(tmp_path), bridge_dir=str(tmp_path))
     connection = connect(small_dir)
     assert_matches_sql(StoredTable(spark, f"{tmp_path}/{PANEL_TABLE}").read(), statement(PANEL_TABLE), connection)
-    expected = f"""
-        SELECT file_id, landed_files.publisher, landed_files.folder, file_name, status AS reason
-        FROM (FROM ({statement("bed_file_selection")})
-              UNION ALL BY NAME FROM ({statement("workforce_sheet_validation")}))
-        JOIN landed_files USING (file_id)
-        WHERE status NOT IN ('used', 'ok')"""
+    expected = statement("panel_files_set_aside")
     assert_matches_sql(StoredTable(spark, f"{tmp_path}/files_set_aside").read(), expected, connection)
 
 

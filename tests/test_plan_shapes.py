@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from carepanel import workspace
 from carepanel.operators.headings import left, strip_headings, up, up_left
 from carepanel.operators.relational import join_on, summarise
+from carepanel.operators.sheets import unpivot_table
 from carepanel.plans.capacity.beds import bed_occupancy_quarterly
 from carepanel.plans.capacity.workforce import workforce_per_population
 from carepanel.plans.geography.populations import census_unit_populations
@@ -66,6 +68,29 @@ def test_sheet_jobs_stay_in_the_jvm_and_filter_at_the_scan(spark, tiny_dir, job)
     assert "body:binary" not in plan
 
 
+@pytest.mark.parametrize("job", [bed_occupancy_quarterly, referral_waits_quarterly], ids=lambda job: job.__name__)
+def test_sheet_jobs_scan_the_cells_twice_and_thin_them_out_before_any_shuffle(spark, tiny_dir, job, monkeypatch):
+    steps, write = [], workspace._write_scratch
+    monkeypatch.setattr(workspace, "_write_scratch", lambda rows: steps.append(rows) or write(rows))
+    with session_settings(spark, AS_IF_LARGE):
+        result = job(spark, tiny_dir)
+        reading = [rows for rows in [*steps, result] if any("sheet_cells" in path for path in rows.inputFiles())]
+        plans = list(map(executed_plan, reading))
+    assert [plan.count("sheet_cells.parquet") for plan in plans] == [1, 1]
+    outlining, placing = (plan.partition("sheet_cells.parquet")[0].rpartition("Exchange ")[2] for plan in plans)
+    assert "WindowGroupLimit" in outlining and "xxhash64(file_id" in outlining
+    assert re.search(r"BroadcastHashJoin \[col_no.*LeftSemi", placing) and "xxhash64(file_id" in placing
+
+
+def test_unpivoting_shuffles_the_cells_once(spark, tiny_dir):
+    cells = spark.read.parquet(f"{tiny_dir}/sheet_cells.parquet")
+    sheets = spark.createDataFrame([(1, "A", 9, 1)], "file_id bigint, sheet string, last_row int, key_col int")
+    columns = spark.createDataFrame([(1, "A", 2, 2, "x")], "file_id long, sheet string, col_no int, first_row int, x string")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        plan = unpivot_table(cells, sheets, columns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("sheet_cells.parquet")[0].count("Exchange") == 1
+
+
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys):
     staffing = workforce_per_population(spark, tiny_dir)
     staffing.collect()
@@ -80,7 +105,7 @@ def test_completed_pathways_do_not_read_the_weekly_columns(spark, tiny_dir):
 @pytest.mark.parametrize("job", [org_directory, census_unit_populations], ids=lambda job: job.__name__)
 def test_only_the_latest_fetch_is_parsed_and_only_once(spark, tiny_dir, job):
     plan = executed_plan(job(spark, tiny_dir))
-    assert plan.count("from_json") == 1 and plan.index("from_json") < plan.index("max_by")
+    assert plan.count("lengthOfJsonArray") == 1 and plan.rindex("from_json") < plan.index("max_by")
 
 
 @pytest.mark.parametrize("job", [bed_occupancy_quarterly, stable_unit_zones], ids=lambda job: job.__name__)

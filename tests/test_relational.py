@@ -38,8 +38,9 @@ def test_a_join_in_blocks_equals_a_plain_join(spark):
     assert_rows(joined, [(1, at, "kept") for at in positions])
 
 
-def test_ids_are_only_broadcast_up_to_the_limit(spark, monkeypatch):
-    rows, files = spark.range(10).toDF("file_id"), spark.range(3).toDF("file_id")
-    assert narrowed_to(rows, files).count() == 3
-    monkeypatch.setattr(relational, "MAX_BROADCAST_IDS", 2)
-    assert narrowed_to(rows, files) is rows
+def test_narrowing_keeps_every_wanted_file_and_still_filters_when_crowded(spark, monkeypatch):
+    rows, files = spark.range(20_000).toDF("file_id"), spark.range(300).toDF("file_id")
+    assert narrowed_to(rows, files).count() == 300
+    monkeypatch.setattr(relational, "FILTER_WORDS", 64)
+    crowded = narrowed_to(rows, files)
+    assert crowded.where("file_id < 300").count() == 300 and crowded.count() < 1000
