@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carepanel.functions.sql import stable_id
-from carepanel.functions.text import last_segment
-from carepanel.operators.relational import spread
+from carepanel.operators.relational import spread, stack
+from carepanel.workspace import glob_escaped, hadoop_path
 
 
 def map_files(
@@ -33,14 +34,27 @@ def map_files(
     return spread(files, "file_id").mapInArrow(unpack_partition, output)
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes, but doesn't scan them. They are downloads that failed, and worth reporting."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(files, "path", "left_anti")
+    return stack([files, empty.selectExpr("path", "timestamp_seconds(0) AS modificationTime", "X'' AS content")])
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files at ``<root>/<publisher>/<folder>/<file_name>`` as rows of ``landed_files``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/*/*/*")
-    return files.selectExpr(
-        stable_id("substring_index(path, '/', -3)", "modificationTime") + " AS file_id",
-        "split_part(path, '/', -3) AS publisher",
-        "split_part(path, '/', -2) AS folder",
-        f"{last_segment('path')} AS file_name",
+    """The files at ``<root>/<publisher>/<folder>/<file_name>`` as rows of ``landed_files``.
+
+    A file's id follows from its place in the tree and its bytes. As everywhere in Spark, names that
+    start with a dot or an underscore are hidden.
+    """
+    file_system, top = hadoop_path(spark, root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(glob_escaped(root))
+    below_root = f"substring(path, {len(file_system.makeQualified(top).toString()) + 2})"
+    placed = _with_empty_files(files).selectExpr("*", f"split({below_root}, '/', 3) AS levels")
+    return placed.where("size(levels) = 3").selectExpr(
+        f"{stable_id('levels', 'content')} AS file_id",
+        *(f"get(levels, {depth}) AS {name}" for depth, name in enumerate(("publisher", "folder", "file_name"))),
         "string(NULL) AS url",
         "modificationTime AS landed_at",
         "content AS body",

@@ -5,7 +5,7 @@ evaluated once per file. Values are text, null where empty or missing, and the s
 tells where each was found, so that ``position.<name> IS NULL`` means the file lacks the column.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,42 +71,71 @@ def lines_to_cells(lines: DataFrame) -> DataFrame:
     ).where("content != ''")
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], keys: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The records of all CSV files below a folder, on any file system, each with its ``path``.
+def _read_text(spark: SparkSession, locations: Sequence[str], line_end: str | None = None) -> DataFrame:
+    """The lines of all files, each with its file's ``uri`` and a ``place`` that orders it in that file."""
+    lines = spark.read.text(list(locations), lineSep=line_end, recursiveFileLookup=True)
+    return lines.selectExpr(
+        "_metadata.file_path AS uri",
+        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS place",
+        f"{without_byte_order_mark('value')} AS line_text",
+    )
 
-    ``keys`` are further columns, worked out from ``path`` once per file; header rules may use them.
-    Large files are split over tasks at line ends. Only a file with a line break inside quotes has
-    to be read by one task. Empty lines and repetitions of the header are skipped.
-    """
 
-    def read_text(whole: bool) -> DataFrame:
-        return spark.read.text(folder, wholetext=whole, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            f"{without_byte_order_mark('value')} AS line_text",
-        )
-
-    lines = read_text(whole=False).where("line_text != ''")
-    profiles = summarise(
-        lines.selectExpr("*", "monotonically_increasing_id() AS read_order"),
-        ["uri"],
-        path="url_decode(replace(uri, '+', '%2B'))",
-        first_line="min_by(line_text, struct(split_start, read_order))",
-        multiline=f"bool_or({matches('line_text', _ENDS_INSIDE_QUOTES)})",
+def _joined_at_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Lines put together into records. A quote that is never closed spoils its own line only.
+
+    A line either settles whether its end lies inside quotes, or flips that, or leaves it as it was.
+    """
+    so_far, from_here = (f"OVER (PARTITION BY uri ORDER BY place {direction})" for direction in ("ASC", "DESC"))
+    lines = computed_once(
+        lines,
+        opens=matches("line_text", _ENDS_INSIDE_QUOTES),
+        stays_open=matches(f"{literal('"')} || line_text", _ENDS_INSIDE_QUOTES),
+    )
+    lines = with_columns(lines, flips=f"count_if(opens AND NOT stays_open) {so_far}")
+    settled = f"coalesce(last(if(opens = stays_open, int(opens) - flips, NULL), true) {so_far}, 0)"
+    lines = with_columns(lines, ends_record=f"({settled} + flips) % 2 = 0")
+    lines = with_columns(lines, last_line=f"coalesce(last(if(ends_record, place, NULL), true) {from_here}, place)")
+    joined = "array_join(sort_array(collect_list(struct(place, line_text))).line_text, '\\n')"
+    records = summarise(lines, ["uri", "last_line"], text=joined).selectExpr(
+        "uri", "last_line", f"posexplode(regexp_extract_all(text, {literal(_RECORD)}, 0)) AS (part, line_text)"
     )
-    files = materialise(with_columns(profiles, **(keys or {})))
+    return records.selectExpr("uri", "struct(last_line, part) AS place", "line_text")
 
-    def headed_by(rows: DataFrame, header_text: str) -> DataFrame:
-        return locate_columns(computed_once(rows, header_text=header_text, header=split_fields(header_text)), columns)
 
-    records = join_on(lines, headed_by(files.where("NOT multiline"), "first_line"), ["uri"], "inner")
+def read_csv_files(
+    spark: SparkSession,
+    locations: Sequence[str],
+    columns: Mapping[str, str],
+    keys: Mapping[str, str] | None = None,
+    heading: str = "heading",
+) -> DataFrame:
+    """The records of all CSV files at or below the locations, on any file system, each with its ``path``.
+
+    ``keys`` are further columns, worked out from ``path`` once per file; header rules may use them.
+    ``heading`` is an expression that cleans each name of a header. A record with an unclosed quote,
+    or with more or fewer fields than its header, has that ``problem`` and its text as ``record``.
+
+    Files are split over tasks at line ends, and none is ever held as one value. Only the lines of a
+    file with a line break inside quotes have to be sorted. Empty lines and repeated headers are skipped.
+    """
+    lines = _read_text(spark, locations).where("line_text != ''")
+    first_line, unclosed = "min_by(line_text, place)", matches("line_text", _ENDS_INSIDE_QUOTES)
+    files = materialise(summarise(lines, ["uri"], header_text=first_line, multiline=f"bool_or({unclosed})"))
+    headers, records = files.where("NOT multiline"), lines.selectExpr("uri", "false AS multiline", "line_text")
     if not files.where("multiline").isEmpty():
-        texts = read_text(whole=True).join(files.where("multiline"), "uri")
-        split = computed_once(texts, records=f"regexp_extract_all(line_text, {literal(_RECORD)}, 0)")
-        records = records.unionByName(
-            headed_by(split, "records[0]").selectExpr("* EXCEPT (line_text, records)", "explode(records) AS line_text")
-        )
-    data = _split_and_take(records.where("line_text != header_text"), columns)
-    return data.select("path", *(keys or ()), "position", *columns)
+        broken = join_on(_read_text(spark, locations, "\n"), files.where("multiline"), ["uri"], "left_semi")
+        joined = materialise(with_columns(_joined_at_quoted_breaks(broken), multiline="true"))
+        headers = headers.unionByName(summarise(joined, ["uri", "multiline"], header_text=first_line))
+        records = records.unionByName(joined.drop("place"))
+
+    keyed = with_columns(with_columns(headers, path="url_decode(replace(uri, '+', '%2B'))"), **(keys or {}))
+    named = computed_once(keyed, header=f"transform({split_fields('header_text')}, heading -> {heading})")
+    layouts = materialise(locate_columns(with_columns(named, width="size(header)"), columns))
+    data = join_on(records, layouts, ["uri", "multiline"], "inner").where("line_text != header_text")
+    problem = f"""CASE WHEN {unclosed} THEN 'unclosed quote'
+        WHEN size(fields) != width THEN concat(size(fields), ' fields instead of ', width) END"""
+    checked = computed_once(computed_once(data, fields=written_fields("line_text")), problem=problem)
+    return take_columns(checked, columns, as_written=True).selectExpr(
+        "path", *(keys or ()), "position", *columns, "problem", "if(problem IS NULL, NULL, line_text) AS record"
+    )

@@ -1,12 +1,10 @@
 """Raw tables that are published as plain CSV: the absence returns, the pathway extract and lookups."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
-from carepanel.functions.sql import identifier
-from carepanel.operators.relational import stack
+from carepanel.functions.delimited import column_named
+from carepanel.functions.text import replace_matches
+from carepanel.sources.delimited import read_csv_files
 from carepanel.sources.tables import SCHEMAS, WEEKLY_BANDS
 
 PUBLISHED_AS_CSV = ("absence_history", "absence_monthly", "pathway_bands", "postcodes", "unit_areas", "unit_changes")
@@ -19,32 +17,25 @@ PUBLISHED_NAMES = {
     **{band: f"{band}_sum_1" for band in (*WEEKLY_BANDS, "gt_104_weeks")},
 }
 
-_COLUMN_NAMES = {published: name for name, published in PUBLISHED_NAMES.items()}
-_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": "NA", "recursiveFileLookup": True}
-
-
-def column_name(heading: str) -> str:
-    """The raw tables' name for a heading: ``org_code`` for ``Org Code``, ``Org.Code`` or ``ORG_CODE``."""
-    plain = re.sub("[^a-z0-9]+", "_", heading.lower()).strip("_")
-    return _COLUMN_NAMES.get(plain, plain)
-
-
-def _read_location(spark: SparkSession, location: str, table: StructType) -> DataFrame:
-    types = {column.name: column.dataType for column in table}
-    headings = spark.read.csv(location, **_OPTIONS).columns
-    schema = StructType([StructField(heading, types.get(column_name(heading), StringType())) for heading in headings])
-    values = {"loaded_at": "current_timestamp()"} | {column_name(heading): identifier(heading) for heading in headings}
-    return spark.read.csv(location, schema, **_OPTIONS).selectExpr(
-        *(f"CAST({values.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}" for name, kind in types.items())
-    )
+# ``org_code`` for ``Org Code``, ``Org.Code`` or ``ORG_CODE``.
+_PLAIN_HEADING = f"btrim({replace_matches('lower(heading)', '[^a-z0-9]+', '_')}, '_')"
 
 
 def read_published_csv(spark: SparkSession, table: str, *locations: str) -> DataFrame:
-    """CSV files or folders, on disk or in an object store, as rows of a raw table.
+    """The records of CSV files or folders, on disk or in an object store, in the columns of a raw table.
 
-    Columns go by name, whatever their order, case and punctuation. Missing columns are null, and
-    so are ``NA`` and marks in place of numbers. The files of one location must share their header.
+    Each file is read by its own header, whatever the order, case and punctuation of its columns.
+    Missing columns and empty fields are null, and so are ``NA`` and other marks in place of a number;
+    text stays as it is. Instead of ``loaded_at`` each record has the ``path`` of its file, and a
+    malformed one has its ``problem`` and its text as ``record``.
     """
     if table not in PUBLISHED_AS_CSV:
         raise ValueError(f"table must be one of {PUBLISHED_AS_CSV}, not {table!r}.")
-    return stack(_read_location(spark, location, StructType.fromDDL(SCHEMAS[table])) for location in locations)
+    types = {name: kind for name, kind in map(str.split, SCHEMAS[table].split(",")) if name != "loaded_at"}
+    rules = {name: column_named(*dict.fromkeys([name, PUBLISHED_NAMES.get(name, name)])) for name in types}
+    records = read_csv_files(spark, locations, rules, heading=_PLAIN_HEADING)
+    typed = records.selectExpr(
+        *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items()), "path", "problem", "record"
+    )
+    finite = "if(abs({0}) < double('Infinity'), {0}, NULL) AS {0}"
+    return typed.selectExpr(*(finite.format(name) if types.get(name) == "double" else name for name in typed.columns))

@@ -1,11 +1,10 @@
 """The raw tables and their schemas. Each lies at ``<data_dir>/<name>.parquet``, as a file or a folder."""
 
-import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.workspace import hadoop_path
+from carepanel.workspace import glob_escaped, hadoop_path
 
 WEEKLY_BANDS = tuple(f"gt_{week:02d}_to_{week + 1:02d}_weeks" for week in range(104))
 
@@ -35,6 +34,13 @@ SCHEMAS = {
         published_at timestamp""",
 }
 
+# What the import and load jobs note, beside the raw tables, about the files that they take in.
+INTAKE_SCHEMAS = {
+    "file_checks": "file_id bigint, members bigint, problem string",
+    "loaded_csv_files": "source string, path string",
+    "malformed_records": "source string, path string, problem string, record string",
+}
+
 # The tables through which publications arrive, and the column that tells when.
 ARRIVAL_TIMES = {
     "landed_files": "landed_at",
@@ -65,18 +71,26 @@ class RawTables:
     def location(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    @staticmethod
+    def schema(name: str) -> str:
+        return (SCHEMAS | INTAKE_SCHEMAS)[name]
+
     def has(self, name: str) -> bool:
         file_system, path = hadoop_path(self.spark, self.location(name))
         return file_system.exists(path)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+            table = self.spark.read.schema(self.schema(name)).parquet(self.location(name))
             if self.before and name in ARRIVAL_TIMES:
                 table = table.where(f"{ARRIVAL_TIMES[name]} < TIMESTAMP '{self.before.isoformat()}'")
             self._opened[name] = table
         return self._opened[name]
 
+    def current(self, name: str) -> DataFrame:
+        """A table as it is at this moment, for jobs that add to it. It is empty if it doesn't exist yet."""
+        return self.spark.read.schema(self.schema(name)).parquet(*([self.location(name)] if self.has(name) else []))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that appear in it."""
         # By default Spark would skip a new file that is dated a week before the newest one seen.
@@ -84,5 +98,4 @@ class RawTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern also matches a table that is one file.
-        folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.data_dir)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{glob_escaped(self.data_dir)}/{{{name}.parquet}}")

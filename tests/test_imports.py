@@ -1,14 +1,20 @@
+import csv
+import io
+import random
+
 import pytest
 
 from carepanel.functions.delimited import column_named
 from carepanel.plans.geography.codes import area_code_lookup
 from carepanel.plans.geography.weights import read_lookup_folder
 from carepanel.plans.landing.imports import import_landing_folder
-from carepanel.sources.delimited import read_csv_folder
+from carepanel.plans.landing.returns import published_csv_load
+from carepanel.sources import deliveries
+from carepanel.sources.delimited import read_csv_files
 from carepanel.sources.published import read_published_csv
 from carepanel.sources.tables import RawTables
 from tests.packing import workbook, zipped
-from tests.support import assert_rows, deliver, session_settings
+from tests.support import assert_rows, deliver, session_settings, stopped_at
 
 
 def write_files(root, files):
@@ -40,7 +46,7 @@ def test_lookups_are_read_by_their_own_headers_with_keys_from_their_paths(spark,
 def test_a_large_file_is_split_over_tasks_and_keeps_its_header(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": "other,code\n" + "".join(f"x,{number}\n" for number in range(5000))})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        codes = read_csv_folder(spark, root, {"code": column_named("code")})
+        codes = read_csv_files(spark, [root], {"code": column_named("code")})
         rows = codes.selectExpr("int(code)", "spark_partition_id()").collect()
     assert sorted(code for code, _ in rows) == list(range(5000))
     assert len({task for _, task in rows}) > 4
@@ -52,15 +58,42 @@ def test_published_headings_are_matched_whatever_their_punctuation(spark, tmp_pa
         "b.csv": "SA.Rate....,Unknown,ORG_CODE\n4.2,x, R1\n",
     }
     root = write_files(tmp_path, files)
-    history = read_published_csv(spark, "absence_history", f"{root}/a.csv", f"{root}/b.csv")
     assert_rows(
-        history.drop("loaded_at"),
+        read_published_csv(spark, "absence_history", root).drop("path", "problem", "record"),
         [("2018-APR", None, "007", None, 1.5, None, None), (None, None, " R1", None, None, None, 4.2)],
     )
     with pytest.raises(ValueError, match="table"):
         read_published_csv(spark, "sheet_cells", root)
-    with pytest.raises(Exception, match="CSV header"):
-        read_published_csv(spark, "absence_history", root).collect()
+
+
+def test_quoted_line_breaks_survive_the_splitting_of_a_file(spark, tmp_path):
+    chance, text = random.Random(5), io.StringIO()
+    records = [[str(number), "".join(chance.choices('a,"\n\r', k=6))] for number in range(1500)]
+    csv.writer(text).writerows([["id", "the\nnote"], *records])
+    root = write_files(tmp_path, {"broken.csv": text.getvalue() + '9,5" pipe\n', "plain.csv": "id\n" + "7\n" * 9000})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        read = read_csv_files(spark, [root], {"id": column_named("id"), "note": column_named("the\nnote")})
+        assert_rows(read.select("id", "note"), [*records, ("9", '5" pipe'), *[("7", None)] * 9000])
+        assert read.where("note IS NULL").selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_published_files_are_loaded_once_and_malformed_records_set_aside(spark, tmp_path):
+    first = {
+        "absence_history/2020-01/a [1].csv": 'Org Code,Org Name,SA Rate\nNA,"North\nTrust",NA\nB,,2\nB,,2\n',
+        "absence_history/2020-02/b%.csv": 'SA Rate,Org Code\n1,C,surplus\n5,"open\n3,D\n',
+    }
+    landing_dir, data_dir = write_files(tmp_path / "landing 1", first), str(tmp_path / "raw")
+    with stopped_at(deliveries, "finish_deliveries"):
+        published_csv_load(spark, data_dir, landing_dir)
+    write_files(tmp_path / "landing 1", {"absence_history/2020-02/c.csv": "Org Code\nE\n"})
+    for _ in range(2):
+        profile = published_csv_load(spark, data_dir, landing_dir).where("filled > 0").drop("source")
+    january = [("org_code", 3, 3, 0, 4), ("org_name", 3, 1, 1, 11), ("sa_rate", 3, 2, 0, 4)]
+    february = [("org_code", 2, 2, 0, 2), ("sa_rate", 2, 1, 0, 3)]
+    assert_rows(profile, [*(("2020-01", *row) for row in january), *(("2020-02", *row) for row in february)])
+    set_aside = [("3 fields instead of 2", "1,C,surplus"), ("unclosed quote", '5,"open')]
+    expected = [("absence_history", "absence_history/2020-02/b%.csv", *record) for record in set_aside]
+    assert_rows(RawTables(spark, data_dir)["malformed_records"], expected)
 
 
 def test_downloaded_files_become_raw_tables_that_jobs_can_read(spark, tmp_path):
@@ -68,13 +101,26 @@ def test_downloaded_files_become_raw_tables_that_jobs_can_read(spark, tmp_path):
     markup = "".join(f"<row>{''.join(f'<c t="str"><v>{text}</v></c>' for text in row)}</row>" for row in rows)
     first = {"north/area_codes/names 1.xlsx": workbook({"Codes": markup}), "north/patients/a.csv": 'A,B\n1,"x,y"\n'}
     landing_dir, data_dir = write_files(tmp_path / "landing", first), str(tmp_path / "raw")
-    import_landing_folder(spark, data_dir, landing_dir)
+    with stopped_at(deliveries, "finish_deliveries"):
+        import_landing_folder(spark, data_dir, landing_dir)
 
-    write_files(tmp_path / "landing", {"north/patients/b.zip": zipped({"prac.csv": "C\n2\n"})})
-    counts = import_landing_folder(spark, data_dir, landing_dir)
-    assert_rows(counts, [("north", "area_codes", 1), ("north", "patients", 2)])
+    later = {
+        "north/patients/b%20.zip": zipped({"prac.csv": "C\n2\n", "none.csv": "", "other.CSV": "D"}),
+        "north/inbox/mixed.zip": zipped({"broken.xlsx": "no workbook", "lost.csv": "E\n3\n"}),
+        "north/inbox/empty.zip": b"",
+    }
+    write_files(tmp_path / "landing", first | later)
+    assert_rows(
+        import_landing_folder(spark, data_dir, landing_dir).drop("publisher"),
+        [
+            ("area_codes", "names 1.xlsx", "imported", 4, 0, 0),
+            ("patients", "a.csv", "imported", 0, 1, 1),
+            ("patients", "b%20.zip", "imported", 0, 2, 1),
+            ("inbox", "mixed.zip", "unreadable", 0, 0, 0),
+            ("inbox", "empty.zip", "unreadable", 0, 0, 0),
+        ],
+    )
     raw = RawTables(spark, data_dir)
-    assert_rows(raw["landed_files"].select("file_name"), [("names 1.xlsx",), ("a.csv",), ("b.zip",)])
     assert_rows(
         raw["csv_lines"].drop("file_id"),
         [("a.csv", 1, "A,B"), ("a.csv", 2, '1,"x,y"'), ("prac.csv", 1, "C"), ("prac.csv", 2, "2")],
