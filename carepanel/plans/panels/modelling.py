@@ -101,7 +101,9 @@ def _explained_shares(correlations: np.ndarray) -> list[float]:
 def rank_features(examples: DataFrame) -> DataFrame:
     """The features by the share of the outcome's variance that they explain in a linear model.
 
-    Spark reduces the rows to one small correlation matrix, from which every sub-model follows.
+    Spark reduces the rows to one small correlation matrix, from which every sub-model follows. The
+    shares and each feature's ``correlation`` with the outcome are those of the features as the model
+    sees them: with outliers clipped and missing values filled with the median.
     """
     schema = "rank int, measure string, explained_share double, correlation double"
     if examples.limit(2).count() < 2:

@@ -1,16 +1,15 @@
 """Groups of areas with a similar age structure, within which panel measures compare fairly."""
 
 from functools import partial
-from itertools import batched
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.functions.measures import row_sum
 from carepanel.functions.sql import literal
-from carepanel.operators.relational import summarise
+from carepanel.operators.relational import summarise, with_columns
 from carepanel.plans.geography.populations import AGE_BANDS, BAND_METRIC, age_band_shares
 from carepanel.workspace import concurrently, materialise
 
@@ -18,7 +17,6 @@ GROUPS = 3
 
 # K-means can settle on a poor grouping, so it is started from several seeds at once.
 STARTS = 8
-MAX_STARTS = 64
 
 
 def age_profiles(shares: DataFrame) -> DataFrame:
@@ -29,38 +27,42 @@ def age_profiles(shares: DataFrame) -> DataFrame:
     return yearly.where(f"year = {last_year} AND org IS NOT NULL AND size(array_compact(profile)) = {len(AGE_BANDS)}")
 
 
-def _tightest_clustering(points: DataFrame, groups: int) -> KMeansModel:
-    """The best of several k-means runs that leave no group empty."""
+def _tightest_clustering(profiles: DataFrame, groups: int) -> DataFrame:
+    """The profiles with their ``cluster`` in the best of several k-means runs."""
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    runs = (partial(KMeans(k=groups, seed=seed, maxIter=100, tol=1e-9).fit, points) for seed in range(STARTS))
+    best = min(concurrently(points.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select(*profiles.columns, F.col("prediction").alias("cluster"))
 
-    def fit(seed: int) -> tuple[float, KMeansModel] | None:
-        model = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster").fit(points)
-        sizes = model.summary.clusterSizes
-        return (model.summary.trainingCost, model) if len(sizes) == groups and all(sizes) else None
 
-    for seeds in batched(range(MAX_STARTS), STARTS):
-        fits = list(filter(None, concurrently(points.sparkSession, *(partial(fit, seed) for seed in seeds))))
-        if fits:
-            return min(fits, key=lambda fitted: fitted[0])[1]
-    raise ValueError(f"The profiles are too alike to form {groups} groups.")
-
-
-def group_peers(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
-    """Each area's ``peer_group``, named after its smallest member, and its distance from the group's mean."""
-    groups = profiles.select("profile").distinct().limit(groups).count()
-    if groups > 1:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        members = _tightest_clustering(points, groups).transform(points)
-    else:
-        members = profiles.withColumn("cluster", F.lit(0))
+def _with_distances(members: DataFrame) -> DataFrame:
     bands = range(len(AGE_BANDS))
     centres = summarise(
-        members, ["cluster"], peer_group="min(org)", centre=f"array({', '.join(f'avg(profile[{i}])' for i in bands)})"
+        members,
+        ["cluster"],
+        peer_group="min(org)",
+        centre=f"array({', '.join(f'avg(profile[{i}])' for i in bands)})",
+        is_mixed="min(profile) != max(profile)",
     )
     squares = row_sum([f"pow(profile[{i}] - centre[{i}], 2)" for i in bands])
     # There is one centre per group, however many areas there are.
-    return members.join(F.broadcast(centres), "cluster").selectExpr(
-        "org", "year", "peer_group", f"sqrt({squares}) AS distance"
-    )
+    return with_columns(members.join(F.broadcast(centres), "cluster"), distance=f"sqrt({squares})")
+
+
+def fill_empty_groups(members: DataFrame, groups: int) -> DataFrame:
+    """Start each missing ``cluster`` with the profile that lies farthest from the mean of a mixed one."""
+    for missing in range(members.select("cluster").distinct().count(), groups):
+        farthest = _with_distances(members).where("is_mixed").selectExpr("max(struct(distance, profile)).profile")
+        moves = F.col("profile") == F.lit(farthest.first()[0])
+        members = members.withColumn("cluster", F.when(moves, groups + missing).otherwise(F.col("cluster")))
+    return members
+
+
+def group_peers(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
+    """Each area's ``peer_group``, named after its smallest member, and its distance from the group's mean."""
+    groups = profiles.select("profile").distinct().limit(groups).count()
+    members = _tightest_clustering(profiles, groups) if groups > 1 else profiles.withColumn("cluster", F.lit(0))
+    return _with_distances(fill_empty_groups(members, groups)).select("org", "year", "peer_group", "distance")
 
 
 def area_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 Every write goes to a new numbered folder below the table's location, and counts only once Spark
 has marked that folder complete. A run that stops halfway therefore leaves the table as it was,
-and nothing is ever overwritten or removed. Folders before the newest ``full`` one are no longer
+and no rows are ever overwritten or removed. Folders before the newest ``full`` one are no longer
 read and can be left to a retention policy. A table has one writer at a time.
+
+For other tools, the text file ``_CURRENT`` names the folders that make up the table, oldest first.
 """
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -109,6 +112,7 @@ class StoredTable:
             self._write(self._apply(self.read(), materialise(changes)), "full", number)
         else:
             self._marked_writer(changes).parquet(self._new_folder("changes", number))
+            self._note_current()
 
     def accumulate(self, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int) -> None:
         """Merge ``partial`` results, one row per key, after combining them with the stored ones.
@@ -137,6 +141,13 @@ class StoredTable:
         self._marked_writer(rows.withColumns(folders)).save(
             self._new_folder(kind, number), self.file_format, partitionBy=list(folders), **self.options
         )
+        self._note_current()
+
+    def _note_current(self) -> None:
+        names = "".join(f"{version.folder.rpartition('/')[2]}\n" for version in self.versions())
+        file_system, path = hadoop_path(self.spark, f"{self.location}/_CURRENT")
+        with closing(file_system.create(path, True)) as note:
+            note.write(names.encode())
 
     def _new_folder(self, kind: str, number: int) -> str:
         return f"{self.location}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"

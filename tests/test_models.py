@@ -15,7 +15,7 @@ from carepanel.plans.panels.modelling import (
     predict_pathways,
     rank_features,
 )
-from carepanel.plans.panels.peers import age_profiles, area_peer_groups, group_peers
+from carepanel.plans.panels.peers import age_profiles, area_peer_groups, fill_empty_groups, group_peers
 from carepanel.sources.stored import StoredTable
 from tests.support import assert_rows
 
@@ -101,3 +101,10 @@ def test_equal_profiles_share_a_group(spark, distinct):
     rows = [(f"Q{area}", 2020, [area % distinct / 10] * 10) for area in range(7)]
     groups = group_peers(spark.createDataFrame(rows, "org string, year int, profile array<double>"))
     assert_rows(groups, [(f"Q{area}", 2020, f"Q{area % distinct}", 0) for area in range(7)])
+
+
+def test_empty_groups_are_filled_with_the_farthest_profiles(spark):
+    rows = [(org, [value] * 10, 0) for org, value in zip("ABCDE", (0.0, 0.0, 1.0, 1.0, 9.0))]
+    filled = fill_empty_groups(spark.createDataFrame(rows, "org string, profile array<double>, cluster int"), 3)
+    members = filled.groupBy("cluster").agg({"org": "collect_list"}).collect()
+    assert sorted(sorted(orgs) for _, orgs in members) == [["A", "B"], ["C", "D"], ["E"]]

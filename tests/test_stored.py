@@ -76,3 +76,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(spark)
+
+
+def test_other_tools_can_find_the_current_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(9))
+    table.replace(spark.range(2))
+    table.append(spark.range(2, 3))
+    folders = [str(tmp_path / name) for name in (tmp_path / "_CURRENT").read_text().split()]
+    assert_rows(spark.read.parquet(*folders), [(0,), (1,), (2,)])
