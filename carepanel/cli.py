@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,15 +19,21 @@ Job = Callable[..., DataFrame]
 _LOCATIONS = ("out_dir", "bridge_dir", "landing_dir")
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its public functions whose first parameters are ``spark`` and ``data_dir``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and not name.startswith("_")
+    }
+
+
 def available_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions whose first parameters are ``spark`` and ``data_dir``."""
+    """Every job over the health publications, by name."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(jobs.items()))
 
 
@@ -42,14 +49,14 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--data-dir", required=True, help="location of the raw tables")
     parser.add_argument("--out-dir", help="location for stored tables; without it the first rows are shown")
     parser.add_argument("--bridge-dir", help="output location of an earlier org_area_bridge run, to reuse its bridge")
-    parser.add_argument("--landing-dir", help="folder tree of downloaded files, for import_landing_folder")
+    parser.add_argument("--landing-dir", help="folder of files for import_landing_folder or published_csv_load")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run a job and store what it returns under ``<out-dir>/results/<job>``."""
-    jobs = available_jobs()
+    jobs = jobs or available_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     job = jobs[options.job]

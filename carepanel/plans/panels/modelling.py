@@ -142,6 +142,6 @@ def completed_pathways_model(
     return predict_pathways(aligned_area_panel(spark, data_dir, bridge_dir), out_dir or new_folder(spark, "model"))
 
 
-def capacity_measure_importance(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
+def capacity_driver_importance(spark: SparkSession, data_dir: str, bridge_dir: str | None = None) -> DataFrame:
     """The capacity measures ranked by how much of the variation in completed pathways they explain."""
     return rank_features(examples_from(aligned_area_panel(spark, data_dir, bridge_dir)))

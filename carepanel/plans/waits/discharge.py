@@ -69,6 +69,7 @@ class DischargeStore:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.intake = StoredTable(spark, f"{location}/discharge_intake")
         self.monthly = StoredTable(spark, f"{location}/discharge_monthly", key=MONTH_KEY)
+        self.unreadable = StoredTable(spark, f"{location}/discharge_unreadable", key=["file_id"])
 
     def unseen(self, workbooks: DataFrame) -> DataFrame:
         """The workbooks that haven't been taken in."""
@@ -113,10 +114,15 @@ def discharge_delay_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discharge_inbox_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring new discharge workbooks, also undecoded ones in the inbox, into the stored monthly facts."""
+    """Bring new discharge workbooks, also undecoded ones in the inbox, into the stored monthly facts.
+
+    Workbooks that can't be read are listed in the stored table ``discharge_unreadable``.
+    """
     raw = RawTables(spark, data_dir)
     store = DischargeStore(spark, out_dir or new_folder(spark, "discharge"))
     store.take_in(raw["landed_files"].where(f"folder = '{FOLDER}'"), raw["sheet_cells"])
     arrivals = store.unseen(raw["landed_files"].where(f"folder = '{INBOX}'"))
-    store.take_in(arrivals, decode_workbooks(arrivals).cells)
+    decoded = decode_workbooks(arrivals)
+    store.unreadable.merge(decoded.unreadable)
+    store.take_in(arrivals, decoded.cells)
     return store.read()
