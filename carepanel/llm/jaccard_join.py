@@ -11,96 +11,17 @@
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepanel.llm.arrays import elements_of, lists, offsets_of, owners_of, portions, ranges, runs, sums_between
 from carepanel.llm.corpus import WORD, id_and_text
-from carepanel.llm.exchange import PARCELS, bucket_count, receive, records_of, send, settle, short_keys
-from carepanel.llm.signatures import largest_partner, shingle_sets, sign
+from carepanel.llm.exchange import bucket_count, settle
+from carepanel.llm.set_tiles import count_partners, is_similar, link_classes
+from carepanel.llm.signed_sets import signed_sets
 from carepanel.operators.graph import connected_components
-from carepanel.operators.relational import join_on, stack, summarise, with_columns
+from carepanel.operators.relational import join_on, summarise, with_columns
 from carepanel.workspace import materialise
 
-_COUNT = np.dtype([("key", "<u4"), ("count", "u1")])
-_FREQUENCY = np.dtype([("key", "<u4"), ("count", "<u2")])
-_SETS = """doc_id bigint, digest binary, size bigint, reach bigint, shingles array<bigint>,
-    signatures array<bigint>"""
-_SIGNED_AT_ONCE = 1 << 16
-
-
-def _first_texts(block: pa.Table) -> pa.Table:
-    """The rows of a block that stand for their text. A row without a text marks its namesake as a copy."""
-    keys = list(zip(block["doc_id"].to_pylist(), block["digest"].to_pylist()))
-    copies = {key for key, is_mark in zip(keys, block["text"].is_null().to_pylist()) if is_mark}
-    rows = {key: row for row, key in enumerate(keys) if key not in copies}
-    return block.take(pa.array(rows.values(), pa.int64()))
-
-
-def _count_shingles(number: int, block: pa.Table, shingle_words: int, buckets: int) -> pa.Table:
-    keys = np.sort(short_keys(shingle_sets(block["text"], shingle_words)[0], buckets))
-    firsts, counts = runs(keys)
-    return send(number, keys[firsts] >> 32, records_of(_COUNT, keys[firsts], np.minimum(counts, 0xFF)))
-
-
-def _answer_frequencies(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-    blocks, counted = receive(parcels, _COUNT)
-    order = np.sort(counted["key"].astype(np.int64) << 31 | np.arange(len(blocks))) & (1 << 31) - 1
-    counted = counted.take(order)
-    firsts, lengths = runs(counted["key"])
-    totals = np.repeat(np.add.reduceat(counted["count"], firsts, dtype=np.int64), lengths)
-    shared = totals > 1
-    answers = records_of(_FREQUENCY, counted["key"][shared], np.minimum(totals[shared], 0xFFFF))
-    return send(key[0].as_py(), blocks[order[shared]], answers)
-
-
-def _sign_block(block: pa.Table, answers: pa.Table, shingle_words: int, threshold: Fraction, buckets: int) -> pa.Table:
-    shingles, sizes = shingle_sets(block["text"], shingle_words)
-    senders, answered = receive(answers, _FREQUENCY)
-    known, keys = np.append(senders << 32 | answered["key"], np.iinfo(np.int64).max), short_keys(shingles, buckets)
-    found = np.searchsorted(known, keys)
-    is_shared = known[found] == keys
-    shared = sums_between(is_shared, offsets_of(sizes))
-
-    may_link = (shared * threshold.denominator >= sizes * threshold.numerator) & block["doc_id"].is_valid().to_numpy()
-    wanted = is_shared & np.repeat(may_link, sizes)
-    shingles, frequencies, offsets = shingles[wanted], answered["count"][found[wanted]], offsets_of(shared * may_link)
-    signatures, n_signatures = [np.zeros(0, np.uint64)], np.zeros(len(sizes), np.int64)
-    for portion in portions(sizes[may_link] + 64, _SIGNED_AT_ONCE):
-        rows = np.flatnonzero(may_link)[portion]
-        part = slice(offsets[rows[0]], offsets[rows[-1] + 1])
-        signed, n_signatures[rows] = sign(shingles[part], frequencies[part], shared[rows], sizes[rows], threshold)
-        signatures.append(signed)
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "digest": block["digest"],
-            "size": sizes,
-            "reach": largest_partner(sizes, shared, threshold) * may_link,
-            "shingles": lists(shingles.view(np.int64), offsets),
-            "signatures": lists(np.concatenate(signatures).view(np.int64), offsets_of(n_signatures)),
-        }
-    )
-
-
-def _signed_sets(texts: DataFrame, copies: DataFrame, shingle_words: int, threshold: Fraction, buckets: int) -> DataFrame:
-    """One row per distinct text. ``reach`` is the size of its largest possible partner, or 0."""
-
-    def count(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        return _count_shingles(key[0].as_py(), _first_texts(block), shingle_words, buckets)
-
-    def sign_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _sign_block(_first_texts(block), answers, shingle_words, threshold, buckets)
-
-    def blocks() -> DataFrame:
-        rows = stack([texts, copies.select("doc_id", "digest")])
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "digest"), buckets)).groupBy("bucket")
-
-    answers = blocks().applyInArrow(count, PARCELS).groupBy("bucket").applyInArrow(_answer_frequencies, PARCELS)
-    return settle(blocks().cogroup(answers.groupBy("bucket")).applyInArrow(sign_block, _SETS))
-
 
 def _undecided(sets: DataFrame) -> DataFrame:
     """The sets under each signature that spans several values of ``label``, if their size admits a link there.
@@ -135,15 +56,10 @@ def _links_to_pivots(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "inner",
     )
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
-    similar = _is_similar(common, F.col("size"), F.col("pivot_size"), threshold)
+    similar = is_similar(common, F.col("size"), F.col("pivot_size"), threshold)
     return pairs.where(similar).selectExpr("doc_id AS source", "pivot AS target")
 
 
-def _is_similar(common, size, other_size, threshold: Fraction):
-    """The Jaccard test in whole numbers, for columns or arrays."""
-    return common * (threshold.numerator + threshold.denominator) >= (size + other_size) * threshold.numerator
-
-
 def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
     """Deal the sets under undecided signatures into tiles, so that each pair across classes meets in one.
 
@@ -169,45 +85,35 @@ def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
     return with_columns(met.where("other != chunk"), low="least(chunk, other)", high="greatest(chunk, other)")
 
 
-def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Enough links to join all classes of a tile that have similar sets."""
-    ids, sizes, reach = (tile[name].to_numpy() for name in ("doc_id", "size", "reach"))
-    _, classes, class_sizes = np.unique(tile["label"].to_numpy(), return_inverse=True, return_counts=True)
-    shingles, offsets = elements_of(tile["shingles"])
-    shingles, lengths = np.unique(shingles, return_inverse=True)[1], np.diff(offsets)
-    signatures, signature_offsets = elements_of(tile["signatures"])
-    _, signatures, holder_counts = np.unique(signatures, return_inverse=True, return_counts=True)
-    holders, holder_starts = owners_of(np.diff(signature_offsets))[np.argsort(signatures)], offsets_of(holder_counts)
-
-    present, done, links = np.zeros(len(shingles), bool), np.zeros(len(ids), bool), []
-    for row in np.flatnonzero(classes != class_sizes.argmax()):
-        signed = signatures[signature_offsets[row] : signature_offsets[row + 1]]
-        met = np.bincount(holders[ranges(holder_starts[signed], holder_counts[signed])], minlength=len(ids)) > 0
-        others = np.flatnonzero(met & ~done & (classes != classes[row]) & (sizes <= reach[row]) & (reach >= sizes[row]))
-        own = shingles[offsets[row] : offsets[row + 1]]
-        present[own] = True
-        common = sums_between(present[shingles[ranges(offsets[others], lengths[others])]], offsets_of(lengths[others]))
-        present[own], done[row] = False, True
-        partners = others[_is_similar(common, sizes[row], sizes[others], threshold)]
-        joined, firsts = np.unique(classes[partners], return_index=True)
-        links.extend((ids[row], partner) for partner in ids[partners[firsts]])
-        classes[np.isin(classes, joined)] = classes[row]
-    sources, targets = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"source": sources.copy(), "target": targets.copy()})
-
-
 def _spanning_links(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     joined = connected_components(_links_to_pivots(sets, threshold)).selectExpr("node AS doc_id", "component AS label")
     labelled = settle(with_columns(join_on(sets, joined, ["doc_id"]), label="coalesce(label, doc_id)"))
     tiles = _tiles(labelled, tile_shingles).groupBy("cell", "low", "high")
-    remaining = tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "source bigint, target bigint")
+    remaining = tiles.applyInArrow(lambda tile: link_classes(tile, threshold), "source bigint, target bigint")
     return remaining.union(joined)
 
 
+def _link_counts(sets: DataFrame, components: DataFrame, rows: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
+    """By ``digest``, how many other documents a text links with. All links lie within a class, so only those are tiled."""
+    holders = summarise(rows.where("digest IS NOT NULL").distinct(), ["digest"], holders="count(doc_id)")
+    linkable = join_on(join_on(sets.where("reach > 0"), holders, ["digest"]), components, ["doc_id"])
+    members = materialise(with_columns(linkable, component="coalesce(component, doc_id)"))
+    chunks = summarise(members, ["component"], n_chunks=f"ceil(2 * sum(size) / {tile})")
+    met = with_columns(
+        join_on(members, chunks, ["component"]),
+        chunk="pmod(xxhash64(digest), n_chunks)",
+        other="explode(sequence(0, n_chunks - 1))",
+    )
+    tiles = with_columns(met, low="least(chunk, other)", high="greatest(chunk, other)").groupBy("component", "low", "high")
+    counted = tiles.applyInArrow(lambda some: count_partners(some, threshold), "digest binary, n_links bigint")
+    return summarise(counted.union(holders.selectExpr("digest", "holders - 1")), ["digest"], n_links="sum(n_links)")
+
+
 def similarity_classes(
     docs: DataFrame,
     threshold: float = 0.75,
     shingle_words: int = 5,
+    count_links: bool = False,
     block_bytes: int = 8 << 20,
     tile_shingles: int = 1 << 18,
 ) -> DataFrame:
@@ -218,6 +124,9 @@ def similarity_classes(
     shingles, compared by 64-bit hash, is ``threshold`` or more. No link is missed. ``block_bytes`` and
     ``tile_shingles`` bound what a task holds, and don't change the result.
 
+    ``count_links`` adds ``n_links``, the number of other documents linked directly. Unlike the classes,
+    that takes a comparison for each pair of different texts in a group of near copies.
+
     Every input row gives one row. A null or blank text has no shingles and links with nothing. Rows
     that share an id are one document, which each of their texts can link. A null id links with
     nothing and has a null ``component_id``. Other columns are ignored.
@@ -231,13 +140,15 @@ def similarity_classes(
     copies = materialise(join_on(rows, firsts, ["digest"], "inner").where("NOT doc_id <=> first"))
     buckets = bucket_count(docs.sparkSession, rows.agg(F.sum("n_bytes")).first()[0] or 0, block_bytes)
 
-    sets = _signed_sets(texts.where(F.col("text").rlike(WORD)), copies, shingle_words, ratio, buckets)
-    links = _spanning_links(sets.where("reach > 0").drop("digest"), ratio, tile_shingles)
-    components = connected_components(links.union(copies.select("doc_id", "first")))
-    sized = join_on(rows, sets.select("digest", "size"), ["digest"])
-    return join_on(sized, components.withColumnRenamed("node", "doc_id"), ["doc_id"]).selectExpr(
-        "doc_id", "coalesce(size, 0) AS n_shingles", "coalesce(component, doc_id) AS component_id"
-    )
+    sets = signed_sets(texts.where(F.col("text").rlike(WORD)), copies, shingle_words, ratio, buckets)
+    links = _spanning_links(sets.where("reach > 0"), ratio, tile_shingles)
+    components = connected_components(links.union(copies.select("doc_id", "first"))).toDF("doc_id", "component")
+    found = join_on(join_on(rows, sets.select("digest", "size"), ["digest"]), components, ["doc_id"])
+    columns = ["doc_id", "coalesce(size, 0) AS n_shingles", "coalesce(component, doc_id) AS component_id"]
+    if count_links:
+        found = join_on(found, _link_counts(sets, components, rows, ratio, tile_shingles), ["digest"])
+        columns.append("if(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links")
+    return found.selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:

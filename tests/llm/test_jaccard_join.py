@@ -10,7 +10,7 @@ from carepanel.llm.arrays import scramble
 from carepanel.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from carepanel.llm.queries import near_duplicate_classes
 from carepanel.llm.signatures import sign
-from tests.llm.support import documents, edited, prose, smallest_reachable
+from tests.llm.support import documents, edited, prose, smallest_reachable, words
 from tests.support import assert_rows, read_rows
 
 
@@ -61,6 +61,14 @@ def test_classes_equal_brute_force_on_odd_documents(spark, threshold, width):
     assert_rows(classes, brute_force(rows, threshold, width))
 
 
+def test_links_are_counted_on_request(spark):
+    texts = [*(edited(prose(0, 60), seed, seed % 3) for seed in range(90)), prose(1, 9), prose(1, 9), "alone", None, None]
+    sets = [{tuple(found[at : at + 5]) for at in range(len(found) - 4)} for found in map(words, texts)]
+    expected = [sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    classes = similarity_classes(documents(spark, enumerate(texts)), count_links=True, tile_shingles=2000)
+    assert_rows(classes.select("doc_id", "n_links"), enumerate(expected))
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(0, 200)
     docs = documents(spark, [(3, text), (2, edited(text, 0, 1)), (4, "other"), (4, "other"), (5, None), (None, text)])
