@@ -6,6 +6,7 @@ for that bucket. The number of buckets follows the size of the input, which boun
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -104,16 +105,24 @@ def per_worker(spark: SparkSession, build: Callable[[str], Any], source: str) ->
     return built
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session, so only the one of several threads that turned it on turns it off."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a shared scratch table, and let Spark free the shuffles that led to it.
 
     Otherwise shuffle files stay until the next garbage collection, and the phases of an operator
     would need disk space all at once instead of one after the other.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialise(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

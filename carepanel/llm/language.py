@@ -58,7 +58,10 @@ def _ngram_slots(words: Words) -> Iterator[np.ndarray]:
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
-    """Count the n-grams and scripts of every ``text`` that has a ``lang``. Repeated rows count each time."""
+    """Count the n-grams and scripts of every ``text`` that has a ``lang``.
+
+    Repeated rows count each time. More than ``MOST_LANGUAGES`` values of ``lang`` are an error.
+    """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     rows = rows.select(F.col("lang").cast("string"), F.make_valid_utf8(text_or_empty()).alias("text"))
     languages = sorted(row.lang for row in rows.select("lang").distinct().head(MOST_LANGUAGES + 1))

@@ -48,6 +48,11 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the chat template, with its loss mask."""
+    return format_conversations(with_text_parts(read_table(spark, data_dir, "conversations")))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than 1,024 tokens."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
