@@ -90,15 +90,15 @@ def join_in_blocks(rows: DataFrame, groups: DataFrame, keys: Sequence[str], posi
     return blocked.join(copies, [*keys, "block"])
 
 
-def narrowed_to(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """``rows`` without nearly all those of other files, to save work ahead of a proper join.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str = "file_id") -> DataFrame:
+    """``rows`` without nearly all those whose ``key`` isn't wanted, to save work ahead of a proper join.
 
-    The ids are sent to every task as a Bloom filter, so nothing is shuffled. However many files
-    there are, it has at most ``FILTER_WORDS`` 64-bit words; at 10 million it lets 1 other file in 70 pass.
+    The keys are sent to every task as a Bloom filter, so nothing is shuffled. However many there
+    are, it has at most ``FILTER_WORDS`` 64-bit words; at 10 million it lets 1 other key in 70 pass.
     """
-    word = f"xxhash64(file_id) & {FILTER_WORDS - 1}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(file_id), {shift}) & 63))" for shift in (40, 46, 52))
-    words = summarise(files.selectExpr(f"{word} AS _word", f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
+    word = f"xxhash64({key}) & {FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
+    words = summarise(wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
     return rows.join(F.broadcast(words), F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
