@@ -29,6 +29,8 @@ MOST_AUDIT_QUERIES = 20_000
 
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> coalesce(abs(x) < double('Infinity'), false))"
 _EDGES = "vec_id bigint, shard bigint, piece bigint, n_pieces bigint, is_medoid boolean, neighbours array<bigint>"
+_FOUND = "vec_id bigint, n_links bigint, root bigint"
+_AUDITED = "vec_id bigint, n_links bigint, matches bigint"
 _QUERIES_AT_ONCE = 64
 _AUDIT_BLOCK = 2048
 # Nodes just out of range are expanded too: they may be the way to others, and the search is in single precision.
@@ -115,7 +117,7 @@ def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
     placed = graph.selectExpr("vec_id", "vector", "copies", "neighbours", "places.shard AS shards", "inline(places)")
     met = with_columns(placed, other="explode(sequence(0, n_pieces - 1))")
     tiles = with_columns(met, low="least(piece, other)", high="greatest(piece, other)").groupBy("shard", "low", "high")
-    return tiles.applyInArrow(lambda tile: _search_tile(tile, threshold, beam), "vec_id bigint, n_links bigint, root bigint")
+    return tiles.applyInArrow(lambda tile: _search_tile(tile, threshold, beam), _FOUND)
 
 
 def _count_by_brute_force(queries: pa.Table, block: pa.Table, threshold: float) -> pa.Table:
@@ -147,9 +149,7 @@ def _audit_recall(counted: DataFrame, distinct: DataFrame, threshold: float) ->
     tiles = in_blocks(queries, "query_block", query_blocks, "row_block", row_blocks).cogroup(
         in_blocks(distinct, "row_block", row_blocks, "query_block", query_blocks)
     )
-    matches = tiles.applyInArrow(
-        lambda some, block: _count_by_brute_force(some, block, threshold), "vec_id bigint, n_links bigint, matches bigint"
-    )
+    matches = tiles.applyInArrow(lambda some, block: _count_by_brute_force(some, block, threshold), _AUDITED)
     linked = summarise(matches, ["vec_id", "n_links"], true_links="sum(matches) - 1").where("true_links > 0")
     return linked.selectExpr("least(1D, sum(n_links) / sum(true_links), avg(n_links / true_links))").first()[0]
 

@@ -22,6 +22,8 @@ from carepanel.operators.graph import connected_components
 from carepanel.operators.relational import join_on, summarise, with_columns
 from carepanel.workspace import materialise
 
+_TILE = {"low": "least(chunk, other)", "high": "greatest(chunk, other)"}
+
 
 def _undecided(sets: DataFrame) -> DataFrame:
     """The sets under each signature that spans several values of ``label``, if their size admits a link there.
@@ -82,19 +84,19 @@ def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
         "if(label = core, rest_chunks, rest_chunks + core_chunks) AS chunks_met",
     )
     met = with_columns(join_on(chunked, sets, ["doc_id"], "inner"), other="explode(sequence(0, chunks_met - 1))")
-    return with_columns(met.where("other != chunk"), low="least(chunk, other)", high="greatest(chunk, other)")
+    return with_columns(met.where("other != chunk"), **_TILE)
 
 
 def _spanning_links(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     joined = connected_components(_links_to_pivots(sets, threshold)).selectExpr("node AS doc_id", "component AS label")
     labelled = settle(with_columns(join_on(sets, joined, ["doc_id"]), label="coalesce(label, doc_id)"))
-    tiles = _tiles(labelled, tile_shingles).groupBy("cell", "low", "high")
+    tiles = _tiles(labelled, tile_shingles).groupBy("cell", *_TILE)
     remaining = tiles.applyInArrow(lambda tile: link_classes(tile, threshold), "source bigint, target bigint")
     return remaining.union(joined)
 
 
 def _link_counts(sets: DataFrame, components: DataFrame, rows: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
-    """By ``digest``, how many other documents a text links with. All links lie within a class, so only those are tiled."""
+    """By ``digest``, how many other documents a text links with. Only pairs within a class need comparing."""
     holders = summarise(rows.where("digest IS NOT NULL").distinct(), ["digest"], holders="count(doc_id)")
     linkable = join_on(join_on(sets.where("reach > 0"), holders, ["digest"]), components, ["doc_id"])
     members = materialise(with_columns(linkable, component="coalesce(component, doc_id)"))
@@ -104,7 +106,7 @@ def _link_counts(sets: DataFrame, components: DataFrame, rows: DataFrame, thresh
         chunk="pmod(xxhash64(digest), n_chunks)",
         other="explode(sequence(0, n_chunks - 1))",
     )
-    tiles = with_columns(met, low="least(chunk, other)", high="greatest(chunk, other)").groupBy("component", "low", "high")
+    tiles = with_columns(met, **_TILE).groupBy("component", *_TILE)
     counted = tiles.applyInArrow(lambda some: count_partners(some, threshold), "digest binary, n_links bigint")
     return summarise(counted.union(holders.selectExpr("digest", "holders - 1")), ["digest"], n_links="sum(n_links)")
 

@@ -131,8 +131,8 @@ def _verdict_column(docs: DataFrame, model: LanguageModel, switch_penalty: float
 
     def judge(texts: pa.Array) -> pa.Array:
         fields, scripts = shared.value
-        parts = portions(pc.binary_length(texts).to_numpy() + 1, batch_bytes)
-        return pa.concat_arrays([_verdicts(texts[rows], LanguageModel(*fields), scripts, switch_penalty) for rows in parts])
+        parts = (texts[rows] for rows in portions(pc.binary_length(texts).to_numpy() + 1, batch_bytes))
+        return pa.concat_arrays([_verdicts(part, LanguageModel(*fields), scripts, switch_penalty) for part in parts])
 
     # Marked so that a filter on the verdict reuses it instead of judging every text twice.
     return F.arrow_udf(judge, _VERDICT).asNondeterministic()(F.make_valid_utf8(text_or_empty()))
@@ -148,7 +148,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     text that is null or has no letter is ``und`` with score 0, as is every text if the model is
     empty. A text in unknown scripts gets score 0. Ties go to the first language in sorted order.
     """
-    return docs.select("doc_id", _verdict_column(docs, model, switch_penalty).alias("found")).select("doc_id", "found.*")
+    judged = docs.select("doc_id", _verdict_column(docs, model, switch_penalty).alias("found"))
+    return judged.select("doc_id", "found.*")
 
 
 def keep_identified(

@@ -41,7 +41,9 @@ def medoid(vectors: np.ndarray) -> int:
     return int(np.argmax(vectors @ vectors.sum(axis=0)))
 
 
-def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Which of each node's candidates, given nearest first, become its neighbours.
 
     A candidate is dropped if a chosen neighbour is nearer to it, by some factor, than the node is.

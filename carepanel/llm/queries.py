@@ -61,8 +61,8 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that hasn't seen those marked ``held_out``."""
     docs = read_table(spark, data_dir, "documents")
-    found = identify_languages(docs, language_model(docs))
-    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+    found = identify_languages(docs, language_model(docs)).withColumn("held_out", is_held_out())
+    return found.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

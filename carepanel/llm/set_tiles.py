@@ -60,7 +60,7 @@ def link_classes(sets: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def count_partners(sets: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each set, the ``holders`` of the similar ones in the tile's other ``chunk``, or in its own if it has one only."""
+    """For each set, the ``holders`` of the similar ones in the tile's other ``chunk``, or in its only one."""
     tile = _Tile(sets, threshold)
     chunks, holders, n_links = tile["chunk"], tile["holders"], np.zeros(len(sets), np.int64)
     opposite = tile["low"] + tile["high"] - chunks

@@ -6,7 +6,8 @@ RULE_VERDICTS_SQL = rf"""
 WITH split AS (
     SELECT doc_id,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines,
+        list_filter(string_split(coalesce(text, ''), chr(10)),
+            lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
     FROM documents
 ), numbered AS (

@@ -117,7 +117,8 @@ def _matching_bytes(text: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.
     matched, active = np.zeros(len(one), np.int64), np.flatnonzero(limit)
     while len(active):
         steps = 8 * np.arange(1 + min(_COMPARED_AT_ONCE // len(active), matched[active[0]] // 8))
-        sides = [loads[np.minimum((side[active] + matched[active])[:, None] + steps, len(text))] for side in (one, other)]
+        ahead = matched[active, None] + steps
+        sides = [loads[np.minimum(side[active, None] + ahead, len(text))] for side in (one, other)]
         unequal = (sides[0] ^ sides[1]).view(np.uint8) != 0
         first = unequal.argmax(axis=1)
         ended = unequal[np.arange(len(active)), first]

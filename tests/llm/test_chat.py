@@ -46,8 +46,8 @@ def test_typed_parts_become_ordered_placeholders(spark):
         None,
         {"type": "video", "uri": "c.mp4"},
     ]
-    answered = [{"text": "See"}, {"type": "document", "uri": "d.pdf", "pages": 2}, {"text": "[IMAGE]"}, {"type": "image"}]
-    rows = [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "tool", None)]
+    answered = [{"text": "See"}, {"type": "document", "uri": "d.pdf", "pages": 2}, {"text": "[IMAGE]"}]
+    rows = [(1, 1, "assistant", [*answered, {"type": "image"}]), (1, 0, "user", asked), (1, 2, "tool", None)]
     turns = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts array<{PART}>")
     [found] = format_conversations(turns).collect()
     assert found.text == (

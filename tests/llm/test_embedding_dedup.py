@@ -24,7 +24,8 @@ def vectors():
 def test_pruning_drops_a_candidate_that_lies_behind_a_neighbour():
     angles = np.radians([0, 10, -15, 20])
     circle = np.column_stack([np.cos(angles), np.sin(angles)])
-    assert robust_prune(circle, np.array([0]), np.array([[0, 1, 2, 3]]), 3, 1.2).tolist() == [[False, True, True, False]]
+    chosen = robust_prune(circle, np.array([0]), np.array([[0, 1, 2, 3]]), 3, 1.2)
+    assert chosen.tolist() == [[False, True, True, False]]
 
 
 def test_links_are_true_and_nearly_all_are_found(spark, vectors):

@@ -57,12 +57,14 @@ def test_classes_equal_brute_force_on_odd_documents(spark, threshold, width):
     texts += [f"{prose(4, 50)} {prose(seed, seed % 25)}" for seed in range(100, 160)]
     rows = [*zip(generator.sample(range(-99, 10**12), len(texts)), texts), (None, original), (None, "alone")]
     rows += [(-100, prose(5, 9)), (-100, prose(5, 9)), (5, prose(5, 9)), (5, prose(6, 9)), (6, prose(6, 10))]
-    classes = similarity_classes(documents(spark, rows), float(threshold), width, block_bytes=50_000, tile_shingles=2000)
+    docs = documents(spark, rows)
+    classes = similarity_classes(docs, float(threshold), width, block_bytes=50_000, tile_shingles=2000)
     assert_rows(classes, brute_force(rows, threshold, width))
 
 
 def test_links_are_counted_on_request(spark):
-    texts = [*(edited(prose(0, 60), seed, seed % 3) for seed in range(90)), prose(1, 9), prose(1, 9), "alone", None, None]
+    texts = [edited(prose(0, 60), seed, seed % 3) for seed in range(90)]
+    texts += [prose(1, 9), prose(1, 9), "alone", None, None]
     sets = [{tuple(found[at : at + 5]) for at in range(len(found) - 4)} for found in map(words, texts)]
     expected = [sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
     classes = similarity_classes(documents(spark, enumerate(texts)), count_links=True, tile_shingles=2000)

@@ -25,7 +25,8 @@ def model(spark):
 
 @pytest.mark.parametrize("spread", [2, 30])
 def test_spans_score_as_well_as_the_sequential_algorithm(spread):
-    scores, offsets, penalty = np.random.default_rng(0).integers(-spread, 1, (900, 3)), np.array([0, 0, 1, 64, 700, 900]), 20
+    scores = np.random.default_rng(0).integers(-spread, 1, (900, 3))
+    offsets, penalty = np.array([0, 0, 1, 64, 700, 900]), 20
     firsts, labels = best_spans(scores, offsets, penalty)
     path = np.repeat(labels, np.diff(firsts, append=len(scores)))
     for start, stop in pairwise(offsets):
@@ -50,7 +51,8 @@ def test_a_lone_foreign_word_does_not_pay_for_a_switch(spark, model):
 
 
 def test_odd_documents(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 ?! ́"), (4, "中文"), (None, text_in("bb", 60_000), "aa"), (5, "да"), (5, "да")]
+    rows = [(1, None), (2, ""), (3, "12 ?! \u0301"), (4, "中文"), (None, text_in("bb", 60_000), "aa")]
+    rows += [(5, "да")] * 2
     docs = documents(spark, rows)
     expected = [(1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "aa", 0), (None, "bb", 1), (5, "cc", 1), (5, "cc", 1)]
     assert_rows(identify_languages(docs, model).drop("spans"), expected)

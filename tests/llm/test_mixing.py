@@ -40,7 +40,8 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 
 def test_odd_rows_are_planned_and_copied_as_planned(spark):
-    rows = [(1, "a b", "en", "x")] * 2 + [(1, "c d e", None, "x"), (None, "f", "en", None), (2, None), (3, "", "en", "y")]
+    rows = [(1, "a b", "en", "x")] * 2 + [(1, "c d e", None, "x")]
+    rows += [(None, "f", "en", None), (2, None), (3, "", "en", "y")]
     docs = documents(spark, [*rows, (4, prose(0, 50_000), "en", "z")])
     plan = mix_plan(docs)
     assert sorted(row.size for row in plan.collect()) == [0, 0, 1, 2, 2, 3, 50_000]

@@ -18,7 +18,7 @@ from carepanel.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_rows, read_rows
 
-FRAGMENTS = [*"aSéÉßΣİ'.,!1  \n ́\x1c中", "ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aSéÉßΣİ'.,!1  \n\u00a0\u0301\x1c中", "ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def sequences_needed(histogram, capacity):
@@ -81,8 +81,9 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, name):
     packed = pack_pieces(token_pieces(documents(spark, rows), tokenizer_file(name), 1, 32), 32)
     pieces = packed.collect()
     assert_gapless(pieces, 32)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
-    found = [(row.doc_id, row.start, sequences[row.sequence_id][row.offset : row.offset + row.length]) for row in pieces]
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
+    found = [(row.doc_id, row.start, sequences[row.sequence_id][row.offset :][: row.length]) for row in pieces]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
     assert_rows(found, [(doc_id, at, ids[at : at + 32]) for doc_id, ids in encoded for at in range(0, len(ids), 32)])

@@ -8,7 +8,8 @@ from tests.llm.support import documents, edited, prose
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     passage = prose(100, 60)
     rows = [(number, prose(number, 150), "en", "ab"[number % 2]) for number in range(20)]
-    rows += [(20, None), (21, "12 34", "en", "a"), (22, rows[0][1], None, "a"), (23, edited(rows[1][1], 0, 1), "en", None)]
+    rows += [(20, None), (21, "12 34", "en", "a")]
+    rows += [(22, rows[0][1], None, "a"), (23, edited(rows[1][1], 0, 1), "en", None)]
     rows += [(24, f"{prose(24, 90)} {passage}", None, "a"), (25, f"{passage} {prose(25, 90)}", "en", "a"), rows[2]]
     docs, kept = documents(spark, [*rows, (None, prose(26, 4000), "en", None)]), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

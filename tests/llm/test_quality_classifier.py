@@ -36,11 +36,11 @@ def test_a_bounded_sample_of_odd_rows_is_enough_to_learn_from(spark):
     def text(number, count=40):
         return prose(number, count) if number % 2 else prose(number, count).replace(" ", " buy now ")
 
-    docs = documents(spark, [*((number, text(number)) for number in range(200)), (1, text(1)), (200, None), (None, "x")])
+    docs = documents(spark, [*enumerate(map(text, range(200))), (1, text(1)), (200, None), (None, "x")])
     marks = [*((number, number % 2) for number in range(201)), (1, 1), (3, None), (None, 1), (999, 0)]
     model = fit_quality_model(docs, labels(spark, marks), sample_rows=80)
-    unseen = documents(spark, [(1, text(301)), (1, text(301)), (2, text(302)), (None, text(303, 50_000)), (3, None), (4, "")])
-    scored = score_quality(unseen, model).collect()
+    unseen = [(1, text(301)), (1, text(301)), (2, text(302)), (None, text(303, 50_000)), (3, None), (4, "")]
+    scored = score_quality(documents(spark, unseen), model).collect()
     assert [row.predicted for row in scored[:4]] == [1, 1, 0, 1] and 0 <= scored[4].score == scored[5].score <= 1
 
 

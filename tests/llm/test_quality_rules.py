@@ -25,7 +25,7 @@ def base_counts(doc_id, text):
 
 def test_counts_equal_brute_force_on_odd_texts(spark):
     generator = random.Random(0)
-    alphabet = ["a", "b", " ", " ", "\n", "\r\n", "\x0b", " ", "#", "😀"]
+    alphabet = ["a", "b", " ", " ", "\n", "\r\n", "\x0b", "\u00a0", "#", "😀"]
     texts = [None, "", " \n\t", "a " * 8, "a " * 9, "x\n\nx\n \n \nx\r\nx", prose(2, 50_000) + " " + prose(2, 11)]
     texts += ["".join(generator.choices(alphabet, k=300)) for _ in range(20)]
     texts += [" ".join(generator.choices("ab", k=40)) for _ in range(20)]
@@ -66,5 +66,6 @@ def test_the_sample_corpus_is_judged_as_the_sql_says_without_shuffle_or_python(s
     assert not any(step in plan for step in ("Exchange", "Python", "Generate"))
 
     quality = {row["doc_id"]: row["quality"] for row in read_rows(small_dir, "labels")}
-    judged = [row.kept == quality[row.doc_id] for row in verdicts.collect() if row.doc_id in quality and row.n_words >= 20]
+    long_enough = verdicts.where("n_words >= 20").collect()
+    judged = [row.kept == quality[row.doc_id] for row in long_enough if row.doc_id in quality]
     assert sum(judged) > 0.97 * len(judged)

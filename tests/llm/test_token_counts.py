@@ -13,7 +13,7 @@ from carepanel.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, read_rows
 
-FRAGMENTS = [*"''  \n\tsdtrevlma1!é中 \u0085\x1ć²", "re", "ll", "the", "😀", "<|endoftext|>", "<|", "-" * 40]
+FRAGMENTS = [*"''  \n\tsdtrevlma1!é中\u00a0\u0085\x1c\u0301²", "re", "ll", "the", "😀", "<|endoftext|>", "<|", "-" * 40]
 
 
 @pytest.fixture(scope="module")
