@@ -44,9 +44,10 @@ def _numbered_character(reference: str) -> str:
     digits = f"'0' || ltrim('0', btrim({reference}, '&#xX;'))"
     number = f"if(length({digits}) > 8, NULL, conv({digits}, if(contains(lower({reference}), 'x'), 16, 10), 10))"
     character = f"""CASE
-        WHEN point IS NULL OR point > {0x10FFFF} OR point BETWEEN {0xD800} AND {0xDFFF} THEN '�'
+        WHEN point IS NULL OR point > {0x10FFFF} OR point BETWEEN {0xD800} AND {0xDFFF} THEN '\ufffd'
         WHEN point % {0x10000} >= {0xFFFE} THEN ''
-        ELSE coalesce({_looked_up("string(point)", _REMAPPED)}, decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32')) END"""
+        ELSE coalesce({_looked_up("string(point)", _REMAPPED)}, decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32'))
+        END"""
     return f"transform(array(int({number})), point -> {character})[0]"
 
 

@@ -75,8 +75,8 @@ def outline_of(cells: DataFrame, layers: Sequence[Layer], mask: str = "true", al
     kind = f"content IS NOT NULL AND ({mask}), if({also}, row_no, NULL)"
     group = f"file_id, sheet, sheet_no, col_no, {block_of('row_no')}, {kind}"
     ranked = with_columns(cells, depth=f"row_number() OVER (PARTITION BY {group} ORDER BY row_no)")
-    values = dict.fromkeys(["content", *(layer.value for layer in layers)])
-    return materialise(ranked.where(f"depth <= {_depth(layers)}").select(*SHEET, "sheet_no", "row_no", "col_no", *values))
+    columns = dict.fromkeys([*SHEET, "sheet_no", "row_no", "col_no", "content", *(layer.value for layer in layers)])
+    return materialise(ranked.where(f"depth <= {_depth(layers)}").select(*columns))
 
 
 def _top_cells_by_layer(cells: DataFrame, layers: Sequence[Layer]) -> DataFrame:

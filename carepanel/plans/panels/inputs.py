@@ -37,7 +37,7 @@ def start_bridge(raw: RawTables, bridge_dir: str | None = None) -> Future[DataFr
 
 
 def set_aside(files: DataFrame, beds: DataFrame, workforce: DataFrame) -> DataFrame:
-    """The workbooks that give no facts, with the ``reason``, from a ``bed_outline`` and the rows of ``locate_tables``."""
+    """The workbooks that give no facts, with the ``reason``, from a ``bed_outline`` and ``locate_tables``."""
     unreadable = workforce.where("status != 'ok'").selectExpr("file_id", "status AS reason")
     unused = stack([unused_bed_files(files, beds), unreadable])
     return files.select("file_id", "publisher", "folder", "file_name").join(unused, "file_id")

@@ -18,7 +18,8 @@ _QUARTER_START = "if(quarter BETWEEN 1 AND 4, add_months(make_date(year, 1, 1),
 
 def _reports(facts: DataFrame, source: str, measure: str, start: str = _MONTH_START) -> DataFrame:
     period = f"if(year BETWEEN {PLAUSIBLE_YEARS[0]} AND {PLAUSIBLE_YEARS[1]}, {start}, NULL)"
-    return facts.where(f"{measure} IS NOT NULL").selectExpr(f"{source} AS source", "org", f"{period} AS period").dropna()
+    measured = facts.where(f"{measure} IS NOT NULL")
+    return measured.selectExpr(f"{source} AS source", "org", f"{period} AS period").dropna()
 
 
 def find_gaps(reports: DataFrame) -> DataFrame:

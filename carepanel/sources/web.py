@@ -65,7 +65,8 @@ def read_html_table(responses: DataFrame, kind: str, names: Sequence[str]) -> Da
     cells = summarise(pieces, ["url", "row_no", "cell_no"], markup=joined)
     ordered = "sort_array(collect_list(struct(cell_no, text)) FILTER (WHERE cell_no IS NOT NULL)).text"
     rows = summarise(with_columns(cells, text=trimmed(inner_text("markup"))), ["url", "row_no"], texts=ordered)
-    return rows.selectExpr("url", "row_no", *(f"nullif(get(texts, {at}), '') AS {name}" for at, name in enumerate(names)))
+    columns = (f"nullif(get(texts, {index}), '') AS {name}" for index, name in enumerate(names))
+    return rows.selectExpr("url", "row_no", *columns)
 
 
 def read_json_list(responses: DataFrame, kind: str, name: str, fields: str) -> DataFrame:

@@ -23,7 +23,7 @@ def spark() -> Iterator[SparkSession]:
 
 def _sample_dir(size: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 

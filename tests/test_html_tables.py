@@ -23,5 +23,6 @@ PAGES = {
 @pytest.mark.parametrize("case", PAGES)
 def test_the_first_body_gives_all_its_own_rows_and_cells(spark, case):
     page, expected = PAGES[case]
-    responses = spark.createDataFrame([(1, "north", "list", "https://a.example", FETCHED, page)], SCHEMAS["web_responses"])
+    response = (1, "north", "list", "https://a.example", FETCHED, page)
+    responses = spark.createDataFrame([response], SCHEMAS["web_responses"])
     assert_rows(read_html_table(responses, "list", ["first", "second"]).drop("url"), expected)

@@ -26,7 +26,7 @@ def write_files(root, files):
 
 def test_lookups_are_read_by_their_own_headers_with_keys_from_their_paths(spark, tmp_path):
     files = {
-        "north 1999+%/unit_stp/U11_2019.csv": '﻿STP19NM,STP19CDH,STP19CD,LSOA11CD\r\n"A, ""B""",H,007,E1\r\n',
+        "north 1999+%/unit_stp/U11_2019.csv": '\ufeffSTP19NM,STP19CDH,STP19CD,LSOA11CD\r\n"A, ""B""",H,007,E1\r\n',
         "south/unit_utla/councils.csv": 'LSOA11CD,STP19CD,UTLA20NM\nE2,no,"two\nlines"\n\nE3\nE3\nW1,no,x\n',
         "publisher=a%3Ab/folder=unit_stp/file_name=x%3A2021.csv/part-0.txt": "LSOA11CD,STP21CD\nE4,\n",
         "south/other/2020.csv": "LSOA11CD\nE5\n",

@@ -85,7 +85,7 @@ def test_sheet_jobs_scan_the_cells_twice_and_thin_them_out_before_any_shuffle(sp
 def test_unpivoting_shuffles_the_cells_once(spark, tiny_dir):
     cells = spark.read.parquet(f"{tiny_dir}/sheet_cells.parquet")
     sheets = spark.createDataFrame([(1, "A", 9, 1)], "file_id bigint, sheet string, last_row int, key_col int")
-    columns = spark.createDataFrame([(1, "A", 2, 2, "x")], "file_id long, sheet string, col_no int, first_row int, x string")
+    columns = sheets.selectExpr("file_id", "sheet", "2 AS col_no", "2 AS first_row", "'x' AS heading")
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
         plan = unpivot_table(cells, sheets, columns)._jdf.queryExecution().executedPlan().toString()
     assert plan.partition("sheet_cells.parquet")[0].count("Exchange") == 1
