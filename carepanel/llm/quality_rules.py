@@ -4,7 +4,8 @@ All measures come from a document's own row, so the plan is a scan and a project
 shuffle and no Python. Repeats are found by hashing or sorting, never by comparing all pairs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,21 @@ RULES = (
 )
 
 
-def _repeated_words(windows: Column) -> Column:
+def _through(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """The steps applied in turn. Each gets its input bound to a name, so using it twice doesn't compute it twice."""
+    return reduce(F.transform, steps, F.array(value))[0]
+
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows agree in the hash of four of their words. Most texts have none, and need no sorting."""
+
+    def paired(gap: int) -> Callable[[Column], Column]:
+        return lambda parts: F.zip_with(parts, F.slice(parts, 1 + gap, F.size(parts)), lambda a, b: F.xxhash64(a, b))
+
+    return _through(words, paired(2), paired(4), F.array_distinct, F.size) < F.size(words)
+
+
+def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once."""
 
     def repeated_starts(ranked: Column) -> Column:
@@ -63,10 +78,14 @@ def _repeated_words(windows: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    ranked = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start"))))
-    # Passing an array through a list of one binds it to a name, so it is worked out once and not per element.
-    count = F.transform(F.transform(F.array(ranked), repeated_starts), covered)[0]
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
+    def window(word: Column, at: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy the whole array for each window.
+        text = F.concat_ws(" ", word, *(F.get(words, at + later) for later in range(1, REPEAT_WINDOW)))
+        return F.struct(text.alias("window"), at.alias("start"))
+
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
+    count = _through(F.sort_array(F.transform(starts, window)), repeated_starts, covered)
+    return F.when(_may_repeat(words), count).otherwise(0)
 
 
 def _counts(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -74,24 +93,19 @@ def _counts(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     split = id_and_text(docs).withColumns(
         {"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
     )
-    window_starts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    # Inside a lambda, ``slice`` would copy the whole array for each window.
-    windows = F.transform(
-        window_starts, lambda word, at: F.concat_ws(" ", word, *(F.get(words, at + n) for n in range(1, REPEAT_WINDOW)))
-    )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(F.col("windows")),
+        "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(list(stop_words)))),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
     }
     named = (count.cast("bigint").alias(name) for name, count in counts.items())
-    return split.withColumn("windows", windows).select("doc_id", *named)
+    return split.select("doc_id", *named)
 
 
 def _ratios() -> dict[str, Column]:
