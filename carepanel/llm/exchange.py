@@ -11,7 +11,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from carepanel.llm.arrays import binaries, bytes_of, ranges, runs
 from carepanel.workspace import materialise
@@ -20,13 +20,23 @@ PARCELS = "bucket bigint, sender bigint, records binary"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_SHARE = 64
+_TASKS_PER_PARTITION = 4
 _TALLY_SLICES = 512
 
 
+def _tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets to hold ``per_bucket`` each, and to occupy all tasks unless they would be tiny."""
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, -(-total // per_bucket), min(tasks, _SMALLEST_SHARE * total // per_bucket))
+    return max(1, -(-total // per_bucket), min(_tasks(spark), _SMALLEST_SHARE * total // per_bucket))
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """The rows of each ``bucket``. Buckets go to tasks in turn: hashing would give some several times their share."""
+    tasks = min(buckets, _TASKS_PER_PARTITION * _tasks(rows.sparkSession))
+    return rows.withColumn("bucket", rows["bucket"].cast("int")).repartitionById(tasks, "bucket").groupBy("bucket")
 
 
 def text_bytes(docs: DataFrame) -> int:

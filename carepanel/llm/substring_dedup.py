@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from carepanel.llm.anchors import (
@@ -42,7 +42,7 @@ from carepanel.llm.arrays import (
     whole,
 )
 from carepanel.llm.corpus import id_and_text, text_or_empty
-from carepanel.llm.exchange import PARCELS, bucket_count, records_of, settle, text_bytes
+from carepanel.llm.exchange import PARCELS, bucket_count, by_bucket, records_of, settle, text_bytes
 from carepanel.llm.suffix_array import permuted_common_prefixes, suffix_array
 from carepanel.operators.relational import join_on
 
@@ -192,10 +192,8 @@ def _merge_spans(shipments: pa.Table) -> pa.Table:
     stops = reached[np.append(opens[1:], len(places)) - 1].astype(np.int32)
     spans = pa.StructArray.from_arrays([places["start"][opens], stops], ["start", "stop"])
     offsets = np.append(np.flatnonzero(new_document[opens]), len(opens))
-    documents = places[new_document]
-    return pa.table(
-        {"doc_id": documents["doc_id"].copy(), "text_hash": documents["text_hash"].copy(), "spans": lists(spans, offsets)}
-    )
+    documents = {name: places[name][new_document] for name in ("doc_id", "text_hash")}
+    return pa.table(documents | {"spans": lists(spans, offsets)})
 
 
 def repeated_spans(
@@ -227,15 +225,15 @@ def repeated_spans(
     def cut(key: tuple[pa.Scalar], block: pa.Table, answers: pa.Table) -> pa.Table:
         return _cut_passages(key[0].as_py(), _in_order(block), answers, window, buckets)
 
-    def blocks() -> DataFrame:
+    def blocks() -> GroupedData:
         hashed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
-        return hashed.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_hash"), buckets)).groupBy("bucket")
+        return by_bucket(hashed.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_hash"), buckets)), buckets)
 
-    def of_kind(shipments: DataFrame, kind: str) -> DataFrame:
-        return shipments.where(F.col("kind") == kind).groupBy("bucket")
+    def of_kind(shipments: DataFrame, kind: str) -> GroupedData:
+        return by_bucket(shipments.where(F.col("kind") == kind), buckets)
 
-    routes = blocks().applyInArrow(sight, PARCELS).groupBy("bucket").applyInArrow(route, PARCELS)
-    shipped = settle(blocks().cogroup(routes.groupBy("bucket")).applyInArrow(cut, _SHIPMENTS))
+    routes = by_bucket(blocks().applyInArrow(sight, PARCELS), buckets).applyInArrow(route, PARCELS)
+    shipped = settle(blocks().cogroup(by_bucket(routes, buckets)).applyInArrow(cut, _SHIPMENTS))
     frequent = of_kind(shipped, _FOR_SPLITTING)
     windows = frequent.applyInArrow(lambda shipments: _split_into_windows(shipments, window, buckets), _SHIPMENTS)
     shipped = shipped.unionByName(settle(windows))
