@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from carepanel.llm.arrays import lists, offsets_of, portions, runs, sums_between
-from carepanel.llm.exchange import PARCELS, receive, records_of, send, settle, short_keys
+from carepanel.llm.exchange import PARCELS, by_bucket, receive, records_of, send, settle, short_keys
 from carepanel.llm.signatures import largest_partner, shingle_sets, sign
 from carepanel.operators.relational import stack
 
@@ -94,7 +94,7 @@ def signed_sets(
 
     def blocks() -> GroupedData:
         rows = stack([texts, copies.select("doc_id", "digest")])
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "digest"), buckets)).groupBy("bucket")
+        return by_bucket(rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "digest"), buckets)), buckets)
 
-    answers = blocks().applyInArrow(count, PARCELS).groupBy("bucket").applyInArrow(_answer_frequencies, PARCELS)
-    return settle(blocks().cogroup(answers.groupBy("bucket")).applyInArrow(sign_block, _SETS))
+    answers = by_bucket(blocks().applyInArrow(count, PARCELS), buckets).applyInArrow(_answer_frequencies, PARCELS)
+    return settle(blocks().cogroup(by_bucket(answers, buckets)).applyInArrow(sign_block, _SETS))
