@@ -76,6 +76,12 @@ def block_of(position: str) -> str:
     return f"greatest({position}, 0) div {ROWS_PER_BLOCK}"
 
 
+def occupied_blocks(position: str) -> str:
+    """An aggregate that marks, in two words, both base-64 digits of the number of each block that has rows."""
+    digits = {"low": block_of(position), "high": f"{block_of(position)} div 64"}
+    return f"struct({', '.join(f'bit_or(shiftleft(1L, int({digit}))) AS {name}' for name, digit in digits.items())})"
+
+
 def join_in_blocks(rows: DataFrame, groups: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Give the numbered rows of each sheet or file the one row that ``groups`` has for it.
 
@@ -83,9 +89,13 @@ def join_in_blocks(rows: DataFrame, groups: DataFrame, keys: Sequence[str], posi
     consecutive positions. A group is copied once per block up to its ``last_row``: short files
     cost nothing extra, and long ones spread over as many tasks as they need. Windows and
     aggregates that include ``keys`` and ``block`` reuse this shuffle, also ones before it if ``rows``
-    already has its ``block``. Rows without a group are dropped.
+    already has its ``block``. Rows without a group are dropped. If the groups have their
+    ``occupied_blocks`` as ``occupied``, a stray row far below the others doesn't cause copies for the gap.
     """
     copies = groups.selectExpr("* EXCEPT (last_row)", f"explode(sequence(0, {block_of('last_row')})) AS block")
+    if "occupied" in groups.columns:
+        marks = "shiftright(occupied.low, int(block)) & shiftright(occupied.high, int(block div 64))"
+        copies = copies.where(f"({marks} & 1) = 1").drop("occupied")
     blocked = rows if "block" in rows.columns else with_columns(rows, block=block_of(position))
     return blocked.join(copies, [*keys, "block"])
 

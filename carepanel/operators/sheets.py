@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepanel.functions.sql import literal, one_of, struct_of
-from carepanel.operators.relational import block_of, earliest, join_in_blocks, summarise, with_columns
+from carepanel.operators.relational import block_of, earliest, join_in_blocks, occupied_blocks, summarise, with_columns
 
 SHEET = ["file_id", "sheet"]
 SHEET_ROW = [*SHEET, "block", "row_no"]
 
 
 def list_sheets(cells: DataFrame, /, **findings: str) -> DataFrame:
-    """One row per sheet with ``sheet_no``, ``last_row`` and any further aggregates of its cells."""
-    return summarise(cells, SHEET, sheet_no="min(sheet_no)", last_row="max(row_no)", **findings)
+    """One row per sheet with ``sheet_no``, ``last_row``, its ``occupied`` blocks and any further aggregates."""
+    extent = {"last_row": "max(row_no)", "occupied": occupied_blocks("row_no")}
+    return summarise(cells, SHEET, sheet_no="min(sheet_no)", **extent, **findings)
 
 
 def first_row_with(anchor: str) -> str:

@@ -9,7 +9,7 @@ from carepanel.functions.sql import literal, mapped, one_of
 from carepanel.functions.text import contains_none, squished
 from carepanel.operators.allocation import apportion, population_shares
 from carepanel.operators.headings import left, strip_headings, up, up_left
-from carepanel.operators.relational import latest, summarise, with_columns
+from carepanel.operators.relational import latest, occupied_blocks, summarise, with_columns
 from carepanel.operators.sheets import first_row_with
 from carepanel.plans.geography.weights import council_units
 from carepanel.sources.tables import LANDING_ORDER, RawTables
@@ -37,6 +37,7 @@ def _keyed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
         cells.where(f"{SHEET_RULE} OR ({is_title})"),
         ["file_id"],
         last_row=f"max(row_no) FILTER (WHERE {SHEET_RULE})",
+        occupied=occupied_blocks("row_no"),
         table_row=first_row_with(one_of("content", FIRST_HEADINGS)),
         title=f"min_by(content, row_no) FILTER (WHERE NOT {SHEET_RULE})",
     )
@@ -67,7 +68,7 @@ def tidy_social_care(files: DataFrame, cells: DataFrame) -> DataFrame:
     labelled = strip_headings(
         cells.where(SHEET_RULE),
         LAYERS,
-        used.selectExpr("file_id", f"'{TABLE_SHEET}' AS sheet", "table_row", "last_row", "year"),
+        used.selectExpr("file_id", f"'{TABLE_SHEET}' AS sheet", "table_row", "last_row", "occupied", "year"),
         start="table_row",
         describe={"role": mapped("measure", ROLES)},
     )

@@ -84,7 +84,7 @@ def tidy_workforce(tables: DataFrame, cells: DataFrame, groups: str = "true") ->
     columns = with_columns(headings, staff_group="content").where(f"col_no >= total_col AND ({groups})")
     long = unpivot_table(
         cells,
-        tables.selectExpr(*SHEET, "last_row", "total_col - 1 AS key_col", "year", "month"),
+        tables.selectExpr(*SHEET, "last_row", "occupied", "total_col - 1 AS key_col", "year", "month"),
         columns.selectExpr(*SHEET, "col_no", "row_no + 1 AS first_row", "staff_group"),
     )
     staff = with_columns(long.where(f"key != {literal(CODE_HEADING)}"), org="key", fte=decimal_number("content"))

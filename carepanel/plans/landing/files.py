@@ -36,7 +36,10 @@ def archive_csv_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the landed CSV files and archives that still hold their bytes, as numbered lines."""
+    """Every record of the landed CSV files and archives that still hold their bytes, as numbered lines.
+
+    An archive that can't be read gives no lines; ``archive_csv_members`` lists those.
+    """
     return files_to_lines(RawTables(spark, data_dir)["landed_files"])
 
 

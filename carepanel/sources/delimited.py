@@ -13,10 +13,12 @@ from carepanel.functions.delimited import split_fields, unquoted, without_byte_o
 from carepanel.functions.sql import literal
 from carepanel.functions.text import matches
 from carepanel.operators.relational import computed_once, join_in_blocks, join_on, summarise, with_columns
-from carepanel.workspace import materialise
+from carepanel.workspace import glob_escaped, materialise
 
 MEMBER = ["file_id", "member_name"]
 
+_PATH = "url_decode(replace(uri, '+', '%2B'))"
+
 # For files with line breaks inside quotes: a line that shows one, and a whole record of such a file.
 _QUOTED = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
@@ -123,13 +125,14 @@ def read_csv_files(
     first_line, unclosed = "min_by(line_text, place)", matches("line_text", _ENDS_INSIDE_QUOTES)
     files = materialise(summarise(lines, ["uri"], header_text=first_line, multiline=f"bool_or({unclosed})"))
     headers, records = files.where("NOT multiline"), lines.selectExpr("uri", "false AS multiline", "line_text")
-    if not files.where("multiline").isEmpty():
-        broken = join_on(_read_text(spark, locations, "\n"), files.where("multiline"), ["uri"], "left_semi")
+    # These are some of the paths that Spark has already listed in this process in order to scan them.
+    if multiline_paths := files.where("multiline").selectExpr(f"{_PATH} AS path").toArrow()["path"].to_pylist():
+        broken = _read_text(spark, [glob_escaped(path) for path in multiline_paths], "\n")
         joined = materialise(with_columns(_joined_at_quoted_breaks(broken), multiline="true"))
         headers = headers.unionByName(summarise(joined, ["uri", "multiline"], header_text=first_line))
         records = records.unionByName(joined.drop("place"))
 
-    keyed = with_columns(with_columns(headers, path="url_decode(replace(uri, '+', '%2B'))"), **(keys or {}))
+    keyed = with_columns(with_columns(headers, path=_PATH), **(keys or {}))
     named = computed_once(keyed, header=f"transform({split_fields('header_text')}, heading -> {heading})")
     layouts = materialise(locate_columns(with_columns(named, width="size(header)"), columns))
     data = join_on(records, layouts, ["uri", "multiline"], "inner").where("line_text != header_text")

@@ -5,7 +5,7 @@ has marked that folder complete. A run that stops halfway therefore leaves the t
 and no rows are ever overwritten or removed. Folders before the newest ``full`` one are no longer
 read and can be left to a retention policy. A table has one writer at a time.
 
-For other tools, the text file ``_CURRENT`` names the folders that make up the table, oldest first.
+For other tools, the last text file in ``_versions`` names the folders that make up the table, oldest first.
 """
 
 import uuid
@@ -144,8 +144,9 @@ class StoredTable:
         self._note_current()
 
     def _note_current(self) -> None:
-        names = "".join(f"{version.folder.rpartition('/')[2]}\n" for version in self.versions())
-        file_system, path = hadoop_path(self.spark, f"{self.location}/_CURRENT")
+        versions = self.versions()
+        names = "".join(f"{version.folder.rpartition('/')[2]}\n" for version in versions)
+        file_system, path = hadoop_path(self.spark, f"{self.location}/_versions/{versions[-1].number:08d}.txt")
         with closing(file_system.create(path, True)) as note:
             note.write(names.encode())
 

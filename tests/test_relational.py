@@ -6,7 +6,9 @@ from carepanel.operators.relational import (
     join_on,
     latest,
     narrowed_to,
+    occupied_blocks,
     side_by_side,
+    summarise,
 )
 from tests.support import assert_rows
 
@@ -38,6 +40,15 @@ def test_a_join_in_blocks_equals_a_plain_join(spark):
     assert_rows(joined, [(1, at, "kept") for at in positions])
 
 
+def test_a_stray_row_does_not_cause_copies_for_the_gap_above_it(spark):
+    positions = [1, 300, 1_048_575]
+    rows = spark.createDataFrame([(1, at) for at in positions], "file_id int, row_no int")
+    groups = summarise(rows, ["file_id"], last_row="max(row_no)", occupied=occupied_blocks("row_no"))
+    assert_rows(join_in_blocks(rows, groups, ["file_id"], "row_no").drop("block"), [(1, at) for at in positions])
+    one_per_block = spark.range(4096).selectExpr("1 AS file_id", f"id * {ROWS_PER_BLOCK} AS row_no")
+    assert join_in_blocks(one_per_block, groups, ["file_id"], "row_no").count() == 6
+
+
 def test_narrowing_keeps_every_wanted_file_and_still_filters_when_crowded(spark, monkeypatch):
     rows, files = spark.range(20_000).toDF("file_id"), spark.range(300).toDF("file_id")
     assert narrowed_to(rows, files).count() == 300

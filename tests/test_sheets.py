@@ -104,7 +104,7 @@ def test_anchors_labels_and_first_sheets(spark):
     anchored = strip_headings(cells, [up("heading")], sheets, start="table_row")
     assert_rows(anchored.select("heading", "content"), [("Code", "Period:"), ("x", "June")])
     assert_rows(value_beside(cells, "Period:", 1), [(1, "Data", 2, "May"), (1, "Notes", 1, None)])
-    assert_rows(first_sheet(list_sheets(cells)), [(1, "Notes", 1, 1)])
+    assert_rows(first_sheet(list_sheets(cells)).drop("occupied"), [(1, "Notes", 1, 1)])
 
 
 def test_a_range_is_read_by_sheet_name_with_its_own_marks(spark):

@@ -83,5 +83,5 @@ def test_other_tools_can_find_the_current_rows(spark, tmp_path):
     table.replace(spark.range(9))
     table.replace(spark.range(2))
     table.append(spark.range(2, 3))
-    folders = [str(tmp_path / name) for name in (tmp_path / "_CURRENT").read_text().split()]
+    folders = [str(tmp_path / name) for name in max(tmp_path.glob("_versions/*.txt")).read_text().split()]
     assert_rows(spark.read.parquet(*folders), [(0,), (1,), (2,)])
