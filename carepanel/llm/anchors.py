@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from carepanel.llm.arrays import chained, changes, eight_bytes_at, owners_of, runs, scramble
-from carepanel.llm.exchange import receive, records_of, send, short_keys
+from carepanel.llm.exchange import look_up, receive, records_of, send, short_keys
 
 FREQUENT = 0
 SHORTEST_WINDOW = 8
@@ -27,6 +27,7 @@ ROUTE = np.dtype([("key", "<u4"), ("route", "<u4")])
 _PLACE_BYTES = 256
 _SLICE_BYTES = 1 << 16
 _FEW_DOCUMENTS = 8
+_USUAL_WINDOWS = 64
 _ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -60,7 +61,8 @@ def _anchor_runs(loads: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
     hashes = scramble(loads[anchor + length - 8])
     for skipped in range(0, length - 8, 8):
         hashes = chained(hashes, loads[anchor + skipped])
-    return firsts, hashes
+    differs = changes(hashes)
+    return firsts[differs], hashes[differs]
 
 
 def find_segments(data: np.ndarray, offsets: np.ndarray, window: int, buckets: int) -> Segments:
@@ -83,21 +85,20 @@ def find_segments(data: np.ndarray, offsets: np.ndarray, window: int, buckets: i
 
 
 def report_sightings(block: int, segments: Segments) -> pa.Table:
-    """Tell each anchor's bucket where and how often this block has it."""
+    """Tell each anchor's bucket where and how often this block has it. A long periodic segment counts as many."""
     order = np.argsort(segments.key)
     keys, starts, rows = segments.key[order], segments.start[order], segments.row[order]
     firsts, counts = runs(keys)
     documents = np.add.reduceat(changes(np.sort(owners_of(counts) << 32 | rows)), firsts, dtype=np.int64)
+    loads = np.add.reduceat(segments.windows[order] // _USUAL_WINDOWS + 1, firsts)
     places = np.minimum.reduceat(starts, firsts) // _PLACE_BYTES
-    sightings = records_of(SIGHTING, keys[firsts], places, np.minimum(counts, 0xFFFF), np.minimum(documents, 0xFF))
+    sightings = records_of(SIGHTING, keys[firsts], places, np.minimum(loads, 0xFFFF), np.minimum(documents, 0xFF))
     return send(block, keys[firsts] >> 32, sightings)
 
 
 def assign_routes(bucket: int, parcels: pa.Table, frequent_from: int) -> pa.Table:
     """Answer the blocks with a route for each anchor that several documents have."""
     blocks, sightings = receive(parcels, SIGHTING)
-    order = np.sort(sightings["key"].astype(np.int64) << 31 | np.arange(len(blocks))) & (1 << 31) - 1
-    blocks, sightings = blocks[order], sightings.take(order)
     firsts, sighted = runs(sightings["key"])
     counts, documents = (np.add.reduceat(sightings[name].astype(np.int64), firsts) for name in ("count", "documents"))
 
@@ -113,8 +114,5 @@ def assign_routes(bucket: int, parcels: pa.Table, frequent_from: int) -> pa.Tabl
 
 def routed_segments(segments: Segments, answers: pa.Table) -> tuple[Segments, np.ndarray]:
     """The segments whose anchor got a route, and those routes."""
-    buckets, routes = receive(answers, ROUTE)
-    known = np.append(buckets << 32 | routes["key"], np.iinfo(np.int64).max)
-    found = np.searchsorted(known, segments.key)
-    routed = known[found] == segments.key
-    return Segments(*(column[routed] for column in segments)), routes["route"][found[routed]].astype(np.int64)
+    routed, routes = look_up(segments.key, answers, ROUTE)
+    return Segments(*(column[routed] for column in segments)), routes["route"].astype(np.int64)

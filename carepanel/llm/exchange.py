@@ -74,13 +74,30 @@ def send(sender: int, buckets: np.ndarray, records: np.ndarray) -> pa.Table:
     )
 
 
-def receive(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of each record, and the records, in an order that doesn't depend on their arrival."""
     parcels = parcels.sort_by("sender")
     data, offsets = bytes_of(parcels["records"])
     return np.repeat(parcels["sender"].to_numpy(), np.diff(offsets) // layout.itemsize), data.view(layout)
 
 
+def receive(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The sender of each record in a bucket, and the records, ordered by their 32-bit ``key`` and then by sender."""
+    senders, records = _unpack(parcels, layout)
+    # Sorting the keys with their positions attached is several times faster than a stable argsort.
+    order = np.sort(records["key"].astype(np.int64) << 31 | np.arange(len(records))) % (1 << 31)
+    return senders[order], records.take(order)
+
+
+def look_up(keys: np.ndarray, answers: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``short_keys`` their buckets have answered, and the record for each that was. Answers come in key order."""
+    buckets, records = _unpack(answers, layout)
+    known = np.append(buckets << 32 | records["key"], np.iinfo(np.int64).max)
+    found = np.searchsorted(known, keys)
+    answered = known[found] == keys
+    return answered, records.take(found[answered])
+
+
 def tally(rows: DataFrame, add_batch: Callable[[np.ndarray, pa.RecordBatch], None], size: int) -> np.ndarray:
     """``size`` counts over all rows. Each task adds its batches to one vector; the vectors are summed in slices."""
     bounds = np.linspace(0, size, min(size, _TALLY_SLICES) + 1).astype(np.int64)

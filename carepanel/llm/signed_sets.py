@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from carepanel.llm.arrays import lists, offsets_of, portions, runs, sums_between
-from carepanel.llm.exchange import PARCELS, by_bucket, receive, records_of, send, settle, short_keys
+from carepanel.llm.exchange import PARCELS, by_bucket, look_up, receive, records_of, send, settle, short_keys
 from carepanel.llm.signatures import largest_partner, shingle_sets, sign
 from carepanel.operators.relational import stack
 
@@ -39,26 +39,21 @@ def _count_shingles(number: int, block: pa.Table, shingle_words: int, buckets: i
 
 def _answer_frequencies(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
     blocks, counted = receive(parcels, _COUNT)
-    order = np.sort(counted["key"].astype(np.int64) << 31 | np.arange(len(blocks))) & (1 << 31) - 1
-    counted = counted.take(order)
     firsts, lengths = runs(counted["key"])
     totals = np.repeat(np.add.reduceat(counted["count"], firsts, dtype=np.int64), lengths)
     shared = totals > 1
     answers = records_of(_FREQUENCY, counted["key"][shared], np.minimum(totals[shared], 0xFFFF))
-    return send(key[0].as_py(), blocks[order[shared]], answers)
+    return send(key[0].as_py(), blocks[shared], answers)
 
 
 def _sign_block(block: pa.Table, answers: pa.Table, shingle_words: int, threshold: Fraction, buckets: int) -> pa.Table:
     shingles, sizes = shingle_sets(block["text"], shingle_words)
-    senders, answered = receive(answers, _FREQUENCY)
-    known, keys = np.append(senders << 32 | answered["key"], np.iinfo(np.int64).max), short_keys(shingles, buckets)
-    found = np.searchsorted(known, keys)
-    is_shared = known[found] == keys
+    is_shared, answered = look_up(short_keys(shingles, buckets), answers, _FREQUENCY)
     shared = sums_between(is_shared, offsets_of(sizes))
 
     may_link = (shared * threshold.denominator >= sizes * threshold.numerator) & block["doc_id"].is_valid().to_numpy()
-    wanted = is_shared & np.repeat(may_link, sizes)
-    shingles, frequencies, offsets = shingles[wanted], answered["count"][found[wanted]], offsets_of(shared * may_link)
+    wanted, offsets = np.repeat(may_link, shared), offsets_of(shared * may_link)
+    shingles, frequencies = shingles[is_shared][wanted], answered["count"][wanted]
     signatures, n_signatures = [np.zeros(0, np.uint64)], np.zeros(len(sizes), np.int64)
     for portion in portions(sizes[may_link] + 64, _SIGNED_AT_ONCE):
         rows = np.flatnonzero(may_link)[portion]

@@ -46,14 +46,14 @@ from carepanel.llm.exchange import PARCELS, bucket_count, by_bucket, records_of,
 from carepanel.llm.suffix_array import permuted_common_prefixes, suffix_array
 from carepanel.operators.relational import join_on
 
-# A stretch of a document. The hash of the text tells apart rows that share an id.
-_PLACE = np.dtype(
-    [("doc_id", "<i8"), ("text_hash", "<i8"), ("block", "<u4"), ("start", "<i4"), ("length", "<i4"), ("route", "<u4")]
-)
+# A stretch of a document. The hash of the text tells apart rows that share an id. A window that recurs
+# without a gap has one place for all those times: if it is a repeat, so are the next ``overhang`` bytes.
+_DOCUMENT = [("doc_id", "<i8"), ("text_hash", "<i8"), ("block", "<u4")]
+_PLACE = np.dtype([*_DOCUMENT, ("start", "<i4"), ("length", "<i4"), ("overhang", "<i4"), ("route", "<u4")])
 _FOR_SHARD, _FOR_SPLITTING, _REPEATED = "shard", "split", "repeated"
 _SHIPMENTS = "kind string, bucket bigint, places binary, texts binary"
 _SPANS = "doc_id bigint, text_hash bigint, spans array<struct<start: int, stop: int>>"
-_SPLIT_BYTES = 1 << 16
+_WINDOWS_AT_ONCE = 1 << 16
 
 
 class _Passages(NamedTuple):
@@ -125,24 +125,37 @@ def _cut_passages(block: int, docs: pa.Table, answers: pa.Table, window: int, bu
     rows, starts, routes = segments.row[firsts], segments.start[firsts], routes[firsts]
     lengths = np.add.reduceat(segments.windows, firsts) + window - 1
     identity = (docs[name].to_numpy()[rows] for name in ("doc_id", "text_hash"))
-    places = records_of(_PLACE, *identity, block, starts - offsets[rows], lengths, routes)
+    places = records_of(_PLACE, *identity, block, starts - offsets[rows], lengths, 0, routes)
     passages = _Passages(places, _cut(data, starts, lengths))
     usual, frequent = (passages.take(np.flatnonzero(chosen)) for chosen in (routes != FREQUENT, routes == FREQUENT))
     for_shards = _ship(_FOR_SHARD, usual.places["route"] % buckets, *usual)
     return pa.concat_tables([for_shards, _deal_by_content(_FOR_SPLITTING, frequent, buckets)])
 
 
+def _fold_recurrences(windows: _Passages, sources: np.ndarray) -> _Passages:
+    """One of each chain of equal, overlapping windows of a source, so that periodic text gives only a few."""
+    groups = pc.dictionary_encode(windows.texts).indices.to_numpy()
+    order = np.argsort(groups, kind="stable")
+    starts = windows.places["start"][order]
+    gaps = np.cumsum(np.diff(starts, prepend=0) > windows.places["length"])
+    firsts, lengths = runs(groups[order], sources[order], gaps)
+    folded = windows.take(order[firsts])
+    folded.places["overhang"] = starts[firsts + lengths - 1] - starts[firsts]
+    return folded
+
+
 def _split_into_windows(shipments: pa.Table, window: int, buckets: int) -> pa.Table:
     passages, repeats = _first_holders(_unpack(shipments))
-    data, offsets = bytes_of(passages.texts)
+    (data, offsets), first_window = bytes_of(passages.texts), offsets_of(passages.places["length"] - window + 1)
     dealt = [_ship_repeats(repeats)]
-    for rows in portions(passages.places["length"], _SPLIT_BYTES):
-        counts = passages.places["length"][rows] - window + 1
-        places = np.repeat(passages.places[rows], counts)
-        places["start"] += ranges(0, counts)
+    for first in range(0, first_window[-1], _WINDOWS_AT_ONCE):
+        numbers = np.arange(first, min(first + _WINDOWS_AT_ONCE, first_window[-1]))
+        rows = np.searchsorted(first_window, numbers, "right") - 1
+        places, skipped = passages.places.take(rows), numbers - first_window[rows]
+        places["start"] += skipped
         places["length"] = window
-        texts = _cut(data, ranges(offsets[:-1][rows], counts), places["length"])
-        dealt.append(_deal_by_content(_FOR_SHARD, _Passages(places, texts), buckets))
+        windows = _Passages(places, _cut(data, offsets[rows] + skipped, places["length"]))
+        dealt.append(_deal_by_content(_FOR_SHARD, _fold_recurrences(windows, rows), buckets))
     return pa.concat_tables(dealt)
 
 
@@ -187,7 +200,7 @@ def _merge_spans(shipments: pa.Table) -> pa.Table:
     new_document = changes(places["doc_id"], places["text_hash"])
     # With the document's number above the position, one running maximum serves all documents.
     starts = np.cumsum(new_document) << 32 | places["start"]
-    reached = np.maximum.accumulate(starts + places["length"])
+    reached = np.maximum.accumulate(starts + places["length"] + places["overhang"])
     opens = np.flatnonzero(starts > np.append(-1, reached[:-1]))
     stops = reached[np.append(opens[1:], len(places)) - 1].astype(np.int32)
     spans = pa.StructArray.from_arrays([places["start"][opens], stops], ["start", "stop"])

@@ -55,6 +55,7 @@ def test_removal_equals_brute_force_on_odd_documents(spark, window, sizes):
     texts = [None, "", "short", long, edited(long, 0, 30), "x" * 49, "x" * 50, "x" * 3000, "xy" * 900, "yx" * 40]
     texts += [f"{prose(seed, seed % 9)} {passage[seed % 7 :]} {prose(-seed, seed % 5)}" for seed in range(10, 70)]
     texts += [passage] * 12 + ["".join(generator.choices("é\0", [9, 1], k=200)) for _ in range(12)]
+    texts += [("ab" + "c" * (seed % 3)) * (30 + seed) + "-" * seed + "abc" * 25 for seed in range(40)]
     ids = generator.sample(range(-50, 2**40), len(texts))
     rows = [*zip(ids, texts), (None, passage), (-60, prose(3, 30)), (-60, prose(3, 35)), (7, passage), (7, passage)]
     docs = documents(spark, rows)
