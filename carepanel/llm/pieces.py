@@ -69,6 +69,8 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
         vocabulary = pc.dictionary_encode(pa.concat_arrays([self._words, words.flatten()]))
+        # Arrow would keep the memory of its hash table, where the arrays that follow can't use it.
+        pa.default_memory_pool().release_unused()
         self._learn(vocabulary.dictionary[known:])
         entries, offsets = vocabulary.indices.to_numpy()[known:], offsets_of(self._counts)
         counts = self._counts.take(entries)

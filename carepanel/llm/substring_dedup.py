@@ -288,8 +288,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, **sizes: int) -> DataFrame
     marked = join_on(rows, repeated_spans(docs, window, **sizes), ["doc_id", "text_hash"])
     text, touched = F.col("document.text").cast("string"), F.col("spans").isNotNull()
     spans = F.coalesce("spans", F.array())
-    cut = F.arrow_udf(_kept_parts, "bytes binary, text string")(F.when(touched, text.cast("binary")), spans)
-    return marked.withColumn("kept", cut).select(
+    # Marked so that a filter on the kept text reuses it, instead of starting a second Python worker per task.
+    cut = F.arrow_udf(_kept_parts, "bytes binary, text string").asNondeterministic()
+    return marked.withColumn("kept", cut(F.when(touched, text.cast("binary")), spans)).select(
         "doc_id",
         "document",
         spans.alias("spans"),
