@@ -12,7 +12,7 @@ from carepanel.plans.organisations.directory import read_directory
 from carepanel.plans.organisations.postcodes import locate_by_postcode
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
-from carepanel.workspace import materialise, new_folder
+from carepanel.workspace import concurrently, materialise, new_folder
 
 BRIDGE_TABLE = "org_area_bridge"
 
@@ -100,9 +100,14 @@ def weigh_links(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame)
 
 
 def _ingredients(raw: RawTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    directory = materialise(read_directory(raw["org_records"]))
+    """The directory, the areas and the areas by postcode. The first two are parsed once and used several times."""
+    directory, areas = concurrently(
+        raw.spark,
+        lambda: materialise(read_directory(raw["org_records"])),
+        lambda: materialise(target_areas(raw["web_responses"])),
+    )
     by_postcode = locate_by_postcode(directory, raw["postcodes"], raw["unit_areas"])
-    return directory, target_areas(raw["web_responses"]), by_postcode
+    return directory, areas, by_postcode
 
 
 def load_bridge(raw: RawTables, bridge_dir: str | None = None) -> DataFrame:
