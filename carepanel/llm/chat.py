@@ -12,15 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carepanel.llm.chat_template import BEGIN, Expansion, TurnWriter, read_turns, unescape
-from carepanel.operators.relational import join_on, summarise
+from carepanel.operators.relational import stack, summarise
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 
-_SEGMENTS = """conv_id bigint, segment struct<block: bigint, part: int>, text string,
+_SEGMENTS = """conv_id bigint, segment struct<block: bigint, part: int>, is_whole boolean, text string,
     loss_spans array<struct<start: bigint, stop: bigint>>,
     attachments array<struct<position: bigint, kind: string, uri: string, tokens: bigint>>"""
-_DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-    formatted_chars bigint"""
+_DIGEST = """digest struct<n_turns: bigint, turns_sha256: string, loss_chars: bigint, loss_sha256: string,
+    formatted_chars: bigint>"""
+_LAST_BLOCK = 2**63 - 1
 _ROWS_AT_ONCE = 64
 
 
@@ -29,38 +30,49 @@ def with_text_parts(turns: DataFrame) -> DataFrame:
     return turns.withColumn("parts", F.array(F.struct(F.lit("text").alias("type"), F.col("text").alias("text"))))
 
 
-def _stream_groups(
-    rows: DataFrame, keys: list[str], order: list, handle: Callable[[Iterable[dict]], Iterable[dict]], schema: str
-) -> DataFrame:
-    """What ``handle`` makes of the ordered rows of each key. They pass by one at a time and are never gathered."""
+def _stream_rows(rows: DataFrame, handle: Callable[[Iterable[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """What ``handle`` makes of the rows of each task. They pass by a few at a time and are never gathered."""
     output = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        groups = groupby((row for part in slices for row in part.to_pylist()), key=itemgetter(*keys))
-        for results in batched((result for _, group in groups for result in handle(group)), _ROWS_AT_ONCE):
+        for results in batched(handle(row for part in slices for row in part.to_pylist()), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(stream, output)
+    return rows.mapInArrow(stream, output)
+
+
+def _stream_groups(
+    rows: DataFrame, keys: list[str], order: list, handle: Callable[[Iterable[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Like ``_stream_rows``, for the ordered rows of each key."""
+
+    def handle_each(ordered: Iterable[dict]) -> Iterator[dict]:
+        for _, group in groupby(ordered, key=itemgetter(*keys)):
+            yield from handle(group)
 
+    return _stream_rows(rows.repartition(*keys).sortWithinPartitions(*keys, *order), handle_each, schema)
 
-def _segments(turns: Iterable[dict], expansion: Expansion, segment_chars: int) -> Iterator[dict]:
-    segment, part = None, 0
-    for turn in turns:
+
+def _segments(rows: Iterable[dict], expansion: Expansion, segment_chars: int) -> Iterator[dict]:
+    """The segments of one block. A conversation's first block opens with a row that tells if it is the only one."""
+    segment, part, begin, is_only_block = None, 0, "", False
+    for row in rows:
+        if row["is_only_block"] is not None:
+            begin, is_only_block = BEGIN, row["is_only_block"]
+            continue
+        if segment and len(segment["text"]) >= segment_chars:
+            yield segment
+            segment, part, begin = None, part + 1, ""
         if segment is None:
-            begin = BEGIN if part == 0 and turn["block"] == turn["first_block"] else ""
-            position = {"conv_id": turn["conv_id"], "segment": (turn["block"], part)}
+            position = {"conv_id": row["conv_id"], "segment": (row["block"], part), "is_whole": False}
             segment = position | {"text": begin, "loss_spans": [], "attachments": []}
-        written, shift = TurnWriter(turn["role"], expansion).write(turn["parts"] or ()), len(segment["text"])
+        written, shift = TurnWriter(row["role"], expansion).write(row["parts"] or ()), len(segment["text"])
         segment["text"] += written.text
         segment["loss_spans"] += [(shift + start, shift + stop) for start, stop in written.loss_spans]
         segment["attachments"] += [(shift + at, *details) for at, *details in written.attachments]
-        if len(segment["text"]) >= segment_chars:
-            yield segment
-            segment, part = None, part + 1
-    if segment:
-        yield segment
+    yield segment | {"is_whole": is_only_block and part == 0}
 
 
 def format_conversations(
@@ -68,7 +80,7 @@ def format_conversations(
 ) -> DataFrame:
     """Write the rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (a list of ``PART``) in the chat template.
 
-    A conversation comes out as one row, unless it is very long: then it is cut between turns, at
+    A conversation comes out as one row that ``is_whole``. A very long one is cut between turns, at
     multiples of ``segment_turns`` and after ``segment_chars``, and its rows' ``text`` in the order of
     ``segment`` is the whole. ``loss_spans`` cover the assistant's texts, in code points from 0.
     ``attachments`` has the position, kind, reference and expanded tokens of each placeholder, and
@@ -80,23 +92,25 @@ def format_conversations(
     """
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.expr(f"bigint(turn) div {segment_turns}").alias("block"),
+        F.expr(f"coalesce(bigint(turn) div {segment_turns}, {_LAST_BLOCK})").alias("block"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         "parts",
     )
-    rows = join_on(rows, summarise(rows, ["conv_id"], first_block="min(block)"), ["conv_id"])
-    order = [F.asc_nulls_last("turn"), "role", "parts"]
+    openings = summarise(rows, ["conv_id"], block="min(block)", is_only_block="min(block) = max(block)")
+    rows, order = stack([rows, openings]), [*map(F.asc_nulls_last, ("is_only_block", "turn")), "role", "parts"]
     segments = _stream_groups(
         rows, ["conv_id", "block"], order, lambda group: _segments(group, expansion, segment_chars), _SEGMENTS
     )
     return segments.withColumn("attachment_tokens", F.expr("aggregate(attachments.tokens, 0L, (sum, n) -> sum + n)"))
 
 
-def _digest(segments: Iterable[dict]) -> Iterator[dict]:
+def _digest(segments: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for segment in segments:
+        if segment.get("digest"):
+            return segment
         for role, text in read_turns(segment["text"]):
             turns.update(f"{role}\n{text}\n".encode())
             totals["n_turns"] += 1
@@ -105,15 +119,23 @@ def _digest(segments: Iterable[dict]) -> Iterator[dict]:
             loss.update(trained.encode())
             totals["loss_chars"] += len(trained)
         totals["formatted_chars"] += len(segment["text"])
-    yield totals | {"conv_id": segment["conv_id"], "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    digest = totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": segment["conv_id"], "digest": digest}
 
 
 def read_back_digests(segments: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests of each formatted conversation, to prove that nothing was lost or altered.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn as parsed from the text, and
-    ``loss_sha256`` the unescaped text under the loss mask. A digest has to see its conversation in
-    order, so the segments of one conversation stream through one task.
+    ``loss_sha256`` the unescaped text under the loss mask. Whole conversations are digested where they
+    are. A digest has to see its input in order, so the segments of a long one stream through one task.
     """
-    order = [F.asc_nulls_last("segment.block"), "segment.part"]
-    return _stream_groups(segments.select("conv_id", "segment", "text", "loss_spans"), ["conv_id"], order, _digest, _DIGESTS)
+    partly_digested = _stream_rows(
+        segments.select("conv_id", "segment", "is_whole", "text", "loss_spans"),
+        lambda rows: (_digest([row]) if row["is_whole"] else row for row in rows),
+        f"{_SEGMENTS}, {_DIGEST}",
+    )
+    digested = _stream_groups(
+        partly_digested, ["conv_id"], ["segment"], lambda group: [_digest(group)], f"conv_id bigint, {_DIGEST}"
+    )
+    return digested.select("conv_id", "digest.*")
