@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepanel.llm.arrays import elements_of, lists, offsets_of, owners_of
+from carepanel.llm.exchange import settle
 from carepanel.llm.proximity_graph import build_edges, cosines, medoid, range_search, undirected_graph
 from carepanel.llm.vector_shards import overlapping_shards, unit_vectors
 from carepanel.operators.graph import connected_components
-from carepanel.operators.relational import join_on, summarise, with_columns
-from carepanel.workspace import materialise
+from carepanel.operators.relational import join_on, spread, summarise, with_columns
 
 AUDIT_EVERY = 50
 MOST_AUDIT_QUERIES = 20_000
@@ -73,7 +73,7 @@ def build_graph(vectors: DataFrame, threshold: float, settings: IndexSettings) -
         neighbours="array_distinct(flatten(collect_list(neighbours)))",
         places="collect_list(struct(shard, piece, n_pieces, is_medoid))",
     )
-    return vectors.join(united, "vec_id")
+    return vectors.join(settle(united), "vec_id")
 
 
 def _merge(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -146,7 +146,7 @@ def _audit_recall(counted: DataFrame, distinct: DataFrame, threshold: float) ->
 
     vectors = distinct.selectExpr("vec_id AS first", "vector AS vector")
     queries = join_on(queries.where(f"pmod(xxhash64(vec_id), {thinning}) = 0"), vectors, ["first"])
-    tiles = in_blocks(queries, "query_block", query_blocks, "row_block", row_blocks).cogroup(
+    tiles = in_blocks(spread(queries, "vec_id"), "query_block", query_blocks, "row_block", row_blocks).cogroup(
         in_blocks(distinct, "row_block", row_blocks, "query_block", query_blocks)
     )
     matches = tiles.applyInArrow(lambda some, block: _count_by_brute_force(some, block, threshold), _AUDITED)
@@ -172,14 +172,17 @@ def embedding_duplicates(
     length can link. Rows that share an id count as the smallest of their usable vectors. Other
     columns are ignored.
     """
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
+    stored_as = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(stored_as).alias("vector"))
     usable = summarise(rows.where(f"vec_id IS NOT NULL AND {_USABLE}"), ["vec_id"], vector="min(vector)")
-    distinct = materialise(summarise(usable, ["vector"], vec_id="min(vec_id)", copies="count(*)"))
-    members = materialise(join_on(usable, distinct.withColumnRenamed("vec_id", "first"), ["vector"]).drop("vector"))
+    # With a hash as the leading key, sorting seldom has to compare the vectors themselves.
+    usable, same = usable.withColumn("hash", F.xxhash64("vector")), ["hash", "vector"]
+    distinct = settle(summarise(usable, same, vec_id="min(vec_id)", copies="count(*)"))
+    members = settle(join_on(usable, distinct.withColumnRenamed("vec_id", "first"), same).drop(*same))
     for _ in range(attempts):
-        found = materialise(_search(build_graph(distinct, threshold, settings), threshold, settings.beam))
+        found = settle(_search(build_graph(distinct, threshold, settings), threshold, settings.beam))
         totals = summarise(found.withColumnRenamed("vec_id", "first"), ["first"], n_links="sum(n_links)")
-        counted = materialise(with_columns(join_on(members, totals, ["first"]), n_links="copies - 1 + nvl(n_links, 0)"))
+        counted = settle(with_columns(join_on(members, totals, ["first"]), n_links="copies - 1 + nvl(n_links, 0)"))
         if (recall := _audit_recall(counted, distinct, threshold)) >= least_recall:
             break
         settings = settings.widened()

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carepanel.llm.arrays import chained, elements_of, scramble
+from carepanel.llm.exchange import settle
 from carepanel.operators.relational import join_on, stack, summarise, with_columns
 from carepanel.workspace import materialise
 
@@ -20,7 +21,6 @@ SAMPLE_PER_CENTRE = 32
 _ITERATIONS = 6
 _ROWS_AT_ONCE = 2048
 _WORTHWHILE_SPLIT = 0.75
-_MEMBERS = "shard bigint, vec_id bigint, vector array<double>"
 
 
 def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -76,6 +76,7 @@ def overlapping_shards(vectors: DataFrame, threshold: float, shard_size: int, ov
     radius = math.sqrt(max(2 - 2 * threshold, 0))
     n_centres = f"least({MOST_CENTRES}, greatest({4 * overlap**2}, {2 * overlap} * n_members div {shard_size}))"
     pending, finished = vectors.selectExpr("bigint(size(vector)) AS shard", "vec_id", "vector"), []
+    layout = pending.schema.simpleString()
     while True:
         sizes = materialise(summarise(pending, ["shard"], n_members="count(*)"))
         sized = join_on(pending, sizes, ["shard"])
@@ -86,11 +87,10 @@ def overlapping_shards(vectors: DataFrame, threshold: float, shard_size: int, ov
         fit = sample.groupBy("shard").applyInArrow(
             lambda rows: _fit_centres(rows, overlap, radius), "shard bigint, centres binary"
         )
-        fitted = materialise(fit.join(sizes, "shard"))
+        fitted = materialise(fit)
         finished.append(join_on(sized, fitted.select("shard"), ["shard"], "left_anti"))
 
-        last_part = f"n_members div {shard_size}"
-        parts = with_columns(large, part=f"pmod(xxhash64(vec_id), {last_part} + 1)").groupBy("shard", "part")
-        copies = with_columns(fitted, part=f"explode(sequence(0, {last_part}))").groupBy("shard", "part")
-        split = parts.cogroup(copies).applyInArrow(lambda rows, own: _assign(rows, own, overlap, radius), _MEMBERS)
-        pending = materialise(split)
+        parts = with_columns(large, part=f"pmod(xxhash64(vec_id), n_members div {shard_size} + 1)")
+        copies = join_on(parts.selectExpr("shard AS shard", "part AS part").distinct(), fitted, ["shard"], "inner")
+        paired = parts.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
+        pending = settle(paired.applyInArrow(lambda rows, own: _assign(rows, own, overlap, radius), layout))
