@@ -18,6 +18,7 @@ from carepanel.llm.arrays import binaries, bytes_of, small_batches
 from carepanel.llm.corpus import id_and_text
 from carepanel.llm.exchange import settle, tally
 from carepanel.llm.ngram_features import SLOTS, indicators, unit_values
+from carepanel.operators.relational import narrowed_to
 from carepanel.workspace import materialise
 
 MAX_BROADCAST_LABELS = 2_000_000
@@ -86,7 +87,10 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
     known = materialise(known.distinct())
-    labelled = id_and_text(docs).join(F.broadcast(known) if known.count() <= MAX_BROADCAST_LABELS else known, "doc_id")
+    if known.count() <= MAX_BROADCAST_LABELS:
+        labelled = id_and_text(docs).join(F.broadcast(known), "doc_id")
+    else:
+        labelled = narrowed_to(id_and_text(docs), known, "doc_id").join(known, "doc_id")
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
@@ -99,7 +103,9 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _sample(examples: DataFrame, rows: int, n_bytes: int) -> pa.Table:
     """The examples with the lowest draws, as many as both bounds allow."""
-    lowest = examples.select("draw", "n_bytes").orderBy("draw").limit(rows).toArrow()
+    # Draws are uniform, so only about twice the wanted number have to be ranked.
+    contenders = examples.where(F.col("draw") / 2.0**64 + 0.5 <= 2 * rows / max(examples.count(), 1))
+    lowest = contenders.select("draw", "n_bytes").orderBy("draw").limit(rows).toArrow()
     count = int(np.searchsorted(np.cumsum(lowest["n_bytes"].to_numpy()), n_bytes, "right"))
     last_draw = lowest["draw"][count - 1].as_py() if count else 0
     return examples.where(F.col("draw") <= last_draw).limit(count).toArrow().sort_by("draw")

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from carepanel.llm import quality_classifier
 from carepanel.llm.ngram_features import indicators
 from carepanel.llm.quality_classifier import dual_coordinate_descent, fit_quality_model, log_count_ratios, score_quality
 from carepanel.llm.queries import quality_scores
@@ -32,13 +33,15 @@ def test_the_indicators_of_a_text_do_not_depend_on_its_neighbours():
     ]
 
 
-def test_a_bounded_sample_of_odd_rows_is_enough_to_learn_from(spark):
+def test_a_bounded_sample_of_odd_rows_is_enough_to_learn_from(spark, monkeypatch):
     def text(number, count=40):
         return prose(number, count) if number % 2 else prose(number, count).replace(" ", " buy now ")
 
     docs = documents(spark, [*enumerate(map(text, range(200))), (1, text(1)), (200, None), (None, "x")])
     marks = [*((number, number % 2) for number in range(201)), (1, 1), (3, None), (None, 1), (999, 0)]
     model = fit_quality_model(docs, labels(spark, marks), sample_rows=80)
+    monkeypatch.setattr(quality_classifier, "MAX_BROADCAST_LABELS", 0)
+    assert np.array_equal(fit_quality_model(docs, labels(spark, marks), sample_rows=80).weights, model.weights)
     unseen = [(1, text(301)), (1, text(301)), (2, text(302)), (None, text(303, 50_000)), (3, None), (4, "")]
     scored = score_quality(documents(spark, unseen), model).collect()
     assert [row.predicted for row in scored[:4]] == [1, 1, 0, 1] and 0 <= scored[4].score == scored[5].score <= 1
