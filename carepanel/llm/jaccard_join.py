@@ -10,6 +10,7 @@
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from carepanel.operators.graph import connected_components
 from carepanel.operators.relational import join_on, summarise, with_columns
 from carepanel.workspace import materialise
 
+BLOCK_BYTES = 8 << 20
+TILE_SHINGLES = 1 << 18
+
 _TILE = {"low": "least(chunk, other)", "high": "greatest(chunk, other)"}
 
 
@@ -95,8 +99,34 @@ def _spanning_links(sets: DataFrame, threshold: Fraction, tile_shingles: int) ->
     return remaining.union(joined)
 
 
-def _link_counts(sets: DataFrame, components: DataFrame, rows: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
+class _Join(NamedTuple):
+    """Each row's id and digest, the signed sets, the class of each id but the first of one, and the threshold."""
+
+    rows: DataFrame
+    sets: DataFrame
+    components: DataFrame
+    threshold: Fraction
+
+
+def _self_join(docs: DataFrame, threshold: float, shingle_words: int, block_bytes: int, tile_shingles: int) -> _Join:
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    if not 0 < ratio <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    texts = id_and_text(docs).withColumn("digest", F.when(F.col("text").rlike(WORD), F.unhex(F.sha2("text", 256))))
+    rows = materialise(texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes")))
+    firsts = summarise(rows.where("digest IS NOT NULL"), ["digest"], first="min(doc_id)")
+    copies = materialise(join_on(rows, firsts, ["digest"], "inner").where("NOT doc_id <=> first"))
+    buckets = bucket_count(docs.sparkSession, rows.agg(F.sum("n_bytes")).first()[0] or 0, block_bytes)
+
+    sets = signed_sets(texts.where(F.col("text").rlike(WORD)), copies, shingle_words, ratio, buckets)
+    links = _spanning_links(sets.where("reach > 0"), ratio, tile_shingles)
+    components = connected_components(links.union(copies.select("doc_id", "first"))).toDF("doc_id", "component")
+    return _Join(rows, sets, components, ratio)
+
+
+def _link_counts(joined: _Join, tile: int) -> DataFrame:
     """By ``digest``, how many other documents a text links with. Only pairs within a class need comparing."""
+    rows, sets, components, threshold = joined
     holders = summarise(rows.where("digest IS NOT NULL").distinct(), ["digest"], holders="count(doc_id)")
     linkable = join_on(join_on(sets.where("reach > 0"), holders, ["digest"]), components, ["doc_id"])
     members = materialise(with_columns(linkable, component="coalesce(component, doc_id)"))
@@ -116,8 +146,8 @@ def similarity_classes(
     threshold: float = 0.75,
     shingle_words: int = 5,
     count_links: bool = False,
-    block_bytes: int = 8 << 20,
-    tile_shingles: int = 1 << 18,
+    block_bytes: int = BLOCK_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """Each document's number of distinct shingles, and the smallest id that its links lead to.
 
@@ -133,32 +163,24 @@ def similarity_classes(
     that share an id are one document, which each of their texts can link. A null id links with
     nothing and has a null ``component_id``. Other columns are ignored.
     """
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    if not 0 < ratio <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = id_and_text(docs).withColumn("digest", F.when(F.col("text").rlike(WORD), F.unhex(F.sha2("text", 256))))
-    rows = materialise(texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes")))
-    firsts = summarise(rows.where("digest IS NOT NULL"), ["digest"], first="min(doc_id)")
-    copies = materialise(join_on(rows, firsts, ["digest"], "inner").where("NOT doc_id <=> first"))
-    buckets = bucket_count(docs.sparkSession, rows.agg(F.sum("n_bytes")).first()[0] or 0, block_bytes)
-
-    sets = signed_sets(texts.where(F.col("text").rlike(WORD)), copies, shingle_words, ratio, buckets)
-    links = _spanning_links(sets.where("reach > 0"), ratio, tile_shingles)
-    components = connected_components(links.union(copies.select("doc_id", "first"))).toDF("doc_id", "component")
-    found = join_on(join_on(rows, sets.select("digest", "size"), ["digest"]), components, ["doc_id"])
+    joined = _self_join(docs, threshold, shingle_words, block_bytes, tile_shingles)
+    sized = join_on(joined.rows, joined.sets.select("digest", "size"), ["digest"])
+    found = join_on(sized, joined.components, ["doc_id"])
     columns = ["doc_id", "coalesce(size, 0) AS n_shingles", "coalesce(component, doc_id) AS component_id"]
     if count_links:
-        found = join_on(found, _link_counts(sets, components, rows, ratio, tile_shingles), ["digest"])
+        found = join_on(found, _link_counts(joined, tile_shingles), ["digest"])
         columns.append("if(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links")
     return found.selectExpr(*columns)
 
 
-def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The row with the smallest id of each of the ``similarity_classes``, with all its columns.
 
     Of several rows with that id the one with the smallest text stays. All rows with a null id stay.
     """
-    dropped = similarity_classes(docs, **options).where("doc_id != component_id").select("doc_id")
+    dropped = _self_join(docs, threshold, shingle_words, block_bytes, TILE_SHINGLES).components
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     nth = "row_number() OVER (PARTITION BY doc_id ORDER BY row.text NULLS LAST)"
     firsts = with_columns(rows.join(dropped, "doc_id", "left_anti"), nth=nth).where("nth = 1")
