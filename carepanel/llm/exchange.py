@@ -19,6 +19,9 @@ from carepanel.workspace import materialise
 PARCELS = "bucket bigint, sender bigint, records binary"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under a power of two, as the buffers that a batch is built in grow by doubling.
+_BATCH_BYTES = 8_000_000
 _SMALLEST_SHARE = 64
 _TASKS_PER_PARTITION = 4
 _TALLY_SLICES = 512
@@ -28,6 +31,16 @@ def _tasks(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    By default a batch of texts takes up to 64 MB, in the worker and again outside the executor's heap.
+    The limit stays, because plans are run after the operators that made them have returned.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets to hold ``per_bucket`` each, and to occupy all tasks unless they would be tiny."""
     return max(1, -(-total // per_bucket), min(_tasks(spark), _SMALLEST_SHARE * total // per_bucket))
@@ -35,6 +48,7 @@ def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
 
 def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
     """The rows of each ``bucket``. Buckets go to tasks in turn: hashing would give some several times their share."""
+    limit_batches(rows.sparkSession)
     tasks = min(buckets, _TASKS_PER_PARTITION * _tasks(rows.sparkSession))
     return rows.withColumn("bucket", rows["bucket"].cast("int")).repartitionById(tasks, "bucket").groupBy("bucket")
 
@@ -100,6 +114,7 @@ def look_up(keys: np.ndarray, answers: pa.Table, layout: np.dtype) -> tuple[np.n
 
 def tally(rows: DataFrame, add_batch: Callable[[np.ndarray, pa.RecordBatch], None], size: int) -> np.ndarray:
     """``size`` counts over all rows. Each task adds its batches to one vector; the vectors are summed in slices."""
+    limit_batches(rows.sparkSession)
     bounds = np.linspace(0, size, min(size, _TALLY_SLICES) + 1).astype(np.int64)
     schema = "slice bigint, counts binary"
 

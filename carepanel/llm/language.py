@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carepanel.llm.arrays import chained, lists, offsets_of, portions, ranges, small_batches, sums_between
 from carepanel.llm.corpus import text_or_empty
-from carepanel.llm.exchange import tally
+from carepanel.llm.exchange import limit_batches, tally
 from carepanel.llm.scripts import MARK, Words, script_table, split_words
 from carepanel.llm.viterbi import best_spans
 
@@ -126,6 +126,7 @@ def _verdicts(texts: pa.Array, model: LanguageModel, scripts: np.ndarray, switch
 def _verdict_column(docs: DataFrame, model: LanguageModel, switch_penalty: float) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_VERDICT}>")
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model), script_table()))
     batch_bytes = 4 * _BATCH_BYTES // max(4, len(model.languages))
 

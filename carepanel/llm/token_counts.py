@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from carepanel.llm.arrays import bytes_of, changes, offsets_of, portions, ranges, small_batches, sums_between
 from carepanel.llm.corpus import id_and_characters
-from carepanel.llm.exchange import per_worker
+from carepanel.llm.exchange import limit_batches, per_worker
 from carepanel.llm.transducer import ADDED_TOKEN, ENDS_PIECE, NOTHING, MergeTransducer, tokens_up_to
 
 # What the split pattern keeps together with an apostrophe.
@@ -142,6 +142,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
     _check_supported(json.loads(tokenizer_json))
+    limit_batches(docs.sparkSession)
     counter = per_worker(docs.sparkSession, TokenCounter, tokenizer_json)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
