@@ -12,9 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from carepanel.llm.arrays import binaries, offsets_of, owners_of, ranges, small_batches, sums_between
+from carepanel.llm.arrays import (
+    binaries,
+    bytes_of,
+    hash_spans,
+    offsets_of,
+    owners_of,
+    ranges,
+    small_batches,
+    sums_between,
+)
 from carepanel.llm.corpus import id_and_characters
-from carepanel.llm.exchange import per_worker
+from carepanel.llm.exchange import limit_batches, per_worker
 
 # The steps of tokenizers that work on lower-cased words and drop the white space between them.
 _WORD_STEPS = [
@@ -26,7 +35,7 @@ _WORD_STEPS = [
 ]
 _PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!#$%&*,.:;?]*)")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _REMEMBERED_WORDS = 500_000
 
 
@@ -50,7 +59,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids, self._counts = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        # The first entry is the empty word, under the greatest hash, so that every search ends at some entry.
+        self._words, self._ids, self._offsets = pa.array([""]), np.zeros(0, "<u4"), np.zeros(2, np.int64)
+        self._hashes, self._by_hash = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def _learn(self, words: pa.Array) -> None:
         split, merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
@@ -63,21 +74,38 @@ class Encoder:
             return self._tokenizer.encode(word, add_special_tokens=False).ids
 
         encoded = list(map(ids_of, words.to_numpy(zero_copy_only=False)))
+        self._offsets = np.append(self._offsets, len(self._ids) + np.fromiter(map(len, encoded), np.int64).cumsum())
         self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), "<u4"))
-        self._counts = np.append(self._counts, np.fromiter(map(len, encoded), np.int64))
+
+    def _entries_of(self, words: pa.Array) -> np.ndarray:
+        """The entry that holds each distinct word's ids. A hash proposes an entry, and the spelling confirms it."""
+        data, offsets = bytes_of(words)
+        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+        order = np.argsort(hashes)
+        entries = np.empty(len(words), np.int64)
+        entries[order] = self._by_hash[np.searchsorted(self._hashes, hashes[order])]
+        new = order[pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]]
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.take(new))
+        # The words that were met first are mostly the common ones, so it is those that stay.
+        if len(kept := new[: _REMEMBERED_WORDS - len(self._words)]):
+            places = np.searchsorted(self._hashes, hashes[kept])
+            self._hashes = np.insert(self._hashes, places, hashes[kept])
+            self._by_hash = np.insert(self._by_hash, places, entries[kept])
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+        return entries
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        vocabulary = pc.dictionary_encode(pa.concat_arrays([self._words, words.flatten()]))
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        vocabulary = pc.dictionary_encode(words.flatten())
+        entries = self._entries_of(vocabulary.dictionary).take(vocabulary.indices.to_numpy())
         # Arrow would keep the memory of its hash table, where the arrays that follow can't use it.
         pa.default_memory_pool().release_unused()
-        self._learn(vocabulary.dictionary[known:])
-        entries, offsets = vocabulary.indices.to_numpy()[known:], offsets_of(self._counts)
-        counts = self._counts.take(entries)
-        ids = self._ids.take(ranges(offsets.take(entries), counts))
-        # The words that were met first are mostly the common ones, so it is those that stay.
-        self._words, self._counts = vocabulary.dictionary[:_REMEMBERED_WORDS], self._counts[:_REMEMBERED_WORDS]
-        self._ids = self._ids[: offsets[len(self._words)]]
+        starts = self._offsets.take(entries)
+        counts = self._offsets.take(entries + 1) - starts
+        ids = self._ids.take(ranges(starts, counts))
+        self._offsets = self._offsets[: len(self._words) + 1]
+        self._ids = self._ids[: self._offsets[-1]]
         return ids, sums_between(counts, offsets_of(words.value_lengths().to_numpy()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,10 +127,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     ``end_id`` alone. Other columns are ignored.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
+    limit_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, Encoder, tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES if encoder().by_words else _BATCH_BYTES // 8):
+        for batch in small_batches(batches, _BATCH_BYTES if encoder().by_words else _BATCH_BYTES // 4):
             ids, counts = encoder().encode(batch["text"])
             ids, n_pieces = np.insert(ids, np.cumsum(counts), end_id), counts // capacity + 1
             rows, piece = owners_of(n_pieces), ranges(0, n_pieces)
