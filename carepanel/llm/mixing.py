@@ -119,9 +119,11 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, as often as its ``plan_mix`` takes them.
 
     Rows that agree in id, source and text are interchangeable: one of them gives all their copies.
+    The texts are shuffled once.
     """
-    keys = ["doc_id", "row_key"]
-    rows = docs.select("doc_id", _row_key().alias("row_key"), F.struct("*").alias("row"))
-    numbered = with_columns(rows, nth="row_number() OVER (PARTITION BY doc_id, row_key ORDER BY row_key)")
-    wanted = summarise(plan, keys, copies="int(sum(copies))").where("copies > 0")
-    return join_on(numbered.where("nth = 1"), wanted, keys, "inner").selectExpr("inline(array_repeat(row, copies))")
+    # Inside a struct a null id equals itself, so a plain join will do, and that shares the window's shuffle.
+    keys, boxed_id = ["row_key", "id"], F.struct("doc_id").alias("id")
+    rows = docs.select(_row_key().alias("row_key"), boxed_id, F.struct("*").alias("row"))
+    numbered = with_columns(rows, nth="row_number() OVER (PARTITION BY row_key, id ORDER BY row_key)")
+    wanted = summarise(plan.select("row_key", boxed_id, "copies"), keys, copies="int(sum(copies))").where("copies > 0")
+    return numbered.where("nth = 1").join(wanted, keys).selectExpr("inline(array_repeat(row, copies))")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carepanel.llm.mixing import apply_mix, fixed_weights, plan_mix
 from carepanel.llm.queries import mix_plan
+from carepanel.workspace import materialise
 from tests.llm.support import documents, prose
 from tests.support import assert_rows
 
@@ -51,6 +52,13 @@ def test_odd_rows_are_planned_and_copied_as_planned(spark):
     assert copies == {"a b": 4, "c d e": 2, "f": 2, None: 2}
 
 
+def test_texts_are_shuffled_once_even_if_the_plan_is_too_large_to_broadcast(spark, capsys):
+    docs = documents(spark, [(number, prose(number, 5), "en", "a") for number in range(10)])
+    apply_mix(docs, materialise(mix_plan(docs)).hint("merge")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, mix_plan(docs)).collect() == []
