@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cells compress to a few bytes each, so the default of 1 MB would leave whole workbooks to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Spark describes the whole plan anew after each stage, even with the web page off.
+    "spark.sql.ui.explainMode": "simple",
     # The panel compiles several hundred classes, many of them alike; these let it reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
