@@ -152,8 +152,10 @@ def workforce_per_population(
     raw = RawTables(spark, data_dir)
     files, cells = raw["landed_files"], raw["sheet_cells"]
     workbooks = StoredTable(spark, f"{out_dir or new_folder(spark, 'workforce')}/workforce_workbooks")
-    bridge, tables = concurrently(
-        spark, lambda: shared_bridge(raw, bridge_dir), lambda: workbooks.replace(locate_tables(files, cells))
+    bridge, staff, patients = concurrently(
+        spark,
+        lambda: shared_bridge(raw, bridge_dir),
+        lambda: materialise(panel_staff(workbooks.replace(locate_tables(files, cells)), cells)),
+        lambda: materialise(tidy_patients(files, raw["csv_lines"])),
     )
-    populations = patients_by_area(tidy_patients(files, raw["csv_lines"]), bridge)
-    return staffing_by_area(panel_staff(tables, cells), bridge, populations)
+    return staffing_by_area(staff, bridge, patients_by_area(patients, bridge))
