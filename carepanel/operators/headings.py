@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 
 from carepanel.functions.sql import identifier, literal, one_of
 from carepanel.operators.relational import block_of, narrowed_to, summarise, with_columns
-from carepanel.operators.sheets import SHEET, SHEET_ROW, at_positions_of, cells_in_columns, list_sheets, on_sheets
+from carepanel.operators.sheets import (
+    SHEET,
+    SHEET_ROW,
+    at_positions_of,
+    cells_in_layouts,
+    list_sheets,
+    on_sheets,
+    with_layout,
+)
 from carepanel.workspace import materialise
 
 DIRECTIONS = ("left", "up", "up-left")
@@ -73,7 +81,8 @@ def outline_of(cells: DataFrame, layers: Sequence[Layer], mask: str = "true", al
     ``mask``, and all that meet ``also``. Listing and choosing sheets works on them as on all cells.
     """
     kind = f"content IS NOT NULL AND ({mask}), if({also}, row_no, NULL)"
-    group = f"file_id, sheet, sheet_no, col_no, {block_of('row_no')}, {kind}"
+    # Spark sorts fastest on the leading key, so that alone tells most groups apart.
+    group = f"shiftleft(file_id, 16) ^ col_no, file_id, sheet, sheet_no, col_no, {block_of('row_no')}, {kind}"
     ranked = with_columns(cells, depth=f"row_number() OVER (PARTITION BY {group} ORDER BY row_no)")
     columns = dict.fromkeys([*SHEET, "sheet_no", "row_no", "col_no", "content", *(layer.value for layer in layers)])
     return materialise(ranked.where(f"depth <= {_depth(layers)}").select(*columns))
@@ -161,10 +170,13 @@ def strip_headings(
         fields = (f"{sql} AS {identifier(name)}" for name, sql in describe.items())
         columns = columns.selectExpr(*SHEET, "col_no", "label", "first_row", *fields)
     columns = columns.where(f"label IS NOT NULL OR ({keep})")
+    layouts = with_layout(sheets, columns)
     if outline is not None:
-        columns = materialise(columns)
-        present = at_positions_of(narrowed_to(present, columns), columns, "col_no")
-    placed = cells_in_columns(present, sheets, columns)
+        # As a table the layouts have a known size. Otherwise Spark may take the cells for the smaller side.
+        layouts = materialise(layouts)
+        positions = layouts.selectExpr("explode(map_keys(layout)) AS col_no")
+        present = at_positions_of(narrowed_to(present, layouts), positions, "col_no")
+    placed = cells_in_layouts(present, layouts)
     across_row = f"OVER (PARTITION BY {', '.join(SHEET_ROW)})"
     labels = {
         layer.name: f"max(if(label = {literal(layer.name)}, {layer.value}, NULL)) {across_row}"

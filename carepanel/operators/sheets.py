@@ -91,7 +91,7 @@ def at_positions_of(cells: DataFrame, wanted: DataFrame, axis: str) -> DataFrame
     return cells.join(F.broadcast(wanted.select(axis).distinct()), axis, "left_semi")
 
 
-def _with_layout(sheets: DataFrame, columns: DataFrame) -> DataFrame:
+def with_layout(sheets: DataFrame, columns: DataFrame) -> DataFrame:
     """The sheets with a ``layout``, which maps a column's position to what is known about it."""
     description = struct_of(name for name in columns.columns if name not in (*SHEET, "col_no"))
     layouts = summarise(columns, SHEET, layout=f"map_from_entries(collect_list(struct(col_no, {description})))")
@@ -103,7 +103,12 @@ def cells_in_columns(cells: DataFrame, sheets: DataFrame, columns: DataFrame) ->
 
     Every cell gets the other fields of its sheet and of its column.
     """
-    placed = on_sheets(cells, _with_layout(sheets, columns))
+    return cells_in_layouts(cells, with_layout(sheets, columns))
+
+
+def cells_in_layouts(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``cells_in_columns`` for sheets that come ``with_layout``."""
+    placed = on_sheets(cells, layouts)
     described = placed.selectExpr("* EXCEPT (layout)", "layout[col_no] AS place").where("row_no >= place.first_row")
     return described.selectExpr("* EXCEPT (place)", "place.* EXCEPT (first_row)")
 
@@ -118,7 +123,7 @@ def unpivot_table(cells: DataFrame, sheets: DataFrame, columns: DataFrame, value
     entry = f"struct(col_no, {struct_of(dict.fromkeys(['content', value]))})"
     blocks = with_columns(cells, block=block_of("row_no")).repartition(*SHEET, "block")
     rows = summarise(blocks, SHEET_ROW, cells=f"map_from_entries(collect_list({entry}))")
-    keyed = with_columns(on_sheets(rows, _with_layout(sheets, columns)), key="cells[key_col].content")
+    keyed = with_columns(on_sheets(rows, with_layout(sheets, columns)), key="cells[key_col].content")
     grid = keyed.where("key IS NOT NULL").selectExpr("* EXCEPT (layout)", "explode(layout) AS (col_no, place)")
     return grid.where("row_no >= place.first_row").selectExpr(
         "* EXCEPT (cells, place)", "place.* EXCEPT (first_row)", f"cells[col_no].{value} AS {value}"

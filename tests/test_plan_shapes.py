@@ -9,12 +9,14 @@ from carepanel.operators.headings import left, strip_headings, up, up_left
 from carepanel.operators.relational import join_on, summarise
 from carepanel.operators.sheets import unpivot_table
 from carepanel.plans.capacity.beds import bed_occupancy_quarterly
-from carepanel.plans.capacity.workforce import workforce_per_population
+from carepanel.plans.capacity.patients import tidy_patients
+from carepanel.plans.capacity.workforce import locate_tables, panel_staff, workforce_per_population
 from carepanel.plans.geography.populations import census_unit_populations
 from carepanel.plans.geography.zones import stable_unit_zones
 from carepanel.plans.organisations.directory import org_directory
 from carepanel.plans.waits.pathways import completed_pathways_vs_baseline
 from carepanel.plans.waits.referrals import referral_waits_quarterly
+from carepanel.sources.tables import RawTables
 from tests.support import assert_rows, session_settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes are a hot key.
@@ -82,6 +84,12 @@ def test_sheet_jobs_scan_the_cells_twice_and_thin_them_out_before_any_shuffle(sp
     assert re.search(r"BroadcastHashJoin \[col_no.*LeftSemi", placing) and "xxhash64(file_id" in placing
 
 
+@pytest.mark.parametrize("job", [bed_occupancy_quarterly, referral_waits_quarterly], ids=lambda job: job.__name__)
+def test_small_layouts_are_broadcast_rather_than_the_cells(spark, tiny_dir, job):
+    plan = executed_plan(job(spark, tiny_dir))
+    assert set(re.findall(r"BroadcastHashJoin \[file_id.*block.*Inner, (\w+)", plan)) == {"BuildRight"}
+
+
 def test_unpivoting_shuffles_the_cells_once(spark, tiny_dir):
     cells = spark.read.parquet(f"{tiny_dir}/sheet_cells.parquet")
     sheets = spark.createDataFrame([(1, "A", 9, 1)], "file_id bigint, sheet string, last_row int, key_col int")
@@ -92,9 +100,12 @@ def test_unpivoting_shuffles_the_cells_once(spark, tiny_dir):
 
 
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys):
-    staffing = workforce_per_population(spark, tiny_dir)
-    staffing.collect()
-    staffing.explain("codegen")
+    raw = RawTables(spark, tiny_dir)
+    files, cells = raw["landed_files"], raw["sheet_cells"]
+    staff, patients = panel_staff(locate_tables(files, cells), cells), tidy_patients(files, raw["csv_lines"])
+    for step in (staff, patients, workforce_per_population(spark, tiny_dir)):
+        step.collect()
+        step.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
 
 
