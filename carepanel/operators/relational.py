@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.functions.sql import identifier, struct_of
@@ -28,11 +28,14 @@ def summarise(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {identifier(name)}") for name, sql in measures.items()))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks it takes to occupy the cluster, and to keep each to the size that the session aims at."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by key over all tasks, for work that costs far more than their size suggests."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
