@@ -1,6 +1,7 @@
 """The corpus tables, and the notions of word and fold that the operators share."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "pages": "page_id bigint, url string, html string",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,6 +43,11 @@ def id_and_characters(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
 
 
+def lower_a_to_z(text: Column) -> Column:
+    """The text with only the letters A to Z in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

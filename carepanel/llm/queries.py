@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from carepanel.llm.chat import format_conversations, read_back_digests, with_text_parts
 from carepanel.llm.corpus import is_held_out, read_table, tokenizer_file
+from carepanel.llm.divergence import audit_sources
 from carepanel.llm.embedding_dedup import embedding_duplicates
+from carepanel.llm.infilling import fill_in_middle, restored
 from carepanel.llm.jaccard_join import similarity_classes
 from carepanel.llm.language import LanguageModel, fit_language_model, identify_languages
 from carepanel.llm.mixing import cyclic_weights, plan_mix
@@ -15,6 +17,8 @@ from carepanel.llm.quality_classifier import fit_quality_model, score_quality
 from carepanel.llm.quality_rules import apply_quality_rules
 from carepanel.llm.substring_dedup import remove_repeats
 from carepanel.llm.token_counts import count_tokens
+from carepanel.llm.url_filter import judge_urls
+from carepanel.llm.url_rules import default_patterns, rule_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +28,12 @@ SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 GOOD_QUALITY_FROM = 0.3
+SITE_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -108,3 +118,33 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = apply_quality_rules(read_table(spark, data_dir, "documents"))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return verdicts.select(*leading, F.array_join("broken_rules", ",").alias("broken_rules"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, cut between lines."""
+    return fill_in_middle(read_table(spark, data_dir, "documents"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document is cut for infilling, with digests of its output and of the text restored from that."""
+    return infilling_examples(spark, data_dir).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page is allowed or blocked by its URL, and by which site rule or pattern."""
+    sites = rule_table(spark, ["host", "path", "action"], SITE_RULES)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), sites, default_patterns(spark))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every two sources of a language differ in their words, and the 50 terms that each overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"))

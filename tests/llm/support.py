@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Hashable, Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from carepanel.llm.corpus import SCHEMAS
 
 # Names that operators use for their own columns.
 CLASHING_NAMES = """
-    block bucket copies digest document found kept label length offset quality row row_key score size spans
-    stretch target text_hash total_before weight windows words
+    action best block bucket copies digest document form found holders host kept label length offset output path
+    quality row row_key rule score share size spans stretch target term text_hash token total_before weight
+    windows words
 """.split()
 
 
@@ -44,6 +46,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(spark.createDataFrame(filled, SCHEMAS["documents"]).coalesce(2))
 
 
+def corpus_views(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view of each corpus table."""
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return connection
+
+
 def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     """The smallest node connected to each node."""
     groups = {node: {node} for node in nodes}
