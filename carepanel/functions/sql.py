@@ -6,9 +6,9 @@ Value = str | int | float
 
 
 def literal(value: Value) -> str:
-    """A value as a SQL constant."""
+    """A value as a SQL constant. Spark would take ``${name}`` for a variable even there, unless it is escaped."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     return repr(value)
 
 

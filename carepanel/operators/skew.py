@@ -39,12 +39,14 @@ def join_salted(
 ) -> DataFrame:
     """The rows of ``join_on``, with the heavy keys of ``rows`` spread over tasks. Null is a key like any other.
 
-    A lookup that is broadcast shuffles nothing, and is simply joined. Otherwise the keys of ``rows`` are
-    read once more, unless ``counts`` has each key's ``n_rows``. The salt is a hash of the row, so a repeated
-    task deals alike, and rows that are equal in every column stay together.
+    A lookup that is broadcast shuffles nothing, and is simply joined; one that might be too large for that is
+    first written out to find its size. Otherwise the keys of ``rows`` are read once more, unless ``counts`` has
+    each key's ``n_rows``. The salt is a hash of the row, so a repeated task deals alike, and rows that are equal
+    in every column stay together.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"how must be one of {LOOKUP_JOINS}, not {how!r}.")
+    lookup = lookup if is_broadcast(lookup) else materialise(lookup)
     if is_broadcast(lookup):
         return join_on(rows, lookup, keys, how)
     counts = summarise(rows, keys, n_rows="count(*)") if counts is None else counts

@@ -47,22 +47,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/carepanel-{label}-{uuid.uuid4().hex}"
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
+def _write_scratch(rows: DataFrame, **options: int) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder), folder
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that lasts as long as the application.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage and tells later
-    joins its true size.
+    joins its true size. Rows of many megabytes need few ``rows_per_file``, as Spark reads thousands at once.
     """
-    return _write_scratch(rows)[0]
+    return _write_scratch(rows, **({"maxRecordsPerFile": rows_per_file} if rows_per_file else {}))[0]
 
 
 class RollingTable:
