@@ -8,6 +8,9 @@ from carepanel.functions.sql import literal
 from carepanel.functions.text import matches, replace_matches
 
 _COMMA_AND_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_WELL_QUOTED = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!")[^,]*+)(?:,|\z))*+\z'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
 def written_fields(record: str) -> str:
@@ -16,6 +19,12 @@ def written_fields(record: str) -> str:
     return f"""if(contains({record}, '"'), {around_quotes}, split({record}, ','))"""
 
 
+def quoting_problem(record: str) -> str:
+    """What is wrong with a record's quotes, null if nothing is. A quote within an unquoted field is plain text."""
+    return f"""CASE WHEN NOT contains({record}, '"') OR {matches(record, _WELL_QUOTED)} THEN NULL
+        WHEN {matches(record, _ENDS_INSIDE_QUOTES)} THEN 'unclosed quote' ELSE 'text after a closing quote' END"""
+
+
 def unquoted(field: str) -> str:
     """A written field's text: no enclosing quotes, and one quote for each doubled one inside."""
     inside = f"""substring({field}, 2, length({field}) - if(endswith({field}, '"'), 2, 1))"""

@@ -19,7 +19,7 @@ INBOX = "inbox"
 def workbook_to_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the workbooks of the inbox into a stored table of cells, and list the unreadable ones."""
     out_dir = out_dir or new_folder(spark, "cells")
-    decoded = decode_workbooks(RawTables(spark, data_dir)["landed_files"].where(f"folder = '{INBOX}'"))
+    decoded = decode_workbooks(RawTables(spark, data_dir).files_with_content().where(f"folder = '{INBOX}'"))
     cells, _ = concurrently(
         spark,
         lambda: StoredTable(spark, f"{out_dir}/sheet_cells").replace(decoded.cells),
@@ -31,8 +31,8 @@ def workbook_to_cells(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def archive_csv_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, record count and size of every CSV member of the landed ZIP archives."""
-    archives = RawTables(spark, data_dir)["landed_files"].where("endswith(file_name, 'zip') AND body IS NOT NULL")
-    return describe_members(archives)
+    archives = RawTables(spark, data_dir).files_with_content().where("endswith(file_name, 'zip')")
+    return describe_members(archives.where("body IS NOT NULL OR address IS NOT NULL"))
 
 
 def csv_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def csv_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An archive that can't be read gives no lines; ``archive_csv_members`` lists those.
     """
-    return files_to_lines(RawTables(spark, data_dir)["landed_files"])
+    return files_to_lines(RawTables(spark, data_dir).files_with_content()).lines
 
 
 def csv_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

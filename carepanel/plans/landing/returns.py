@@ -1,55 +1,81 @@
-"""Loading the returns, extracts and lookups that are published as CSV into their raw tables."""
+"""Loading the returns, extracts and lookups that are published as CSV, and keeping them current."""
 
+import logging
+import uuid
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.functions.text import first_match
+from carepanel.functions.measures import lenient_sum
+from carepanel.functions.sql import mapped, one_of
+from carepanel.functions.text import first_match, replace_matches
 from carepanel.operators.relational import stack, summarise, with_columns
+from carepanel.operators.skew import join_salted
 from carepanel.sources.deliveries import deliver, finish_deliveries
-from carepanel.sources.published import PUBLISHED_AS_CSV, read_published_csv
-from carepanel.sources.tables import ARRIVAL_TIMES, RawTables
-from carepanel.workspace import concurrently, glob_escaped, hadoop_path, materialise
+from carepanel.sources.editions import EDITION, LEDGER
+from carepanel.sources.listing import list_files, with_digests
+from carepanel.sources.published import published_columns, read_published_files
+from carepanel.sources.tables import ARRIVAL_TIMES, PUBLISHED_AS_CSV, RawTables
+from carepanel.workspace import concurrently, materialise
+
+log = logging.getLogger(__name__)
 
-_BATCH_IN_PATH = first_match("path", "(?<![0-9])[0-9]{4}-(?:0[1-9]|1[0-2])(?![0-9])")
 BATCH = "date_format(convert_timezone(current_timezone(), 'UTC', loaded_at), 'yyyy-MM')"
 
+# Of each return, the column that names the period and the measure that shows how much a period holds.
+PERIODS_AND_MEASURES = {
+    "absence_history": ("date_text", "fte_days_available"),
+    "absence_monthly": ("date_text", "fte_days_available"),
+    "pathway_bands": ("monthyr", "total"),
+}
+
+_TABLE_IN_PATH = first_match("path", r"\A([^/.]+)(?:/|\.csv(?:\.(?:gz|bz2|zst))?\z)", 1)
+_BATCH_IN_PATH = first_match("path", "(?<![0-9])[0-9]{4}-(?:0[1-9]|1[0-2])(?![0-9])")
+
 
-def _read_new_files(raw: RawTables, root: str, table: str) -> tuple[DataFrame, DataFrame] | None:
-    """The files below ``<root>/<table>`` that aren't loaded yet, and their records. Paths start at the table."""
-    file_system, folder = hadoop_path(raw.spark, f"{root}/{table}")
-    if not file_system.exists(folder):
-        return None
-    skipped = len(file_system.makeQualified(folder).toString()) - len(table)
-    uris = raw.spark.read.text(glob_escaped(f"{root}/{table}"), recursiveFileLookup=True).inputFiles()
-    # Spark keeps the listing of a folder in this process anyway, so comparing it here holds nothing larger.
-    loaded = raw.current("loaded_csv_files").where(f"source = '{table}'").toArrow()["path"].to_pylist()
-    paths = {path[skipped:]: path for path in (unquote(uri).replace(":///", ":/", 1) for uri in uris)}
-    if not (new := sorted(paths.keys() - set(loaded))):
-        return None
-    records = read_published_csv(raw.spark, table, *(glob_escaped(paths[name]) for name in new))
-    records = with_columns(records, source=f"'{table}'", path=f"substring(path, {skipped + 1})")
+def _files_to_look_at(raw: RawTables, root: str, verify: bool) -> DataFrame:
+    """The files of each ``source`` whose size or time the ledger doesn't have, beside what is ``known`` of them."""
+    files = with_columns(list_files(raw.spark, root), source=_TABLE_IN_PATH)
+    belongs = one_of("source", PUBLISHED_AS_CSV)
+    strays, example = files.where(f"{belongs} IS NOT TRUE").selectExpr("count(*)", "min(path)").first()
+    if strays:
+        log.warning("%d files in %s, such as %s, belong to no table and aren't loaded.", strays, root, example)
+    compared = files.where(belongs).join(raw.editions().selectExpr("path", "struct(*) AS known"), "path", "left")
+    return compared.where(f"{verify} OR NOT (bytes <=> known.bytes AND modified_at <=> known.modified_at)")
+
+
+def _write_load(raw: RawTables, table: str, files: DataFrame, load_id: str) -> None:
     loaded_at = f"coalesce(timestamp({_BATCH_IN_PATH} || '-01T00:00:00Z'), current_timestamp())"
-    files = raw.spark.createDataFrame([(table, name) for name in new], "source string, path string")
-    return files.coalesce(1), materialise(with_columns(records, loaded_at=loaded_at))
+    listed = files.where(f"is_new AND source = '{table}'").select("file_id", "path", "address", "bytes", "modified_at")
+    records = with_columns(read_published_files(listed, table), loaded_at=loaded_at, load_id=f"'{load_id}'")
+    records.write.parquet(f"{raw.loads_location(table)}/{load_id}")
+
 
+def load_published_files(raw: RawTables, root: str, verify: bool = False) -> None:
+    """Bring each raw table up to date with its CSV files: ``<root>/<table>.csv``, and all below ``<root>/<table>/``.
 
-def load_published_files(raw: RawTables, root: str) -> None:
-    """Add the new CSV files below ``<root>/<table>/`` to each raw table that is published as CSV.
+    A new file is added, and one whose bytes have changed replaces its own earlier rows. Files of known size
+    and time aren't opened, unless ``verify`` is set, and those of known digest aren't parsed. A file that
+    has gone keeps its rows. All changes of a run appear at once, or not at all if it is stopped.
 
     A file counts as loaded at the start of the month that its path names, as ``2022-04``, or else now.
-    Malformed records go to the table ``malformed_records``, with their file and the reason. A file is
-    loaded once and as a whole, also if a run is stopped or repeated.
+    ``csv_load_problems`` lists the records that were set aside and the numbers that couldn't be read.
     """
     finish_deliveries(raw)
-    readers = (partial(_read_new_files, raw, root, table) for table in PUBLISHED_AS_CSV)
-    found = {table: new for table, new in zip(PUBLISHED_AS_CSV, concurrently(raw.spark, *readers)) if new}
-    if found:
-        files, records = zip(*found.values())
-        sound = {table: rows.where("problem IS NULL") for table, rows in zip(found, records)}
-        malformed = stack(records).where("problem IS NOT NULL")
-        deliver(raw, sound | {"malformed_records": malformed, "loaded_csv_files": stack(files)})
+    digested = with_digests(_files_to_look_at(raw, root, verify))
+    files, load_id = materialise(with_columns(digested, is_new="NOT digest <=> known.digest")), uuid.uuid4().hex
+    if not (new_files := dict(summarise(files, ["source"], files="count_if(is_new)").collect())):
+        return
+    concurrently(raw.spark, *(partial(_write_load, raw, name, files, load_id) for name in new_files if new_files[name]))
+    entries = with_columns(
+        files,
+        entry_no="coalesce(known.entry_no, 0) + 1",
+        load_id=f"if(is_new, '{load_id}', known.load_id)",
+        files_in_load=f"if(is_new, {mapped('source', new_files)}, known.files_in_load)",
+        replaces="if(is_new, known.load_id, NULL)",
+    )
+    # As a single file, the entries are added to the ledger by a single move.
+    deliver(raw, {LEDGER: entries.coalesce(1)})
 
 
 def profile_batches(rows: DataFrame, source: str) -> DataFrame:
@@ -66,8 +92,58 @@ def profile_batches(rows: DataFrame, source: str) -> DataFrame:
     return batches.selectExpr(f"'{source}' AS source", "batch", "inline(profiles)")
 
 
+def _edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each edition that is or was current, with its ``sign``: 1 if it came, -1 if it went and 0 if it stayed."""
+    signed = stack([with_columns(before, sign="-1"), with_columns(after, sign="1")])
+    editions = summarise(signed, ["source", *EDITION, "files_in_load"], sign="sum(sign)")
+    return with_columns(editions, is_replaced="min(sign) OVER (PARTITION BY path) < 0")
+
+
+def period_changes(raw: RawTables, table: str, editions: DataFrame) -> DataFrame:
+    """Per file and period the rows now stored, their measure, and the rows ``added`` and ``withdrawn``.
+
+    Only the two editions of a replaced file are compared row by row. Repeated rows count each time.
+    """
+    period, measure = PERIODS_AND_MEASURES[table]
+    records = raw.loaded_records(table, editions).where("problem IS NULL")
+    rows = join_salted(records, editions.select(*EDITION, "sign", "is_replaced"), EDITION, "inner")
+    stored = with_columns(rows.where("sign >= 0"), net="if(is_replaced, 0, sign)", is_stored="true")
+    compared = summarise(rows.where("is_replaced"), ["path", *published_columns(table)], net="sum(sign)")
+    periods = summarise(
+        stack([stored, compared.where("net != 0").select("path", period, "net")]),
+        ["path", period],
+        records="count(is_stored)",
+        measure_sum=lenient_sum(measure),
+        added="sum(greatest(net, 0))",
+        withdrawn="sum(greatest(-net, 0))",
+    )
+    named = f"'{table}' AS source", f"{replace_matches('path', f'^{table}/')} AS file_name", f"{period} AS period"
+    return periods.selectExpr(*named, *periods.columns[2:])
+
+
 def published_csv_load(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
     """Load the CSV files at ``<landing_dir>/<table>/`` into the raw tables, and profile each monthly batch."""
     raw = RawTables(spark, data_dir)
     load_published_files(raw, landing_dir)
     return stack(profile_batches(raw.current(table), table) for table in PUBLISHED_AS_CSV if table in ARRIVAL_TIMES)
+
+
+def republished_csv_refresh(spark: SparkSession, data_dir: str, landing_dir: str, verify: bool = False) -> DataFrame:
+    """Load new and republished CSV files into the raw tables, and report how each period of each file changed."""
+    raw = RawTables(spark, data_dir)
+    before = materialise(raw.editions())
+    load_published_files(raw, landing_dir, verify)
+    editions = materialise(_edition_changes(before, raw.editions()))
+    return stack(concurrently(spark, *(partial(period_changes, raw, name, editions) for name in PERIODS_AND_MEASURES)))
+
+
+def csv_load_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the current CSV files that were set aside, and the numbers that were loaded as null."""
+    raw = RawTables(spark, data_dir)
+    editions = materialise(raw.editions())
+    whole_record = "array(struct(string(NULL) AS column_name, record AS text))"
+    found = f"inline(if(problem IS NULL, unreadable, {whole_record}))", "coalesce(problem, 'not a number') AS problem"
+    return stack(
+        raw.loaded_records(table, editions).selectExpr(f"'{table}' AS source", "path", "line_no", *found)
+        for table in PUBLISHED_AS_CSV
+    )

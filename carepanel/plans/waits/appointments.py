@@ -9,11 +9,11 @@ from carepanel.functions.text import whole_number
 from carepanel.operators.recode import to_current_areas
 from carepanel.operators.relational import earliest, join_on, spread, summarise, with_columns
 from carepanel.plans.geography.recoding import planning_area_lookups
-from carepanel.sources.archives import read_members
+from carepanel.sources.archives import read_members, without_unreadable
 from carepanel.sources.delimited import MEMBER
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import LANDING_ORDER, RawTables
-from carepanel.workspace import concurrently, materialise, new_folder
+from carepanel.workspace import concurrently, new_folder
 
 MONTH_FILE = r"[A-Za-z]{3}_[0-9]{2}\.csv"
 
@@ -48,11 +48,10 @@ def summarise_months(archives: DataFrame, saved: DataFrame | None = None) -> Dat
         months = summarise(saved, ["publisher"], saved_months="collect_set(month_file)")
         archives, skip = join_on(archives, months, ["publisher"]), "saved_months"
     attended = " AND ".join(f"(position.{name} IS NULL OR {name} = 'Attended')" for name in STATUS_COLUMNS)
-    records = read_members(archives, MONTH_FILE, COLUMNS, skip).where(attended)
+    records = read_members(archives, MONTH_FILE, COLUMNS, skip).where(f"problem IS NOT NULL OR ({attended})")
     counted = with_columns(records, month_file="member_key", appointments=whole_number("appointments"))
-    summaries = materialise(
-        summarise(counted, [*MEMBER, "month_file", "area_code", "wait_band"], appointments=strict_sum("appointments"))
-    )
+    keys = [*MEMBER, "problem", "month_file", "area_code", "wait_band"]
+    summaries, _ = without_unreadable(summarise(counted, keys, appointments=strict_sum("appointments")))
     landings = archives.select("publisher", *LANDING_ORDER)
     members = join_on(summaries.select(*MEMBER, "month_file"), landings, ["file_id"], "inner")
     first = earliest(members, ["publisher", "month_file"], [*LANDING_ORDER, "member_name"])
@@ -86,7 +85,7 @@ def appointment_waits_ingest(spark: SparkSession, data_dir: str, out_dir: str |
         file_format="csv",
         options=_EXACT_CSV,
     )
-    archives = RawTables(spark, data_dir)["landed_files"].where("folder = 'appointments'")
+    archives = RawTables(spark, data_dir).files_with_content().where("folder = 'appointments'")
     summaries = summarise_months(archives, table.read() if table.exists() else None)
     table.append(spread(summaries, *table.partition_by))
     return table.read()

@@ -121,7 +121,7 @@ def discharge_inbox_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
     raw = RawTables(spark, data_dir)
     store = DischargeStore(spark, out_dir or new_folder(spark, "discharge"))
     store.take_in(raw["landed_files"].where(f"folder = '{FOLDER}'"), raw["sheet_cells"])
-    arrivals = store.unseen(raw["landed_files"].where(f"folder = '{INBOX}'"))
+    arrivals = store.unseen(raw.files_with_content().where(f"folder = '{INBOX}'"))
     decoded = decode_workbooks(arrivals)
     store.unreadable.merge(decoded.unreadable)
     store.take_in(arrivals, decoded.cells)

@@ -1,61 +1,53 @@
-"""Running a Python decoder over many files in parallel."""
+"""Running a Python decoder over many files, or parts of files, in parallel."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
-from carepanel.functions.sql import stable_id
-from carepanel.operators.relational import spread, stack
-from carepanel.workspace import glob_escaped, hadoop_path
+from carepanel.operators.relational import spread
 
 
 def map_files(
-    files: DataFrame, unpack: Callable[[dict[str, Any]], Iterable[tuple]], schema: str, rows_per_batch: int
+    files: DataFrame,
+    unpack: Callable[[dict[str, Any]], Iterable[tuple]],
+    schema: str,
+    rows_per_batch: int,
+    keep: Sequence[str] = (),
+    by: Sequence[str] = ("file_id",),
 ) -> DataFrame:
-    """The rows, of ``schema``, that ``unpack`` yields for each row of ``files``.
+    """The rows, of ``schema``, that ``unpack`` yields for each row of ``files``, after that row's columns to ``keep``.
 
-    Decoding costs far more than moving the packed bytes, so files are first dealt out evenly.
+    Decoding costs far more than moving the packed bytes, so files are first dealt out evenly ``by`` their key.
     Output is streamed in Arrow batches: a task never holds what a whole file unpacks to.
     """
-    output = StructType.fromDDL(schema)
+    kept_fields = (StructField(name, files.schema[name].dataType) for name in keep)
+    output = StructType([*kept_fields, *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(output)
 
+    def unpack_file(file: dict[str, Any]) -> Iterator[tuple]:
+        kept = tuple(file[name] for name in keep)
+        return (kept + row for row in unpack(file))
+
     def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in unpack(file))
+        rows = (row for batch in batches for file in batch.to_pylist() for row in unpack_file(file))
         for chunk in batched(rows, rows_per_batch):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return spread(files, "file_id").mapInArrow(unpack_partition, output)
-
+    return spread(files, *by).mapInArrow(unpack_partition, output)
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes, but doesn't scan them. They are downloads that failed, and worth reporting."""
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(files, "path", "left_anti")
-    return stack([files, empty.selectExpr("path", "timestamp_seconds(0) AS modificationTime", "X'' AS content")])
 
+def map_values(function: Callable[..., Any], data_type: str, *columns: str) -> Column:
+    """A function of columns whose values are megabytes each, so that one call is a batch's worth of work."""
+    arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files at ``<root>/<publisher>/<folder>/<file_name>`` as rows of ``landed_files``.
+    @F.arrow_udf(data_type)
+    def mapped(*arrays: pa.Array) -> pa.Array:
+        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*arrays)], arrow_type)
 
-    A file's id follows from its place in the tree and its bytes. As everywhere in Spark, names that
-    start with a dot or an underscore are hidden.
-    """
-    file_system, top = hadoop_path(spark, root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(glob_escaped(root))
-    below_root = f"substring(path, {len(file_system.makeQualified(top).toString()) + 2})"
-    placed = _with_empty_files(files).selectExpr("*", f"split({below_root}, '/', 3) AS levels")
-    return placed.where("size(levels) = 3").selectExpr(
-        f"{stable_id('levels', 'content')} AS file_id",
-        *(f"get(levels, {depth}) AS {name}" for depth, name in enumerate(("publisher", "folder", "file_name"))),
-        "string(NULL) AS url",
-        "modificationTime AS landed_at",
-        "content AS body",
-    )
+    return mapped(*columns)

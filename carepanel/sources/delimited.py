@@ -1,29 +1,26 @@
 """CSV files whose headers differ, each read by its own header.
 
-``columns`` maps output names to header rules from ``carepanel.functions.delimited``. Rules are
-evaluated once per file. Values are text, null where empty or missing, and the struct ``position``
+``columns`` maps output names to header rules from ``carepanel.functions.delimited``. Rules are never
+evaluated per record. Values are text, null where empty or missing, and the struct ``position``
 tells where each was found, so that ``position.<name> IS NULL`` means the file lacks the column.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from carepanel.functions.delimited import split_fields, unquoted, without_byte_order_mark, written_fields
-from carepanel.functions.sql import literal
-from carepanel.functions.text import matches
-from carepanel.operators.relational import computed_once, join_in_blocks, join_on, summarise, with_columns
-from carepanel.workspace import glob_escaped, materialise
+from carepanel.functions.delimited import (
+    quoting_problem,
+    split_fields,
+    unquoted,
+    without_byte_order_mark,
+    written_fields,
+)
+from carepanel.operators.relational import computed_once, join_in_blocks, summarise, with_columns
+from carepanel.sources.csv_splits import as_lines, read_chunks
 
 MEMBER = ["file_id", "member_name"]
-
-_PATH = "url_decode(replace(uri, '+', '%2B'))"
-
-# For files with line breaks inside quotes: a line that shows one, and a whole record of such a file.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
-_FIELD = rf'(?:{_QUOTED}"?)?[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+HEADER_TEXT = "make_valid_utf8(string(header_text))"
 
 
 def locate_columns(headers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -32,16 +29,17 @@ def locate_columns(headers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return headers.selectExpr("* EXCEPT (header)", f"struct({positions}) AS position")
 
 
-def take_columns(records: DataFrame, columns: Mapping[str, str], as_written: bool = False) -> DataFrame:
-    """Replace ``fields`` by the value at each ``position``. Fields ``as_written`` lose their quotes."""
+def take_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace the written ``fields`` by the text at each ``position``."""
     # Picking the fields first keeps the generated code small enough for the JVM to compile.
     picked = computed_once(records, **{name: f"get(fields, position.{name} - 1)" for name in columns}).drop("fields")
-    return with_columns(picked, **{name: f"nullif({unquoted(name) if as_written else name}, '')" for name in columns})
+    return with_columns(picked, **{name: f"nullif({unquoted(name)}, '')" for name in columns})
 
 
-def _split_and_take(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def split_and_take(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace ``line_text`` by the text at each ``position``."""
     split = computed_once(lines, fields=written_fields("line_text"))
-    return take_columns(split, columns, as_written=True).drop("line_text")
+    return take_columns(split, columns).drop("line_text")
 
 
 def list_members(lines: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def list_members(lines: DataFrame) -> DataFrame:
 def read_lines(lines: DataFrame, members: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The non-empty data lines of the listed members, with the members' other columns."""
     data = lines.where("line_no > 1 AND line_text != ''")
-    return _split_and_take(join_in_blocks(data, locate_columns(members, columns), MEMBER, "line_no"), columns)
+    return split_and_take(join_in_blocks(data, locate_columns(members, columns), MEMBER, "line_no"), columns)
 
 
 def lines_to_cells(lines: DataFrame) -> DataFrame:
@@ -73,72 +71,28 @@ def lines_to_cells(lines: DataFrame) -> DataFrame:
     ).where("content != ''")
 
 
-def _read_text(spark: SparkSession, locations: Sequence[str], line_end: str | None = None) -> DataFrame:
-    """The lines of all files, each with its file's ``uri`` and a ``place`` that orders it in that file."""
-    lines = spark.read.text(list(locations), lineSep=line_end, recursiveFileLookup=True)
-    return lines.selectExpr(
-        "_metadata.file_path AS uri",
-        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS place",
-        f"{without_byte_order_mark('value')} AS line_text",
-    )
-
-
-def _joined_at_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Lines put together into records. A quote that is never closed spoils its own line only.
-
-    A line either settles whether its end lies inside quotes, or flips that, or leaves it as it was.
-    """
-    so_far, from_here = (f"OVER (PARTITION BY uri ORDER BY place {direction})" for direction in ("ASC", "DESC"))
-    lines = computed_once(
-        lines,
-        opens=matches("line_text", _ENDS_INSIDE_QUOTES),
-        stays_open=matches(f"{literal('"')} || line_text", _ENDS_INSIDE_QUOTES),
-    )
-    lines = with_columns(lines, flips=f"count_if(opens AND NOT stays_open) {so_far}")
-    settled = f"coalesce(last(if(opens = stays_open, int(opens) - flips, NULL), true) {so_far}, 0)"
-    lines = with_columns(lines, ends_record=f"({settled} + flips) % 2 = 0")
-    lines = with_columns(lines, last_line=f"coalesce(last(if(ends_record, place, NULL), true) {from_here}, place)")
-    joined = "array_join(sort_array(collect_list(struct(place, line_text))).line_text, '\\n')"
-    records = summarise(lines, ["uri", "last_line"], text=joined).selectExpr(
-        "uri", "last_line", f"posexplode(regexp_extract_all(text, {literal(_RECORD)}, 0)) AS (part, line_text)"
-    )
-    return records.selectExpr("uri", "struct(last_line, part) AS place", "line_text")
-
-
 def read_csv_files(
-    spark: SparkSession,
-    locations: Sequence[str],
-    columns: Mapping[str, str],
-    keys: Mapping[str, str] | None = None,
-    heading: str = "heading",
+    files: DataFrame, columns: Mapping[str, str], keys: Mapping[str, str] | None = None, heading: str = "heading"
 ) -> DataFrame:
-    """The records of all CSV files at or below the locations, on any file system, each with its ``path``.
+    """The records of the CSV files from ``list_files``, each with its ``path`` and ``line_no``; the header's is 1.
 
-    ``keys`` are further columns, worked out from ``path`` once per file; header rules may use them.
-    ``heading`` is an expression that cleans each name of a header. A record with an unclosed quote,
-    or with more or fewer fields than its header, has that ``problem`` and its text as ``record``.
+    ``keys`` are further columns, worked out from a file's own; header rules may use them. ``heading`` is an
+    expression that cleans each name of a header. A record with broken quoting, with more or fewer fields than
+    its header, or in a file without any of the columns, has that ``problem`` and its text as ``record``.
 
-    Files are split over tasks at line ends, and none is ever held as one value. Only the lines of a
-    file with a line break inside quotes have to be sorted. Empty lines and repeated headers are skipped.
+    Large files are shared among tasks, also if they have line breaks inside quotes, and no record is
+    shuffled. Empty lines are skipped, and a stray quote spoils only its own line.
     """
-    lines = _read_text(spark, locations).where("line_text != ''")
-    first_line, unclosed = "min_by(line_text, place)", matches("line_text", _ENDS_INSIDE_QUOTES)
-    files = materialise(summarise(lines, ["uri"], header_text=first_line, multiline=f"bool_or({unclosed})"))
-    headers, records = files.where("NOT multiline"), lines.selectExpr("uri", "false AS multiline", "line_text")
-    # These are some of the paths that Spark has already listed in this process in order to scan them.
-    if multiline_paths := files.where("multiline").selectExpr(f"{_PATH} AS path").toArrow()["path"].to_pylist():
-        broken = _read_text(spark, [glob_escaped(path) for path in multiline_paths], "\n")
-        joined = materialise(with_columns(_joined_at_quoted_breaks(broken), multiline="true"))
-        headers = headers.unionByName(summarise(joined, ["uri", "multiline"], header_text=first_line))
-        records = records.unionByName(joined.drop("place"))
-
-    keyed = with_columns(with_columns(headers, path=_PATH), **(keys or {}))
-    named = computed_once(keyed, header=f"transform({split_fields('header_text')}, heading -> {heading})")
-    layouts = materialise(locate_columns(with_columns(named, width="size(header)"), columns))
-    data = join_on(records, layouts, ["uri", "multiline"], "inner").where("line_text != header_text")
-    problem = f"""CASE WHEN {unclosed} THEN 'unclosed quote'
-        WHEN size(fields) != width THEN concat(size(fields), ' fields instead of ', width) END"""
-    checked = computed_once(computed_once(data, fields=written_fields("line_text")), problem=problem)
-    return take_columns(checked, columns, as_written=True).selectExpr(
-        "path", *(keys or ()), "position", *columns, "problem", "if(problem IS NULL, NULL, line_text) AS record"
+    keys = keys or {}
+    chunks = read_chunks(files).selectExpr("*", *(f"{sql} AS {key}" for key, sql in keys.items()))
+    header = f"transform({split_fields(HEADER_TEXT)}, heading -> {heading})"
+    named = computed_once(chunks.where("first_no != 1"), header=header)
+    is_foreign = f"coalesce({', '.join(f'position.{name}' for name in columns)}) IS NULL"
+    of_file = f"coalesce(problem, if({is_foreign}, 'no known column in the header', NULL))"
+    layouts = with_columns(locate_columns(with_columns(named, width="size(header)"), columns), of_file=of_file)
+    problem = f"""coalesce(of_file, {quoting_problem("line_text")},
+        if(size(fields) != width, concat(size(fields), ' fields instead of ', width), NULL))"""
+    split = computed_once(as_lines(layouts.drop("problem")), fields=written_fields("line_text"))
+    return take_columns(computed_once(split, problem=problem), columns).selectExpr(
+        "path", *keys, "line_no", "position", *columns, "problem", "if(problem IS NULL, NULL, line_text) AS record"
     )

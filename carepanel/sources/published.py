@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.functions.delimited import column_named
 from carepanel.functions.text import replace_matches
+from carepanel.functions.types import MISSING
+from carepanel.operators.relational import with_columns
 from carepanel.sources.delimited import read_csv_files
-from carepanel.sources.tables import SCHEMAS, WEEKLY_BANDS
-
-PUBLISHED_AS_CSV = ("absence_history", "absence_monthly", "pathway_bands", "postcodes", "unit_areas", "unit_changes")
+from carepanel.sources.listing import list_files
+from carepanel.sources.tables import PUBLISHED_AS_CSV, SCHEMAS, WEEKLY_BANDS
 
 # Published headings, in plain form, that differ from the name of the raw table's column.
 PUBLISHED_NAMES = {
@@ -21,21 +22,36 @@ PUBLISHED_NAMES = {
 _PLAIN_HEADING = f"btrim({replace_matches('lower(heading)', '[^a-z0-9]+', '_')}, '_')"
 
 
-def read_published_csv(spark: SparkSession, table: str, *locations: str) -> DataFrame:
-    """The records of CSV files or folders, on disk or in an object store, in the columns of a raw table.
+def published_columns(table: str) -> dict[str, str]:
+    """The type of each column that a table's files have."""
+    if table not in PUBLISHED_AS_CSV:
+        raise ValueError(f"table must be one of {PUBLISHED_AS_CSV}, not {table!r}.")
+    return {name: kind for name, kind in map(str.split, SCHEMAS[table].split(",")) if name != "loaded_at"}
+
+
+def read_published_files(files: DataFrame, table: str) -> DataFrame:
+    """The records of listed CSV files in the columns of a raw table, each with its ``path`` and ``line_no``.
 
     Each file is read by its own header, whatever the order, case and punctuation of its columns.
-    Missing columns and empty fields are null, and so are ``NA`` and other marks in place of a number;
-    text stays as it is. Instead of ``loaded_at`` each record has the ``path`` of its file, and a
-    malformed one has its ``problem`` and its text as ``record``.
+    Missing columns and empty fields are null, and so is ``NA`` in place of a number; text stays as it is.
+    Anything else that is no finite number is null too, and listed in ``unreadable``. A malformed record,
+    like each of a file that has none of the table's columns, has its ``problem`` and its text as ``record``.
     """
-    if table not in PUBLISHED_AS_CSV:
-        raise ValueError(f"table must be one of {PUBLISHED_AS_CSV}, not {table!r}.")
-    types = {name: kind for name, kind in map(str.split, SCHEMAS[table].split(",")) if name != "loaded_at"}
+    types = published_columns(table)
+    numbers = [name for name, kind in types.items() if kind == "double"]
     rules = {name: column_named(*dict.fromkeys([name, PUBLISHED_NAMES.get(name, name)])) for name in types}
-    records = read_csv_files(spark, locations, rules, heading=_PLAIN_HEADING)
-    typed = records.selectExpr(
-        *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items()), "path", "problem", "record"
+    records = read_csv_files(files, rules, heading=_PLAIN_HEADING)
+    parsed = records.selectExpr("*", *(f"try_cast({name} AS DOUBLE) AS _{name}" for name in numbers))
+    finite = {name: f"if(abs(_{name}) < double('Infinity'), _{name}, NULL)" for name in numbers}
+    failures = (
+        f"if({name} != '{MISSING}' AND {number} IS NULL, struct('{name}' AS column_name, {name} AS text), NULL)"
+        for name, number in finite.items()
     )
-    finite = "if(abs({0}) < double('Infinity'), {0}, NULL) AS {0}"
-    return typed.selectExpr(*(finite.format(name) if types.get(name) == "double" else name for name in typed.columns))
+    unreadable = f"array_compact(CAST(array({', '.join(failures)}) AS array<struct<column_name string, text string>>))"
+    typed = with_columns(parsed, **finite, unreadable=unreadable)
+    return typed.select(*types, "path", "line_no", "problem", "record", "unreadable")
+
+
+def read_published_csv(spark: SparkSession, table: str, *locations: str) -> DataFrame:
+    """``read_published_files`` for files or folders, on disk or in an object store."""
+    return read_published_files(list_files(spark, *locations), table)

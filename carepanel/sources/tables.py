@@ -1,9 +1,15 @@
-"""The raw tables and their schemas. Each lies at ``<data_dir>/<name>.parquet``, as a file or a folder."""
+"""The raw tables and their schemas. Each lies at ``<data_dir>/<name>.parquet``, as a file or a folder.
+
+Rows that were loaded from published CSV files lie beside it, in ``<name>.loads``; see ``editions``.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepanel.operators.relational import latest
+from carepanel.sources.content import with_content
+from carepanel.sources.editions import LEDGER, LEDGER_SCHEMA, current_editions, read_editions
 from carepanel.workspace import glob_escaped, hadoop_path
 
 WEEKLY_BANDS = tuple(f"gt_{week:02d}_to_{week + 1:02d}_weeks" for week in range(104))
@@ -34,11 +40,14 @@ SCHEMAS = {
         published_at timestamp""",
 }
 
-# What the import and load jobs note, beside the raw tables, about the files that they take in.
+PUBLISHED_AS_CSV = ("absence_history", "absence_monthly", "pathway_bands", "postcodes", "unit_areas", "unit_changes")
+
+# What the jobs that fetch, import and load note beside the raw tables.
 INTAKE_SCHEMAS = {
+    "failed_fetches": "url string, fetched_at timestamp, problem string",
     "file_checks": "file_id bigint, members bigint, problem string",
-    "loaded_csv_files": "source string, path string",
-    "malformed_records": "source string, path string, problem string, record string",
+    "file_addresses": "file_id bigint, address string, bytes bigint, modified_at timestamp",
+    LEDGER: LEDGER_SCHEMA,
 }
 
 # The tables through which publications arrive, and the column that tells when.
@@ -75,13 +84,23 @@ class RawTables:
     def schema(name: str) -> str:
         return (SCHEMAS | INTAKE_SCHEMAS)[name]
 
-    def has(self, name: str) -> bool:
-        file_system, path = hadoop_path(self.spark, self.location(name))
+    def loads_location(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.loads"
+
+    def _exists(self, location: str) -> bool:
+        file_system, path = hadoop_path(self.spark, location)
         return file_system.exists(path)
 
+    def has(self, name: str) -> bool:
+        return self._exists(self.location(name))
+
+    def has_loads(self, name: str) -> bool:
+        return name in PUBLISHED_AS_CSV and self._exists(self.loads_location(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table = self.spark.read.schema(self.schema(name)).parquet(self.location(name))
+            reader = self.spark.read.schema(self.schema(name))
+            table = self.current(name) if self.has_loads(name) else reader.parquet(self.location(name))
             if self.before and name in ARRIVAL_TIMES:
                 table = table.where(f"{ARRIVAL_TIMES[name]} < TIMESTAMP '{self.before.isoformat()}'")
             self._opened[name] = table
@@ -89,12 +108,33 @@ class RawTables:
 
     def current(self, name: str) -> DataFrame:
         """A table as it is at this moment, for jobs that add to it. It is empty if it doesn't exist yet."""
-        return self.spark.read.schema(self.schema(name)).parquet(*([self.location(name)] if self.has(name) else []))
+        table = self.spark.read.schema(self.schema(name)).parquet(*([self.location(name)] if self.has(name) else []))
+        return table.unionByName(self.loaded_rows(name, self.editions())) if self.has_loads(name) else table
+
+    def editions(self) -> DataFrame:
+        """The edition of each loaded CSV file that is current at this moment."""
+        return current_editions(self.current(LEDGER))
+
+    def loaded_records(self, name: str, editions: DataFrame) -> DataFrame:
+        """All records that a table's files held in the given editions, with the notes that their loads made."""
+        return read_editions(editions.where(f"source = '{name}'"), self.loads_location(name), SCHEMAS[name])
+
+    def loaded_rows(self, name: str, editions: DataFrame) -> DataFrame:
+        """The rows that the given editions contribute to a table."""
+        columns = (column.split()[0] for column in SCHEMAS[name].split(","))
+        return self.loaded_records(name, editions).where("problem IS NULL").select(*columns)
+
+    def files_with_content(self) -> DataFrame:
+        """``landed_files``, with the address of each that was imported from a folder and hasn't been written over."""
+        if not self.has("file_addresses"):
+            return with_content(self["landed_files"])
+        addresses = latest(self["file_addresses"], ["address"], ["modified_at"])
+        return self["landed_files"].join(latest(addresses, ["file_id"], ["modified_at", "address"]), "file_id", "left")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that appear in it."""
         # By default Spark would skip a new file that is dated a week before the newest one seen.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(self.schema(name)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern also matches a table that is one file.

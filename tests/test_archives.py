@@ -4,11 +4,11 @@ import re
 import zipfile
 from collections import defaultdict
 
-import pytest
-
+from carepanel.functions.delimited import column_named
 from carepanel.plans.landing.files import archive_csv_members, csv_files_to_lines
 from carepanel.plans.waits.appointments import appointment_wait_shares, appointment_waits_ingest
-from carepanel.sources.archives import unpack_members
+from carepanel.sources.archives import list_archives, read_members
+from carepanel.sources.listing import list_files
 from carepanel.sources.tables import RawTables
 from carepanel.sources.workbooks import decode_workbooks
 from carepanel.statements import statement
@@ -132,7 +132,20 @@ def test_a_corrupt_member_of_any_compression_costs_only_its_own_archive(spark, t
     assert decode_workbooks(RawTables(spark, data_dir)["landed_files"]).unreadable.count() == 5
 
 
-def test_an_archive_whose_months_are_saved_is_not_unpacked(monkeypatch):
-    file = {"file_id": 1, "body": zipped({"Apr_22.csv": HEADER, "notes.txt": "x"}), "skip": ["Apr_22.csv"]}
-    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *_: pytest.fail("A member was opened."))
-    assert list(unpack_members(file, r"\w+\.csv")) == []
+def test_an_archive_whose_months_are_saved_is_not_unpacked(spark):
+    saved = {"Apr_22.csv": HEADER, "notes.txt": "x"}
+    files = spark.createDataFrame([(1, zipped(saved)), (2, zipped(saved | {"May_22.csv": ""}))], ["file_id", "body"])
+    listed = list_archives(files, r"\w+\.csv", "array('Apr_22.csv')").select("file_id", "member_name", "member_key")
+    assert_rows(listed, [(2, "Apr_22.csv", None), (2, "notes.txt", None), (2, "May_22.csv", "May_22.csv")])
+
+
+def test_an_archive_beyond_two_gigabytes_is_read_member_by_member(spark, tmp_path):
+    members = {f"{number}.csv": HEADER + f"E1,Attended,Same day,{number}\n" for number in range(40)}
+    # The archive starts with a hole, which takes no space on disk.
+    with open(tmp_path / "huge.zip", "wb") as file:
+        file.seek(3 << 30)
+        file.write(zipped(members, zipfile.ZIP_DEFLATED))
+    records = read_members(list_files(spark, str(tmp_path)), r"\d+", {"n": column_named("COUNT_OF_APPOINTMENTS")})
+    rows = records.selectExpr("member_key", "n", "problem", "spark_partition_id()").collect()
+    assert_rows([row[:3] for row in rows], [(str(number), str(number), None) for number in range(40)])
+    assert len({row[3] for row in rows}) > 4

@@ -7,21 +7,16 @@ import pytest
 from carepanel.functions.delimited import column_named
 from carepanel.plans.geography.codes import area_code_lookup
 from carepanel.plans.geography.weights import read_lookup_folder
+from carepanel.plans.landing.files import archive_csv_members
 from carepanel.plans.landing.imports import import_landing_folder
-from carepanel.plans.landing.returns import published_csv_load
+from carepanel.plans.landing.returns import csv_load_problems, published_csv_load
 from carepanel.sources import deliveries
 from carepanel.sources.delimited import read_csv_files
+from carepanel.sources.listing import list_files
 from carepanel.sources.published import read_published_csv
 from carepanel.sources.tables import RawTables
 from tests.packing import workbook, zipped
-from tests.support import assert_rows, deliver, session_settings, stopped_at
-
-
-def write_files(root, files):
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(root)
+from tests.support import assert_rows, deliver, session_settings, stopped_at, write_files
 
 
 def test_lookups_are_read_by_their_own_headers_with_keys_from_their_paths(spark, tmp_path):
@@ -46,7 +41,7 @@ def test_lookups_are_read_by_their_own_headers_with_keys_from_their_paths(spark,
 def test_a_large_file_is_split_over_tasks_and_keeps_its_header(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": "other,code\n" + "".join(f"x,{number}\n" for number in range(5000))})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        codes = read_csv_files(spark, [root], {"code": column_named("code")})
+        codes = read_csv_files(list_files(spark, root), {"code": column_named("code")})
         rows = codes.selectExpr("int(code)", "spark_partition_id()").collect()
     assert sorted(code for code, _ in rows) == list(range(5000))
     assert len({task for _, task in rows}) > 4
@@ -58,9 +53,10 @@ def test_published_headings_are_matched_whatever_their_punctuation(spark, tmp_pa
         "b.csv": "SA.Rate....,Unknown,ORG_CODE\n4.2,x, R1\n",
     }
     root = write_files(tmp_path, files)
+    starred = [("fte_days_available", "*")]
     assert_rows(
-        read_published_csv(spark, "absence_history", root).drop("path", "problem", "record"),
-        [("2018-APR", None, "007", None, 1.5, None, None), (None, None, " R1", None, None, None, 4.2)],
+        read_published_csv(spark, "absence_history", root).drop("path", "line_no", "problem", "record"),
+        [("2018-APR", None, "007", None, 1.5, None, None, starred), (None, None, " R1", None, None, None, 4.2, [])],
     )
     with pytest.raises(ValueError, match="table"):
         read_published_csv(spark, "sheet_cells", root)
@@ -72,9 +68,10 @@ def test_quoted_line_breaks_survive_the_splitting_of_a_file(spark, tmp_path):
     csv.writer(text).writerows([["id", "the\nnote"], *records])
     root = write_files(tmp_path, {"broken.csv": text.getvalue() + '9,5" pipe\n', "plain.csv": "id\n" + "7\n" * 9000})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        read = read_csv_files(spark, [root], {"id": column_named("id"), "note": column_named("the\nnote")})
+        read = read_csv_files(list_files(spark, root), {"id": column_named("id"), "note": column_named("the\nnote")})
         assert_rows(read.select("id", "note"), [*records, ("9", '5" pipe'), *[("7", None)] * 9000])
-        assert read.where("note IS NULL").selectExpr("spark_partition_id()").distinct().count() > 4
+        tasks = read.selectExpr("path", "spark_partition_id()").distinct().groupBy("path").count()
+        assert_rows(tasks.selectExpr("path", "count > 4"), [("broken.csv", True), ("plain.csv", True)])
 
 
 def test_published_files_are_loaded_once_and_malformed_records_set_aside(spark, tmp_path):
@@ -91,9 +88,9 @@ def test_published_files_are_loaded_once_and_malformed_records_set_aside(spark,
     january = [("org_code", 3, 3, 0, 4), ("org_name", 3, 1, 1, 11), ("sa_rate", 3, 2, 0, 4)]
     february = [("org_code", 2, 2, 0, 2), ("sa_rate", 2, 1, 0, 3)]
     assert_rows(profile, [*(("2020-01", *row) for row in january), *(("2020-02", *row) for row in february)])
-    set_aside = [("3 fields instead of 2", "1,C,surplus"), ("unclosed quote", '5,"open')]
+    set_aside = [(2, None, "1,C,surplus", "3 fields instead of 2"), (3, None, '5,"open', "unclosed quote")]
     expected = [("absence_history", "absence_history/2020-02/b%.csv", *record) for record in set_aside]
-    assert_rows(RawTables(spark, data_dir)["malformed_records"], expected)
+    assert_rows(csv_load_problems(spark, data_dir), expected)
 
 
 def test_downloaded_files_become_raw_tables_that_jobs_can_read(spark, tmp_path):
@@ -127,3 +124,34 @@ def test_downloaded_files_become_raw_tables_that_jobs_can_read(spark, tmp_path):
     )
     deliver(tmp_path / "raw", "web_responses", [])
     assert_rows(area_code_lookup(spark, data_dir), [("E1", "Q1")])
+
+
+def test_files_of_any_name_depth_and_size_are_imported(spark, tmp_path):
+    files = {
+        "north/patients/_b.csv": "A\n1\n",
+        "north/_lists/.c.csv": 'A,B\n1,"stray\n2,3\n',
+        "north/loose.txt": "",
+        "top.csv": "A\n",
+        "north/patients/long.csv": "A,B\n" + "".join(f'{number},"x\ny"\n' for number in range(2, 900)),
+        "north/patients/many.zip": zipped({f"{number}.csv": "A\n1\n2\n" for number in range(9)}),
+        "north/inbox/book.xlsx": workbook({name: '<row><c t="s"><v>0</v></c></row>' for name in "abc"}, ["<t>x</t>"]),
+    }
+    landing_dir, data_dir = write_files(tmp_path / "landing", files), str(tmp_path / "raw")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        report = import_landing_folder(spark, data_dir, landing_dir, largest_body=100)
+    expected = [
+        ("north", "patients", "_b.csv", 0, 1, 1),
+        ("north", "_lists", ".c.csv", 0, 1, 2),
+        ("north", "", "loose.txt", 0, 0, 0),
+        ("", "", "top.csv", 0, 1, 0),
+        ("north", "patients", "long.csv", 0, 1, 898),
+        ("north", "patients", "many.zip", 0, 9, 18),
+        ("north", "inbox", "book.xlsx", 3, 0, 0),
+    ]
+    assert_rows(report.where("status = 'imported'").drop("status"), expected)
+    raw = RawTables(spark, data_dir)
+    read_in_place = raw["landed_files"].where("body IS NULL").select("file_name")
+    assert_rows(read_in_place, [("long.csv",), ("many.zip",), ("book.xlsx",)])
+    numbered = raw["csv_lines"].where("member_name = 'long.csv' AND line_no > 1").select("line_no", "line_text")
+    assert_rows(numbered, [(number, f'{number},"x\ny"') for number in range(2, 900)])
+    assert_rows(archive_csv_members(spark, data_dir).select("status", "records"), [("ok", 2)] * 9)

@@ -7,6 +7,7 @@ from carepanel.plans.landing.files import workbook_to_cells
 from carepanel.plans.waits.discharge import discharge_inbox_refresh, tidy_discharge_delays
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import RawTables
+from carepanel.sources.workbooks import decode_workbooks, stored_values
 from carepanel.statements import statement
 from tests.packing import workbook, workbook_of, zipped
 from tests.support import assert_rows, connect, deliver, landed, read_rows, stopped_at, write_tables
@@ -75,6 +76,17 @@ def test_unreadable_workbooks_are_reported_and_give_no_cells(spark, tmp_path):
     assert_rows(unreadable.select("file_id"), [(file_id,) for file_id in range(1, 6)])
 
 
+def test_the_sheets_of_one_workbook_are_decoded_apart_and_share_its_strings(spark):
+    sheets = {f"Sheet {number}": f'<row><c t="s"><v>{number % 3}</v></c></row>' for number in range(30)}
+    strings = ["<t>a</t>", "<t>b</t>", "<t>c</t>"]
+    books = [(1, "a.xlsx", workbook(sheets, strings)), (2, "a.xlsx", workbook(sheets, strings[:2]))]
+    files = spark.createDataFrame(books, ["file_id", "file_name", "body"])
+    assert stored_values(files.where("file_id = 1")).selectExpr("spark_partition_id()").distinct().count() > 4
+    cells, unreadable = decode_workbooks(files)
+    assert_rows(cells.select("file_id", "sheet_no", "chr"), [(1, at + 1, "abc"[at % 3]) for at in range(30)])
+    assert_rows(unreadable, [(2, "A cell refers to a string that the workbook lacks.")])
+
+
 def test_inbox_workbooks_join_the_stored_months_once_despite_a_stop(spark, tiny_dir, tmp_path):
     cells = cells_by_file(tiny_dir)
     known, new, *_ = [file["file_id"] for file in read_rows(tiny_dir, "landed_files") if file["folder"] == "discharge"]
