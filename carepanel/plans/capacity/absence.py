@@ -1,12 +1,14 @@
 """Staff sickness absence, from the historical return and the monthly one that followed it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.functions.measures import ratio
 from carepanel.functions.periods import month_from_abbreviation
 from carepanel.functions.sql import literal, one_of
 from carepanel.functions.text import digits, first_match
-from carepanel.operators.allocation import split_to_areas
+from carepanel.operators.allocation import RATIO_MEASURES, split_to_areas
 from carepanel.operators.relational import with_columns
 from carepanel.operators.rollup import monthly_to_quarterly
 from carepanel.plans.organisations.bridge import load_bridge
@@ -51,10 +53,12 @@ def tidy_absence(history: DataFrame, monthly: DataFrame) -> DataFrame:
     return tidy_historical_return(history).unionByName(tidy_monthly_return(monthly))
 
 
-def provider_absence_by_area(absence: DataFrame, bridge: DataFrame) -> DataFrame:
+def provider_absence_by_area(
+    absence: DataFrame, bridge: DataFrame, measures: Sequence[str] = RATIO_MEASURES
+) -> DataFrame:
     """Monthly absence per area and organisation type, counting only organisations that provide care."""
     providers = bridge.where(one_of("primary_role", PROVIDER_ROLES))
-    areas = split_to_areas(absence, providers, ["year", "month", "metric"], unmatched="drop")
+    areas = split_to_areas(absence, providers, ["year", "month", "metric"], measures, unmatched="drop")
     return with_columns(areas, value=ratio())
 
 

@@ -114,16 +114,18 @@ class StoredTable:
             self._marked_writer(changes).parquet(self._new_folder("changes", number))
             self._note_current()
 
-    def accumulate(self, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int) -> None:
+    def accumulate(
+        self, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int, deleted: str = "false"
+    ) -> None:
         """Merge ``partial`` results, one row per key, after combining them with the stored ones.
 
-        ``combine`` reduces rows of the table's schema to one per key.
+        ``combine`` reduces rows of the table's schema to one per key. Keys whose row then meets ``deleted`` go.
         """
         if self.exists():
             partial = materialise(partial)
             touched = join_on(self.read(), partial.select(*self.key), self.key, "left_semi")
             partial = combine(stack([touched, partial]))
-        self.merge(partial, number)
+        self.merge(partial, number, deleted)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_on(rows, changes.select(*self.key), self.key, "left_anti")

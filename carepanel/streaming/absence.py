@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.functions.measures import ratio
-from carepanel.operators.relational import summarise
+from carepanel.operators.relational import stack, summarise, with_columns
 from carepanel.plans.capacity.absence import provider_absence_by_area, tidy_monthly_return
 from carepanel.plans.organisations.bridge import shared_bridge
 from carepanel.sources.tables import RawTables
+from carepanel.streaming.changes import net_sum, signed_rows, table_changes
 from carepanel.streaming.runner import catch_up, stream_table
 
 KEY = ("year", "month", "org", "metric")
-SCHEMA = "year int, month int, org string, metric string, numerator double, denominator double, value double"
+SCHEMA = """year int, month int, org string, metric string, numerator double, denominator double, returns double,
+    value double"""
+
+# ``returns`` counts the rows behind a figure, in the area's shares, so that it can go when all are withdrawn.
+_MEASURES = ("numerator", "denominator", "returns")
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    sums = {"numerator": "sum(numerator)", "denominator": "sum(denominator)"}
-    return summarise(parts, KEY, **sums, value=ratio(*sums.values()))
+    return with_columns(summarise(parts, KEY, **{name: net_sum(name) for name in _MEASURES}), value=ratio())
 
 
 def stream_absence_by_area(
@@ -27,13 +31,19 @@ def stream_absence_by_area(
 ) -> DataFrame:
     """Keep monthly absence per area and organisation type current as monthly returns arrive.
 
-    Each batch is split over the bridge as in the quarterly job and added to the stored sums.
+    Each batch is split over the bridge as in the quarterly job and added to the stored sums. The earlier
+    edition of a republished file is taken off them.
     """
     raw = RawTables(spark, data_dir)
     table = stream_table(spark, out_dir, "absence_by_area", KEY, SCHEMA)
     bridge = shared_bridge(raw, bridge_dir)
 
-    def add_returns(returns: DataFrame, number: int) -> None:
-        table.accumulate(provider_absence_by_area(returns, bridge), _add_up, number)
+    def by_area(sign: int, rows: DataFrame) -> DataFrame:
+        areas = provider_absence_by_area(with_columns(tidy_monthly_return(rows), returns="1D"), bridge, _MEASURES)
+        return with_columns(areas, **{name: f"{sign} * {name}" for name in _MEASURES})
+
+    def add_returns(batch: DataFrame, number: int) -> None:
+        changes = stack(by_area(*signed) for signed in signed_rows(raw, "absence_monthly", batch))
+        table.accumulate(_add_up(changes), _add_up, number, deleted="returns = 0")
 
-    return catch_up(tidy_monthly_return(raw.stream("absence_monthly", files_per_batch)), table, add_returns)
+    return catch_up(table_changes(raw, "absence_monthly", files_per_batch), table, add_returns).drop("returns")

@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.functions.measures import lenient_sum
 from carepanel.operators.baseline import index_to_baseline
 from carepanel.operators.relational import join_on, stack, summarise
 from carepanel.plans.waits.pathways import BASELINE_QUARTER, BASELINE_YEAR, IS_COMPLETED, by_financial_quarter
 from carepanel.sources.tables import RawTables
+from carepanel.streaming.changes import net_sum, signed_rows, table_changes
 from carepanel.streaming.runner import catch_up, stream_table
 from carepanel.workspace import materialise
 
 KEY = ("year", "quarter", "org")
-SCHEMA = "year int, quarter int, org string, completed double, vs_baseline double"
+SCHEMA = "year int, quarter int, org string, completed double, n_rows bigint, vs_baseline double"
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return summarise(parts, KEY, completed=lenient_sum("completed"))
+    return summarise(parts, KEY, completed=net_sum("completed"), n_rows="sum(n_rows)")
+
+
+def _completed(sign: int, extract: DataFrame) -> DataFrame:
+    rows = by_financial_quarter(extract.where(IS_COMPLETED))
+    return rows.selectExpr(*KEY, f"{sign} * total AS completed", f"{sign}L AS n_rows")
 
 
 def stream_pathway_baseline(
@@ -24,17 +29,17 @@ def stream_pathway_baseline(
     """Keep each provider's completed pathways and baseline index current.
 
     All quarters of the providers in a batch are indexed again, since the batch may hold a late row
-    of their baseline. Other providers' rows aren't touched.
+    of their baseline. Other providers' rows aren't touched. The earlier edition of a republished file is taken off.
     """
     table = stream_table(spark, out_dir, "pathways_vs_baseline", KEY, SCHEMA)
-    extract = RawTables(spark, data_dir).stream("pathway_bands", files_per_batch)
-    completed = by_financial_quarter(extract.where(IS_COMPLETED)).selectExpr(*KEY, "total AS completed")
+    raw = RawTables(spark, data_dir)
 
     def add_pathways(batch: DataFrame, number: int) -> None:
-        series = _add_up(batch)
+        series = _add_up(stack(_completed(*signed) for signed in signed_rows(raw, "pathway_bands", batch)))
         if table.exists():
             arrived = materialise(series)
             series = _add_up(stack([arrived, join_on(table.read(), arrived.select("org"), ["org"], "left_semi")]))
-        table.merge(index_to_baseline(series, {"vs_baseline": "completed"}, BASELINE_YEAR, BASELINE_QUARTER), number)
+        indexed = index_to_baseline(series, {"vs_baseline": "completed"}, BASELINE_YEAR, BASELINE_QUARTER)
+        table.merge(indexed, number, deleted="n_rows = 0")
 
-    return catch_up(completed, table, add_pathways)
+    return catch_up(table_changes(raw, "pathway_bands", files_per_batch), table, add_pathways).drop("n_rows")
