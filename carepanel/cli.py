@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from carepanel.sources.stored import StoredTable
 
 Job = Callable[..., DataFrame]
 
-_LOCATIONS = ("out_dir", "bridge_dir", "landing_dir")
+_JOB_OPTIONS = ("out_dir", "bridge_dir", "landing_dir", "directory_url", "stale_before", "verify")
 
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:
@@ -49,7 +50,10 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--data-dir", required=True, help="location of the raw tables")
     parser.add_argument("--out-dir", help="location for stored tables; without it the first rows are shown")
     parser.add_argument("--bridge-dir", help="output location of an earlier org_area_bridge run, to reuse its bridge")
-    parser.add_argument("--landing-dir", help="folder of files for import_landing_folder or published_csv_load")
+    parser.add_argument("--landing-dir", help="folder of files for the jobs that import or load them")
+    parser.add_argument("--verify", action="store_true", help="also compare CSV files whose size and time are known")
+    parser.add_argument("--directory-url", help="address below which the directory has a record per organisation")
+    parser.add_argument("--stale-before", type=datetime.fromisoformat, help="fetch older pages and records again")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     return parser
 
@@ -61,18 +65,18 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = N
     options = parser.parse_args(arguments)
     job = jobs[options.job]
     accepted = inspect.signature(job).parameters
-    locations = {name: getattr(options, name) for name in _LOCATIONS if getattr(options, name)}
+    given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name)}
     if "out_dir" not in accepted:
-        locations.pop("out_dir", None)
+        given.pop("out_dir", None)
     try:
-        inspect.signature(job).bind(None, options.data_dir, **locations)
+        inspect.signature(job).bind(None, options.data_dir, **given)
     except TypeError as error:
         parser.error(f"{options.job}: {error}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("carepanel").setLevel(logging.INFO)
 
     spark = build_session(options.master)
-    result = job(spark, options.data_dir, **locations)
+    result = job(spark, options.data_dir, **given)
     if options.out_dir:
         location = f"{options.out_dir}/results/{options.job}"
         print(f"{StoredTable(spark, location).replace(result).count()} rows stored in {location}")

@@ -99,11 +99,14 @@ def weigh_links(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame)
     return with_columns(counted, share=f"links / sum(links) {of_org}")
 
 
-def _ingredients(raw: RawTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The directory, the areas and the areas by postcode. The first two are parsed once and used several times."""
+def bridge_ingredients(raw: RawTables, records: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The directory, the areas and the areas by postcode. The first two are parsed once and used several times.
+
+    ``records`` take the place of the location's own ``org_records``.
+    """
     directory, areas = concurrently(
         raw.spark,
-        lambda: materialise(read_directory(raw["org_records"])),
+        lambda: materialise(read_directory(raw["org_records"] if records is None else records)),
         lambda: materialise(target_areas(raw["web_responses"])),
     )
     by_postcode = locate_by_postcode(directory, raw["postcodes"], raw["unit_areas"])
@@ -114,12 +117,12 @@ def load_bridge(raw: RawTables, bridge_dir: str | None = None) -> DataFrame:
     """The bridge stored under ``bridge_dir`` or, without one, worked out from the raw tables."""
     if bridge_dir:
         return StoredTable(raw.spark, f"{bridge_dir}/{BRIDGE_TABLE}").read()
-    return build_bridge(*_ingredients(raw))
+    return build_bridge(*bridge_ingredients(raw))
 
 
 def link_weighted_bridge(raw: RawTables) -> DataFrame:
     """A stand-in for the bridge under which every link counts, not every distinct area."""
-    directory, areas, by_postcode = _ingredients(raw)
+    directory, areas, by_postcode = bridge_ingredients(raw)
     weighted = weigh_links(directory, areas, by_postcode).selectExpr("* EXCEPT (share)", "1 / share AS divisor")
     return weighted.join(directory.select("org_code", "primary_role"), "org_code", "left")
 
@@ -141,4 +144,4 @@ def org_area_bridge(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def org_area_link_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bridge that weighs each area by the number of relationships leading to it."""
-    return weigh_links(*_ingredients(RawTables(spark, data_dir)))
+    return weigh_links(*bridge_ingredients(RawTables(spark, data_dir)))
