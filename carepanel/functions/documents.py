@@ -5,13 +5,17 @@ from carepanel.functions.sql import literal
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
+def is_whole_json(text: str) -> str:
+    """Whether the text is exactly one JSON value; null or false if not."""
+    return f"json_array_length(concat('[', {text}, ', 0]')) = 2"
+
+
 def parsed_json(text: str, schema: str) -> str:
     """The document read with a nested schema, null unless the whole text is one JSON value.
 
     ``from_json`` alone would return the readable start of a download that was cut short.
     """
-    is_whole = f"json_array_length(concat('[', {text}, ', 0]')) = 2"
-    return f"from_json(if({is_whole}, {text}, NULL), {literal(schema)}, {_STANDARD_JSON})"
+    return f"from_json(if({is_whole_json(text)}, {text}, NULL), {literal(schema)}, {_STANDARD_JSON})"
 
 
 def parsed_elements(elements: str, schema: str) -> str:

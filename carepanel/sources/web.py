@@ -12,6 +12,8 @@ from carepanel.functions.markup import anchors, attribute, inner_text, table_pie
 from carepanel.functions.sql import literal
 from carepanel.functions.text import first_match, trimmed
 from carepanel.operators.relational import computed_once, latest, summarise, with_columns
+from carepanel.sources.content import range_bytes
+from carepanel.sources.json_splits import read_long_lists
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
@@ -73,11 +75,17 @@ def read_json_list(responses: DataFrame, kind: str, name: str, fields: str) -> D
     """One row per element of the top-level list ``name`` in the latest response of each url.
 
     ``fields`` is the elements' schema. A broken latest response gives nothing: an older one would
-    be out of date.
+    be out of date. A response that is larger than one task's share of a file is split among several.
     """
-    document = parsed_json("body", f"{name} array<string>")
-    fetched = _latest_fetch(responses.where(f"kind = {literal(kind)}"), "body")
-    return fetched.selectExpr(f"inline({parsed_elements(f'{document}.{name}', fields)})")
+    of_kind, document = responses.where(f"kind = {literal(kind)}"), parsed_json("body", f"{name} array<string>")
+    elements = f"inline({parsed_elements(f'{document}.{name}', fields)})"
+    is_large = f"octet_length(body) > {range_bytes(responses.sparkSession)}"
+    if of_kind.where(is_large).isEmpty():
+        return _latest_fetch(of_kind, "body").selectExpr(elements)
+    # The latest fetches are picked without their bodies, so that the large ones aren't sorted.
+    fetched = of_kind.join(_latest_fetch(of_kind).select("response_id"), "response_id", "left_semi")
+    large = fetched.where(is_large).selectExpr("response_id AS file_id", "binary(body) AS body")
+    return fetched.where(f"NOT {is_large}").selectExpr(elements).unionByName(read_long_lists(large, name, fields))
 
 
 def read_feature_properties(responses: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
