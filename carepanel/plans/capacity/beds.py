@@ -7,9 +7,9 @@ from carepanel.functions.periods import financial_quarter, financial_year_start,
 from carepanel.functions.sql import literal, mapped, one_of
 from carepanel.functions.text import extension
 from carepanel.operators.allocation import split_to_areas
-from carepanel.operators.headings import left, pivot_roles, strip_headings, up, up_left
+from carepanel.operators.headings import find_columns, left, pivot_roles, strip_headings, up, up_left
 from carepanel.operators.relational import latest
-from carepanel.operators.sheets import first_sheet, list_sheets
+from carepanel.operators.sheets import SHEET, first_sheet, list_sheets
 from carepanel.plans.landing.covers import cover_periods, outline_with_covers
 from carepanel.plans.organisations.bridge import shared_bridge
 from carepanel.sources.tables import LANDING_ORDER, RawTables
@@ -19,6 +19,7 @@ BED_TYPES = {"beds_overnight": "overnight", "beds_day": "day"}
 SHEET_RULE = "endswith(sheet, 'Trust by Sector')"
 
 # The published layout. Rows 16 and 17 hold the national total; columns 12 and 18 are spacers.
+TOTAL_ROW = 16
 TABLE_CELLS = "row_no > 13 AND row_no NOT IN (16, 17) AND col_no NOT IN (1, 12, 18)"
 ROW_LABELS = ("financial_year", "month_name", "at_code", "org", "org_name")
 LAYERS = (up_left("availability"), *map(left, ROW_LABELS), up("category"))
@@ -26,6 +27,7 @@ ROLES = {"Occupied": "numerator", "Available": "denominator"}
 PANEL_CATEGORY = "General & Acute"
 
 _IS_READABLE = "endswith(file_name, 'xlsx')"
+_METRIC = "concat_ws(' - ', 'Bed availability', bed_type, category)"
 
 
 def bed_outline(files: DataFrame, cells: DataFrame) -> DataFrame:
@@ -63,10 +65,23 @@ def unused_bed_files(files: DataFrame, outline: DataFrame) -> DataFrame:
     return unused.selectExpr("file_id", "if(status = 'used', 'no_sheet', status) AS reason")
 
 
-def _bed_counts(files: DataFrame, cells: DataFrame, outline: DataFrame, categories: str) -> DataFrame:
+def _used_sheets(files: DataFrame, outline: DataFrame) -> DataFrame:
     used = _current_files(_keyed_files(files, outline)).where(_IS_READABLE)
     bed_types = used.selectExpr("file_id", f"{mapped('folder', BED_TYPES)} AS bed_type")
-    sheets = materialise(first_sheet(list_sheets(outline.where(SHEET_RULE))).join(bed_types, "file_id"))
+    return first_sheet(list_sheets(outline.where(SHEET_RULE))).join(bed_types, "file_id")
+
+
+def total_places(files: DataFrame, outline: DataFrame) -> DataFrame:
+    """The cells in which the workbooks in use would give the total of each metric (``item``) and ``measure``."""
+    table = outline.where(f"{SHEET_RULE} AND content IS NOT NULL AND {TABLE_CELLS}")
+    columns = find_columns(table, LAYERS).join(_used_sheets(files, outline), SHEET)
+    figure = f"{_METRIC} AS item", f"{mapped('availability', ROLES)} AS measure"
+    headed = columns.where(f"label IS NULL AND category IS NOT NULL AND {one_of('availability', ROLES)}")
+    return headed.selectExpr(*SHEET, f"{TOTAL_ROW} AS row_no", "col_no", *figure)
+
+
+def _bed_counts(files: DataFrame, cells: DataFrame, outline: DataFrame, categories: str) -> DataFrame:
+    sheets = materialise(_used_sheets(files, outline))
     describe = {"category": "category", "role": f"coalesce({mapped('availability', ROLES)}, 'value')"}
     labelled = strip_headings(
         cells.where(SHEET_RULE), LAYERS, sheets, mask=TABLE_CELLS, describe=describe, keep=categories, outline=outline
@@ -89,7 +104,7 @@ def tidy_beds(files: DataFrame, cells: DataFrame, outline: DataFrame) -> DataFra
         "at_code",
         "org",
         "org_name",
-        "concat_ws(' - ', 'Bed availability', bed_type, category) AS metric",
+        f"{_METRIC} AS metric",
         "numerator",
         "denominator",
         "value",

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.functions.measures import ratio
-from carepanel.functions.sql import one_of
+from carepanel.functions.sql import mapped, one_of
 from carepanel.functions.text import digits
 from carepanel.operators.allocation import split_to_areas
 from carepanel.operators.relational import summarise, with_columns
-from carepanel.operators.sheets import columns_headed_in, list_sheets, unpivot_table
+from carepanel.operators.sheets import SHEET, columns_headed_in, list_sheets, unpivot_table
 from carepanel.plans.organisations.bridge import load_bridge
 from carepanel.sources.tables import RawTables
 
 FOLDER = "covid"
 OCCUPIED_SHEET = "Occupied_Beds_Quarter"
 COVID_SHEET = "Covid_Beds_Quarter"
-SHEET_RULE = one_of("sheet", [OCCUPIED_SHEET, COVID_SHEET])
+MEASURES = {OCCUPIED_SHEET: "occupied_beds", COVID_SHEET: "covid_beds"}
+SHEET_RULE = one_of("sheet", MEASURES)
+TOTAL_ROW = 2
+
+_CODE_COLUMN = "min(col_no) FILTER (WHERE row_no = 1 AND content = 'Code')"
 
 
 def tidy_covid_beds(files: DataFrame, cells: DataFrame) -> DataFrame:
@@ -23,7 +27,7 @@ def tidy_covid_beds(files: DataFrame, cells: DataFrame) -> DataFrame:
     The two sheets are matched by code and heading, since their rows and columns needn't line up.
     """
     cells = cells.where(SHEET_RULE)
-    sheets = list_sheets(cells, key_col="min(col_no) FILTER (WHERE row_no = 1 AND content = 'Code')")
+    sheets = list_sheets(cells, key_col=_CODE_COLUMN)
     workbooks = files.where(f"folder = '{FOLDER}'").select("file_id")
     quarters = columns_headed_in(cells, 1).where("heading NOT IN ('Code', 'Name') AND NOT endswith(heading, 'Region')")
     paired = summarise(
@@ -44,6 +48,16 @@ def tidy_covid_beds(files: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def total_places(cells: DataFrame) -> DataFrame:
+    """The cells that would hold the total of each quarter (``item``) and ``measure``. A row with a code is no total."""
+    tops = cells.where(f"{SHEET_RULE} AND row_no <= {TOTAL_ROW} AND content IS NOT NULL")
+    filled = f"collect_list(col_no) FILTER (WHERE row_no = {TOTAL_ROW})"
+    sheets = summarise(tops, SHEET, has_code=f"array_contains({filled}, {_CODE_COLUMN})").where("has_code IS NOT TRUE")
+    figure = "heading AS item", f"{mapped('sheet', MEASURES)} AS measure"
+    headed = columns_headed_in(tops, 1).join(sheets, SHEET)
+    return headed.selectExpr(*SHEET, f"{TOTAL_ROW} AS row_no", "col_no", *figure)
+
+
 def covid_beds_by_area(tidy: DataFrame, bridge: DataFrame) -> DataFrame:
     """Both bed counts per area and quarter, and their ratio."""
     measures = ["covid_beds", "occupied_beds"]

@@ -91,6 +91,18 @@ def tidy_workforce(tables: DataFrame, cells: DataFrame, groups: str = "true") ->
     return staff.select("file_id", "row_no", "col_no", "year", "month", "org", "staff_group", "fte")
 
 
+def total_places(tables: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells below the headings, which hold each staff group's (``item``) total unless their row has a code."""
+    tops = cells.where(f"{SHEET_RULE} AND content IS NOT NULL AND row_no <= {TITLE_ROWS[1] + 1}")
+    tables = tables.where("status = 'ok'").select(*SHEET, "header_row", "total_col")
+    beside_total = with_columns(tables, row_no="header_row + 1", col_no="total_col - 1")
+    codes = tops.where(f"content != {literal(CODE_HEADING)}")
+    uncoded = beside_total.join(codes, [*SHEET, "row_no", "col_no"], "left_anti")
+    headings = tops.join(uncoded.selectExpr(*SHEET, "header_row AS row_no", "total_col"), [*SHEET, "row_no"])
+    figure = "content AS item", "'fte' AS measure"
+    return headings.where("col_no >= total_col").selectExpr(*SHEET, "row_no + 1 AS row_no", "col_no", *figure)
+
+
 def panel_staff(tables: DataFrame, cells: DataFrame) -> DataFrame:
     """The panel's staff groups as columns, per organisation and month; null for an unlisted group."""
     # The first staff column is always read, so a workbook without any of the groups still has rows.
