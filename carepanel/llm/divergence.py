@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carepanel.llm.arrays import runs
-from carepanel.llm.term_counts import GROUP, count_terms, grouped_texts
+from carepanel.llm.term_counts import GROUP, OF_TERM, count_terms, grouped_texts
 from carepanel.operators.relational import stack, summarise, with_columns
 from carepanel.operators.skew import join_salted
 from carepanel.workspace import materialise
@@ -31,16 +31,8 @@ def _share(count: str, total: str, smoothing: int) -> str:
 
 def _kept_counts(docs: DataFrame, least_documents: int) -> DataFrame:
     """Each group's ``occurrences`` of the terms that their language keeps, beside those ``in_lang``."""
-    of_term = "OVER (PARTITION BY term, lang)"
-    counts = count_terms(docs).selectExpr(
-        *GROUP,
-        "term",
-        "occurrences",
-        f"sum(occurrences) {of_term} AS in_lang",
-        f"sum(documents) {of_term} AS documents",
-        f"source = min(source) {of_term} AS is_first",
-    )
-    return counts.where(f"documents >= {least_documents}").drop("documents")
+    kept = count_terms(docs).where(f"documents >= {least_documents}").drop("documents")
+    return with_columns(kept, in_lang=f"sum(occurrences) {OF_TERM}", is_first=f"source = min(source) {OF_TERM}")
 
 
 def _groups(docs: DataFrame, kept: DataFrame) -> DataFrame:

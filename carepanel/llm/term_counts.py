@@ -5,11 +5,13 @@ texts millions of times, so copies are first collapsed into one row that says ho
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from carepanel.llm.arrays import (
     ascii_lower,
@@ -22,13 +24,23 @@ from carepanel.llm.arrays import (
     small_batches,
     stretches,
 )
-from carepanel.operators.relational import summarise
+from carepanel.operators.relational import summarise, with_columns
 
 GROUP = ["lang", "source"]
-
-_COUNTS = "lang string, source string, term binary, documents bigint, occurrences bigint"
-_BATCH_BYTES = 1 << 22
+OF_TERM = "OVER (PARTITION BY term, lang)"
+
+_PARTIAL = pa.schema(
+    {
+        "lang": pa.string(),
+        "term": pa.binary(),
+        "documents": pa.int64(),
+        "sources": pa.list_(pa.string()),
+        "counts": pa.list_(pa.int64()),
+    }
+)
+_BATCH_BYTES = 1 << 20
 _ENTRIES_AT_ONCE = 1 << 20
+_TERMS_PER_BATCH = 1 << 14
 
 
 def grouped_texts(docs: DataFrame) -> DataFrame:
@@ -47,7 +59,8 @@ def collapse_copies(docs: DataFrame) -> DataFrame:
     return summarise(rows, same, text="any_value(text)").join(holders, same).drop("digest")
 
 
-def _count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _weighted_entries(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    """One row per text, holder and distinct term, weighted by the holder's copies."""
     data, offsets = bytes_of(batch["text"])
     data = ascii_lower(data)
     in_term = (data - np.uint8(ord("a")) < 26) | (data >= 0x80)
@@ -62,21 +75,44 @@ def _count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     n_entries = np.diff(entry_offsets)[texts]
     for some in portions(n_entries, _ENTRIES_AT_ONCE):
         holder, entry = some.start + owners_of(n_entries[some]), ranges(entry_offsets[texts[some]], n_entries[some])
-        keys = {"lang": langs.indices.take(holder), "source": sources.indices.take(holder)}
-        keys["term"] = entries[entry].astype(np.int32)
-        weights = {"documents": copies[holder], "occurrences": copies[holder] * counts[entry]}
-        grouped = pa.table(keys | weights).group_by([*keys], use_threads=False)
-        sums = grouped.aggregate([(name, "sum") for name in weights])
-        named = {name: coded.dictionary.take(sums[name]) for name, coded in zip(keys, (langs, sources, terms))}
-        yield from pa.table(named | {name: sums[f"{name}_sum"] for name in weights}).to_batches()
+        yield pa.table(
+            {
+                "lang": langs.take(holder),
+                "source": sources.take(holder),
+                "term": pa.DictionaryArray.from_arrays(entries[entry].astype(np.int32), terms.dictionary),
+                "documents": copies[holder],
+                "occurrences": copies[holder] * counts[entry],
+            }
+        )
+
+
+def _by_term(entries: list[pa.Table]) -> list[pa.RecordBatch]:
+    """The entries summed into one row per language and term, so that a term's text isn't sent once per source."""
+    rows = pa.concat_tables(entries).unify_dictionaries().group_by([*GROUP, "term"], use_threads=False)
+    sums = rows.aggregate([("documents", "sum"), ("occurrences", "sum")])
+    named = sums.append_column("name", sums["source"].cast(pa.string())).group_by(["lang", "term"], use_threads=False)
+    terms = named.aggregate([("documents_sum", "sum"), ("name", "list"), ("occurrences_sum", "list")])
+    return terms.rename_columns(_PARTIAL.names).cast(_PARTIAL).to_batches(_TERMS_PER_BATCH)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for entries in chain.from_iterable(map(_weighted_entries, small_batches(batches, _BATCH_BYTES))):
+        held += [entries] if len(entries) else []
+        if sum(map(len, held)) >= _ENTRIES_AT_ONCE:
+            yield from _by_term(held)
+            held = []
+    yield from _by_term(held) if held else ()
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """Per ``lang``, ``source`` and ``term``, its ``documents`` and ``occurrences``, copies included."""
+    """The ``occurrences`` per ``lang``, ``source`` and ``term``, and the term's ``documents`` in the whole language.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            yield from _count_batch(batch)
-
-    partial = collapse_copies(docs).mapInArrow(count, _COUNTS).withColumn("term", F.col("term").cast("string"))
-    return summarise(partial, [*GROUP, "term"], documents="sum(documents)", occurrences="sum(occurrences)")
+    A task sends one row per term for each million entries or so, and rows are merged as they arrive, so
+    even the commonest term needs room for no more than its sources.
+    """
+    partial = collapse_copies(docs).mapInArrow(_count, from_arrow_schema(_PARTIAL))
+    dealt = partial.withColumn("term", F.col("term").cast("string")).repartition("term", "lang")
+    uses = dealt.selectExpr("*", "posexplode(sources) AS (position, source)")
+    sums = {"occurrences": "sum(counts[position])", "documents": "sum(if(position = 0, documents, 0))"}
+    return with_columns(summarise(uses, [*GROUP, "term"], **sums), documents=f"sum(documents) {OF_TERM}")
