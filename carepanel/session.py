@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.codegen.maxFields": "200",
     # Loading the ICU case tables takes seconds in each executor; the JVM's own rules suffice.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Texts and files reach Python a few megabytes at a time, not in batches of 64.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -47,9 +49,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/carepanel-{label}-{uuid.uuid4().hex}"
 
 
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
+
+def _free(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.delete(path, True)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that this thread makes within the block at its end, instead of with the application."""
+    outer = _SCOPE.set(folders := [])
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            _free(spark, folder)
+
+
 def _write_scratch(rows: DataFrame, **options: int) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
     rows.write.options(**options).parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
@@ -66,18 +90,21 @@ def materialise(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
 
 
 class RollingTable:
-    """The state of an iteration: a scratch table whose every new version frees the one before."""
+    """The state of an iteration: a scratch table whose every new version frees the one before.
+
+    The last version lasts as long as a scratch table made together with this object would.
+    """
 
     def __init__(self) -> None:
         self._folder: str | None = None
+        self._context = copy_context()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Like ``materialise``. The table that the last call returned can't be read afterwards."""
         outdated = self._folder
-        table, self._folder = _write_scratch(rows)
+        table, self._folder = self._context.run(_write_scratch, rows)
         if outdated:
-            file_system, path = hadoop_path(rows.sparkSession, outdated)
-            file_system.delete(path, True)
+            _free(rows.sparkSession, outdated)
         return table
 
 
