@@ -152,3 +152,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def ascii_lower(data: np.ndarray) -> np.ndarray:
     """The bytes with A to Z in lower case."""
     return data + (data - np.uint8(ord("A")) < 26) * np.uint8(ord("a") - ord("A"))
+
+
+def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Give linked nodes the same root, the smallest among them."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]

@@ -5,7 +5,7 @@ times the space of the text, so a task sends each bucket one row, a parcel, with
 for that bucket. The number of buckets follows the size of the input, which bounds each of them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from carepanel.llm.arrays import binaries, bytes_of, ranges, runs
+from carepanel.llm.arrays import binaries, bytes_of, runs
 from carepanel.workspace import materialise
 
 PARCELS = "bucket bigint, sender bigint, records binary"
@@ -25,6 +25,7 @@ _BATCH_BYTES = 8_000_000
 _SMALLEST_SHARE = 64
 _TASKS_PER_PARTITION = 4
 _TALLY_SLICES = 512
+_TALLIED = np.dtype([("place", "<u4"), ("count", "<i8")])
 
 
 def _tasks(spark: SparkSession) -> int:
@@ -113,26 +114,32 @@ def look_up(keys: np.ndarray, answers: pa.Table, layout: np.dtype) -> tuple[np.n
 
 
 def tally(rows: DataFrame, add_batch: Callable[[np.ndarray, pa.RecordBatch], None], size: int) -> np.ndarray:
-    """``size`` counts over all rows. Each task adds its batches to one vector; the vectors are summed in slices."""
+    """``size`` counts over all rows. Each task adds its batches to one vector, and sends the counts that aren't 0."""
     limit_batches(rows.sparkSession)
-    bounds = np.linspace(0, size, min(size, _TALLY_SLICES) + 1).astype(np.int64)
-    schema = "slice bigint, counts binary"
+    width = size // _TALLY_SLICES + 1
+
+    def parcels_of(counts: np.ndarray, first: int) -> list[pa.RecordBatch]:
+        places = np.flatnonzero(counts)
+        return send(0, (first + places) // width, records_of(_TALLIED, first + places, counts[places])).to_batches()
+
+    def summed(parcels: Iterable[pa.RecordBatch], first: int, length: int) -> np.ndarray:
+        counts = np.zeros(length, np.int64)
+        for records in (bytes_of(batch["records"])[0].view(_TALLIED) for batch in parcels):
+            np.add.at(counts, records["place"].astype(np.int64) - first, records["count"].copy())
+        return counts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             add_batch(counts, batch)
-        if counts.any():
-            yield pa.record_batch({"slice": np.arange(len(bounds) - 1), "counts": binaries(counts, bounds)})
+        yield from parcels_of(counts, 0)
 
     def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(bytes_of(batch["counts"])[0].view(np.int64).reshape(len(batch), -1).sum(0) for batch in batches)
-        yield pa.record_batch({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
+        first = key[0].as_py() * width
+        yield from parcels_of(summed(batches, first, width), first)
 
-    slices = rows.mapInArrow(count, schema).groupBy("slice").applyInArrow(add_up, schema).toArrow()
-    numbers, totals = slices["slice"].to_numpy(), np.zeros(size, np.int64)
-    totals[ranges(bounds[numbers], np.diff(bounds)[numbers])] = bytes_of(slices["counts"])[0].view(np.int64)
-    return totals
+    slices = rows.mapInArrow(count, PARCELS).groupBy("bucket").applyInArrow(add_up, PARCELS)
+    return summed(slices.toArrow().to_batches(), 0, size)
 
 
 def per_worker(spark: SparkSession, build: Callable[[str], Any], source: str) -> Callable[[], Any]:
@@ -148,8 +155,11 @@ def per_worker(spark: SparkSession, build: Callable[[str], Any], source: str) ->
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The setting belongs to the session, so only the one of several threads that turned it on turns it off."""
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffles when it ends, and afterwards put the session's setting back.
+
+    Of several threads, only the one that turned it on turns it off.
+    """
     was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
     if was_off:
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -166,5 +176,5 @@ def settle(rows: DataFrame) -> DataFrame:
     Otherwise shuffle files stay until the next garbage collection, and the phases of an operator
     would need disk space all at once instead of one after the other.
     """
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return materialise(rows)

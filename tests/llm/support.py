@@ -3,12 +3,15 @@
 import random
 import re
 from collections.abc import Hashable, Iterable
+from types import ModuleType
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.llm.corpus import SCHEMAS
+from carepanel.llm.exchange import settle
 
 # Names that operators use for their own columns.
 CLASHING_NAMES = """
@@ -54,6 +57,13 @@ def corpus_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def settled_tables(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[DataFrame]:
+    """A list that receives every table which the module's operators write between their phases."""
+    tables = []
+    monkeypatch.setattr(module, "settle", lambda rows: tables.append(settle(rows)) or tables[-1])
+    return tables
+
+
 def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     """The smallest node connected to each node."""
     groups = {node: {node} for node in nodes}
