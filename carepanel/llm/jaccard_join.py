@@ -5,10 +5,12 @@
    get PartEnum ``signatures``, and only sets with a common signature are ever compared.
 3. Each set is compared with the most typical sets under its signatures. That joins a group of
    near copies, however large, with two comparisons per member.
-4. Where a signature still spans several classes, the pairs across them are compared, in tiles of
-   bounded size. Pairs within a class can't change the result, and are never listed.
+4. Where a signature still spans several classes, the pairs across them are compared. A crowded
+   group, such as the pages of one template, is cut into chunks that are compressed once and then
+   meet in tiles of bounded size. Pairs within a class can't change the result, and are never listed.
 """
 
+import math
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -17,15 +19,17 @@ from pyspark.sql import functions as F
 
 from carepanel.llm.corpus import WORD, id_and_text
 from carepanel.llm.exchange import bucket_count, settle
-from carepanel.llm.set_tiles import count_partners, is_similar, link_classes
+from carepanel.llm.set_tiles import LINKED_CHUNK, LINKS, count_partners, is_similar, link_chunk, link_tile
 from carepanel.llm.signed_sets import signed_sets
 from carepanel.operators.graph import connected_components
-from carepanel.operators.relational import join_on, summarise, with_columns
+from carepanel.operators.relational import join_on, spread, summarise, task_count, with_columns
+from carepanel.operators.skew import join_salted
 from carepanel.workspace import materialise
 
 BLOCK_BYTES = 8 << 20
-TILE_SHINGLES = 1 << 18
+TILE_SHINGLES = 1 << 21
 
+_SMALLEST_CHUNK = 1 << 14
 _TILE = {"low": "least(chunk, other)", "high": "greatest(chunk, other)"}
 
 
@@ -66,37 +70,54 @@ def _links_to_pivots(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.where(similar).selectExpr("doc_id AS source", "pivot AS target")
 
 
-def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal the sets under undecided signatures into tiles, so that each pair across classes meets in one.
+def _cell_members(sets: DataFrame) -> DataFrame:
+    """The sets under undecided signatures by ``cell``. All sets of a signature share a cell.
 
-    Signatures with the same first class form a cell. Its largest class, the core, and its rest are
-    each cut into chunks, and a chunk of the rest meets every other chunk.
+    Signatures with the same first class form a cell, which then joins the first cell of any of its sets. The
+    many signatures of a template thus end in one cell, and its sets aren't copied into one for each.
     """
     members = materialise(_undecided(sets).select("cell", "doc_id", "label", "size").distinct())
+    first_cells = with_columns(members, first_cell="min(cell) OVER (PARTITION BY doc_id)")
+    moved = join_salted(members, summarise(first_cells, ["cell"], first_cell="min(first_cell)"), ["cell"])
+    return materialise(moved.selectExpr("first_cell AS cell", "doc_id", "label", "size").distinct())
+
+
+def _chunks(sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """Deal the sets of each cell into chunks, so that each pair across classes lies in one, or in two that meet.
+
+    A cell that is too large for one has its largest class, the core, and its rest cut up separately, and a chunk
+    of the rest meets every other. Chunks are smaller than they might be while there are more tasks than tiles.
+    """
+    members = _cell_members(sets)
+    even_share = (members.agg(F.sum("size")).first()[0] or 0) // math.isqrt(2 * task_count(sets.sparkSession))
+    limit = min(max(even_share, _SMALLEST_CHUNK), tile_shingles // 2 + 1)
     cells = summarise(
         summarise(members, ["cell", "label"], weight="sum(size)"),
         ["cell"],
-        core="max_by(label, struct(weight, label))",
-        core_chunks=f"ceil(2 * max(weight) / {tile_shingles})",
-        rest_chunks=f"ceil(2 * (sum(weight) - max(weight)) / {tile_shingles})",
+        core=f"if(sum(weight) > {limit}, max_by(label, struct(weight, label)), NULL)",
+        core_chunks=f"if(sum(weight) > {limit}, ceil(max(weight) / {limit}), 0)",
+        rest_chunks=f"ceil((sum(weight) - max(weight)) / {limit})",
     )
-    chunked = join_on(members, cells.where("rest_chunks > 0"), ["cell"], "inner").selectExpr(
+    chunked = join_salted(members, cells.where("rest_chunks > 0"), ["cell"], "inner").selectExpr(
         "cell",
         "doc_id",
         "if(label = core, rest_chunks + pmod(hash(doc_id, cell), core_chunks), pmod(hash(doc_id, cell), rest_chunks))"
         " AS chunk",
+        "rest_chunks + core_chunks AS n_chunks",
         "if(label = core, rest_chunks, rest_chunks + core_chunks) AS chunks_met",
     )
-    met = with_columns(join_on(chunked, sets, ["doc_id"], "inner"), other="explode(sequence(0, chunks_met - 1))")
-    return with_columns(met.where("other != chunk"), **_TILE)
+    return join_on(chunked, sets, ["doc_id"], "inner")
 
 
 def _spanning_links(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     joined = connected_components(_links_to_pivots(sets, threshold)).selectExpr("node AS doc_id", "component AS label")
     labelled = settle(with_columns(join_on(sets, joined, ["doc_id"]), label="coalesce(label, doc_id)"))
-    tiles = _tiles(labelled, tile_shingles).groupBy("cell", *_TILE)
-    remaining = tiles.applyInArrow(lambda tile: link_classes(tile, threshold), "source bigint, target bigint")
-    return remaining.union(joined)
+    grouped = _chunks(labelled, tile_shingles).groupBy("cell", "chunk")
+    chunks = settle(grouped.applyInArrow(lambda chunk: link_chunk(chunk, threshold), LINKED_CHUNK))
+    met = chunks.dropna().selectExpr("cell", "chunk", "sets", "explode(sequence(0, chunks_met - 1)) AS other")
+    tiles = spread(with_columns(met.where("other != chunk"), **_TILE), "cell", *_TILE).groupBy("cell", *_TILE)
+    across = tiles.applyInArrow(lambda tile: link_tile(tile, threshold), LINKS)
+    return across.union(chunks.selectExpr("inline(arrays_zip(sources, targets))")).union(joined)
 
 
 class _Join(NamedTuple):
@@ -161,7 +182,8 @@ def similarity_classes(
 
     Every input row gives one row. A null or blank text has no shingles and links with nothing. Rows
     that share an id are one document, which each of their texts can link. A null id links with
-    nothing and has a null ``component_id``. Other columns are ignored.
+    nothing and has a null ``component_id``. Other columns are ignored, very long texts are taken
+    whole, and no rows give none.
     """
     joined = _self_join(docs, threshold, shingle_words, block_bytes, tile_shingles)
     sized = join_on(joined.rows, joined.sets.select("digest", "size"), ["digest"])

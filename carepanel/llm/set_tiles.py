@@ -1,71 +1,138 @@
-"""Comparing the signed sets of one tile, a bounded part of a candidate group."""
+"""Comparing the signed sets of one chunk, or of the two chunks of a tile: bounded parts of a candidate group."""
 
+import io
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from carepanel.llm.arrays import elements_of, offsets_of, owners_of, ranges, sums_between
+from carepanel.llm.arrays import elements_of, lists, offsets_of, owners_of, portions, ranges, sums_between, unite
 
 Numbers = Column | np.ndarray
 
+LINKS = "source bigint, target bigint"
+LINKED_CHUNK = "cell bigint, chunk bigint, chunks_met bigint, sources array<bigint>, targets array<bigint>, sets binary"
+
+# How each kind of item is packed. Signatures that agree by chance only cost a comparison, so half their bits do.
+_ITEMS = {"signatures": np.int32, "shingles": np.int64}
+_PAIRS_AT_ONCE = 1 << 20
+# From this share of the sets on, a column of a matrix product costs less than visiting the holders of an item.
+_COMMON_SHARE = 1 / 16
+
 
 def is_similar(common: Numbers, size: Numbers, other_size: Numbers, threshold: Fraction) -> Numbers:
     """The Jaccard test in whole numbers."""
     return common * (threshold.numerator + threshold.denominator) >= (size + other_size) * threshold.numerator
 
 
-class _Tile:
-    """The sets of a tile, indexed by signature, in an order that a repeated task arrives at too."""
+class _Overlaps:
+    """Counts the items, shingles or signatures, that sets share with each of the ``others``."""
 
-    def __init__(self, sets: pa.Table, threshold: Fraction) -> None:
-        self._sets, self._threshold = sets.sort_by([("doc_id", "ascending"), ("digest", "ascending")]), threshold
-        self._sizes, self._reach = self["size"], self["reach"]
-        shingles, self._offsets = elements_of(self._sets["shingles"])
-        self._shingles, self._marks = np.unique(shingles, return_inverse=True)[1], np.zeros(len(shingles), bool)
-        signatures, offsets = elements_of(self._sets["signatures"])
-        _, signatures, self._n_holders = np.unique(signatures, return_inverse=True, return_counts=True)
-        self._signatures = np.split(signatures, offsets[1:-1])
-        self._holders = owners_of(np.diff(offsets))[np.argsort(signatures)]
+    def __init__(self, column: pa.ChunkedArray, others: np.ndarray) -> None:
+        values, self._offsets = elements_of(column)
+        coded = pa.array(values).dictionary_encode()
+        self._items, self._n_others = coded.indices.to_numpy(), len(others)
+        holders, items = self._entries(others)
+        n_holders = np.bincount(items, minlength=len(coded.dictionary))
+        self._is_common = n_holders >= max(_COMMON_SHARE * len(others), 4)
+        self._columns, common = np.cumsum(self._is_common) - 1, self._is_common[items]
+        self._matrix = self._indicators(holders[common], items[common], len(others)).T
+        self._holders = holders[~common][np.argsort(items[~common])]
+        self._n_holders = n_holders * ~self._is_common
         self._first_holder = offsets_of(self._n_holders)
 
-    def __getitem__(self, column: str) -> np.ndarray:
-        return self._sets[column].to_numpy()
-
-    def partners(self, row: int, among: np.ndarray) -> np.ndarray:
-        """Of the marked sets, those that share a signature with this one and prove to be similar."""
-        signed, sizes = self._signatures[row], self._sizes
-        met = np.bincount(self._holders[ranges(self._first_holder[signed], self._n_holders[signed])], None, len(among))
-        others = np.flatnonzero(among & (met > 0) & (sizes <= self._reach[row]) & (self._reach >= sizes[row]))
-        own, lengths = self._shingles[self._offsets[row] : self._offsets[row + 1]], np.diff(self._offsets)[others]
-        self._marks[own] = True
-        common = sums_between(self._marks[self._shingles[ranges(self._offsets[others], lengths)]], offsets_of(lengths))
-        self._marks[own] = False
-        return others[is_similar(common, sizes[row], sizes[others], self._threshold)]
-
-
-def link_classes(sets: pa.Table, threshold: Fraction) -> pa.Table:
-    """Enough links to join all classes (``label``) of a tile that have similar sets."""
-    tile = _Tile(sets, threshold)
-    _, classes, class_sizes = np.unique(tile["label"], return_inverse=True, return_counts=True)
-    waiting, links = np.ones(len(sets), bool), []
-    for row in np.flatnonzero(classes != class_sizes.argmax()):
-        partners = tile.partners(row, waiting & (classes != classes[row]))
-        joined, firsts = np.unique(classes[partners], return_index=True)
-        links.extend((row, partner) for partner in partners[firsts])
-        classes[np.isin(classes, joined)], waiting[row] = classes[row], False
-    sources, targets = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"source": tile["doc_id"][sources], "target": tile["doc_id"][targets]})
+    def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = self._offsets[rows + 1] - self._offsets[rows]
+        return owners_of(lengths), self._items[ranges(self._offsets[rows], lengths)]
+
+    def _indicators(self, rows: np.ndarray, items: np.ndarray, n_rows: int) -> np.ndarray:
+        matrix = np.zeros((n_rows, self._is_common.sum()), np.float32)
+        matrix[rows, self._columns[items]] = 1
+        return matrix
+
+    def work(self) -> np.ndarray:
+        """About how many numbers it takes to compare each set."""
+        return sums_between(self._n_holders[self._items], self._offsets) + sum(self._matrix.shape)
+
+    def of(self, rows: np.ndarray) -> np.ndarray:
+        """The shared items by row and other set."""
+        owners, items = self._entries(rows)
+        common, n_holders = self._is_common[items], self._n_holders[items]
+        counts = (self._indicators(owners[common], items[common], len(rows)) @ self._matrix).astype(np.int64)
+        met = self._holders[ranges(self._first_holder[items], n_holders)]
+        pairs = np.repeat(owners * self._n_others, n_holders) + met
+        return counts + np.bincount(pairs, minlength=counts.size).reshape(counts.shape)
+
+
+def _similar_pairs(
+    sets: pa.Table, rows: np.ndarray, others: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Portion by portion, the pairs of one of ``rows`` and one of ``others`` that share a signature and are similar."""
+    if not len(rows):
+        return
+    signatures, shingles = (_Overlaps(sets[name], others) for name in _ITEMS)
+    sizes = sets["size"].to_numpy()
+    for portion in portions((signatures.work() + shingles.work())[rows], _PAIRS_AT_ONCE):
+        is_candidate = (signatures.of(rows[portion]) > 0) & (rows[portion, None] != others)
+        some, is_candidate = rows[portion][is_candidate.any(axis=1)], is_candidate[is_candidate.any(axis=1)]
+        verified = is_similar(shingles.of(some), sizes[some, None], sizes[others], threshold)
+        one, other = np.nonzero(is_candidate & verified)
+        yield some[one], others[other]
+
+
+def _joined_classes(sets: pa.Table, rows: np.ndarray, others: np.ndarray, threshold: Fraction) -> pa.Table:
+    """A link from each ``label`` to the smallest that similar pairs connect it with, if that is another."""
+    labels, classes = np.unique(sets["label"].to_numpy(), return_inverse=True)
+    roots = np.arange(len(labels))
+    for one, other in _similar_pairs(sets, rows, others, threshold):
+        unite(roots, classes[one], classes[other])
+    return pa.table({"source": labels, "target": labels[roots]}).filter(labels != labels[roots])
+
+
+def _packed(sets: pa.Table) -> bytes:
+    """Sets of one group draw on the same few items. Each item is stored once, and the sets as gaps between theirs."""
+    arrays = {name: sets[name].to_numpy() for name in ("label", "size")}
+    for name, width in _ITEMS.items():
+        values, offsets = elements_of(sets[name])
+        arrays[name], items = np.unique(values.astype(width), return_inverse=True)
+        gaps = np.diff(np.sort(owners_of(np.diff(offsets)) * len(arrays[name]) + items), prepend=0)
+        arrays[f"{name}_gaps"] = gaps.astype(np.min_scalar_type(gaps.max()))
+    np.savez_compressed(packed := io.BytesIO(), **arrays)
+    return packed.getvalue()
+
+
+def _unpacked(packed: bytes) -> pa.Table:
+    arrays = dict(np.load(io.BytesIO(packed)))
+    for name in _ITEMS:
+        owners, items = np.divmod(np.cumsum(arrays.pop(f"{name}_gaps"), dtype=np.int64), len(arrays[name]))
+        arrays[name] = lists(arrays[name][items], offsets_of(np.bincount(owners)))
+    return pa.table(arrays)
+
+
+def link_chunk(sets: pa.Table, threshold: Fraction) -> pa.Table:
+    """The one ``LINKED_CHUNK`` row of a chunk: the links among its classes, and its sets if it meets other chunks."""
+    _, classes, class_sizes = np.unique(sets["label"].to_numpy(), return_inverse=True, return_counts=True)
+    links = _joined_classes(sets, np.flatnonzero(classes != class_sizes.argmax()), np.arange(len(sets)), threshold)
+    packed = _packed(sets) if sets["n_chunks"][0].as_py() > 1 else None
+    ends = {f"{end}s": pa.array([links[end].to_numpy()], pa.list_(pa.int64())) for end in links.column_names}
+    place = {name: sets[name][:1] for name in ("cell", "chunk", "chunks_met")}
+    return pa.table(place | ends | {"sets": pa.array([packed], pa.binary())})
+
+
+def link_tile(chunks: pa.Table, threshold: Fraction) -> pa.Table:
+    """The ``LINKS`` between the classes of two packed chunks. A chunk that got no sets isn't there."""
+    tables = sorted(map(_unpacked, chunks["sets"].to_pylist()), key=len)
+    sets = pa.concat_tables(tables)
+    return _joined_classes(sets, *np.split(np.arange(len(sets)), [-len(tables[-1])]), threshold)
 
 
 def count_partners(sets: pa.Table, threshold: Fraction) -> pa.Table:
     """For each set, the ``holders`` of the similar ones in the tile's other ``chunk``, or in its only one."""
-    tile = _Tile(sets, threshold)
-    chunks, holders, n_links = tile["chunk"], tile["holders"], np.zeros(len(sets), np.int64)
-    opposite = tile["low"] + tile["high"] - chunks
-    for row in range(len(sets)):
-        partners = tile.partners(row, (np.arange(len(sets)) > row) & (chunks == opposite[row]))
-        n_links[row] += holders[partners].sum()
-        n_links[partners] += holders[row]
-    return pa.table({"digest": pa.array(tile["digest"], pa.binary()), "n_links": n_links})
+    chunks, holders, n_links = sets["chunk"].to_numpy(), sets["holders"].to_numpy(), np.zeros(len(sets), np.int64)
+    low, high = (sets[name][0].as_py() for name in ("low", "high"))
+    for one, other in _similar_pairs(sets, np.flatnonzero(chunks == low), np.flatnonzero(chunks == high), threshold):
+        np.add.at(n_links, one, holders[other])
+        np.add.at(n_links, other, holders[one] * (low != high))
+    return sets.select(["digest"]).append_column("n_links", pa.array(n_links))

@@ -6,11 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from carepanel.llm import jaccard_join
 from carepanel.llm.arrays import scramble
 from carepanel.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from carepanel.llm.queries import near_duplicate_classes
 from carepanel.llm.signatures import sign
-from tests.llm.support import documents, edited, prose, smallest_reachable, words
+from tests.llm.support import documents, edited, prose, settled_tables, smallest_reachable, words
 from tests.support import assert_rows, read_rows
 
 
@@ -62,6 +63,24 @@ def test_classes_equal_brute_force_on_odd_documents(spark, threshold, width):
     assert_rows(classes, brute_force(rows, threshold, width))
 
 
+def filled_in_forms(count):
+    """A template of 300 words with 20 slots of 6 values each. Two forms link if 12 slots or more agree."""
+    values = np.random.default_rng(count).integers(6, size=(count, 20))
+    texts = [" ".join(f"v{at}x{own[at // 15]}" if at % 15 == 7 else f"w{at}" for at in range(300)) for own in values]
+    links = [(one, other) for one, own in enumerate(values) for other in np.flatnonzero((values == own).sum(1) >= 12)]
+    return list(enumerate(texts)), smallest_reachable(range(count), links)
+
+
+def test_the_forms_of_one_template_are_each_sent_once_and_meet_compressed(spark, monkeypatch):
+    (rows, components), tables = filled_in_forms(3000), settled_tables(monkeypatch, jaccard_join)
+    assert len(set(components.values())) < len(rows) - 20
+    assert_rows(similarity_classes(documents(spark, rows)), [(at, 296, first) for at, first in components.items()])
+    n_chunks, n_cells, sent = tables[-1].selectExpr(
+        "count(*)", "count(DISTINCT cell)", "sum(length(sets) * chunks_met)"
+    ).first()
+    assert n_chunks > 2 and n_cells == 1 and sent < sum(len(text) for _, text in rows)
+
+
 def test_links_are_counted_on_request(spark):
     texts = [edited(prose(0, 60), seed, seed % 3) for seed in range(90)]
     texts += [prose(1, 9), prose(1, 9), "alone", None, None]
