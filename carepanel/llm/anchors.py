@@ -7,9 +7,11 @@ get a *route*, and all windows of a route meet in one shard.
 
 The route is the neighbourhood of the anchor's first occurrence, so a copied passage travels in one
 piece. That neighbourhood shrinks as the anchor gets more frequent, which bounds what a route
-carries. Anchors that are too frequent for any one shard get the route ``FREQUENT``.
+carries. Anchors that are too frequent for any one shard get the route ``FREQUENT``. Their
+windows are screened one by one, by keys of four bytes.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ SHORTEST_WINDOW = 8
 SIGHTING = np.dtype([("key", "<u4"), ("place", "<u2"), ("count", "<u2"), ("documents", "u1")])
 ROUTE = np.dtype([("key", "<u4"), ("route", "<u4")])
 
+_WINDOW = np.dtype([("key", "<u4"), ("documents", "u1")])
+_SHARED_WINDOW = np.dtype([("key", "<u4")])
 _PLACE_BYTES = 256
 _SLICE_BYTES = 1 << 16
 _FEW_DOCUMENTS = 8
@@ -116,3 +120,29 @@ def routed_segments(segments: Segments, answers: pa.Table) -> tuple[Segments, np
     """The segments whose anchor got a route, and those routes."""
     routed, routes = look_up(segments.key, answers, ROUTE)
     return Segments(*(column[routed] for column in segments)), routes["route"].astype(np.int64)
+
+
+def report_windows(sender: int, slices: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Tell each window's bucket whether one document has it here or several. Slices are of keys and their ids."""
+    distinct, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
+    for keys, ids in slices:
+        order = np.argsort(keys)
+        firsts, _ = runs(keys[order])
+        several = np.minimum.reduceat(ids[order], firsts) < np.maximum.reduceat(ids[order], firsts)
+        distinct.append(keys[order[firsts]])
+        counts.append(np.uint8(1) + several)
+    keys = np.concatenate(distinct)
+    return send(sender, keys >> 32, records_of(_WINDOW, keys, np.concatenate(counts)))
+
+
+def answer_windows(bucket: int, parcels: pa.Table) -> pa.Table:
+    """Answer the senders with those of their keys that were reported for more than one document."""
+    senders, windows = receive(parcels, _WINDOW)
+    firsts, reports = runs(windows["key"])
+    shared = np.repeat(np.add.reduceat(windows["documents"], firsts, dtype=np.int64) > 1, reports)
+    return send(bucket, senders[shared], records_of(_SHARED_WINDOW, windows["key"][shared]))
+
+
+def may_repeat(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Whether ``answer_windows`` has named each key."""
+    return look_up(keys, answers, _SHARED_WINDOW)[0]

@@ -7,7 +7,8 @@
 4. The repeats return to their blocks and are merged into spans.
 
 Passages around a very frequent anchor would swamp one shard. They are dealt by their own content
-instead, reduced to the first document that has each, and then dealt again window by window.
+instead, reduced to the first document that has each, and then dealt again window by window. A window
+only travels with its bytes if its key shows that another document may have it.
 """
 
 from collections.abc import Iterator
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from carepanel.llm.anchors import (
     FREQUENT,
     SHORTEST_WINDOW,
+    answer_windows,
     assign_routes,
     find_segments,
+    may_repeat,
     report_sightings,
+    report_windows,
     routed_segments,
 )
 from carepanel.llm.arrays import (
@@ -42,7 +46,7 @@ from carepanel.llm.arrays import (
     whole,
 )
 from carepanel.llm.corpus import id_and_text, text_or_empty
-from carepanel.llm.exchange import PARCELS, bucket_count, by_bucket, records_of, settle, text_bytes
+from carepanel.llm.exchange import PARCELS, bucket_count, by_bucket, records_of, settle, short_keys, text_bytes
 from carepanel.llm.suffix_array import permuted_common_prefixes, suffix_array
 from carepanel.operators.relational import join_on
 
@@ -144,13 +148,25 @@ def _fold_recurrences(windows: _Passages, sources: np.ndarray) -> _Passages:
     return folded
 
 
-def _split_into_windows(shipments: pa.Table, window: int, buckets: int) -> pa.Table:
-    passages, repeats = _first_holders(_unpack(shipments))
+def _window_keys(passages: _Passages, window: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, the short key of every window of the passages, and the id of its document."""
     (data, offsets), first_window = bytes_of(passages.texts), offsets_of(passages.places["length"] - window + 1)
-    dealt = [_ship_repeats(repeats)]
     for first in range(0, first_window[-1], _WINDOWS_AT_ONCE):
         numbers = np.arange(first, min(first + _WINDOWS_AT_ONCE, first_window[-1]))
         rows = np.searchsorted(first_window, numbers, "right") - 1
+        starts = offsets[rows] + numbers - first_window[rows]
+        hashes = hash_spans(data[starts[0] : starts[-1] + window], starts - starts[0], np.full(len(rows), window))
+        yield short_keys(hashes, buckets), passages.places["doc_id"][rows]
+
+
+def _split_into_windows(shipments: pa.Table, answers: pa.Table, window: int, buckets: int) -> pa.Table:
+    passages, repeats = _first_holders(_unpack(shipments))
+    (data, offsets), first_window = bytes_of(passages.texts), offsets_of(passages.places["length"] - window + 1)
+    keys = np.concatenate([np.zeros(0, np.int64), *(keys for keys, _ in _window_keys(passages, window, buckets))])
+    suspects, dealt = np.flatnonzero(may_repeat(keys, answers)), [_ship_repeats(repeats)]
+    for first in range(0, len(suspects), _WINDOWS_AT_ONCE):
+        numbers = suspects[first : first + _WINDOWS_AT_ONCE]
+        rows = np.searchsorted(first_window, numbers, "right") - 1
         places, skipped = passages.places.take(rows), numbers - first_window[rows]
         places["start"] += skipped
         places["length"] = window
@@ -238,6 +254,16 @@ def repeated_spans(
     def cut(key: tuple[pa.Scalar], block: pa.Table, answers: pa.Table) -> pa.Table:
         return _cut_passages(key[0].as_py(), _in_order(block), answers, window, buckets)
 
+    def screen(key: tuple[pa.Scalar], shipments: pa.Table) -> pa.Table:
+        passages, _ = _first_holders(_unpack(shipments))
+        return report_windows(key[0].as_py(), _window_keys(passages, window, buckets))
+
+    def answer(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+        return answer_windows(key[0].as_py(), parcels)
+
+    def split(shipments: pa.Table, answers: pa.Table) -> pa.Table:
+        return _split_into_windows(shipments, answers, window, buckets)
+
     def blocks() -> GroupedData:
         hashed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
         return by_bucket(hashed.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_hash"), buckets)), buckets)
@@ -247,8 +273,10 @@ def repeated_spans(
 
     routes = by_bucket(blocks().applyInArrow(sight, PARCELS), buckets).applyInArrow(route, PARCELS)
     shipped = settle(blocks().cogroup(by_bucket(routes, buckets)).applyInArrow(cut, _SHIPMENTS))
-    frequent = of_kind(shipped, _FOR_SPLITTING)
-    windows = frequent.applyInArrow(lambda shipments: _split_into_windows(shipments, window, buckets), _SHIPMENTS)
+    reports = by_bucket(of_kind(shipped, _FOR_SPLITTING).applyInArrow(screen, PARCELS), buckets)
+    suspects = by_bucket(reports.applyInArrow(answer, PARCELS), buckets)
+    frequent = of_kind(shipped.toDF(*shipped.columns), _FOR_SPLITTING)
+    windows = frequent.cogroup(suspects).applyInArrow(split, _SHIPMENTS)
     shipped = shipped.unionByName(settle(windows))
     shards = of_kind(shipped, _FOR_SHARD)
     found = shards.applyInArrow(lambda shipments: _search_shards(shipments, window, shard_bytes), _SHIPMENTS)
@@ -278,7 +306,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, **sizes: int) -> DataFrame
     of a character that a span cuts through. ``sizes`` are passed on to ``repeated_spans``.
 
     Every input row gives one row. A null text has no bytes and its ``kept_text`` stays null. Rows
-    that share an id take nothing from each other, and rows with a null id take no part.
+    that share an id take nothing from each other, and rows with a null id take no part. Very long texts
+    are taken whole, and no rows give none.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),

@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from carepanel.llm import substring_dedup
 from carepanel.llm.queries import repeated_text
 from carepanel.llm.substring_dedup import remove_repeats
 from carepanel.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tests.llm.support import documents, edited, prose
+from tests.llm.support import documents, edited, prose, settled_tables
 from tests.support import assert_rows, read_rows
 
 
@@ -65,6 +66,20 @@ def test_removal_equals_brute_force_on_odd_documents(spark, window, sizes):
     assert cut.select("document.*").columns == docs.columns
 
 
+def test_windows_around_a_common_phrase_do_not_travel_unless_they_may_repeat(spark, monkeypatch):
+    # Made-up log lines: one phrase of 45 bytes between random ids.
+    chance, phrase = random.Random(4), " connection closed by the remote host, retry "
+    lines = [f"{chance.getrandbits(64):016x}{phrase}{chance.getrandbits(64):016x}\n" for _ in range(12_000)]
+    rows = [(at, "".join(lines[at::400])) for at in range(400)]
+    tables = settled_tables(monkeypatch, substring_dedup)
+    cut = remove_repeats(documents(spark, rows)).collect()
+    found = [(row.doc_id, list(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in cut]
+    assert sum(len(spans) for _, spans, _ in found) > 100
+    assert_rows(found, brute_force(rows, 50))
+    shipped = tables[0].union(tables[1]).selectExpr("sum(length(places) + length(texts))").first()[0]
+    assert shipped < 3 * sum(map(len, lines))
+
+
 def test_matches_do_not_cross_documents_and_cut_characters_leave_the_text(spark):
     left, right = "a1b2c3d4e5" * 3, "v6w7x8y9z0" * 3
     rows = [(1, "-" * 30 + left), (2, right + "+" * 30), (3, left + right), (4, "q" * 50 + "é"), (5, "q" * 50 + "è!")]
