@@ -1,10 +1,11 @@
 """Near-duplicate detection on embeddings, with a proximity graph.
 
 Equal vectors are indexed once. A graph is built on each of the ``overlapping_shards``, and a vector's
-neighbours from all its shards are united. Every vector then searches that graph within its shards,
-and what it finds is verified in double precision. Links never leave a task: it reports how many
-each vector has, and one that leads towards the smallest id. An audit against brute force measures
-the recall, and the index is widened if that is too low.
+neighbours from all its shards are united. Every vector then searches that graph from the medoids of
+its shards. Edges that are short enough to extend a search are followed across shards, by sending the vector
+at their far end along. What is found is verified in double precision. Links never leave a task: it
+reports how many each vector has, and one that leads towards the smallest id. An audit against brute
+force measures the recall, and the index is widened if that is too low.
 
 A shard that can't be split is dealt into pieces, and every two pieces are searched together, so no
 task holds more than about two shards' worth of vectors.
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepanel.llm.arrays import elements_of, lists, offsets_of, owners_of
+from carepanel.llm.arrays import elements_of, lists, offsets_of, owners_of, sums_between, unite
 from carepanel.llm.exchange import settle
 from carepanel.llm.proximity_graph import build_edges, cosines, medoid, range_search, undirected_graph
 from carepanel.llm.vector_shards import overlapping_shards, unit_vectors
@@ -25,20 +26,22 @@ from carepanel.operators.graph import connected_components
 from carepanel.operators.relational import join_on, spread, summarise, with_columns
 
 AUDIT_EVERY = 50
-MOST_AUDIT_QUERIES = 20_000
 
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> coalesce(abs(x) < double('Infinity'), false))"
-_EDGES = "vec_id bigint, shard bigint, piece bigint, n_pieces bigint, is_medoid boolean, neighbours array<bigint>"
+_EDGES = """vec_id bigint, shard bigint, piece bigint, n_pieces bigint, is_medoid boolean, neighbours array<bigint>,
+    close array<bigint>"""
+_PIECE = "pmod(xxhash64(shard, vec_id), n_pieces)"
 _FOUND = "vec_id bigint, n_links bigint, root bigint"
 _AUDITED = "vec_id bigint, n_links bigint, matches bigint"
 _QUERIES_AT_ONCE = 64
-_AUDIT_BLOCK = 2048
+_AUDIT_QUERIES = 16_384
+_AUDIT_ROWS = 8192
 # Nodes just out of range are expanded too: they may be the way to others, and the search is in single precision.
 _SEARCH_MARGIN = 0.02
 
 
 class IndexSettings(NamedTuple):
-    """Vectors per shard and shards per split; edges per node and the pruning factor; the greedy search's beam."""
+    """Vectors per shard and shards per vector; edges per node and the pruning factor; the greedy search's beam."""
 
     shard_size: int = 2048
     overlap: int = 3
@@ -50,39 +53,46 @@ class IndexSettings(NamedTuple):
         return self._replace(overlap=2 * self.overlap, degree=2 * self.degree, beam=2 * self.beam)
 
 
-def _build_piece(members: pa.Table, settings: IndexSettings) -> pa.Table:
+def _build_piece(members: pa.Table, threshold: float, settings: IndexSettings) -> pa.Table:
     members = members.sort_by("vec_id")
-    vectors = unit_vectors(members["vector"]).astype(np.float32)
+    ids, vectors = members["vec_id"].to_numpy(), unit_vectors(members["vector"]).astype(np.float32)
     neighbours, counts = build_edges(vectors, settings.degree, settings.alpha)
+    is_close = cosines(vectors, owners_of(counts), neighbours) >= threshold - _SEARCH_MARGIN
     return pa.table(
         {name: members[name] for name in ("vec_id", "shard", "piece", "n_pieces")}
         | {"is_medoid": np.arange(len(vectors)) == medoid(vectors)}
-        | {"neighbours": lists(members["vec_id"].to_numpy()[neighbours], offsets_of(counts))}
+        | {"neighbours": lists(ids[neighbours], offsets_of(counts))}
+        | {"close": lists(ids[neighbours[is_close]], offsets_of(sums_between(is_close, offsets_of(counts))))}
     )
 
 
-def build_graph(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """The rows of ``vectors`` (unique ``vec_id``, usable ``vector``) with their ``neighbours`` and ``places``."""
-    shards = overlapping_shards(vectors, threshold, settings.shard_size, settings.overlap)
-    n_pieces = f"ceil(n_members / {settings.shard_size})"
-    pieces = with_columns(shards, n_pieces=n_pieces, piece=f"pmod(xxhash64(shard, vec_id), {n_pieces})")
-    edges = pieces.groupBy("shard", "piece").applyInArrow(lambda members: _build_piece(members, settings), _EDGES)
-    united = summarise(
-        edges,
-        ["vec_id"],
-        neighbours="array_distinct(flatten(collect_list(neighbours)))",
-        places="collect_list(struct(shard, piece, n_pieces, is_medoid))",
-    )
-    return vectors.join(settle(united), "vec_id")
+def _visits(united: DataFrame, overlap: int) -> DataFrame:
+    """For each vector, up to ``overlap`` shards that it isn't in but has the most ``close`` neighbours in.
+
+    A search that finds such a neighbour goes on along their edge, so the vector is sent to meet it.
+    """
+    edges = united.selectExpr("vec_id", "places.shard AS own", "explode(close) AS neighbour")
+    theirs = join_on(edges, united.selectExpr("vec_id AS neighbour", "places"), ["neighbour"], "inner")
+    abroad = theirs.selectExpr("vec_id", "own", "inline(places)").where("NOT array_contains(own, shard)")
+    shards = summarise(abroad, ["vec_id", "shard", "n_pieces"], rank="-count(*)")
+    place = f"struct(shard, {_PIECE} AS piece, n_pieces, false AS is_medoid) AS place"
+    return summarise(shards, ["vec_id"], visits=f"slice(sort_array(collect_list(struct(rank, {place}))), 1, {overlap})")
 
 
-def _merge(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Give linked nodes the same root, the smallest among them."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = one[apart], other[apart]
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]
+def build_graph(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
+    """The rows of ``vectors`` (unique ``vec_id``, usable ``vector``) with their ``neighbours`` from all shards.
+
+    ``places`` are the shards that a vector's edges were built in, and ``visits`` those that they lead into.
+    """
+    shards = overlapping_shards(vectors, threshold, settings.shard_size, settings.overlap)
+    pieces = with_columns(with_columns(shards, n_pieces=f"ceil(n_members / {settings.shard_size})"), piece=_PIECE)
+    grouped = vectors.select("vec_id", "vector").join(pieces, "vec_id").groupBy("shard", "piece")
+    edges = grouped.applyInArrow(lambda members: _build_piece(members, threshold, settings), _EDGES)
+    merged = {name: f"array_distinct(flatten(collect_list({name})))" for name in ("neighbours", "close")}
+    places = "collect_list(struct(shard, piece, n_pieces, is_medoid))"
+    united = settle(summarise(edges, ["vec_id"], **merged, places=places))
+    graph = vectors.join(united, "vec_id").join(_visits(united, settings.overlap), "vec_id", "left")
+    return with_columns(graph, visits="coalesce(visits.place, array())")
 
 
 def _search_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
@@ -109,12 +119,14 @@ def _search_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
         verified = cosines(exact, queries[rows], other) >= threshold
         one, other = queries[rows[verified]], other[verified]
         np.add.at(n_links, np.append(one, other), copies[np.append(other, one)])
-        _merge(roots, one, other)
+        unite(roots, one, other)
     return pa.table({"vec_id": ids, "n_links": n_links, "root": ids[roots]}).filter(n_links > 0)
 
 
-def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
-    placed = graph.selectExpr("vec_id", "vector", "copies", "neighbours", "places.shard AS shards", "inline(places)")
+def search_graph(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
+    """Per vector and tile, its verified ``n_links`` there, and the smallest id (``root``) that they lead to."""
+    nodes = with_columns(graph, places="concat(places, visits)")
+    placed = nodes.selectExpr("vec_id", "vector", "copies", "neighbours", "places.shard AS shards", "inline(places)")
     met = with_columns(placed, other="explode(sequence(0, n_pieces - 1))")
     tiles = with_columns(met, low="least(piece, other)", high="greatest(piece, other)").groupBy("shard", "low", "high")
     return tiles.applyInArrow(lambda tile: _search_tile(tile, threshold, beam), _FOUND)
@@ -123,35 +135,37 @@ def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
 def _count_by_brute_force(queries: pa.Table, block: pa.Table, threshold: float) -> pa.Table:
     counts = np.zeros(len(queries), np.int64)
     if len(queries) and len(block):
-        linked = unit_vectors(queries["vector"]) @ unit_vectors(block["vector"]).T >= threshold
-        linked |= queries["first"].to_numpy()[:, None] == block["vec_id"].to_numpy()
-        counts = linked @ block["copies"].to_numpy()
+        asked, rows = unit_vectors(queries["vector"]), unit_vectors(block["vector"])
+        firsts, ids, copies = queries["first"].to_numpy(), block["vec_id"].to_numpy(), block["copies"].to_numpy()
+        for some in np.array_split(np.arange(len(asked)), len(asked) // _QUERIES_AT_ONCE + 1):
+            counts[some] = ((asked[some] @ rows.T >= threshold) | (firsts[some, None] == ids)) @ copies
     return queries.select(["vec_id", "n_links"]).append_column("matches", pa.array(counts))
 
 
-def _audit_recall(counted: DataFrame, distinct: DataFrame, threshold: float) -> float:
-    """The share of true links found, for every ``AUDIT_EVERY``-th id against all vectors, block by block.
+def _audit_recall(counted: DataFrame, distinct: DataFrame, threshold: float, every: int) -> float | None:
+    """The share of true links found, for all ids divisible by ``every`` against all vectors, block by block.
 
-    It is the lower of the share over all links and the mean share per query, so that one large group
-    can't hide misses elsewhere. Beyond ``MOST_AUDIT_QUERIES`` the queries are thinned out by a hash.
+    It is the lower of the share over all links and the mean share per query, so that one large group can't
+    hide misses elsewhere, and None if the queries have no true link. Where such ids are under half as
+    frequent as they should be, those whose hash is divisible are audited too.
     """
-    queries = counted.where(f"vec_id % {AUDIT_EVERY} = 0")
-    n_queries = queries.count()
-    thinning = n_queries // MOST_AUDIT_QUERIES + 1
-    query_blocks, row_blocks = n_queries // thinning // _AUDIT_BLOCK + 1, distinct.count() // _AUDIT_BLOCK + 1
+    by_id, by_hash = f"vec_id % {every} = 0", f"xxhash64(vec_id) % {every} = 0"
+    n_rows, n_queries = counted.selectExpr("count(*)", f"count_if({by_id})").first()
+    queries = counted.where(by_id if 2 * every * n_queries >= n_rows else f"{by_id} OR {by_hash}")
+    query_blocks, row_blocks = max(n_queries, n_rows // every) // _AUDIT_QUERIES + 1, n_rows // _AUDIT_ROWS + 1
 
     def in_blocks(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         blocks = {own: f"pmod(hash(vec_id), {n_own})", other: f"explode(sequence(0, {n_other - 1}))"}
         return with_columns(rows, width="size(vector)", **blocks).groupBy("width", "query_block", "row_block")
 
     vectors = distinct.selectExpr("vec_id AS first", "vector AS vector")
-    queries = join_on(queries.where(f"pmod(xxhash64(vec_id), {thinning}) = 0"), vectors, ["first"])
+    queries = join_on(queries, vectors, ["first"])
     tiles = in_blocks(spread(queries, "vec_id"), "query_block", query_blocks, "row_block", row_blocks).cogroup(
         in_blocks(distinct, "row_block", row_blocks, "query_block", query_blocks)
     )
     matches = tiles.applyInArrow(lambda some, block: _count_by_brute_force(some, block, threshold), _AUDITED)
     linked = summarise(matches, ["vec_id", "n_links"], true_links="sum(matches) - 1").where("true_links > 0")
-    return linked.selectExpr("least(1D, sum(n_links) / sum(true_links), avg(n_links / true_links))").first()[0]
+    return linked.selectExpr("least(sum(n_links) / sum(true_links), avg(n_links / true_links))").first()[0]
 
 
 def embedding_duplicates(
@@ -160,17 +174,19 @@ def embedding_duplicates(
     settings: IndexSettings = IndexSettings(),
     least_recall: float = 0.9,
     attempts: int = 3,
+    audit_every: int = AUDIT_EVERY,
 ) -> DataFrame:
     """Each vector's ``n_links`` to others with a cosine of ``threshold`` or more, and where they lead.
 
     ``component_id`` is the smallest ``vec_id`` reachable by links, and ``kept`` marks that vector. No link
     is false. ``recall`` is the audited share of true links found; if ``attempts`` ever wider indexes all
-    stay below ``least_recall``, that is an error.
+    stay below ``least_recall``, that is an error. It is null if the audited vectors have no true link to find.
+    The audit compares one vector in ``audit_every`` with all others, so raise that for billions of vectors.
 
     Every input row gives one row. An ``embedding`` that is null, empty or zero, or has a null or
     non-finite component, links with nothing, as does a null id, which is kept. Only vectors of equal
     length can link. Rows that share an id count as the smallest of their usable vectors. Other
-    columns are ignored.
+    columns are ignored, and no rows give none.
     """
     stored_as = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(stored_as).alias("vector"))
@@ -180,10 +196,11 @@ def embedding_duplicates(
     distinct = settle(summarise(usable, same, vec_id="min(vec_id)", copies="count(*)"))
     members = settle(join_on(usable, distinct.withColumnRenamed("vec_id", "first"), same).drop(*same))
     for _ in range(attempts):
-        found = settle(_search(build_graph(distinct, threshold, settings), threshold, settings.beam))
+        found = settle(search_graph(build_graph(distinct, threshold, settings), threshold, settings.beam))
         totals = summarise(found.withColumnRenamed("vec_id", "first"), ["first"], n_links="sum(n_links)")
         counted = settle(with_columns(join_on(members, totals, ["first"]), n_links="copies - 1 + nvl(n_links, 0)"))
-        if (recall := _audit_recall(counted, distinct, threshold)) >= least_recall:
+        recall = _audit_recall(counted, distinct, threshold, audit_every)
+        if recall is None or recall >= least_recall:
             break
         settings = settings.widened()
     else:
@@ -197,5 +214,5 @@ def embedding_duplicates(
         "coalesce(n_links, 0) AS n_links",
         f"{component} AS component_id",
         f"vec_id <=> {component} AS kept",
-        f"double({recall}) AS recall",
+        f"double({'NULL' if recall is None else recall}) AS recall",
     )

@@ -80,7 +80,7 @@ def range_search(graph: Graph, queries: np.ndarray, entries: np.ndarray, beam: i
     """By query (itself a node) and node, whether the node was found within ``least_cosine``.
 
     From the entries, the best open node is expanded until the ``beam`` best nodes all are. Then the
-    beam widens to the query and everything found in range, for as long as that turns up more.
+    beam widens to everything found in range, for as long as that turns up more.
     """
     similarity = np.full((len(queries), len(graph.vectors)), -np.inf, np.float32)
     still_open = similarity.copy()
@@ -101,7 +101,6 @@ def range_search(graph: Graph, queries: np.ndarray, entries: np.ndarray, beam: i
         nodes = still_open[rows].argmax(axis=1)
         expanded[rows, expanded[rows].argmin(axis=1)] = still_open[rows, nodes]
         expand(rows, nodes)
-    visit(everyone == queries[:, None])
     while (in_range := still_open >= least_cosine).any():
         expand(*np.nonzero(in_range))
     return similarity >= least_cosine

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 
 from carepanel.llm.arrays import chained, elements_of, scramble
 from carepanel.llm.exchange import settle
-from carepanel.operators.relational import join_on, stack, summarise, with_columns
+from carepanel.operators.relational import stack, summarise, with_columns
+from carepanel.operators.skew import join_salted
 from carepanel.workspace import materialise
 
 MOST_CENTRES = 1024
 SAMPLE_PER_CENTRE = 32
 
+_CENTRES = "shard bigint, centres binary"
+_OFFERS = "vec_id bigint, shard bigint, nearness double"
 _ITERATIONS = 6
 _ROWS_AT_ONCE = 2048
 _WORTHWHILE_SPLIT = 0.75
@@ -56,41 +59,46 @@ def _fit_centres(sample: pa.Table, overlap: int, radius: float) -> pa.Table:
     return found if (shares**2).sum() <= _WORTHWHILE_SPLIT else found[:0]
 
 
-def _assign(members: pa.Table, fitted: pa.Table, overlap: int, radius: float) -> pa.Table:
-    members = members.select(["shard", "vec_id", "vector"])
+def _propose(members: pa.Table, fitted: pa.Table, overlap: int, radius: float) -> pa.Table:
     if not len(members) or not len(fitted):
-        return members[:0]
+        return pa.table({"vec_id": np.zeros(0, np.int64), "shard": np.zeros(0, np.int64), "nearness": np.zeros(0)})
+    members = members.sort_by("vec_id")
     vectors = unit_vectors(members["vector"]).astype(np.float32)
     centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, vectors.shape[1])
     rows, homes = _homes(vectors, centres, overlap, radius)
     shards = chained(scramble(members["shard"].to_numpy()[rows]), homes).view(np.int64)
-    return members.take(rows).set_column(0, "shard", pa.array(shards))
+    nearness = np.einsum("ij,ij->i", vectors[rows], centres[homes], dtype=np.float64)
+    return pa.table({"vec_id": members["vec_id"].take(rows), "shard": shards, "nearness": nearness})
 
 
-def overlapping_shards(vectors: DataFrame, threshold: float, shard_size: int, overlap: int) -> DataFrame:
-    """Each ``vec_id`` and ``vector`` once per ``shard`` that it is in, with the shard's ``n_members``.
+def overlapping_shards(
+    vectors: DataFrame, threshold: float, shard_size: int, overlap: int, most_centres: int = MOST_CENTRES
+) -> DataFrame:
+    """Each ``vec_id`` once per ``shard`` that it is in, with the shard's ``n_members``.
 
-    Each split puts a vector in up to ``overlap`` parts. Vectors of different lengths share no shard.
+    A split offers a vector up to ``overlap`` parts of each of its shards, and it keeps the ``overlap`` nearest
+    of all, so it has no more copies however deep the splits go. Vectors of different lengths share no shard.
     A shard that can't be split stays larger than ``shard_size``.
     """
-    radius = math.sqrt(max(2 - 2 * threshold, 0))
-    n_centres = f"least({MOST_CENTRES}, greatest({4 * overlap**2}, {2 * overlap} * n_members div {shard_size}))"
-    pending, finished = vectors.selectExpr("bigint(size(vector)) AS shard", "vec_id", "vector"), []
-    layout = pending.schema.simpleString()
+    radius, vectors = math.sqrt(max(2 - 2 * threshold, 0)), vectors.select("vec_id", "vector")
+    n_centres = f"least({most_centres}, greatest({4 * overlap**2}, {2 * overlap} * n_members div {shard_size}))"
+    places = vectors.selectExpr("vec_id", "bigint(size(vector)) AS shard", "0D AS nearness", "true AS is_new")
     while True:
-        sizes = materialise(summarise(pending, ["shard"], n_members="count(*)"))
-        sized = join_on(pending, sizes, ["shard"])
-        if sizes.where(f"n_members > {shard_size}").isEmpty():
-            return stack([*finished, sized])
-        large = with_columns(sized.where(f"n_members > {shard_size}"), n_centres=n_centres)
+        sizes = materialise(summarise(places, ["shard"], n_members="count(*)", is_new="any(is_new)"))
+        sized, to_split = join_salted(places.drop("is_new"), sizes, ["shard"]), f"is_new AND n_members > {shard_size}"
+        if sizes.where(to_split).isEmpty():
+            return sized.select("vec_id", "shard", "n_members")
+        large = with_columns(sized.where(to_split), n_centres=n_centres)
         sample = large.where(f"pmod(xxhash64(vec_id, shard), n_members) < n_centres * {SAMPLE_PER_CENTRE}")
-        fit = sample.groupBy("shard").applyInArrow(
-            lambda rows: _fit_centres(rows, overlap, radius), "shard bigint, centres binary"
-        )
-        fitted = materialise(fit)
-        finished.append(join_on(sized, fitted.select("shard"), ["shard"], "left_anti"))
+        fit = vectors.join(sample, "vec_id").groupBy("shard")
+        fitted = materialise(fit.applyInArrow(lambda rows: _fit_centres(rows, overlap, radius), _CENTRES))
 
         parts = with_columns(large, part=f"pmod(xxhash64(vec_id), n_members div {shard_size} + 1)")
-        copies = join_on(parts.selectExpr("shard AS shard", "part AS part").distinct(), fitted, ["shard"], "inner")
-        paired = parts.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
-        pending = settle(paired.applyInArrow(lambda rows, own: _assign(rows, own, overlap, radius), layout))
+        every_part = f"explode(sequence(0, n_members div {shard_size})) AS part"
+        copies = fitted.join(sizes, "shard").selectExpr("shard AS shard", every_part, "centres")
+        paired = vectors.join(parts, "vec_id").groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
+        offers = paired.applyInArrow(lambda rows, own: _propose(rows, own, overlap, radius), _OFFERS)
+        unsplit = join_salted(places, fitted.select("shard"), ["shard"], "left_anti")
+        choices = stack([with_columns(offers, is_new="true"), with_columns(unsplit, is_new="false")])
+        ranked = with_columns(choices, rank="row_number() OVER (PARTITION BY vec_id ORDER BY nearness DESC, shard)")
+        places = settle(ranked.where(f"rank <= {overlap}").drop("rank"))

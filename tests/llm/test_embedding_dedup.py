@@ -1,9 +1,12 @@
 import numpy as np
 import pytest
 
-from carepanel.llm.embedding_dedup import IndexSettings, embedding_duplicates
+from carepanel.llm import embedding_dedup, vector_shards
+from carepanel.llm.embedding_dedup import IndexSettings, build_graph, embedding_duplicates, search_graph
 from carepanel.llm.proximity_graph import robust_prune
-from tests.llm.support import smallest_reachable, with_clashing_columns
+from carepanel.llm.queries import embedding_components
+from carepanel.workspace import materialise
+from tests.llm.support import settled_tables, smallest_reachable, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -47,6 +50,37 @@ def test_the_audit_notices_an_index_that_misses_links(spark, vectors):
         embedding_duplicates(rows, settings=IndexSettings(shard_size=600, overlap=1), least_recall=0.99, attempts=1)
 
 
+def test_copies_per_vector_do_not_grow_with_the_levels_of_splits(spark, monkeypatch):
+    scattered = enumerate(np.random.default_rng(1).normal(size=(3000, 16)).tolist())
+    rows, levels = spark.createDataFrame(scattered, ["vec_id", "vector"]), settled_tables(monkeypatch, vector_shards)
+    vector_shards.overlapping_shards(materialise(rows), 0.95, shard_size=90, overlap=2, most_centres=8)
+    assert len(levels) >= 3
+    for places in levels:
+        assert tuple(places.groupBy("vec_id").count().selectExpr("count(*)", "max(count)").first()) == (3000, 2)
+
+
+def test_searches_start_at_the_medoids_and_follow_the_united_edges_into_other_shards(spark, monkeypatch):
+    # Vectors 0 and 2 are close but share no shard. Each shares one with vector 1, which lies between them.
+    arc = [(at, [float(np.cos(angle)), float(np.sin(angle))], 1) for at, angle in enumerate([0, 0.1, 0.2, 2, 3])]
+    shards = [(0, 7, 3), (1, 7, 3), (3, 7, 3), (1, 8, 3), (2, 8, 3), (4, 8, 3)]
+    places = spark.createDataFrame(shards, ["vec_id", "shard", "n_members"])
+    monkeypatch.setattr(embedding_dedup, "overlapping_shards", lambda *_: places)
+    graph = materialise(build_graph(spark.createDataFrame(arc, ["vec_id", "vector", "copies"]), 0.95, IndexSettings()))
+    assert_rows(search_graph(graph, 0.95, 4).groupBy("vec_id").sum("n_links"), [(0, 2), (1, 2), (2, 2)])
+    unmarked = "transform(places, place -> struct(place.shard, place.piece, place.n_pieces, false AS is_medoid))"
+    assert search_graph(graph.selectExpr("* EXCEPT (places)", f"{unmarked} AS places"), 0.95, 4).isEmpty()
+
+
+def test_recall_is_measured_whatever_the_ids_and_null_if_there_is_nothing_to_find(spark, vectors, tmp_path):
+    odd_ids = embeddings(spark, [(2 * number + 1, vector) for number, vector in enumerate(vectors[:500].tolist())])
+    odd_ids.selectExpr("vec_id", "CAST(embedding AS array<float>)").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert 0.9 <= embedding_components(spark, str(tmp_path)).first().recall <= 1
+    # The cosine of the last two is exactly 0.5, and the one vector that is audited has no link.
+    on_the_threshold = embeddings(spark, [(0, [-1.0, 0.0, 0.0, 0.0]), (1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0] * 4)])
+    found = embedding_duplicates(on_the_threshold, 0.5).select("vec_id", "n_links", "recall")
+    assert_rows(found, [(0, 0, None), (1, 1, None), (2, 1, None)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [(10, [1.0, 0.0]), (11, [1e300, 1e299]), (12, [1.0, 0.0]), (12, [1.0, 0.0]), (13, [1.0, 0.0, 0.0])]
