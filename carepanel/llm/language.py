@@ -2,10 +2,13 @@
 
 A word's script decides which languages can claim it. Those score it by its character n-grams, and
 the Viterbi algorithm finds the best labelling of all words when each change of language costs a
-penalty. Training only counts, and the model's size doesn't depend on that of the corpus.
+penalty. Training only counts, and the model's size is bounded whatever the corpus. Long texts are
+scored in stretches, so memory doesn't grow with words times languages.
 """
 
+import logging
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +23,12 @@ from carepanel.llm.exchange import limit_batches, tally
 from carepanel.llm.scripts import MARK, Words, script_table, split_words
 from carepanel.llm.viterbi import best_spans
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 NGRAM_SLOTS = 1 << 17
-MOST_LANGUAGES = 256
+MODEL_BYTES = 64 << 20
 
 _LEAST_SCRIPT_SHARE = 0.02
 _POOLED_SHARE = 0.001
@@ -31,6 +36,7 @@ _POINTS_PER_NAT = 64
 _MOST_NATS_PER_WORD = 6
 _RULED_OUT = -(1 << 24)
 _BATCH_BYTES = 2 << 20
+_SCORES_AT_ONCE = 4 * _BATCH_BYTES
 _VERDICT = "lang_pred string, score double, spans array<struct<start: bigint, stop: bigint, lang: string>>"
 
 
@@ -42,10 +48,10 @@ class LanguageModel(NamedTuple):
     uses_script: np.ndarray
 
 
-def _ngram_slots(words: Words) -> Iterator[np.ndarray]:
+def _ngram_slots(words: Words, n_slots: int) -> Iterator[np.ndarray]:
     """For each n, the slot of the n-gram at each position of the spellings, padded on both sides.
 
-    The slot is ``NGRAM_SLOTS`` where the n-gram would leave its word.
+    The slot is ``n_slots``, a power of two, where the n-gram would leave its word.
     """
     padded = words.spelling_lengths + 2
     offsets = offsets_of(padded)
@@ -54,62 +60,82 @@ def _ngram_slots(words: Words) -> Iterator[np.ndarray]:
     room, hashes = np.repeat(offsets[1:], padded) - np.arange(offsets[-1]), np.zeros(offsets[-1], np.uint64)
     for skipped in range(LONGEST_NGRAM):
         hashes = chained(hashes, points[skipped : skipped + len(hashes)])
-        yield np.where(room > skipped, hashes.view(np.int64) & NGRAM_SLOTS - 1, NGRAM_SLOTS)
+        yield np.where(room > skipped, hashes.view(np.int64) & n_slots - 1, n_slots)
 
 
-def fit_language_model(labelled: DataFrame) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, model_bytes: int = MODEL_BYTES) -> LanguageModel:
     """Count the n-grams and scripts of every ``text`` that has a ``lang``.
 
-    Repeated rows count each time. More than ``MOST_LANGUAGES`` values of ``lang`` are an error.
+    Repeated rows count each time, and no rows give an empty model. Each language has ``NGRAM_SLOTS``, or
+    as many fewer as it takes to fit all of them into ``model_bytes``, by default from 129 languages on.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     rows = rows.select(F.col("lang").cast("string"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    languages = sorted(row.lang for row in rows.select("lang").distinct().head(MOST_LANGUAGES + 1))
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MOST_LANGUAGES} values; a model can't hold so many.")
-    scripts, width = labelled.sparkSession.sparkContext.broadcast(script_table()), NGRAM_SLOTS + MARK
+    languages = sorted(row.lang for row in rows.select("lang").distinct().head(model_bytes // (4 * MARK)))
+    if (room := model_bytes // (4 * max(len(languages), 1))) < 2 * MARK:
+        raise ValueError(f"The column lang has {len(languages)} values or more; raise model_bytes if it should.")
+    n_slots = min(NGRAM_SLOTS, 1 << room.bit_length() - 1)
+    scripts, width = labelled.sparkSession.sparkContext.broadcast(script_table()), n_slots + MARK
 
     def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for language in pc.unique(batch["lang"]).to_pylist():
-            ngrams, letters = np.split(counts.reshape(-1, width)[languages.index(language)], [NGRAM_SLOTS])
+            ngrams, letters = np.split(counts.reshape(-1, width)[languages.index(language)], [n_slots])
             for part in small_batches([batch.filter(pc.equal(batch["lang"], language))], _BATCH_BYTES):
                 words = split_words(part["text"], scripts.value)
                 letters += np.bincount(words.script, words.length, MARK).astype(np.int64)
                 occurrences = np.repeat(np.bincount(words.entry), words.spelling_lengths + 2).astype(float)
-                for slots in _ngram_slots(words):
-                    ngrams += np.bincount(slots, occurrences, NGRAM_SLOTS + 1)[:-1].astype(np.int64)
+                for slots in _ngram_slots(words, n_slots):
+                    ngrams += np.bincount(slots, occurrences, n_slots + 1)[:-1].astype(np.int64)
 
-    counts = tally(rows, count, len(languages) * width).reshape(-1, width)
+    counts = tally(rows, count, len(languages) * width).reshape(-1, width).astype(np.float32)
     seen = counts.any(axis=1)
-    ngrams, letters = (part / part.sum(axis=0) for part in np.split(counts[seen].T, [NGRAM_SLOTS]))
+    ngrams, letters = (part / part.sum(axis=0) for part in np.split(counts[seen].T, [n_slots]))
     # Smoothing with the other languages leaves an n-gram that none of them has without effect.
-    smoothed = ngrams + _POOLED_SHARE * (ngrams.sum(axis=1, keepdims=True) + 1 / NGRAM_SLOTS)
-    log_probabilities = np.vstack([np.log(smoothed), np.zeros(seen.sum())]).astype(np.float32, order="C")
+    ngrams += _POOLED_SHARE * (ngrams.sum(axis=1, keepdims=True) + 1 / n_slots)
+    log_probabilities = np.zeros((n_slots + 1, seen.sum()), np.float32)
+    np.log(ngrams, out=log_probabilities[:-1])
     return LanguageModel(np.array(languages, object)[seen].tolist(), log_probabilities, letters >= _LEAST_SCRIPT_SHARE)
 
 
 def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
     """Points by word and language: 0 for the likeliest, and all 0 in a script that no language uses."""
-    starts = offsets_of(words.spelling_lengths + 2)[:-1]
-    by_position = sum(model.log_probabilities.take(slots, axis=0) for slots in _ngram_slots(words))
-    scripts = np.zeros(len(starts), np.uint8)
+    offsets, table = offsets_of(words.spelling_lengths + 2), model.log_probabilities
+    ngrams = [slots.astype(np.int32) for slots in _ngram_slots(words, len(table) - 1)]
+    # A single endless word is scored for a few languages at a time.
+    groups = np.array_split(table, min(offsets[-1] * table.shape[1] // (3 * _SCORES_AT_ONCE) + 1, table.shape[1]), 1)
+    sums = [np.add.reduceat(sum(group.take(slots, axis=0) for slots in ngrams), offsets[:-1]) for group in groups]
+    scripts = np.zeros(len(offsets) - 1, np.uint8)
     scripts[words.entry] = words.script
     candidate = model.uses_script[scripts]
-    nats = np.where(candidate, np.add.reduceat(by_position, starts) / LONGEST_NGRAM, np.finfo(np.float32).min)
+    nats = np.where(candidate, np.hstack(sums) / LONGEST_NGRAM, np.finfo(np.float32).min)
     points = np.maximum(nats - nats.max(axis=1, keepdims=True), -_MOST_NATS_PER_WORD) * _POINTS_PER_NAT
     scores = np.where(candidate, points, _RULED_OUT * candidate.any(axis=1, keepdims=True))
     return scores.astype(np.int32).take(words.entry, axis=0)
 
 
+def _labelled_spans(words: Words, model: LanguageModel, penalty: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each span's first word, its label, and the probability of that label given the span's words."""
+    stretches = list(portions(words.length, _SCORES_AT_ONCE // len(model.languages) + 1))
+
+    @lru_cache(maxsize=1)
+    def scores_of(stretch: slice) -> np.ndarray:
+        return _word_scores(words.part(stretch) if len(stretches) > 1 else words, model)
+
+    firsts, labels = best_spans(map(scores_of, stretches), words.text_offsets, penalty)
+    certainty, so_far = np.zeros(len(labels)), 0
+    for stretch in stretches:
+        spans = slice(np.searchsorted(firsts, stretch.start, "right") - 1, np.searchsorted(firsts, stretch.stop))
+        points = np.add.reduceat(scores_of(stretch), np.maximum(firsts[spans] - stretch.start, 0), dtype=np.int64)
+        points[0] += so_far * (firsts[spans.start] < stretch.start)
+        odds, so_far = np.exp((points - points.max(axis=1, keepdims=True)) / _POINTS_PER_NAT), points[-1]
+        certainty[spans] = odds[np.arange(len(odds)), labels[spans]] / odds.sum(axis=1)
+    return firsts, labels, certainty
+
+
 def _verdicts(texts: pa.Array, model: LanguageModel, scripts: np.ndarray, switch_penalty: float) -> pa.Array:
     words = split_words(texts, scripts)
-    scores = _word_scores(words, model)
-    firsts, labels = best_spans(scores, words.text_offsets, max(1, round(switch_penalty * _POINTS_PER_NAT)))
-    bounds, span_offsets = np.append(firsts, len(scores)), np.searchsorted(firsts, words.text_offsets)
-
-    nats = np.add.reduceat(scores, firsts, dtype=np.int64) / _POINTS_PER_NAT
-    odds = np.exp(nats - nats.max(axis=1, keepdims=True))
-    certainty = odds[np.arange(len(labels)), labels] / odds.sum(axis=1)
+    firsts, labels, certainty = _labelled_spans(words, model, max(1, round(switch_penalty * _POINTS_PER_NAT)))
+    bounds, span_offsets = np.append(firsts, len(words.entry)), np.searchsorted(firsts, words.text_offsets)
     known_letters = sums_between(words.length * model.uses_script.any(axis=1)[words.script], bounds)
     support = np.zeros((len(texts), len(model.languages)))
     np.add.at(support, (np.repeat(np.arange(len(texts)), np.diff(span_offsets)), labels), known_letters * certainty)
@@ -128,7 +154,7 @@ def _verdict_column(docs: DataFrame, model: LanguageModel, switch_penalty: float
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_VERDICT}>")
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model), script_table()))
-    batch_bytes = 4 * _BATCH_BYTES // max(4, len(model.languages))
+    batch_bytes = _SCORES_AT_ONCE // max(4, len(model.languages))
 
     def judge(texts: pa.Array) -> pa.Array:
         fields, scripts = shared.value
@@ -148,6 +174,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     Every input row, repeated or with a null id, gives one row, and only its text is looked at. A
     text that is null or has no letter is ``und`` with score 0, as is every text if the model is
     empty. A text in unknown scripts gets score 0. Ties go to the first language in sorted order.
+    Very long texts are judged whole, and no rows give none.
     """
     judged = docs.select("doc_id", _verdict_column(docs, model, switch_penalty).alias("found"))
     return judged.select("doc_id", "found.*")
@@ -156,7 +183,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 def keep_identified(
     docs: DataFrame, model: LanguageModel, least_score: float = 0.25, switch_penalty: float = 12.0
 ) -> DataFrame:
-    """The rows whose language is found with ``least_score`` or more, with that language as their ``lang``."""
+    """The rows whose language is found with ``least_score`` or more, with that language as their ``lang``.
+
+    An empty model can tell no language from another, so it keeps all texts that have a letter, as ``und``.
+    """
+    if not model.languages:
+        log.warning("There were no labelled texts to learn from, so languages stay undetermined.")
+        return docs.where(text_or_empty().rlike(r"\p{L}")).withColumn("lang", F.lit(UNDETERMINED))
     judged = docs.select(F.struct("*").alias("row"), _verdict_column(docs, model, switch_penalty).alias("found"))
     kept = judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= least_score))
     return kept.select(F.col("row").withField("lang", F.col("found.lang_pred")).alias("row")).select("row.*")

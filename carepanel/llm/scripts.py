@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carepanel.llm.arrays import binaries, bytes_of, offsets_of, stretches
+from carepanel.llm.arrays import binaries, bytes_of, offsets_of, ranges, stretches
 
 # The Unicode blocks of each script, as first and last code points. Letters elsewhere form one more script.
 SCRIPT_RANGES = {
@@ -63,6 +63,14 @@ class Words(NamedTuple):
     spellings: np.ndarray
     spelling_lengths: np.ndarray
 
+    def part(self, words: slice) -> "Words":
+        """Some consecutive words as one text, with a vocabulary of their own."""
+        used, entry = np.unique(self.entry[words], return_inverse=True)
+        lengths = self.spelling_lengths[used]
+        spellings = self.spellings[ranges(offsets_of(self.spelling_lengths)[used], lengths)]
+        own = (column[words] for column in (self.start, self.length, self.script))
+        return Words(*own, entry, np.array([0, len(entry)]), spellings, lengths)
+
 
 def split_words(texts: pa.Array, scripts: np.ndarray) -> Words:
     """Find the words by a ``script_table``. Positions count code points from the start of their text."""

@@ -1,15 +1,18 @@
 """The best labelling of word sequences when each change of label costs a fixed penalty."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 _CHUNK_WORDS = 64
 
 
-def _lags(scores: np.ndarray, firsts: np.ndarray, penalty: int) -> np.ndarray:
+def _lags(scores: np.ndarray, firsts: np.ndarray, penalty: int, carried: np.ndarray) -> np.ndarray:
     """By label and word, how far the best path that ends so lies behind the best of all, down to ``-penalty``.
 
     Chunks of words are worked on side by side, and again whenever the chunk before ends differently
     than was assumed. Lags forget the past within a few words, so two passes usually settle them.
+    ``carried`` are the lags of the word before the first.
     """
     count, labels = scores.shape
     chunks = count // _CHUNK_WORDS + 1
@@ -18,7 +21,7 @@ def _lags(scores: np.ndarray, firsts: np.ndarray, penalty: int) -> np.ndarray:
     padded, continues = padded.reshape(chunks, _CHUNK_WORDS, labels), continues.reshape(chunks, _CHUNK_WORDS)
 
     lags, assumed = np.zeros((labels, chunks, _CHUNK_WORDS), np.int32), np.zeros((labels, chunks), np.int32)
-    stale = np.arange(chunks)
+    stale, assumed[:, 0] = np.arange(chunks), carried
     while len(stale):
         steps, lag = np.ascontiguousarray(padded[stale].transpose(1, 2, 0)), assumed[:, stale]
         for step, goes_on in zip(steps, continues[stale].T):
@@ -28,26 +31,40 @@ def _lags(scores: np.ndarray, firsts: np.ndarray, penalty: int) -> np.ndarray:
         stale = stale[stale + 1 < chunks]
         stale = stale[(lags[:, stale, -1] != assumed[:, stale + 1]).any(axis=0)] + 1
         assumed[:, stale] = lags[:, stale - 1, -1]
-    return lags.reshape(labels, -1)
+    return lags.reshape(labels, -1)[:, :count]
+
+
+def _last_spans(stretches: Iterable[np.ndarray], offsets: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the label of the best path that ends there, and the last word before that path took it.
+
+    Going backwards, a path keeps its label until that has fallen a whole penalty behind. One lag and
+    one such word per label are all that a stretch hands on to the next.
+    """
+    labels, before = np.zeros(offsets[-1], np.int32), np.zeros(offsets[-1], np.int32)
+    start, lag, given_up = 0, np.int32(0), np.int32(-1)
+    for scores in stretches:
+        words = np.arange(start, start + len(scores), dtype=np.int32)
+        lags = _lags(scores, offsets[(offsets >= start) & (offsets <= words[-1])] - start, penalty, lag)
+        behind = np.maximum.accumulate(np.where(lags == -penalty, words, given_up), axis=1)
+        labels[words] = lags.argmax(axis=0)
+        before[words] = behind[labels[words], words - start]
+        start, lag, given_up = start + len(scores), lags[:, -1].copy(), behind[:, -1:].copy()
+    return labels, before
 
 
-def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
+def best_spans(stretches: Iterable[np.ndarray], offsets: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the label of each span of the best paths, in order.
 
-    ``scores`` has a row of integers per word and ``offsets`` divides the words into sequences. Ties go
-    to the smaller label.
+    Each of the consecutive ``stretches`` has a row of integer scores per word, and ``offsets`` divides all
+    words into sequences. Only one stretch is held at a time. Ties go to the smaller label.
     """
-    lags = _lags(scores, offsets, penalty)
-    # Going backwards, a path keeps its label until that has fallen a whole penalty behind.
-    given_up = np.append(-1, np.flatnonzero(lags == -penalty))
+    labels, before = _last_spans(stretches, offsets, penalty)
     has_words = np.diff(offsets) > 0
     floor, last = offsets[:-1][has_words], offsets[1:][has_words] - 1
     spans = [np.zeros((2, 0), np.int64)]
     while len(last):
-        label = lags[:, last].argmax(axis=0)
-        row = label * lags.shape[1]
-        first = np.maximum(given_up[np.searchsorted(given_up, row + last) - 1] - row + 1, floor)
-        spans.append(np.stack([first, label]))
+        first = np.maximum(before[last] + 1, floor)
+        spans.append(np.stack([first, labels[last]]))
         floor, last = floor[first > floor], first[first > floor] - 1
     firsts, labels = np.hstack(spans)
     order = np.argsort(firsts)

@@ -1,10 +1,16 @@
-from itertools import pairwise
+import math
+import re
+import tracemalloc
+from collections import Counter
+from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from carepanel.llm.language import fit_language_model, identify_languages, keep_identified
+from carepanel.llm.language import LanguageModel, _verdicts, fit_language_model, identify_languages, keep_identified
 from carepanel.llm.queries import document_languages
+from carepanel.llm.scripts import script_table
 from carepanel.llm.viterbi import best_spans
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, read_rows
@@ -27,7 +33,8 @@ def model(spark):
 def test_spans_score_as_well_as_the_sequential_algorithm(spread):
     scores = np.random.default_rng(0).integers(-spread, 1, (900, 3))
     offsets, penalty = np.array([0, 0, 1, 64, 700, 900]), 20
-    firsts, labels = best_spans(scores, offsets, penalty)
+    firsts, labels = best_spans([scores], offsets, penalty)
+    assert np.array_equal(best_spans(np.split(scores, [1, 2, 64, 65, 333, 699]), offsets, penalty), (firsts, labels))
     path = np.repeat(labels, np.diff(firsts, append=len(scores)))
     for start, stop in pairwise(offsets):
         best = np.zeros(3)
@@ -45,6 +52,63 @@ def test_the_spans_of_a_mixed_text_are_labelled(spark, model):
     assert found.lang_pred == "aa" and 0.5 < found.score < 0.9
 
 
+def identified_by_hand(text, training):
+    """The language and score of a text in one script, from plain counts of n-grams and one path per label."""
+
+    def ngrams(word):
+        return [f" {word} "[at : at + n] for n in range(1, 5) for at in range(len(word) + 3 - n)]
+
+    counts = [Counter(ngram for word in own.split() for ngram in ngrams(word)) for own in training.values()]
+
+    def points(word):
+        shares = np.array([[own[ngram] / own.total() for own in counts] for ngram in ngrams(word)])
+        nats = np.log(shares + 0.001 * (shares.sum(1, keepdims=True) + 2**-17)).sum(0) / 4
+        return (np.maximum(nats - nats.max(), -6) * 64).astype(int)
+
+    scored, paths = [(word, points(word)) for word in re.findall(r"[^\W\d_]+", text.lower())], [(0, [])] * len(counts)
+    for _, row in scored:
+        best = max(paths, key=lambda path: path[0])
+        paths = [path if path[0] > best[0] - 12 * 64 else (best[0] - 12 * 64, best[1]) for path in paths]
+        paths = [(total + row[label], [*labels, label]) for label, (total, labels) in enumerate(paths)]
+    support = np.zeros(len(counts))
+    for label, span in groupby(zip(max(paths, key=lambda path: path[0])[1], scored), key=lambda step: step[0]):
+        words, rows = zip(*(step[1] for step in span))
+        support[label] += len("".join(words)) / sum(math.exp((total - sum(rows)[label]) / 64) for total in sum(rows))
+    return list(training)[support.argmax()], support.max() / sum(len(word) for word, _ in scored)
+
+
+def test_languages_and_scores_equal_a_plain_implementation(spark):
+    training = {"aa": prose(1, 99, "ka lo mi ne"), "bb": prose(2, 99, "ka lo ei ter"), "dd": prose(3, 99, "mi ei zü")}
+    trained = fit_language_model(documents(spark, [(0, text, name) for name, text in training.items()]))
+    mixes = ["ka lo mi ne", "ka lo ei ter", "mi ei zü", "ka lo", "KA mi ei 7 -"]
+    texts = [" ".join(prose(at, 1 + at * part % 17, mixes[at * part % 5]) for part in (0, 1, 2)) for at in range(60)]
+    found = identify_languages(documents(spark, enumerate(texts)), trained).orderBy("doc_id").collect()
+    names, scores = zip(*(identified_by_hand(text, training) for text in texts))
+    assert tuple(row.lang_pred for row in found) == names and min(scores) < 0.6
+    assert tuple(row.score for row in found) == pytest.approx(scores, abs=0.01)
+
+
+def test_hundreds_of_languages_fit_into_a_model_of_bounded_size(spark):
+    letters = "abcdefghijklmnopqrst"
+    rows = [(at, f"{letters[at % 20]}ä{letters[at // 20]} " * 5, f"l{at}") for at in range(300)]
+    trained = fit_language_model(documents(spark, rows), model_bytes=8 << 20)
+    assert trained.log_probabilities.nbytes <= 8 << 20
+    found = identify_languages(documents(spark, rows), trained).select("doc_id", "lang_pred")
+    assert_rows(found, [(at, name) for at, _, name in rows])
+
+
+def test_a_long_text_gets_the_same_spans_in_stretches_and_in_little_memory(model):
+    texts = pa.array([" ".join(text_in(name, 400, seed) for seed in range(10) for name in SYLLABLES) * 52])
+    whole = _verdicts(texts, model, script_table(), 12.0)[0]["spans"].as_py()
+    # Copies of the three languages, which lose every tie.
+    many = LanguageModel(model.languages * 34, *(np.tile(table, 34) for table in model[1:]))
+    tracemalloc.start()
+    stretched, peak = _verdicts(texts, many, script_table(), 12.0), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 5_000_000 and peak < 300_000_000
+    assert stretched[0]["spans"].as_py() == whole and len(whole) == 1560
+
+
 def test_a_lone_foreign_word_does_not_pay_for_a_switch(spark, model):
     text = f"{text_in('aa', 20)} schung {text_in('aa', 20)}"
     assert len(identify_languages(documents(spark, [(1, text)]), model).first().spans) == 1
@@ -64,6 +128,8 @@ def test_odd_documents(spark, model):
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, model):
     empty = fit_language_model(documents(spark, []))
     assert_rows(identify_languages(documents(spark, [(1, "word")]), empty), [(1, "und", 0, [])])
+    kept = keep_identified(documents(spark, [(1, "word"), (2, "語"), (3, "123"), (4, None)]), empty)
+    assert_rows(kept.select("doc_id", "lang"), [(1, "und"), (2, "und")])
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
