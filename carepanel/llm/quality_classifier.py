@@ -2,9 +2,11 @@
 
 Each n-gram indicator is scaled by its log-count ratio between the classes (Wang and Manning, 2012),
 counted over all labelled documents. The hinge-loss model is fitted to a bounded sample of them by
-dual coordinate descent (Hsieh et al., 2008), and a sigmoid turns its margins into probabilities.
+dual coordinate descent (Hsieh et al., 2008), and a sigmoid turns its margins into probabilities. The
+sigmoid is fitted to the margins that examples get from models which haven't seen them.
 """
 
+import logging
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,10 +23,14 @@ from carepanel.llm.ngram_features import SLOTS, indicators, unit_values
 from carepanel.operators.relational import narrowed_to
 from carepanel.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_LABELS = 2_000_000
+MOST_EPOCHS = 50
+CALIBRATION_FOLDS = 3
 
 _BATCH_BYTES = 1 << 20
-_MOST_EPOCHS = 50
+_NEWTON_STEPS = 50
 _TOLERANCE = 0.05
 
 
@@ -46,15 +52,16 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
 
 
 def dual_coordinate_descent(
-    examples: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float
+    examples: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float, epochs: int = MOST_EPOCHS
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half their squares plus ``cost`` times the hinge loss.
 
-    An example is a pair of distinct slots and their values, and its sign is 1 or -1.
+    An example is a pair of distinct slots and their values, and its sign is 1 or -1. If the descent hasn't
+    converged after so many ``epochs``, it warns and returns how far it got.
     """
     weights, bias, duals = np.zeros(size), 0.0, np.zeros(len(examples))
     curvatures, shuffler = [1 + float(values @ values) for _, values in examples], np.random.default_rng(0)
-    for _ in range(_MOST_EPOCHS):
+    for _ in range(epochs):
         steepest = 0.0
         for row in shuffler.permutation(len(examples)).tolist():
             slots, values = examples[row]
@@ -64,7 +71,8 @@ def dual_coordinate_descent(
                 weights[slots] += step * values
                 bias, duals[row], steepest = bias + step, dual, max(steepest, abs(slope))
         if steepest < _TOLERANCE:
-            break
+            return weights, bias
+    log.warning("The quality classifier hasn't converged after %d epochs; allow more, or lower the cost.", epochs)
     return weights, bias
 
 
@@ -77,7 +85,7 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     bad, good = np.bincount(labels, minlength=2)
     targets = np.where(labels, (good + 1) / (good + 2), 1 / (bad + 2))
     design, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    for _ in range(_MOST_EPOCHS):
+    for _ in range(_NEWTON_STEPS):
         fitted = _sigmoid(design @ line)
         curvature = (design.T * fitted * (1 - fitted)) @ design + 1e-3 * np.eye(2)
         line += np.linalg.solve(curvature, design.T @ (targets - fitted))
@@ -111,8 +119,32 @@ def _sample(examples: DataFrame, rows: int, n_bytes: int) -> pa.Table:
     return examples.where(F.col("draw") <= last_draw).limit(count).toArrow().sort_by("draw")
 
 
+def _fit_margins(rows: list[np.ndarray], classes: np.ndarray, counts: np.ndarray, **descent: float) -> QualityModel:
+    ratios = log_count_ratios(counts)
+    scaled = [(slots, (ratios[slots] * unit_values(slots, [0, len(slots)])).astype(np.float32)) for slots in rows]
+    weights, bias = dual_coordinate_descent(scaled, 2.0 * classes - 1, SLOTS, **descent)
+    return QualityModel(ratios * weights, float(bias))
+
+
+def _unseen_margins(rows: list[np.ndarray], classes: np.ndarray, counts: np.ndarray, **descent: float) -> np.ndarray:
+    """Each example's margin under a model whose support vectors and counts both lack its fold."""
+    margins, folds = np.zeros(len(rows)), np.argsort(np.argsort(classes, kind="stable")) % CALIBRATION_FOLDS
+    for fold in range(CALIBRATION_FOLDS):
+        unseen, seen, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold), counts.copy()
+        for row in unseen:
+            others[classes[row], rows[row]] -= 1
+        weights, bias = _fit_margins([rows[row] for row in seen], classes[seen], others, **descent)
+        margins[unseen] = [weights[rows[row]] @ unit_values(rows[row], [0, len(rows[row])]) + bias for row in unseen]
+    return margins
+
+
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, cost: float = 0.3, sample_rows: int = 20_000, sample_bytes: int = 16 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    cost: float = 0.3,
+    sample_rows: int = 20_000,
+    sample_bytes: int = 16 << 20,
+    epochs: int = MOST_EPOCHS,
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
@@ -126,21 +158,23 @@ def fit_quality_model(
         slots, offsets = bytes_of(batch["slots"])
         np.add.at(counts, np.repeat(batch["label"].to_numpy(), np.diff(offsets) // 4) * SLOTS + slots.view(np.int32), 1)
 
-    ratios = log_count_ratios(tally(examples.select("label", "slots"), count, 2 * SLOTS).reshape(2, SLOTS))
+    counts = tally(examples.select("label", "slots"), count, 2 * SLOTS).reshape(2, SLOTS)
     sample = _sample(examples, sample_rows, sample_bytes)
     (data, offsets), classes = bytes_of(sample["slots"]), sample["label"].to_numpy()
-    rows = (data[start:stop].view(np.int32) for start, stop in pairwise(offsets))
-    scaled = [(slots, (ratios[slots] * unit_values(slots, [0, len(slots)])).astype(np.float32)) for slots in rows]
-    weights, bias = dual_coordinate_descent(scaled, 2.0 * classes - 1, SLOTS, cost)
-    slope, intercept = _calibrate(np.array([weights[slots] @ values + bias for slots, values in scaled]), classes)
-    return QualityModel(slope * ratios * weights, float(slope * bias + intercept))
+    rows = [data[start:stop].view(np.int32) for start, stop in pairwise(offsets)]
+    weights, bias = _fit_margins(rows, classes, counts, cost=cost, epochs=epochs)
+    slope, intercept = _calibrate(_unseen_margins(rows, classes, counts, cost=cost, epochs=epochs), classes)
+    if slope < 0:
+        # The margins say nothing about unseen texts, so only the share of good ones is left to go by.
+        slope, intercept = _calibrate(np.zeros(len(rows)), classes)
+    return QualityModel(slope * weights, float(slope * bias + intercept))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Each document's probability of good quality (``score``), and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Every input row, repeated or with a null id, gives one row, and only its text is looked at. A
-    null text scores like the empty one.
+    null text scores like the empty one, very long texts are read whole, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

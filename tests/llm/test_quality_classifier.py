@@ -1,9 +1,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from carepanel.llm import quality_classifier
-from carepanel.llm.ngram_features import indicators
+from carepanel.llm.ngram_features import WORD_SLOTS, indicators
 from carepanel.llm.quality_classifier import dual_coordinate_descent, fit_quality_model, log_count_ratios, score_quality
 from carepanel.llm.queries import quality_scores
 from tests.llm.support import documents, prose
@@ -25,6 +26,52 @@ def test_descent_finds_the_widest_margin():
     assert (weights[0], bias) == pytest.approx((0.5, 0), abs=0.03)
 
 
+def test_a_descent_that_is_cut_short_says_so(caplog):
+    examples = [(np.array([0]), np.array([value])) for value in (2.0, 5.0, -2.0, -3.0)]
+    dual_coordinate_descent(examples, np.array([1, 1, -1, -1]), 1, cost=100, epochs=1)
+    assert "hasn't converged" in caplog.text
+
+
+def scored_by_hand(texts, classes, cost=0.3):
+    """On dense matrices, by projected gradient descent. The first texts have the ``classes``, in the sample's order."""
+    slots = [indicators(pa.array([text]))[0] for text in texts]
+    used = np.unique(np.concatenate(slots))
+    has = np.array([np.isin(used, own) for own in slots], float)
+    families = np.split(has, [sum(used < WORD_SLOTS)], axis=1)
+    values = np.hstack([part / np.sqrt(part.sum(1, keepdims=True)) for part in families])
+
+    def margins(rows):
+        counts = np.array([has[rows[classes[rows] == label]].sum(0) for label in (0, 1)])
+        shares = counts / (counts.sum(1, keepdims=True) + 1) + 1 / (counts.sum(1).min() + 1)
+        features = np.column_stack([values * np.log(shares[1] / shares[0]), np.ones(len(texts))])
+        signed, duals = features[rows] * (2 * classes[rows, None] - 1), np.zeros(len(rows))
+        gram = signed @ signed.T
+        for _ in range(20_000):
+            duals = np.clip(duals - (gram @ duals - 1) / np.trace(gram), 0, cost)
+        return features @ (duals @ signed)
+
+    everyone, unseen = np.arange(len(classes)), np.zeros(len(classes))
+    for fold in (np.argsort(classes, kind="stable")[first::3] for first in range(3)):
+        unseen[fold] = margins(np.setdiff1d(everyone, fold))[fold]
+    targets, line = np.where(classes, 1 - 1 / (classes.sum() + 2), 1 / (sum(1 - classes) + 2)), np.zeros(2)
+    for _ in range(20_000):
+        errors = targets - 1 / (1 + np.exp(-line[0] * unseen - line[1]))
+        line += np.mean(errors * unseen), errors.mean()
+    return 1 / (1 + np.exp(-line[0] * margins(everyone) - line[1]))
+
+
+def test_scores_equal_a_dense_implementation_and_are_modest_about_noisy_labels(spark):
+    texts = [prose(at, 25, "ka lo mi" if at % 2 else "ka lo BUY") for at in range(90)]
+    classes = np.array([at % 2 if at % 5 else 1 - at % 2 for at in range(60)])
+    docs, marks = documents(spark, enumerate(texts)), labels(spark, list(enumerate(classes.tolist())))
+    drawn = docs.select("doc_id", "text").join(marks, "doc_id").orderBy(F.xxhash64("doc_id", "quality", "text"))
+    order = [row.doc_id for row in drawn.collect()]
+    expected = scored_by_hand([texts[at] for at in order] + texts[60:], classes[order])[60:]
+    scores = [row.score for row in score_quality(docs, fit_quality_model(docs, marks)).orderBy("doc_id").collect()[60:]]
+    assert scores == pytest.approx(expected, abs=0.03)
+    assert 0.6 < np.mean(scores[1::2]) < 0.9 and 0.1 < np.mean(scores[::2]) < 0.4
+
+
 def test_the_indicators_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["", prose(0, 30), prose(0, 30), "word", ""]
     slots, offsets = indicators(pa.array(texts))
