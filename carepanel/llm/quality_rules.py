@@ -29,6 +29,7 @@ STOP_WORDS = """
     als auf das dem den der die ein eine für im ist mit nicht sich sie und von zu
     al como con del el es las lo los no para por se su una y
 """.split()
+STOP_WORD_SCRIPTS = ("Latin",)
 
 
 class Rule(NamedTuple):
@@ -88,8 +89,11 @@ def _repeated_words(words: Column) -> Column:
     return F.when(_may_repeat(words), count).otherwise(0)
 
 
-def _counts(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def _counts(docs: DataFrame, stop_words: Sequence[str], scripts: Sequence[str]) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    # Ruling out ASCII first saves looking up the script of most characters.
+    letters = r"[^\p{ASCII}]&&\p{L}" if "Latin" in scripts else r"\p{L}"
+    foreign = "[" + letters + "".join(rf"&&\P{{Is{script}}}" for script in scripts) + "]++"
     split = id_and_text(docs).withColumns(
         {"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
     )
@@ -101,6 +105,7 @@ def _counts(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(list(stop_words)))),
+        "n_foreign_letters": F.length(text) - F.length(F.regexp_replace(text, foreign, "")),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
     }
@@ -118,7 +123,9 @@ def _ratios() -> dict[str, Column]:
         "bullet_line_share": ("n_bullet_lines", "n_lines"),
         "ellipsis_line_share": ("n_ellipsis_lines", "n_lines"),
     }
-    return {name: F.try_divide(part, total) for name, (part, total) in fractions.items()}
+    ratios = {name: F.try_divide(part, total) for name, (part, total) in fractions.items()}
+    is_covered = 3 * F.col("n_foreign_letters") <= F.col("word_chars")
+    return ratios | {"stop_word_share": F.when(is_covered, ratios["stop_word_share"])}
 
 
 def _broken(rule: Rule, measure: Column) -> Column:
@@ -127,16 +134,21 @@ def _broken(rule: Rule, measure: Column) -> Column:
 
 
 def apply_quality_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = tuple(STOP_WORDS)
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    stop_words: Sequence[str] = tuple(STOP_WORDS),
+    scripts: Sequence[str] = STOP_WORD_SCRIPTS,
 ) -> DataFrame:
     """Each document's counts and ratios, the names of its ``broken_rules``, and whether it is ``kept``.
 
     ``base_failed`` marks texts that are too short or too repetitive whatever the rules. A document
     is kept if it passes that test and breaks no rule. A rule may bound any count or ratio of the
     result; a value on the bound passes, and so does a null ratio, which has nothing to divide by.
+    The share of ``stop_words`` is null too if over a third of a text is letters of other ``scripts`` than theirs.
 
     Every input row, repeated or with a null id, gives one row. A null text counts as empty and
-    fails the base test. Columns other than ``doc_id`` and ``text`` are ignored.
+    fails the base test. Columns other than ``doc_id`` and ``text`` are ignored. Very long texts are
+    measured whole, and no rows give none.
     """
     ratios = _ratios()
     n_words = F.col("n_words")
@@ -144,4 +156,4 @@ def apply_quality_rules(
     names = (F.when(_broken(rule, ratios.get(rule.measure, F.col(rule.measure))), rule.name) for rule in rules)
     broken = F.array_compact(F.array(*names).cast("array<string>"))
     verdict = {"base_failed": base_failed, "broken_rules": broken, "kept": ~base_failed & (F.size(broken) == 0)}
-    return _counts(docs, stop_words).withColumns(ratios | verdict)
+    return _counts(docs, stop_words, scripts).withColumns(ratios | verdict)

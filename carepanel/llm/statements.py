@@ -12,7 +12,8 @@ WITH split AS (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
         list_filter(string_split(coalesce(text, ''), chr(10)),
             lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines,
-        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
+        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+        len(regexp_extract_all(coalesce(text, ''), '[^\P{{L}}\p{{Latin}}]')) AS foreign_letters
     FROM documents
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
@@ -30,7 +31,7 @@ WITH split AS (
         coalesce(list_sum(list_transform(words, lambda w: length(w))), 0)::BIGINT AS word_chars,
         n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
         n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
-        nullif(n_words, 0) AS per_word, nullif(len(lines), 0) AS per_line,
+        nullif(n_words, 0) AS per_word, nullif(len(lines), 0) AS per_line, foreign_letters,
         len(list_filter(words, lambda w: list_contains({STOP_WORDS}, lower(w)))) AS stop_words,
         len(list_filter(lines, lambda l: regexp_matches(l, '^[[:space:]]*[-*•‣◦][[:space:]]'))) AS bullets,
         len(list_filter(lines, lambda l: regexp_matches(l, '(\.\.\.|…)[[:space:]]*$'))) AS ellipses
@@ -39,7 +40,8 @@ WITH split AS (
     SELECT *, concat_ws(',',
         CASE WHEN word_chars / per_word NOT BETWEEN 2.5 AND 12 THEN 'word_length' END,
         CASE WHEN n_symbols / per_word > 0.1 THEN 'symbols' END,
-        CASE WHEN n_words >= 50 AND stop_words / per_word < 0.02 THEN 'stop_words' END,
+        CASE WHEN n_words >= 50 AND stop_words / per_word < 0.02 AND 3 * foreign_letters <= word_chars
+            THEN 'stop_words' END,
         CASE WHEN n_dup_lines / per_line > 0.4 THEN 'duplicate_lines' END,
         CASE WHEN bullets / per_line > 0.9 THEN 'bullet_lines' END,
         CASE WHEN ellipses / per_line > 0.3 THEN 'ellipsis_lines' END) AS broken_rules

@@ -48,6 +48,13 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
     assert [(",".join(row.broken_rules), row.kept) for row in verdicts] == [(name, not name) for name in texts]
 
 
+def test_stop_words_are_only_asked_of_the_scripts_that_the_list_covers(spark):
+    docs = documents(spark, [(1, prose(5, 80, "да но ви же ск")), (2, prose(5, 80, "krä zül qi xu vy"))])
+    assert_rows(apply_quality_rules(docs).where("kept").select("doc_id"), [(1,)])
+    for_cyrillic = apply_quality_rules(docs, stop_words=["и"], scripts=["Cyrillic"])
+    assert_rows(for_cyrillic.where("kept").select("doc_id"), [(2,)])
+
+
 def test_a_table_of_ones_own_replaces_the_rules_and_a_value_on_the_bound_passes(spark):
     docs = documents(spark, [(count, prose(6, count)) for count in (19, 30, 31)])
     assert_rows(apply_quality_rules(docs, [Rule("long", "n_words", most=30)]).where("kept").select("doc_id"), [(30,)])
