@@ -88,7 +88,7 @@ def format_conversations(
 
     Null texts, parts and roles count as empty, and parts may lack fields. Null turn numbers come
     last; ties are ordered by role and content, and repeated rows each count. The null id is a
-    conversation like any other. Other columns are ignored.
+    conversation like any other. Other columns are ignored, and no rows give none.
     """
     rows = turns.select(
         F.col("conv_id").cast("bigint"),

@@ -123,13 +123,16 @@ class _Stock:
         return Pattern(copies, repeats)
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly the pieces of ``histogram``, which counts them by length."""
+def plan_sequences(histogram: Mapping[int, int], capacity: int, n_classes: int = LENGTH_CLASSES) -> list[Pattern]:
+    """Patterns that hold exactly the pieces of ``histogram``, which counts them by length.
+
+    The program sees at most about ``n_classes`` lengths, and rounding goes back to the true ones.
+    """
     if not histogram:
         return []
     stock, patterns = _Stock(histogram, capacity), []
     lengths = np.flatnonzero(stock.left)
-    classes = lengths if len(lengths) <= LENGTH_CLASSES else lengths * LENGTH_CLASSES // capacity
+    classes = lengths if len(lengths) <= n_classes else lengths * n_classes // capacity
     firsts = np.unique(classes, return_index=True)[1]
     demands = np.add.reduceat(stock.left[lengths], firsts)
     sizes = np.rint(np.add.reduceat(stock.left[lengths] * lengths, firsts) / demands).astype(np.int64)

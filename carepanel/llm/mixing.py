@@ -97,6 +97,7 @@ def plan_mix(
 
     Every input row, repeated or with a null id, gives one row. A null text has size 0 and the null
     source is a source like any other. Equal keys are ordered by ``doc_id``. Other columns are ignored.
+    Very long texts are measured whole, and no rows give none.
     """
     sized = materialise(_measured(docs, quality))
     totals = summarise(sized, ["source"], source_size="sum(size)", n_docs="count(*)", mean_quality="avg(quality)")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepanel.llm.configurations import Pattern, plan_sequences
+from carepanel.llm.configurations import LENGTH_CLASSES, Pattern, plan_sequences
 from carepanel.llm.prefix_sums import with_total_before
 from carepanel.operators.relational import with_columns
 from carepanel.workspace import materialise
@@ -34,20 +34,21 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema((name, pa.int64()) for name in _SLOT_FIELDS))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, n_classes: int = LENGTH_CLASSES) -> DataFrame:
     """The rows of ``pieces`` with the ``sequence_id`` (from 0) and ``offset`` at which each is placed.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an
     error. Other columns are passed on, except that the two new ones replace their namesakes.
     Sequences are gapless from offset 0. Repeated rows and null ids get places like any other, and
-    equal lengths are shuffled by a hash of the id, so reruns agree. No pieces give no rows.
+    equal lengths are shuffled by a hash of the id, so reruns agree. No pieces give no rows. More
+    ``n_classes`` of lengths take longer to plan for, and may save a few sequences.
     """
     pieces = materialise(pieces.drop("sequence_id", "offset"))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
-    slots = _slots(plan_sequences(histogram, capacity))
+    slots = _slots(plan_sequences(histogram, capacity, n_classes))
     plan = pieces.sparkSession.createDataFrame(slots)
 
     rows = pieces.select("length", F.xxhash64("doc_id", "piece").alias("draw"), F.struct("*").alias("row"))

@@ -1,3 +1,4 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from carepanel.llm.mixing import apply_mix, fixed_weights, plan_mix
 from carepanel.llm.queries import mix_plan
 from carepanel.workspace import materialise
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, prose, words
 from tests.support import assert_rows
 
 
@@ -19,6 +20,26 @@ def test_targets_are_capped_and_the_excess_is_shared_again(spark):
     assert_rows(totals, [("B", 100, 200, 200), ("é", 350, 700, 700), (None, 550, 1100, 1100), ("a", 1000, 1000, 1000)])
 
 
+def test_the_mix_equals_drawing_keys_and_cutting_by_hand(spark):
+    rows = [(at, prose(at, at % 30, "ka lo") if at % 11 else None, "en", ("a", "a", None)[at % 3]) for at in range(500)]
+    docs, expected = documents(spark, rows), []
+    draw = "xxhash64(5L, doc_id, xxhash64(nvl(text, ''), isnull(source), source))"
+    hashes = dict(docs.selectExpr("doc_id", draw).collect())
+    for source, share in (("a", 0.3), (None, 0.7)):
+        own = {doc_id: words(text) for doc_id, text, _, name in rows if name == source}
+        epochs, left = divmod(share * 1.2 * sum(len(words(row[1])) for row in rows), sum(map(len, own.values())))
+
+        def key(doc_id):
+            quality = len(set(own[doc_id])) / len(own[doc_id]) if own[doc_id] else 1e-6
+            return -math.log(((hashes[doc_id] % 2**64 >> 12) + 0.5) / 2**52) / quality
+
+        for doc_id in sorted(own, key=key):
+            expected.append((doc_id, epochs + (len(own[doc_id]) / 2 < left)))
+            left -= len(own[doc_id])
+    plan = plan_mix(docs, fixed_weights({"a": 3, None: 7}), budget_share=1.2, max_epochs=9, seed=5)
+    assert_rows(plan.select("doc_id", "copies"), expected)
+
+
 def test_whole_epochs_come_first_and_each_source_lands_near_its_target(spark):
     docs = documents(spark, [(number, prose(number, number % 40), "en", "aabc"[number % 4]) for number in range(600)])
     weights = fixed_weights({"a": 1, "b": 2}, others=1.5)

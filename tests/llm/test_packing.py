@@ -70,6 +70,18 @@ def test_every_piece_is_planned_exactly_once(histogram):
     sequences_needed(histogram, 30)
 
 
+def test_small_plans_are_almost_always_the_best_that_exhaustive_search_finds():
+    def fewest(lengths, rooms=()):
+        if not lengths:
+            return len(rooms)
+        choices = {(*rooms[:at], room - lengths[0], *rooms[at + 1 :]) for at, room in enumerate((*rooms, 20))}
+        return min(fewest(lengths[1:], choice) for choice in choices if min(choice) >= 0)
+
+    cases = np.random.default_rng(0).integers(3, 14, (40, 8)).tolist()
+    spare = [sequences_needed(Counter(lengths), 20) - fewest(lengths) for lengths in cases]
+    assert set(spare) <= {0, 1} and sum(spare) <= 2
+
+
 def test_the_program_beats_placing_the_longest_pieces_first():
     # The optimum is 900 sequences; best fit in decreasing order needs 1,100.
     assert sequences_needed({51: 600, 27: 600, 26: 600, 23: 1200}, 100) <= 905
