@@ -2,47 +2,64 @@
 
 A stage takes the session, the documents that the stage before kept, and the location of the
 corpus tables. All but the last return the columns of ``documents``; any others are dropped. No
-documents give no rows.
+documents give no rows, and very long texts are taken whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.llm.corpus import read_table
-from carepanel.llm.exchange import settle
+from carepanel.llm.exchange import freeing_shuffles
 from carepanel.llm.jaccard_join import drop_near_duplicates
 from carepanel.llm.language import keep_identified
 from carepanel.llm.mixing import apply_mix
 from carepanel.llm.queries import language_model, mix_plan, packing_manifest
 from carepanel.llm.substring_dedup import remove_repeats
+from carepanel.sources.stored import StoredTable
+from carepanel.workspace import RollingTable, temporary_scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found. Texts that are null, have no letters or have no clear language go."""
+    """Set ``lang`` to the language found. Texts that are null, have no letters or have no clear language go.
+
+    If no document is labelled there is nothing to learn from, and all that have letters stay, as ``und``.
+    """
     return keep_identified(docs.select(COLUMNS), language_model(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies, and one of repeated rows."""
+    """Keep the document with the smallest id of each group of exact and near copies, and one of repeated rows.
+
+    Null and empty texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has too, and count ``n_chars`` anew. A document that loses all its text goes."""
+    """Cut out what an earlier document has too, and count ``n_chars`` anew. A document that loses all its text goes.
+
+    Null and empty texts have nothing to lose, and stay as they are. Repeated rows take nothing from each other.
+    """
     cut = remove_repeats(docs.select(COLUMNS)).where("size(spans) = 0 OR kept_text != ''")
     updated = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}
     return cut.select("document.*", "kept_text").withColumns(updated).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document appears once for each time that it is taken."""
+    """Bring the sources to their target weights. A document appears once for each time that it is taken.
+
+    Null and empty texts count no words, and are drawn like any other. Equal draws are ordered by id.
+    """
     return apply_mix(docs.select(COLUMNS), mix_plan(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in training sequences."""
+    """Place the pieces of every row, repeats included, in training sequences.
+
+    A null or empty text is one piece with just the end token. Pieces of equal length are ordered by a hash.
+    """
     return packing_manifest(docs)
 
 
@@ -55,9 +72,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again, and its scratch freed.
+
+    Without ``work_dir`` results go to the shared folder, where each takes the place of the one before. With it
+    they are kept there under their stage's name, and a run goes on after the last stage that is complete.
+    Use a new ``work_dir`` for a corpus that has changed.
+    """
+    docs, rolling = read_table(spark, sf_dir, "documents"), RollingTable()
+    tables = [StoredTable(spark, f"{work_dir}/{name}") if work_dir else rolling for name, _ in STAGES]
+    complete = max((number for number, table in enumerate(tables, 1) if work_dir and table.exists()), default=0)
+    if complete:
+        docs = tables[complete - 1].read()
+    for (_, stage), table in zip(STAGES[complete:], tables[complete:]):
+        with temporary_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                docs = table.replace(result)
     return docs

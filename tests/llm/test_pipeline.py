@@ -1,8 +1,12 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from carepanel import workspace
 from carepanel.workspace import materialise
 from tests.llm.support import documents, edited, prose
+from tests.support import assert_rows, stopped_at
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -28,6 +32,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(row.doc_id for row in pieces) == mixed
 
 
+def test_the_later_stages_take_null_empty_and_long_texts_beside_clashing_columns(spark):
+    rows = [(1, None), (2, ""), (3, ""), (4, prose(0, 30_000)), (None, None)]
+    distinct, cut, mixed, packed = (stage(spark, documents(spark, rows), "") for _, stage in corpus_pipeline.STAGES[1:])
+    assert distinct.columns == cut.columns == mixed.columns == corpus_pipeline.COLUMNS
+    assert_rows(distinct.select("doc_id", "text"), rows)
+    assert_rows(cut.select("doc_id", "text"), rows)
+    assert_rows(mixed.select("doc_id", "text").distinct(), rows)
+    assert_rows(packed.where("NOT doc_id <=> 4").select("doc_id", "length"), [(1, 1), (2, 1), (3, 1), (None, 1)])
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage_and_leaves_no_scratch(spark, tiny_dir, tmp_path, monkeypatch):
+    scratch, work_dir = tmp_path / "scratch", str(tmp_path / "work")
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(scratch))
+    expected = Counter(corpus_pipeline.run(spark, tiny_dir).collect())
+    assert len(list(scratch.iterdir())) == 1
+    with stopped_at(corpus_pipeline, "apply_mix"):
+        corpus_pipeline.run(spark, tiny_dir, work_dir)
+    for operator in ("keep_identified", "drop_near_duplicates", "remove_repeats"):
+        monkeypatch.setattr(corpus_pipeline, operator, lambda *_: pytest.fail("A finished stage ran again."))
+    assert Counter(corpus_pipeline.run(spark, tiny_dir, work_dir).collect()) == expected
+    assert len(list(scratch.iterdir())) == 1
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
