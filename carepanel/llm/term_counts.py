@@ -24,6 +24,7 @@ from carepanel.llm.arrays import (
     small_batches,
     stretches,
 )
+from carepanel.llm.exchange import settle
 from carepanel.operators.relational import summarise, with_columns
 
 GROUP = ["lang", "source"]
@@ -109,9 +110,10 @@ def count_terms(docs: DataFrame) -> DataFrame:
     """The ``occurrences`` per ``lang``, ``source`` and ``term``, and the term's ``documents`` in the whole language.
 
     A task sends one row per term for each million entries or so, and rows are merged as they arrive, so
-    even the commonest term needs room for no more than its sources.
+    even the commonest term needs room for no more than its sources. The rows are written to the shared folder
+    first, which frees the shuffled texts and saves reading them again if an executor is lost.
     """
-    partial = collapse_copies(docs).mapInArrow(_count, from_arrow_schema(_PARTIAL))
+    partial = settle(collapse_copies(docs).mapInArrow(_count, from_arrow_schema(_PARTIAL)))
     dealt = partial.withColumn("term", F.col("term").cast("string")).repartition("term", "lang")
     uses = dealt.selectExpr("*", "posexplode(sources) AS (position, source)")
     sums = {"occurrences": "sum(counts[position])", "documents": "sum(if(position = 0, documents, 0))"}
