@@ -96,7 +96,10 @@ def _packed(sets: pa.Table) -> bytes:
     arrays = {name: sets[name].to_numpy() for name in ("label", "size")}
     for name, width in _ITEMS.items():
         values, offsets = elements_of(sets[name])
-        arrays[name], items = np.unique(values.astype(width), return_inverse=True)
+        distinct, items, n_holders = np.unique(values.astype(width), return_inverse=True, return_counts=True)
+        # Ordered by their holders, items that always occur together become neighbours, and their gaps runs of 1.
+        order = np.argsort(n_holders, kind="stable")
+        arrays[name], items = distinct[order], np.argsort(order)[items]
         gaps = np.diff(np.sort(owners_of(np.diff(offsets)) * len(arrays[name]) + items), prepend=0)
         arrays[f"{name}_gaps"] = gaps.astype(np.min_scalar_type(gaps.max()))
     np.savez_compressed(packed := io.BytesIO(), **arrays)
