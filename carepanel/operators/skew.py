@@ -39,19 +39,19 @@ def join_salted(
 ) -> DataFrame:
     """The rows of ``join_on``, with the heavy keys of ``rows`` spread over tasks. Null is a key like any other.
 
-    A lookup that is broadcast shuffles nothing, and is simply joined; one that might be too large for that is
-    first written out to find its size. Otherwise the keys of ``rows`` are read once more, unless ``counts`` has
-    each key's ``n_rows``. The salt is a hash of the row, so a repeated task deals alike, and rows that are equal
-    in every column stay together.
+    If either side is small enough to broadcast, no key can overload a task, and the two are simply joined. A lookup
+    that might be too large for that is first written out to find its size. Otherwise the keys of ``rows`` are read
+    once more, unless ``counts`` has each key's ``n_rows``. The salt is a hash of the row and of its partition, so
+    copies of one row are spread too, and a repeated task deals alike in whatever order it gets its rows.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"how must be one of {LOOKUP_JOINS}, not {how!r}.")
-    lookup = lookup if is_broadcast(lookup) else materialise(lookup)
-    if is_broadcast(lookup):
+    if is_broadcast(lookup) or is_broadcast(rows) or is_broadcast(lookup := materialise(lookup)):
         return join_on(rows, lookup, keys, how)
     counts = summarise(rows, keys, n_rows="count(*)") if counts is None else counts
     heavy = F.broadcast(materialise(heavy_keys(counts, keys).withColumnRenamed("salts", "_salts")))
     hashable = ", ".join(identifier(name) for name, kind in rows.dtypes if "map<" not in kind)
-    dealt = with_columns(join_on(rows, heavy, keys), _salt=f"coalesce(pmod(xxhash64({hashable}), _salts), 0)")
+    salt = f"coalesce(pmod(xxhash64({hashable}, spark_partition_id()), _salts), 0)"
+    dealt = with_columns(join_on(rows, heavy, keys), _salt=salt)
     copied = with_columns(join_on(lookup, heavy, keys), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
     return join_on(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ bridge places each through its successors and their active parents and, failing
 from pyspark.sql import DataFrame, SparkSession
 
 from carepanel.operators.relational import join_on, stack, summarise, with_columns
+from carepanel.operators.skew import join_salted
 from carepanel.plans.geography.codes import target_areas
 from carepanel.plans.organisations.directory import read_directory
 from carepanel.plans.organisations.postcodes import locate_by_postcode
@@ -25,7 +26,7 @@ def _holders(directory: DataFrame) -> DataFrame:
 def _parents(directory: DataFrame, areas: DataFrame) -> DataFrame:
     """Each active ``parent`` of an organisation (``via``). ``area`` is the parent if that is an area."""
     parents = directory.selectExpr("org_code AS via", "explode(active_parents) AS parent")
-    return join_on(parents, areas.selectExpr("area AS parent", "area"), ["parent"])
+    return join_salted(parents, areas.selectExpr("area AS parent", "area"), ["parent"])
 
 
 def build_bridge(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def build_bridge(directory: DataFrame, areas: DataFrame, by_postcode: DataFrame)
     ``divisor`` is the organisation's number of rows, and ``primary_role`` its role. The areas of
     one organisation are gathered, which are no more than the geography has.
     """
-    by_parent = join_on(_holders(directory), _parents(directory, areas).where("area IS NOT NULL"), ["via"], "inner")
+    placing = _parents(directory, areas).where("area IS NOT NULL")
+    by_parent = join_salted(_holders(directory), placing, ["via"], "inner")
     evidence = stack(
         [
             areas.selectExpr("area AS org_code", "true AS is_area"),
@@ -72,8 +74,8 @@ def _count_links(directory: DataFrame, areas: DataFrame) -> DataFrame:
     """
     parents = _parents(directory, areas)
     per_holder = summarise(parents, ["via", "area"], links="count(*)", paths="count(*)")
-    unsplit = join_on(_holders(directory.where("size(successors) <= 1")), per_holder, ["via"])
-    paths = join_on(_holders(directory.where("size(successors) > 1")), parents, ["via"])
+    unsplit = join_salted(_holders(directory.where("size(successors) <= 1")), per_holder, ["via"])
+    paths = join_salted(_holders(directory.where("size(successors) > 1")), parents, ["via"])
     links = summarise(paths, ["org_code", "parent", "area"], paths="count(*)")
     return stack([unsplit, summarise(links, ["org_code", "area"], links="count(*)", paths="sum(paths)")])
 

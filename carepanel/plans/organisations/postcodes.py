@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.operators.relational import earliest, join_on, stack, summarise, with_columns
+from carepanel.operators.relational import earliest, stack, summarise, with_columns
+from carepanel.operators.skew import join_salted
 from carepanel.plans.organisations.directory import read_directory
 from carepanel.sources.tables import RawTables
 
@@ -26,17 +27,20 @@ def _completions(postcodes: DataFrame) -> DataFrame:
 
 
 def locate_by_postcode(directory: DataFrame, postcodes: DataFrame, unit_areas: DataFrame) -> DataFrame:
-    """Each organisation's unit and area. A retired postcode is matched without its last character."""
+    """Each organisation's unit and area. A retired postcode is matched without its last character.
+
+    Very many organisations may share one postcode, or have none, so both lookups salt their heavy keys.
+    """
     attempts = directory.selectExpr("org_code", f"{_COMPARED} AS own").selectExpr(
         "org_code", "stack(2, 'exact', own, 'prefix', left(own, length(own) - 1)) AS (match_type, prefix)"
     )
     found = "if(match_type = 'exact', compared = prefix, compared IS NOT NULL)"
     best = summarise(
-        join_on(attempts, _completions(postcodes), ["prefix"]),
+        join_salted(attempts, _completions(postcodes), ["prefix"]),
         ["org_code"],
         best=f"min_by(struct(match_type, matched_postcode, unit), match_type != 'exact') FILTER (WHERE {found})",
     ).selectExpr("org_code", "coalesce(best.match_type, 'none') AS match_type", "best.matched_postcode", "best.unit")
-    return join_on(best, unit_areas.selectExpr("lsoa11cd AS unit", "icb22cdh AS area"), ["unit"])
+    return join_salted(best, unit_areas.selectExpr("lsoa11cd AS unit", "icb22cdh AS area"), ["unit"])
 
 
 def org_area_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ import pytest
 from carepanel.operators.recode import to_current_areas
 from carepanel.operators.relational import join_on, summarise
 from carepanel.operators.skew import LOOKUP_JOINS, heavy_keys, join_salted
+from carepanel.plans.organisations.bridge import build_bridge, weigh_links
+from carepanel.plans.organisations.postcodes import locate_by_postcode
 from carepanel.workspace import materialise
 from tests.support import assert_rows, session_settings
 
@@ -53,6 +55,37 @@ def test_recoding_spreads_a_hot_code_without_adaptive_execution(spark, facts, co
         assert largest_share(to_current_areas(facts, "stp", codes, shares)) < 0.1
 
 
+def test_copies_of_one_row_are_spread_and_dealt_alike_in_any_order(spark, codes):
+    rows = spark.range(0, 18_000, numPartitions=40).selectExpr("'E' || if(id % 3 = 0, 0, id) AS org")
+    lookup = codes.withColumnRenamed("stat_code", "org")
+    with session_settings(spark, PLAIN_SHUFFLES):
+        joined = join_salted(rows, lookup, ["org"])
+        backwards = join_salted(rows.sortWithinPartitions("org", ascending=False), lookup, ["org"])
+        assert largest_share(joined) < 0.15
+        assert_rows(*(side.selectExpr("*", "spark_partition_id()").collect() for side in (joined, backwards)))
+
+
+def test_organisations_without_a_postcode_or_with_one_successor_are_placed_by_many_tasks(spark):
+    directory = spark.range(3000).selectExpr(
+        "'R' || id AS org_code",
+        "if(id % 2 = 0, NULL, 'AB ' || id || 'Z') AS postcode",
+        "'RO1' AS primary_role",
+        "if(id % 3 = 1, array('R0'), array()) AS successors",
+        "if(id % 5 = 0, array('Q0'), array()) AS active_parents",
+    )
+    postcodes = spark.range(3000).selectExpr("'AB' || id || 'Z' AS postcode", "'E' || id AS lsoa_code")
+    units = spark.range(3000).selectExpr("'E' || id AS lsoa11cd", "'Q' || id % 4 AS icb22cdh")
+    areas = spark.range(4).selectExpr("'Q' || id AS area")
+    placed = materialise(locate_by_postcode(directory, postcodes, units))
+    expected = {build: build(directory, areas, placed).collect() for build in (build_bridge, weigh_links)}
+    with session_settings(spark, PLAIN_SHUFFLES | {"spark.sql.shuffle.partitions": "8"}):
+        salted = locate_by_postcode(directory, postcodes, units)
+        assert largest_share(salted) < 0.3
+        assert_rows(salted, placed.collect())
+        for build, rows in expected.items():
+            assert_rows(build(directory, areas, placed), rows)
+
+
 def test_a_small_lookup_is_joined_without_a_shuffle(facts, codes):
     joined = join_salted(facts, materialise(codes.withColumnRenamed("stat_code", "org")), ["org"])
     assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
