@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carepanel.llm.arrays import binaries, bytes_of, small_batches
 from carepanel.llm.corpus import id_and_text
-from carepanel.llm.exchange import settle, tally
+from carepanel.llm.exchange import limit_batches, settle, tally
 from carepanel.llm.ngram_features import SLOTS, indicators, unit_values
 from carepanel.operators.relational import narrowed_to
 from carepanel.workspace import materialise
@@ -104,6 +104,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in small_batches(batches, _BATCH_BYTES):
             yield batch.drop_columns("text").append_column("slots", binaries(*indicators(batch["text"])))
 
+    limit_batches(docs.sparkSession)
     drawn = labelled.select(F.xxhash64("doc_id", "label", "text").alias("draw"), "label", "text")
     examples = drawn.mapInArrow(featurise, "draw bigint, label int, slots binary")
     return settle(examples.withColumn("n_bytes", F.length("slots")))
