@@ -103,16 +103,25 @@ def join_in_blocks(rows: DataFrame, groups: DataFrame, keys: Sequence[str], posi
     return blocked.join(copies, [*keys, "block"])
 
 
+def _join_with_filter(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    word = f"xxhash64({key}) & {FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
+    words = summarise(wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
+    return rows.join(F.broadcast(words), F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0"), how)
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str = "file_id") -> DataFrame:
     """``rows`` without nearly all those whose ``key`` isn't wanted, to save work ahead of a proper join.
 
     The keys are sent to every task as a Bloom filter, so nothing is shuffled. However many there
     are, it has at most ``FILTER_WORDS`` 64-bit words; at 10 million it lets 1 other key in 70 pass.
     """
-    word = f"xxhash64({key}) & {FILTER_WORDS - 1}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
-    words = summarise(wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
-    return rows.join(F.broadcast(words), F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    return _join_with_filter(rows, wanted, key, "left_semi")
+
+
+def ruled_out(rows: DataFrame, wanted: DataFrame, key: str = "file_id") -> DataFrame:
+    """Exactly the rows that ``narrowed_to`` leaves out. None of them has a wanted ``key``."""
+    return _join_with_filter(rows, wanted, key, "left_anti")
 
 
 def side_by_side(base: DataFrame, others: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:

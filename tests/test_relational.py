@@ -7,6 +7,7 @@ from carepanel.operators.relational import (
     latest,
     narrowed_to,
     occupied_blocks,
+    ruled_out,
     side_by_side,
     summarise,
 )
@@ -55,3 +56,10 @@ def test_narrowing_keeps_every_wanted_file_and_still_filters_when_crowded(spark,
     monkeypatch.setattr(relational, "FILTER_WORDS", 64)
     crowded = narrowed_to(rows, files)
     assert crowded.where("file_id < 300").count() == 300 and crowded.count() < 1000
+
+
+def test_every_row_is_either_kept_by_narrowing_or_ruled_out(spark, monkeypatch):
+    monkeypatch.setattr(relational, "FILTER_WORDS", 64)
+    rows, files = spark.range(2000).selectExpr("nullif(id, 999) AS file_id"), spark.range(300).toDF("file_id")
+    assert_rows(narrowed_to(rows, files).union(ruled_out(rows, files)), rows.collect())
+    assert ruled_out(rows, files).where("file_id < 300").isEmpty()
