@@ -42,6 +42,18 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
 
+@contextmanager
+def limited_batches(spark: SparkSession) -> Iterator[None]:
+    """Like ``limit_batches``, for plans that are run within the block. The session is left as it was."""
+    had_limit = spark.conf.get(_BATCH_LIMIT, None) is not None
+    limit_batches(spark)
+    try:
+        yield
+    finally:
+        if not had_limit:
+            spark.conf.unset(_BATCH_LIMIT)
+
+
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets to hold ``per_bucket`` each, and to occupy all tasks unless they would be tiny."""
     return max(1, -(-total // per_bucket), min(_tasks(spark), _SMALLEST_SHARE * total // per_bucket))

@@ -24,8 +24,8 @@ from carepanel.llm.arrays import (
     small_batches,
     stretches,
 )
-from carepanel.llm.exchange import settle
-from carepanel.operators.relational import summarise, with_columns
+from carepanel.llm.exchange import limited_batches, settle
+from carepanel.operators.relational import narrowed_to, ruled_out, summarise, with_columns
 
 GROUP = ["lang", "source"]
 OF_TERM = "OVER (PARTITION BY term, lang)"
@@ -49,15 +49,25 @@ def grouped_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (*GROUP, "text")))
 
 
+def _merged(texts: DataFrame) -> DataFrame:
+    """Copies are merged inside each task first, so however many there are, a task sends a text once."""
+    rows, same = texts.withColumn("digest", F.unhex(F.sha2("text", 256))), ["digest", "lang"]
+    copies = summarise(rows, [*same, "source"], copies="count(*)")
+    holders = summarise(copies, same, holders="collect_list(struct(source, copies))")
+    return summarise(rows, same, text="any_value(text)").join(holders, same).drop("digest")
+
+
 def collapse_copies(docs: DataFrame) -> DataFrame:
     """Each distinct ``text`` of a ``lang`` once, with its ``holders``: every ``source`` and its ``copies``.
 
-    Copies are merged inside each task first, so however many there are, a task sends a text once.
+    Short fingerprints are counted first. A text whose fingerprint occurs once is its own group, and stays in
+    the task that read it. Only the others are shuffled, and are then told apart by their SHA-256.
     """
-    rows, same = grouped_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256))), ["digest", "lang"]
-    copies = summarise(rows, [*same, "source"], copies="count(*)")
-    holders = summarise(copies, same, holders="collect_list(struct(source, copies))")
-    return summarise(rows, same, text="any_value(text)").join(holders, same).drop("digest")
+    texts = grouped_texts(docs).withColumn("fingerprint", F.xxhash64("lang", "text"))
+    repeated = settle(summarise(texts, ["fingerprint"], copies="count(*)").where("copies > 1"))
+    only_holder = "array(struct(source, 1L AS copies)) AS holders"
+    unique = ruled_out(texts, repeated, "fingerprint").selectExpr("lang", "text", only_holder)
+    return unique.unionByName(_merged(narrowed_to(texts, repeated, "fingerprint")))
 
 
 def _weighted_entries(batch: pa.RecordBatch) -> Iterator[pa.Table]:
@@ -113,7 +123,8 @@ def count_terms(docs: DataFrame) -> DataFrame:
     even the commonest term needs room for no more than its sources. The rows are written to the shared folder
     first, which frees the shuffled texts and saves reading them again if an executor is lost.
     """
-    partial = settle(collapse_copies(docs).mapInArrow(_count, from_arrow_schema(_PARTIAL)))
+    with limited_batches(docs.sparkSession):
+        partial = settle(collapse_copies(docs).mapInArrow(_count, from_arrow_schema(_PARTIAL)))
     dealt = partial.withColumn("term", F.col("term").cast("string")).repartition("term", "lang")
     uses = dealt.selectExpr("*", "posexplode(sources) AS (position, source)")
     sums = {"occurrences": "sum(counts[position])", "documents": "sum(if(position = 0, documents, 0))"}

@@ -8,6 +8,7 @@ from carepanel.llm.divergence import SCALE, _share, audit_sources
 from carepanel.llm.queries import source_divergence
 from carepanel.llm.statements import SOURCE_DIVERGENCE_SQL
 from carepanel.llm.term_counts import collapse_copies, count_terms
+from carepanel.operators import relational
 from tests.llm.support import corpus_views, documents, prose
 from tests.support import assert_matches_sql, assert_rows
 
@@ -70,6 +71,24 @@ def test_copies_are_read_once_and_counted_each_time(spark):
     assert_rows(counts.select("term", "documents", "occurrences"), [("a", 4, 6), ("b", 5, 4)])
 
 
+@pytest.mark.parametrize("filter_words", [1, 64, relational.FILTER_WORDS])
+def test_texts_are_collapsed_alike_however_many_unique_ones_pass_for_copies(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(relational, "FILTER_WORDS", filter_words)
+    rows = [(number, f"text {number % 1500}", "en", "xy"[number % 7 == 0]) for number in range(2000)]
+    collapsed = collapse_copies(documents(spark, rows)).collect()
+    assert len(collapsed) == 1500
+    found = {(row.text, source): copies for row in collapsed for source, copies in row.holders}
+    assert found == Counter((text, source) for _, text, _, source in rows)
+
+
+def test_the_audit_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert audit_sources(documents(session, [(1, "a", "en", "x"), (2, "a b", "en", "y")]), 1).count() > 0
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+    assert session.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_shares_stay_exact_for_trillions_of_occurrences(spark):
     count, total = 3_000_000_000_001, 17_000_000_000_003
     share = spark.sql(f"SELECT {_share(count, total, 5)} FROM VALUES (1000L) AS languages(n_terms)").first()[0]
