@@ -17,7 +17,10 @@ from carepanel.sources.stored import StoredTable
 
 Job = Callable[..., DataFrame]
 
-_JOB_OPTIONS = ("out_dir", "bridge_dir", "landing_dir", "directory_url", "stale_before", "verify")
+_JOB_OPTIONS = (
+    *("out_dir", "bridge_dir", "landing_dir", "directory_url"),
+    *("stale_before", "verify", "withdraw_missing", "load_id"),
+)
 
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:
@@ -52,6 +55,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--bridge-dir", help="output location of an earlier org_area_bridge run, to reuse its bridge")
     parser.add_argument("--landing-dir", help="folder of files for the jobs that import or load them")
     parser.add_argument("--verify", action="store_true", help="also compare CSV files whose size and time are known")
+    parser.add_argument("--withdraw-missing", action="store_true", help="take out the rows of CSV files that have gone")
+    parser.add_argument("--load-id", help="the load of CSV files to undo, as csv_load_history names it")
     parser.add_argument("--directory-url", help="address below which the directory has a record per organisation")
     parser.add_argument("--stale-before", type=datetime.fromisoformat, help="fetch older pages and records again")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")

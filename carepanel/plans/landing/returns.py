@@ -29,53 +29,75 @@ PERIODS_AND_MEASURES = {
     "pathway_bands": ("monthyr", "total"),
 }
 
+LOOKS_UNCHANGED = "(bytes <=> known.bytes AND modified_at <=> known.modified_at)"
+
 _TABLE_IN_PATH = first_match("path", r"\A([^/.]+)(?:/|\.csv(?:\.(?:gz|bz2|zst))?\z)", 1)
+_TO_LOAD = "is_new AND address IS NOT NULL"
 _BATCH_IN_PATH = first_match("path", "(?<![0-9])[0-9]{4}-(?:0[1-9]|1[0-2])(?![0-9])")
 
 
-def _files_to_look_at(raw: RawTables, root: str, verify: bool) -> DataFrame:
-    """The files of each ``source`` whose size or time the ledger doesn't have, beside what is ``known`` of them."""
-    files = with_columns(list_files(raw.spark, root), source=_TABLE_IN_PATH)
-    belongs = one_of("source", PUBLISHED_AS_CSV)
-    strays, example = files.where(f"{belongs} IS NOT TRUE").selectExpr("count(*)", "min(path)").first()
+def beside_ledger(raw: RawTables, root: str) -> DataFrame:
+    """Each ``path`` of the folder or the ledger, with the ledger's last entry as ``known``.
+
+    ``source`` is null for a file that belongs to no table, and ``address`` for one that isn't in the folder.
+    """
+    table = f"if({one_of(_TABLE_IN_PATH, PUBLISHED_AS_CSV)}, {_TABLE_IN_PATH}, NULL)"
+    compared = list_files(raw.spark, root).join(raw.editions().selectExpr("path", "struct(*) AS known"), "path", "full")
+    return materialise(with_columns(compared, source=table).where("address IS NOT NULL OR known.bytes IS NOT NULL"))
+
+
+def _changed_files(raw: RawTables, root: str, verify: bool, withdraw_missing: bool) -> DataFrame:
+    """The files that need an entry in the ledger, with their ``digest``. Those to withdraw have none."""
+    files = beside_ledger(raw, root)
+    strays, example = files.where("source IS NULL").selectExpr("count(*)", "min(path)").first()
     if strays:
         log.warning("%d files in %s, such as %s, belong to no table and aren't loaded.", strays, root, example)
-    compared = files.where(belongs).join(raw.editions().selectExpr("path", "struct(*) AS known"), "path", "left")
-    return compared.where(f"{verify} OR NOT (bytes <=> known.bytes AND modified_at <=> known.modified_at)")
+    listed = files.where("source IS NOT NULL AND address IS NOT NULL")
+    digested = with_digests(listed.where(f"{verify} OR NOT {LOOKS_UNCHANGED}"))
+    gone = files.where("address IS NULL").join(listed.select("source").distinct(), "source", "left_semi")
+    return stack([digested, gone]) if withdraw_missing else digested
 
 
 def _write_load(raw: RawTables, table: str, files: DataFrame, load_id: str) -> None:
     loaded_at = f"coalesce(timestamp({_BATCH_IN_PATH} || '-01T00:00:00Z'), current_timestamp())"
-    listed = files.where(f"is_new AND source = '{table}'").select("file_id", "path", "address", "bytes", "modified_at")
+    own = files.where(f"{_TO_LOAD} AND source = '{table}'")
+    listed = own.select("file_id", "path", "address", "bytes", "modified_at")
     records = with_columns(read_published_files(listed, table), loaded_at=loaded_at, load_id=f"'{load_id}'")
     records.write.parquet(f"{raw.loads_location(table)}/{load_id}")
 
 
-def load_published_files(raw: RawTables, root: str, verify: bool = False) -> None:
+def add_to_ledger(raw: RawTables, entries: DataFrame) -> None:
+    """Make all entries count at once: as a single file, they are added by a single move."""
+    deliver(raw, {LEDGER: entries.coalesce(1)})
+
+
+def load_published_files(raw: RawTables, root: str, verify: bool = False, withdraw_missing: bool = False) -> None:
     """Bring each raw table up to date with its CSV files: ``<root>/<table>.csv``, and all below ``<root>/<table>/``.
 
     A new file is added, and one whose bytes have changed replaces its own earlier rows. Files of known size
-    and time aren't opened, unless ``verify`` is set, and those of known digest aren't parsed. A file that
-    has gone keeps its rows. All changes of a run appear at once, or not at all if it is stopped.
+    and time aren't opened, unless ``verify`` is set, and those of known digest aren't parsed. All changes
+    of a run appear at once, or not at all if it is stopped.
+
+    A file that has gone keeps its rows, so a renamed one counts twice. With ``withdraw_missing`` it loses
+    them, unless no file of its table is left: that is more likely a folder that failed to be copied.
 
     A file counts as loaded at the start of the month that its path names, as ``2022-04``, or else now.
     ``csv_load_problems`` lists the records that were set aside and the numbers that couldn't be read.
     """
     finish_deliveries(raw)
-    digested = with_digests(_files_to_look_at(raw, root, verify))
+    digested = _changed_files(raw, root, verify, withdraw_missing)
     files, load_id = materialise(with_columns(digested, is_new="NOT digest <=> known.digest")), uuid.uuid4().hex
-    if not (new_files := dict(summarise(files, ["source"], files="count_if(is_new)").collect())):
+    if not (new_files := dict(summarise(files, ["source"], files=f"count_if({_TO_LOAD})").collect())):
         return
     concurrently(raw.spark, *(partial(_write_load, raw, name, files, load_id) for name in new_files if new_files[name]))
     entries = with_columns(
         files,
         entry_no="coalesce(known.entry_no, 0) + 1",
-        load_id=f"if(is_new, '{load_id}', known.load_id)",
+        load_id=f"CASE WHEN {_TO_LOAD} THEN '{load_id}' WHEN NOT is_new THEN known.load_id END",
         files_in_load=f"if(is_new, {mapped('source', new_files)}, known.files_in_load)",
         replaces="if(is_new, known.load_id, NULL)",
     )
-    # As a single file, the entries are added to the ledger by a single move.
-    deliver(raw, {LEDGER: entries.coalesce(1)})
+    add_to_ledger(raw, entries)
 
 
 def profile_batches(rows: DataFrame, source: str) -> DataFrame:
@@ -121,6 +143,13 @@ def period_changes(raw: RawTables, table: str, editions: DataFrame) -> DataFrame
     return periods.selectExpr(*named, *periods.columns[2:])
 
 
+def changes_since(raw: RawTables, before: DataFrame) -> DataFrame:
+    """The ``period_changes`` of all returns, from the editions that were current ``before`` to those that are now."""
+    editions = materialise(_edition_changes(before, raw.editions()))
+    reports = (partial(period_changes, raw, name, editions) for name in PERIODS_AND_MEASURES)
+    return stack(concurrently(raw.spark, *reports))
+
+
 def published_csv_load(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
     """Load the CSV files at ``<landing_dir>/<table>/`` into the raw tables, and profile each monthly batch."""
     raw = RawTables(spark, data_dir)
@@ -128,13 +157,14 @@ def published_csv_load(spark: SparkSession, data_dir: str, landing_dir: str) ->
     return stack(profile_batches(raw.current(table), table) for table in PUBLISHED_AS_CSV if table in ARRIVAL_TIMES)
 
 
-def republished_csv_refresh(spark: SparkSession, data_dir: str, landing_dir: str, verify: bool = False) -> DataFrame:
+def republished_csv_refresh(
+    spark: SparkSession, data_dir: str, landing_dir: str, verify: bool = False, withdraw_missing: bool = False
+) -> DataFrame:
     """Load new and republished CSV files into the raw tables, and report how each period of each file changed."""
     raw = RawTables(spark, data_dir)
     before = materialise(raw.editions())
-    load_published_files(raw, landing_dir, verify)
-    editions = materialise(_edition_changes(before, raw.editions()))
-    return stack(concurrently(spark, *(partial(period_changes, raw, name, editions) for name in PERIODS_AND_MEASURES)))
+    load_published_files(raw, landing_dir, verify, withdraw_missing)
+    return changes_since(raw, before)
 
 
 def csv_load_problems(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,15 @@ rewritten. Folders that the ledger no longer points to aren't read, and can be l
 
 from pyspark.sql import DataFrame
 
-from carepanel.operators.relational import latest, summarise
+from carepanel.operators.relational import earliest, join_on, latest, stack, summarise, with_columns
 from carepanel.operators.skew import join_salted
 
 LEDGER = "loaded_csv_files"
 EDITION = ["load_id", "path"]
 
 # An entry is written whenever a file's size or time has changed. Unless its bytes have too, it repeats
-# the edition. Otherwise it ``is_new``, and ``replaces`` names the load of the edition before.
+# the edition. Otherwise it ``is_new``, and ``replaces`` names the load of the edition before. An entry
+# without a ``load_id`` leaves the file with no rows, and one without ``bytes`` says that the file has gone.
 LEDGER_SCHEMA = """source string, path string, entry_no int, bytes bigint, modified_at timestamp, digest string,
     load_id string, files_in_load bigint, is_new boolean, replaces string"""
 
@@ -30,11 +31,31 @@ def current_editions(ledger: DataFrame) -> DataFrame:
     return latest(ledger, ["path"], ["entry_no"])
 
 
+def net_changes(entries: DataFrame) -> DataFrame:
+    """Each edition that new entries bring in (``sign`` 1) or take out (-1), without those that do both."""
+    came = entries.selectExpr("source", *EDITION, "files_in_load", "1 AS sign")
+    went = entries.selectExpr("source", "replaces AS load_id", "path", "-1 AS sign")
+    net = summarise(stack([came, went]), ["source", *EDITION], files_in_load="max(files_in_load)", sign="sum(sign)")
+    return net.where("load_id IS NOT NULL AND sign != 0")
+
+
+def undoing_entries(ledger: DataFrame, undone: DataFrame) -> DataFrame:
+    """The entries that put back what some current editions replaced when they were loaded.
+
+    Each keeps the size, time and digest of the file that is undone, so that it isn't loaded again until it changes.
+    """
+    loaded = earliest(ledger.where("load_id IS NOT NULL"), EDITION, ["entry_no"])
+    linked = join_on(undone.drop("files_in_load"), loaded.selectExpr(*EDITION, "replaces AS earlier"), EDITION)
+    swapped = with_columns(linked, entry_no="entry_no + 1", is_new="true", replaces="load_id", load_id="earlier")
+    return join_on(swapped.drop("earlier"), loaded.select(*EDITION, "files_in_load"), EDITION)
+
+
 def read_editions(editions: DataFrame, folder: str, schema: str) -> DataFrame:
     """The records of the listed editions, malformed ones included, from the loads in a table's folder.
 
     Only a load of which some files are wanted and others aren't needs a join.
     """
+    editions = editions.where("load_id IS NOT NULL")
     loads = summarise(editions, ["load_id"], is_whole="count(*) <=> max(files_in_load)").collect()
 
     def scan(whole: bool) -> DataFrame:

@@ -6,8 +6,8 @@ editions. Each batch looks up the rows of those editions and of the ones that th
 
 from pyspark.sql import DataFrame
 
-from carepanel.operators.relational import stack, with_columns
-from carepanel.sources.editions import LEDGER
+from carepanel.operators.relational import stack
+from carepanel.sources.editions import LEDGER, net_changes
 from carepanel.sources.tables import RawTables
 from carepanel.workspace import materialise
 
@@ -23,9 +23,9 @@ def signed_rows(raw: RawTables, name: str, batch: DataFrame) -> list[tuple[int,
     added = batch.where("edition IS NULL").drop("edition")
     if not raw.has_loads(name):
         return [(1, added)]
-    new = materialise(batch.where("edition IS NOT NULL").select("edition.*"))
-    replaced = with_columns(new.where("replaces IS NOT NULL"), load_id="replaces", files_in_load="bigint(NULL)")
-    return [(1, added.unionByName(raw.loaded_rows(name, new))), (-1, raw.loaded_rows(name, replaced))]
+    changes = materialise(net_changes(batch.where("edition IS NOT NULL").select("edition.*")))
+    came, went = (raw.loaded_rows(name, changes.where(sign)) for sign in ("sign > 0", "sign < 0"))
+    return [(1, added.unionByName(came)), (-1, went)]
 
 
 def net_sum(measure: str) -> str:
