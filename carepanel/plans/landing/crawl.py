@@ -8,7 +8,7 @@ from carepanel.operators.relational import earliest, latest, summarise, with_col
 from carepanel.operators.skew import join_salted
 from carepanel.plans.landing.links import HTML_PAGES, followed_links, wanted_files
 from carepanel.sources.frontier import FETCHES_PER_WAVE, DocumentStore, crawl
-from carepanel.sources.remote import Fetch, fetch_over_http
+from carepanel.sources.remote import Fetch, fetch_politely
 from carepanel.sources.tables import RawTables
 from carepanel.sources.web import FETCH_ORDER, read_links
 from carepanel.workspace import materialise, new_folder
@@ -23,7 +23,7 @@ def _release_pages(responses: DataFrame) -> DataFrame:
 def crawl_pages(
     seeds: DataFrame,
     raw: RawTables,
-    fetch: Fetch = fetch_over_http,
+    fetch: Fetch = fetch_politely,
     stale_before: datetime | None = None,
     per_wave: int = FETCHES_PER_WAVE,
 ) -> DataFrame:
@@ -50,7 +50,7 @@ def publication_page_crawl(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    fetch: Fetch = fetch_over_http,
+    fetch: Fetch = fetch_politely,
     stale_before: datetime | None = None,
 ) -> DataFrame:
     """Fetch the index pages, their release pages and the lookup documents into the raw tables at ``out_dir``.

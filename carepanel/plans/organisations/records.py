@@ -17,7 +17,7 @@ from carepanel.plans.organisations.directory import read_directory, succession_l
 from carepanel.plans.waits.pathways import pathway_bands_quarterly
 from carepanel.plans.waits.referrals import referral_waits_tidy
 from carepanel.sources.frontier import FETCHES_PER_WAVE, DocumentStore, crawl
-from carepanel.sources.remote import Fetch, fetch_over_http, record_url
+from carepanel.sources.remote import Fetch, fetch_politely, record_url
 from carepanel.sources.tables import RawTables
 from carepanel.workspace import concurrently, new_folder
 
@@ -46,7 +46,7 @@ def fetch_with_successors(
     codes: DataFrame,
     raw: RawTables,
     directory_url: str,
-    fetch: Fetch = fetch_over_http,
+    fetch: Fetch = fetch_politely,
     stale_before: datetime | None = None,
     per_wave: int = FETCHES_PER_WAVE,
 ) -> DataFrame:
@@ -70,7 +70,7 @@ def org_record_fetch(
     data_dir: str,
     directory_url: str,
     out_dir: str | None = None,
-    fetch: Fetch = fetch_over_http,
+    fetch: Fetch = fetch_politely,
     stale_before: datetime | None = None,
 ) -> DataFrame:
     """Fetch the records that the bridge needs into the raw tables at ``out_dir``, and place each code in its areas.
