@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepanel.operators.relational import join_on, stack, with_columns
+from carepanel.operators.relational import stack, with_columns
+from carepanel.operators.skew import join_salted
 from carepanel.plans.capacity.absence import absence_monthly_tidy
 from carepanel.plans.capacity.beds import bed_availability_tidy
 from carepanel.plans.capacity.workforce import workforce_monthly_tidy
@@ -34,7 +35,7 @@ def find_gaps(reports: DataFrame) -> DataFrame:
         steps="count(*) OVER (PARTITION BY source)",
     )
     in_time = "OVER (PARTITION BY source, org ORDER BY period)"
-    gaps = join_on(reports, timeline, ["source", "period"], "inner").selectExpr(
+    gaps = join_salted(reports, timeline, ["source", "period"], "inner").selectExpr(
         "source",
         "org",
         "period AS last_report",
@@ -52,7 +53,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     folders = raw["landed_files"].select("file_id", "folder")
     sources = [
-        _reports(join_on(beds, folders, ["file_id"], "inner"), "folder", "denominator", _QUARTER_START),
+        _reports(join_salted(beds, folders, ["file_id"], "inner"), "folder", "denominator", _QUARTER_START),
         _reports(absence_monthly_tidy(spark, data_dir), "'absence'", "denominator"),
         _reports(staff, "'workforce'", "fte"),
         _reports(by_calendar_month(raw["pathway_bands"]), "'pathways'", "total"),

@@ -8,6 +8,7 @@ from carepanel.functions.periods import month_from_abbreviation
 from carepanel.functions.text import whole_number
 from carepanel.operators.recode import to_current_areas
 from carepanel.operators.relational import earliest, join_on, spread, summarise, with_columns
+from carepanel.operators.skew import join_salted
 from carepanel.plans.geography.recoding import planning_area_lookups
 from carepanel.sources.archives import read_members, without_unreadable
 from carepanel.sources.delimited import MEMBER
@@ -46,7 +47,7 @@ def summarise_months(archives: DataFrame, saved: DataFrame | None = None) -> Dat
     skip = "NULL"
     if saved is not None:
         months = summarise(saved, ["publisher"], saved_months="collect_set(month_file)")
-        archives, skip = join_on(archives, months, ["publisher"]), "saved_months"
+        archives, skip = join_salted(archives, months, ["publisher"]), "saved_months"
     attended = " AND ".join(f"(position.{name} IS NULL OR {name} = 'Attended')" for name in STATUS_COLUMNS)
     records = read_members(archives, MONTH_FILE, COLUMNS, skip).where(f"problem IS NOT NULL OR ({attended})")
     counted = with_columns(records, month_file="member_key", appointments=whole_number("appointments"))

@@ -5,6 +5,7 @@ from carepanel.operators.relational import join_on, summarise
 from carepanel.operators.skew import LOOKUP_JOINS, heavy_keys, join_salted
 from carepanel.plans.organisations.bridge import build_bridge, weigh_links
 from carepanel.plans.organisations.postcodes import locate_by_postcode
+from carepanel.plans.panels.reporting import find_gaps
 from carepanel.workspace import materialise
 from tests.support import assert_rows, session_settings
 
@@ -86,6 +87,14 @@ def test_organisations_without_a_postcode_or_with_one_successor_are_placed_by_ma
             assert_rows(build(directory, areas, placed), rows)
 
 
+def test_a_period_with_most_reports_is_salted_when_gaps_are_found(spark):
+    reports = spark.range(3000).selectExpr("'beds' AS source", "id % 2000 AS org", "id div 2000 AS period")
+    with session_settings(spark, PLAIN_SHUFFLES | {"spark.sql.shuffle.partitions": "8"}):
+        gaps = find_gaps(reports)
+        assert "_salt" in gaps._jdf.queryExecution().executedPlan().toString()
+        assert_rows(gaps, [("beds", org, 0, None, 1) for org in range(1000, 2000)])
+
+
 def test_a_small_lookup_is_joined_without_a_shuffle(facts, codes):
     joined = join_salted(facts, materialise(codes.withColumnRenamed("stat_code", "org")), ["org"])
     assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
