@@ -97,13 +97,20 @@ def _weighted_entries(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         )
 
 
-def _by_term(entries: list[pa.Table]) -> list[pa.RecordBatch]:
-    """The entries summed into one row per language and term, so that a term's text isn't sent once per source."""
-    rows = pa.concat_tables(entries).unify_dictionaries().group_by([*GROUP, "term"], use_threads=False)
-    sums = rows.aggregate([("documents", "sum"), ("occurrences", "sum")])
-    named = sums.append_column("name", sums["source"].cast(pa.string())).group_by(["lang", "term"], use_threads=False)
-    terms = named.aggregate([("documents_sum", "sum"), ("name", "list"), ("occurrences_sum", "list")])
-    return terms.rename_columns(_PARTIAL.names).cast(_PARTIAL).to_batches(_TERMS_PER_BATCH)
+def _aggregated(rows: pa.Table, keys: list[str], **aggregates: str) -> pa.Table:
+    """Arrow's allocator would keep the memory of earlier hash tables, which is more than the rows take."""
+    pa.default_memory_pool().release_unused()
+    return rows.group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
+
+
+def _by_term(entries: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Empty the list into one row per language and term, so that a term's text isn't sent once per source."""
+    rows = pa.concat_tables(entries).unify_dictionaries()
+    entries.clear()
+    rows = _aggregated(rows, [*GROUP, "term"], documents="sum", occurrences="sum")
+    rows = rows.append_column("name", rows["source"].cast(pa.string()))
+    rows = _aggregated(rows, ["lang", "term"], documents_sum="sum", name="list", occurrences_sum="list")
+    return (batch.cast(_PARTIAL) for batch in rows.rename_columns(_PARTIAL.names).to_batches(_TERMS_PER_BATCH))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +119,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held += [entries] if len(entries) else []
         if sum(map(len, held)) >= _ENTRIES_AT_ONCE:
             yield from _by_term(held)
-            held = []
     yield from _by_term(held) if held else ()
+    pa.default_memory_pool().release_unused()
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
