@@ -7,12 +7,12 @@ from carepanel.functions.measures import ratio, strict_sum
 from carepanel.functions.periods import month_from_abbreviation
 from carepanel.functions.text import whole_number
 from carepanel.operators.recode import to_current_areas
-from carepanel.operators.relational import earliest, join_on, spread, summarise, with_columns
+from carepanel.operators.relational import earliest, join_on, summarise, with_columns
 from carepanel.operators.skew import join_salted
 from carepanel.plans.geography.recoding import planning_area_lookups
 from carepanel.sources.archives import read_members, without_unreadable
+from carepanel.sources.csv_tables import CsvTable
 from carepanel.sources.delimited import MEMBER
-from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import LANDING_ORDER, RawTables
 from carepanel.workspace import concurrently, new_folder
 
@@ -29,14 +29,6 @@ COLUMNS = {
 
 SUMMARY_SCHEMA = """publisher string, month_file string, area_code string, wait_band string,
     appointments bigint, file_id bigint"""
-_EXACT_CSV = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
 
 def summarise_months(archives: DataFrame, saved: DataFrame | None = None) -> DataFrame:
@@ -78,17 +70,11 @@ def wait_band_shares(summaries: DataFrame, codes: DataFrame, shares: DataFrame)
 
 def appointment_waits_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save one CSV summary per publisher and month, for the months not saved yet, and return all."""
-    table = StoredTable(
-        spark,
-        f"{out_dir or new_folder(spark, 'appointments')}/appointment_waits",
-        schema=SUMMARY_SCHEMA,
-        partition_by=["publisher", "month_file"],
-        file_format="csv",
-        options=_EXACT_CSV,
-    )
+    location = f"{out_dir or new_folder(spark, 'appointments')}/appointment_waits"
+    table = CsvTable(spark, location, SUMMARY_SCHEMA, partition_by=["publisher", "month_file"])
     archives = RawTables(spark, data_dir).files_with_content().where("folder = 'appointments'")
     summaries = summarise_months(archives, table.read() if table.exists() else None)
-    table.append(spread(summaries, *table.partition_by))
+    table.append(summaries)
     return table.read()
 
 
