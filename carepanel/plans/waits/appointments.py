@@ -14,7 +14,7 @@ from carepanel.sources.archives import read_members, without_unreadable
 from carepanel.sources.csv_tables import CsvTable
 from carepanel.sources.delimited import MEMBER
 from carepanel.sources.tables import LANDING_ORDER, RawTables
-from carepanel.workspace import concurrently, new_folder
+from carepanel.workspace import concurrently, materialise, new_folder
 
 MONTH_FILE = r"[A-Za-z]{3}_[0-9]{2}\.csv"
 
@@ -82,7 +82,8 @@ def appointment_wait_shares(spark: SparkSession, data_dir: str, out_dir: str | N
     """The share of attended appointments in each wait band, per current area and month."""
     summaries, lookups = concurrently(
         spark,
-        lambda: appointment_waits_ingest(spark, data_dir, out_dir),
+        # Moving the summaries to areas takes several passes, each of which would open every saved file again.
+        lambda: materialise(appointment_waits_ingest(spark, data_dir, out_dir)),
         lambda: planning_area_lookups(RawTables(spark, data_dir)),
     )
     return wait_band_shares(summaries, *lookups)
