@@ -6,7 +6,7 @@ from carepanel.functions.measures import ratio
 from carepanel.functions.periods import MONTH_ABBREVIATIONS, month_from_abbreviation
 from carepanel.functions.text import any_word, matches
 from carepanel.operators.allocation import split_to_areas
-from carepanel.operators.relational import summarise, with_columns
+from carepanel.operators.relational import computed_once, with_columns
 from carepanel.plans.organisations.bridge import load_bridge
 from carepanel.sources.tables import WEEKLY_BANDS, RawTables
 
@@ -33,31 +33,29 @@ def wait_distributions(extract: DataFrame, bridge: DataFrame) -> DataFrame:
     """Pathways, long-wait shares and percentiles per month, area and pathway type.
 
     A percentile is interpolated within its week, except in the open last band, where it is that
-    band's start. Null and negative counts add nothing.
+    band's start. Null and negative counts add nothing. The bands of a list stay in one row throughout.
     """
-    keys = ["year", "month", "org", "pathway_type"]
-    counts = ", ".join(f"sum(greatest({band}, 0))" for band in BANDS)
-    providers = summarise(by_calendar_month(extract), keys, counts=f"array({counts})")
-    weeks = providers.selectExpr(*keys, "posexplode(counts) AS (week, waiting)").where("waiting > 0 OR week = 0")
-    areas = split_to_areas(weeks, bridge, ["year", "month", "pathway_type", "week"], ["waiting"])
-    of_list = f"PARTITION BY {', '.join(keys)}"
-    running = with_columns(
-        areas, reached=f"sum(waiting) OVER ({of_list} ORDER BY week)", size=f"sum(waiting) OVER ({of_list})"
-    )
+    counted = with_columns(by_calendar_month(extract), **{band: f"greatest({band}, 0)" for band in BANDS})
+    areas = split_to_areas(counted, bridge, ["year", "month", "pathway_type"], BANDS)
 
-    def share_from(week: int) -> str:
-        return ratio(f"sum(if(week >= {week}, waiting, 0))", "sum(waiting)")
+    def waiting_from(week: int) -> str:
+        return f"aggregate(slice(counts, {week + 1}, {len(BANDS)}), 0D, (total, waiting) -> total + waiting)"
 
     def percentile(share: float) -> str:
-        within = f"if(week = {len(WEEKLY_BANDS)}, 0, {ratio(f'{share}D * size - (reached - waiting)', 'waiting')})"
-        return f"min_by(week + {within}, week) FILTER (WHERE size > 0 AND reached >= {share - _TOLERANCE}D * size)"
+        waiting = "get(counts, band.week)"
+        following = f"struct(band.week + 1 AS week, band.earlier + {waiting} AS earlier)"
+        step = f"if(band.earlier + {waiting} >= {share - _TOLERANCE}D * pathways, band, {following})"
+        within = f"if(band.week = {len(WEEKLY_BANDS)}, 0, {ratio(f'{share}D * pathways - band.earlier', waiting)})"
+        first = "struct(0 AS week, 0D AS earlier)"
+        return f"if(pathways > 0, aggregate(counts, {first}, (band, _) -> {step}, band -> band.week + {within}), NULL)"
 
-    return summarise(
-        running,
-        keys,
-        pathways="sum(waiting)",
-        **{f"over_{week}_weeks": share_from(week) for week in LONG_WAIT_WEEKS},
-        **{name: percentile(share) for name, share in PERCENTILES.items()},
+    keys = ["year", "month", "org", "pathway_type"]
+    lists = computed_once(areas.selectExpr(*keys, f"array({', '.join(BANDS)}) AS counts"), pathways=waiting_from(0))
+    return lists.selectExpr(
+        *keys,
+        "pathways",
+        *(f"{ratio(waiting_from(week), 'pathways')} AS over_{week}_weeks" for week in LONG_WAIT_WEEKS),
+        *(f"{percentile(share)} AS {name}" for name, share in PERCENTILES.items()),
     )
 
 
