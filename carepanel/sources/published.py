@@ -21,6 +21,8 @@ PUBLISHED_NAMES = {
 # ``org_code`` for ``Org Code``, ``Org.Code`` or ``ORG_CODE``.
 _PLAIN_HEADING = f"btrim({replace_matches('lower(heading)', '[^a-z0-9]+', '_')}, '_')"
 
+_FAILURES = "array<struct<column_name string, text string>>"
+
 
 def published_columns(table: str) -> dict[str, str]:
     """The type of each column that a table's files have."""
@@ -41,13 +43,16 @@ def read_published_files(files: DataFrame, table: str) -> DataFrame:
     numbers = [name for name, kind in types.items() if kind == "double"]
     rules = {name: column_named(*dict.fromkeys([name, PUBLISHED_NAMES.get(name, name)])) for name in types}
     records = read_csv_files(files, rules, heading=_PLAIN_HEADING)
-    parsed = records.selectExpr("*", *(f"try_cast({name} AS DOUBLE) AS _{name}" for name in numbers))
+    # A cast that fails raises and catches an error, which costs far more than reading a number.
+    casts = (f"if({name} = '{MISSING}', NULL, try_cast({name} AS DOUBLE)) AS _{name}" for name in numbers)
+    parsed = records.selectExpr("*", *casts)
     finite = {name: f"if(abs(_{name}) < double('Infinity'), _{name}, NULL)" for name in numbers}
-    failures = (
-        f"if({name} != '{MISSING}' AND {number} IS NULL, struct('{name}' AS column_name, {name} AS text), NULL)"
-        for name, number in finite.items()
-    )
-    unreadable = f"array_compact(CAST(array({', '.join(failures)}) AS array<struct<column_name string, text string>>))"
+    failed = {name: f"{number} IS NULL AND {name} != '{MISSING}'" for name, number in finite.items()}
+    failures = (f"if({failed[name]}, struct('{name}' AS column_name, {name} AS text), NULL)" for name in numbers)
+    # Listing failures is slow, and few records have any.
+    has_any = f"coalesce({', '.join([*(f'if({failed[name]}, true, NULL)' for name in numbers), 'false'])})"
+    listed = f"array_compact(CAST(array({', '.join(failures)}) AS {_FAILURES}))"
+    unreadable = f"if({has_any}, {listed}, CAST(array() AS {_FAILURES}))"
     typed = with_columns(parsed, **finite, unreadable=unreadable)
     return typed.select(*types, "path", "line_no", "problem", "record", "unreadable")
 
