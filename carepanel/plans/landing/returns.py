@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from carepanel.functions.measures import lenient_sum
 from carepanel.functions.sql import mapped, one_of
 from carepanel.functions.text import first_match, replace_matches
-from carepanel.operators.relational import spread_by_size, stack, summarise, with_columns
+from carepanel.operators.relational import (
+    stack,
+    summarise,
+    task_count,
+    tasks_to_hold,
+    tasks_to_hold_unpacked,
+    with_columns,
+)
 from carepanel.operators.skew import join_salted
 from carepanel.sources.deliveries import deliver, finish_deliveries
 from carepanel.sources.editions import EDITION, LEDGER
@@ -132,7 +139,9 @@ def period_changes(raw: RawTables, table: str, editions: DataFrame) -> DataFrame
     stored = with_columns(rows.where("sign >= 0"), net="if(is_replaced, 0, sign)", is_stored="true")
     # Nearly all rows of an edition differ, so grouping them before they are dealt out would only fill memory.
     whole_row = ["path", *published_columns(table)]
-    compared = summarise(spread_by_size(rows.where("is_replaced"), *whole_row), whole_row, net="sum(sign)")
+    replaced = rows.where("is_replaced").select(*whole_row, "sign")
+    tasks = max(task_count(raw.spark), tasks_to_hold(replaced), tasks_to_hold_unpacked(replaced))
+    compared = summarise(replaced.repartition(tasks, *whole_row), whole_row, net="sum(sign)")
     periods = summarise(
         stack([stored, compared.where("net != 0").select("path", period, "net")]),
         ["path", period],

@@ -21,3 +21,21 @@ def test_larger_editions_are_compared_by_more_tasks(spark, tmp_path, monkeypatch
     assert_rows(changes, [("absence_history", "a.csv", "2018-APR", 5001, 5001.0, 3, 2)])
     plan = changes._jdf.queryExecution().executedPlan().toString()
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) > 25
+
+
+def test_editions_that_compress_well_are_compared_in_small_shares(spark, tmp_path, monkeypatch):
+    raw = RawTables(spark, str(tmp_path))
+    for load_id, codes in {"first": (0, 2000), "second": (2, 2003)}.items():
+        record = "'Apr18' AS monthyr", "string(id) AS provider_org_code", "1D AS total"
+        rows = spark.range(*codes).selectExpr(*record, f"'{load_id}' AS load_id", "'a.csv' AS path")
+        rows.write.parquet(f"{raw.loads_location('pathway_bands')}/{load_id}")
+    editions = spark.sql("""
+        SELECT *, 'pathway_bands' AS source, 'a.csv' AS path, 1 AS files_in_load, true AS is_replaced
+        FROM VALUES ('first', -1), ('second', 1) AS editions(load_id, sign)""")
+    monkeypatch.setattr(relational, "UNPACKED_BYTES_PER_TASK", 100_000)
+
+    changes = period_changes(raw, "pathway_bands", editions)
+    assert_rows(changes, [("pathway_bands", "a.csv", "Apr18", 2001, 2001.0, 3, 2)])
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    # The empty bands take next to nothing in the files, but over 3 MB in memory.
+    assert int(re.search(r"RepartitionByExpression .*\], (\d+)", plan)[1]) > 30
